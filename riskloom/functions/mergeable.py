@@ -1,13 +1,12 @@
 """Aggregates that can be computed in pieces, for rolling windows that span several tasks."""
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-Aggregate = Callable[[Column], Column]
-
 # Applies a window to an aggregate call, or leaves it as it is inside a groupBy.
 Scope = Callable[[Column], Column]
 
@@ -16,8 +15,8 @@ Scope = Callable[[Column], Column]
 class Mergeable:
     """An aggregate, described by the state that stands for a piece of the input."""
 
-    partial: Column
-    """Aggregates input rows into a state."""
+    state: Column
+    """The state of a single row, or null if the row doesn't count."""
     merge: Callable[[Column, Scope], Column]
     """Aggregates many states into one, skipping nulls. Null if there is none."""
     combine: Callable[[Column, Column], Column]
@@ -25,33 +24,46 @@ class Mergeable:
     finish: Callable[[Column], Column] = lambda state: state
     """Turns a state into the result."""
 
+    def merged(self, states: Column, window: WindowSpec | None = None) -> Column:
+        return self.merge(states, lambda call: call if window is None else call.over(window))
+
+    def result(self, left: Column, right: Column) -> Column:
+        """The result for two pieces, either of which may be empty."""
+        both = F.when(left.isNotNull() & right.isNotNull(), self.combine(left, right))
+        return self.finish(F.coalesce(both, left, right))
+
 
 def folded(
-    partial: Column, merge: Aggregate, combine: Callable[[Column, Column], Column]
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> Mergeable:
-    """An aggregate whose state is its result, such as ``folded(bool_or(x), bool_or, or_)``."""
-    return Mergeable(partial, lambda states, scope: scope(merge(states)), combine)
+    """An aggregate that can be applied to its own results: ``folded(flag, F.bool_or, or_)``."""
+    return Mergeable(value, lambda states, scope: scope(aggregate(states)), combine)
+
+
+def count() -> Mergeable:
+    return total(F.lit(1))
 
 
-def additive(partial: Column) -> Mergeable:
-    """Any count or sum."""
-    return folded(partial, F.sum, lambda left, right: left + right)
+def total(value: Column) -> Mergeable:
+    return folded(value, F.sum, operator.add)
 
 
-def minimum(value: Column | str) -> Mergeable:
-    return folded(F.min(value), F.min, F.least)
+def minimum(value: Column) -> Mergeable:
+    return folded(value, F.min, F.least)
 
 
-def maximum(value: Column | str) -> Mergeable:
-    return folded(F.max(value), F.max, F.greatest)
+def maximum(value: Column) -> Mergeable:
+    return folded(value, F.max, F.greatest)
 
 
-def mean(value: Column | str) -> Mergeable:
+def mean(value: Column) -> Mergeable:
     """The mean as a double."""
     return Mergeable(_moments_of(value), _merge_moments, _combine_moments, lambda state: state.mean)
 
 
-def stddev(value: Column | str) -> Mergeable:
+def stddev(value: Column) -> Mergeable:
     """The sample standard deviation, null for a single value.
 
     The state is a count, a mean and the squared deviations from that mean. A plain sum of squares
@@ -66,14 +78,11 @@ def stddev(value: Column | str) -> Mergeable:
 
 
 def _moments(n: Column, mean_value: Column, squares: Column) -> Column:
-    state = F.struct(n.alias("n"), mean_value.alias("mean"), squares.alias("squares"))
-    return F.when(n > 0, state)
+    return F.struct(n.alias("n"), mean_value.alias("mean"), squares.alias("squares"))
 
 
-def _moments_of(value: Column | str) -> Column:
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    n = F.count(number).cast("double")
-    return _moments(n, F.avg(number), F.var_pop(number) * n)
+def _moments_of(value: Column) -> Column:
+    return F.when(value.isNotNull(), _moments(F.lit(1.0), value.cast("double"), F.lit(0.0)))
 
 
 def _merge_moments(piece: Column, scope: Scope) -> Column:
@@ -86,7 +95,7 @@ def _merge_moments(piece: Column, scope: Scope) -> Column:
         scope(F.covar_pop(piece_sum, piece.mean))
         - overall * scope(F.covar_pop(piece.n, piece.mean))
     )
-    return _moments(n, overall, scope(F.sum(piece.squares)) + between)
+    return F.when(n > 0, _moments(n, overall, scope(F.sum(piece.squares)) + between))
 
 
 def _combine_moments(left: Column, right: Column) -> Column:

@@ -1,19 +1,17 @@
 """Audits that compare what was stored or served with what the payments say."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import TOTAL_TYPE, mean_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
-from riskloom.functions.times import MICROSECOND, MINUTE, as_utc, instant
+from riskloom.functions.times import MICROSECOND, MINUTE, instant
 from riskloom.operators import feature_store
-from riskloom.operators.keyed import last_per_key
+from riskloom.operators.keyed import BusyKeys, last_per_key
 from riskloom.operators.predictions import is_served, served_calls
-from riskloom.operators.silver import stage
-from riskloom.operators.velocity import FEATURES, LOOKBACK, in_lookback, is_counted_at, loaded_by
+from riskloom.operators.velocity import FEATURES, LOOKBACK
 from riskloom.operators.windows import running_totals
 
 
@@ -73,17 +71,25 @@ def features_at_prediction(log: DataFrame, staged: DataFrame) -> DataFrame:
         "high_amount_count_30d": F.when(amount > HIGH_AMOUNT, sign),
         "sum_amount_30d": F.when(sign > 0, amount).otherwise(-amount).cast(TOTAL_TYPE),
     }
+    # Steps after the last prediction change nothing, and those before the first merge into one.
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in _time_span(log, "predicted_at"))
+    step_at = F.when(sign > 0, F.col("loaded_at")).otherwise(gone_at)
     steps = (
-        staged.where(F.col("loaded_at") < gone_at)
+        staged.where(F.greatest("loaded_at", first) < gone_at)
         .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("predicted_at", F.when(sign > 0, F.col("loaded_at")).otherwise(gone_at))
-        .withColumns(contributions)
+        .where(step_at <= last)
+        .withColumns({"predicted_at": F.greatest(step_at, first), **contributions})
     )
-    known = running_totals(log, steps, "user_id", "predicted_at", list(contributions), MINUTE)
+    busy = BusyKeys.count(staged.select("user_id").union(log.select("user_id")), "user_id")
+    known = running_totals(log, steps, busy, "predicted_at", list(contributions), MINUTE)
     mean = mean_amount(F.col("sum_amount_30d"), F.col("tx_count_30d"))
     return known.withColumn("avg_amount_30d", mean).drop("sum_amount_30d")
 
 
+def _time_span(rows: DataFrame, time: str) -> Row:
+    return rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+
+
 def tier_agreement(profiles: DataFrame, calls: DataFrame) -> DataFrame:
     """Users per pair of rule-based tier and tier of their latest score: twelve rows at most."""
     answers = served_calls(calls).select(
@@ -100,50 +106,3 @@ def tier_agreement(profiles: DataFrame, calls: DataFrame) -> DataFrame:
             "share_of_rule_tier", users / F.sum(users).over(Window.partitionBy("rule_tier"))
         )
     )
-
-
-def incremental_drift(bronze: DataFrame, refresh_times: Sequence[datetime]) -> DataFrame:
-    """How far an incrementally refreshed feature table strays from a rebuild, refresh by refresh.
-
-    An incremental refresh only rewrites users who paid after the table's mark, so it misses late
-    payments and never ages out idle users. The table itself is not built. The marks are found
-    first; after that each user's history is independent, and one aggregation replays them all.
-    """
-    times = sorted({as_utc(time) for time in refresh_times})
-    staged = stage(in_lookback(loaded_by(bronze, times[-1]), times[0]))
-    counted = [is_counted_at(instant(time)) for time in times]
-    marks = _refresh_marks(staged, times, counted)
-
-    def seen(is_counted: Column, mark: datetime | None) -> Column:
-        is_news = is_counted if mark is None else is_counted & (F.col("event_at") > instant(mark))
-        return F.struct(F.count_if(is_counted).alias("actual"), F.bool_or(is_news).alias("written"))
-
-    users = staged.groupBy("user_id").agg(F.array(*map(seen, counted, marks)).alias("seen"))
-    stored, summaries = F.lit(0), []
-    for index, time in enumerate(times):
-        actual, written = F.col("seen")[index].actual, F.col("seen")[index].written
-        stored = F.when(written, actual).otherwise(stored)
-        summaries.append(
-            F.struct(
-                instant(time).alias("refresh_at"),
-                F.count_if(written).alias("written_users"),
-                F.count_if(stored > 0).alias("stored_users"),
-                F.count_if((actual > 0) & (stored == 0)).alias("missing_users"),
-                F.count_if((actual == 0) & (stored > 0)).alias("lapsed_users"),
-                F.count_if((actual > 0) & (stored > 0) & (actual != stored)).alias("stale_users"),
-            )
-        )
-    return users.agg(F.array(*summaries).alias("summaries")).select(F.inline_outer("summaries"))
-
-
-def _refresh_marks(
-    staged: DataFrame, times: Sequence[datetime], counted: Sequence[Column]
-) -> list[datetime | None]:
-    """The mark that each refresh finds: the time of the last refresh that wrote any user."""
-    newest = staged.agg(*(F.max(F.when(test, F.unix_seconds("event_at"))) for test in counted))
-    marks, mark = [], None
-    for time, newest_second in zip(times, newest.first()):
-        marks.append(mark)
-        if newest_second is not None and (mark is None or newest_second > mark.timestamp()):
-            mark = time
-    return marks

@@ -1,28 +1,60 @@
 """Keyed building blocks that stay parallel when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# No task is slowed down by a key with fewer rows than this.
+_NEVER_BUSY_BELOW = 20_000
 
-def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Each key's first row. It is an aggregate, so a hot key shrinks before the shuffle."""
-    return _one_per_key(rows, key, order_by, F.min_by)
 
+@dataclass(frozen=True)
+class BusyKeys:
+    """The values of ``key`` with too many rows for one task. Results never depend on the choice."""
 
-def last_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Each key's last row."""
-    return _one_per_key(rows, key, order_by, F.max_by)
+    key: str
+    values: tuple = ()
+
+    @classmethod
+    def count(cls, rows: DataFrame, key: str) -> "BusyKeys":
+        """Find the keys that would fill over half a shuffle partition.
+
+        There cannot be more of them than twice the number of partitions.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.groupBy(key).count()
+        half_partition = counts.agg(F.sum("count") / (2 * partitions)).scalar()
+        busy = counts.where(F.col("count") > F.greatest(half_partition, F.lit(_NEVER_BUSY_BELOW)))
+        return cls(key, tuple(row[key] for row in busy.collect()))
+
+    def is_busy(self) -> Column:
+        listed = F.col(self.key).isin([value for value in self.values if value is not None])
+        return F.when(F.col(self.key).isNull(), None in self.values).otherwise(listed)
 
+    def apply(
+        self,
+        rows: DataFrame,
+        to_ordinary: Callable[[DataFrame], DataFrame],
+        to_busy: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Send each row down the path for its kind of key, and unite the results."""
+        if not self.values:
+            return to_ordinary(rows)
+        ordinary, busy = rows.where(~self.is_busy()), rows.where(self.is_busy())
+        return to_ordinary(ordinary).unionByName(to_busy(busy))
 
-def _one_per_key(
-    rows: DataFrame, key: str, order_by: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name != key))
-    picked = rows.groupBy(key).agg(pick(others, F.struct(*order_by)).alias("_row"))
-    return picked.select(key, "_row.*").select(*rows.columns)
+
+def first_per_key(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row. Spark also applies the limit before the shuffle, so hot keys shrink."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def last_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, key, [F.desc(name) for name in order_by])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

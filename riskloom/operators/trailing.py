@@ -4,38 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import mergeable
-from riskloom.functions.money import mean_amount, settled_stddev, total_amount
+from riskloom.functions.money import TOTAL_TYPE, mean_amount, settled_stddev
 from riskloom.operators.windows import rolling_distinct, rolling_window
 
 
 def user_amounts(staged: DataFrame, days: int = 30) -> DataFrame:
     """Add the user's trailing count, and the sum, mean, range and deviation of the amounts."""
-    count, total, mean, least, greatest, spread = (
-        f"{name}_{days}d"
-        for name in (
-            "tx_count",
-            "sum_amount",
-            "avg_amount",
-            "min_amount",
-            "max_amount",
-            "stddev_amount",
-        )
-    )
+    amount = F.col("amount")
     measures = {
-        count: mergeable.additive(F.count("*")),
-        total: mergeable.additive(total_amount()),
-        least: mergeable.minimum("amount"),
-        greatest: mergeable.maximum("amount"),
-        spread: mergeable.stddev("amount"),
+        "_count": mergeable.count(),
+        "_total": mergeable.total(amount.cast(TOTAL_TYPE)),
+        "_least": mergeable.minimum(amount),
+        "_greatest": mergeable.maximum(amount),
+        "_spread": mergeable.stddev(amount),
     }
+    count, total, least, greatest, spread = map(F.col, measures)
     return rolling_window(staged, "user_id", days, measures).select(
         *staged.columns,
-        count,
-        total,
-        mean_amount(F.col(total), F.col(count)).alias(mean),
-        least,
-        greatest,
-        settled_stddev(F.col(spread), F.col(least), F.col(greatest)).alias(spread),
+        count.alias(f"tx_count_{days}d"),
+        total.alias(f"sum_amount_{days}d"),
+        mean_amount(total, count).alias(f"avg_amount_{days}d"),
+        least.alias(f"min_amount_{days}d"),
+        greatest.alias(f"max_amount_{days}d"),
+        settled_stddev(spread, least, greatest).alias(f"stddev_amount_{days}d"),
     )
 
 
@@ -48,7 +39,7 @@ def user_spread(staged: DataFrame, days: int = 30) -> DataFrame:
 def merchant_volume(staged: DataFrame, days: int = 7) -> DataFrame:
     """Add the merchant's trailing count and turnover."""
     measures = {
-        f"tx_count_{days}d": mergeable.additive(F.count("*")),
-        f"sum_amount_{days}d": mergeable.additive(total_amount()),
+        f"tx_count_{days}d": mergeable.count(),
+        f"sum_amount_{days}d": mergeable.total(F.col("amount").cast(TOTAL_TYPE)),
     }
     return rolling_window(staged, "merchant_id", days, measures)

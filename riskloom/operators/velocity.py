@@ -1,6 +1,5 @@
 """Each user's activity over the last 30 days: the features behind rules and models."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.money import mean_amount, settled_stddev, total_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
-from riskloom.functions.times import EPOCH, MICROSECOND, SECOND, as_utc, instant, micros_between
+from riskloom.functions.times import EPOCH, SECOND, as_utc, instant
 from riskloom.operators.silver import stage
 
 LOOKBACK = timedelta(days=30)
@@ -43,54 +42,32 @@ def loaded_by(bronze: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def user_velocity(bronze: DataFrame, as_of: datetime) -> DataFrame:
-    """The eight features and the last payment time of every user in the lookback."""
+    """The eight features and the last payment time of every user in the lookback.
+
+    Distinct counts shuffle on (user, value) first, so a pooled account with a huge number of
+    devices is spread over the cluster. Collecting them into a set would pin it to one task.
+    """
+    amount, count = F.col("amount"), F.count("*")
+    spread = settled_stddev(F.stddev_samp(amount), F.min(amount), F.max(amount))
     return (
         stage(in_lookback(bronze, as_of))
         .groupBy("user_id")
-        .agg(*_activity())
-        .withColumn("feature_updated_at", instant(as_of))
-    )
-
-
-def velocity_history(bronze: DataFrame, times: Sequence[datetime]) -> DataFrame:
-    """What :func:`user_velocity` gave at each of several past ``times``, from a single scan."""
-    times = sorted({as_utc(time) for time in times})
-    staged = stage(in_lookback(loaded_by(bronze, times[-1]), times[0]))
-    refresh = F.col("feature_updated_at")
-    history = (
-        staged.withColumn("feature_updated_at", F.explode(F.array(*map(instant, times))))
-        .where(is_counted_at(refresh))
-        .groupBy(refresh, "user_id")
-        .agg(*_activity())
+        .agg(
+            count.alias("tx_count_30d"),
+            mean_amount(total_amount(), count).alias("avg_amount_30d"),
+            spread.alias("stddev_amount_30d"),
+            F.max(amount).alias("max_amount_30d"),
+            F.count_distinct("device_id").alias("unique_devices_30d"),
+            F.count_distinct("country").alias("unique_countries_30d"),
+            F.count_if("is_international").alias("intl_tx_count_30d"),
+            F.count_if(amount > HIGH_AMOUNT).alias("high_amount_count_30d"),
+            F.max("event_at").alias("last_tx_at"),
+            instant(as_of).alias("feature_updated_at"),
+        )
     )
-    return history.select(*history.columns[1:], refresh)
-
-
-def is_counted_at(refresh: Column) -> Column:
-    """Whether a staged payment had landed and was still in the lookback at ``refresh``."""
-    age = micros_between("event_at", refresh)
-    return (F.col("loaded_at") <= refresh) & (age <= LOOKBACK // MICROSECOND)
 
 
 def changed_users(velocity: DataFrame, stored: DataFrame) -> DataFrame:
     """Users who paid after the stored table's last refresh, or all if that table is empty."""
     mark = stored.agg(F.max("feature_updated_at")).scalar()
     return velocity.where(F.coalesce(F.col("last_tx_at") > mark, F.lit(True)))
-
-
-def _activity() -> list[Column]:
-    # Distinct counts shuffle on (user, value) first, so a pooled account with a huge number of
-    # devices is spread over the cluster. Collecting them into a set would pin it to one task.
-    amount, count = F.col("amount"), F.count("*")
-    spread = settled_stddev(F.stddev_samp(amount), F.min(amount), F.max(amount))
-    return [
-        count.alias("tx_count_30d"),
-        mean_amount(total_amount(), count).alias("avg_amount_30d"),
-        spread.alias("stddev_amount_30d"),
-        F.max(amount).alias("max_amount_30d"),
-        F.count_distinct("device_id").alias("unique_devices_30d"),
-        F.count_distinct("country").alias("unique_countries_30d"),
-        F.count_if("is_international").alias("intl_tx_count_30d"),
-        F.count_if(amount > HIGH_AMOUNT).alias("high_amount_count_30d"),
-        F.max("event_at").alias("last_tx_at"),
-    ]

@@ -1,9 +1,11 @@
-"""Exact trailing windows and running totals that never put a whole key into one task.
+"""Exact trailing windows and running totals that never put a busy key into one task.
 
 A plain ``Window.partitionBy(key).rangeBetween(...)`` sends all rows of a key to one task and adds
 up the frame afresh for each of them, which a pooled account or a large merchant does not survive.
-These operators first reduce a key to one row per instant, then cut its timeline into blocks.
-Blocks are processed in parallel, and only one summary row per block meets the rest of its key.
+These operators count the keys first, which runs a job when they are called. Ordinary keys then
+take a single shuffle. A busy key is reduced to one row per instant and its timeline is cut into
+blocks, of which only one summary row each meets the rest of the key. Either way every frame only
+grows, so the work is that of a sort.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,64 +17,91 @@ from pyspark.sql import functions as F
 from riskloom.functions.mergeable import Mergeable
 from riskloom.functions.numbers import floor_div
 from riskloom.functions.times import DAY, MICROSECOND, SECOND
+from riskloom.operators.keyed import BusyKeys
 
 _DAY_SECONDS = DAY // SECOND
 
+Measures = Mapping[str, Mergeable]
+
 
 def rolling_window(
     rows: DataFrame,
     key: str,
     days: int,
-    measures: Mapping[str, Mergeable],
+    measures: Measures,
     time: str = "event_at",
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add each measure over the rows of the same key from ``days`` days before up to now.
 
-    Time counts in whole seconds, both ends are included, and null keys form one group.
-
-    A frame is the rest of its first day, some whole days, and its last day so far. The first day's
-    rows are echoed forward by the length of the frame, so that both partial days meet in one block
-    of at most two rows per second, where each is a running aggregate.
+    Time counts in whole seconds and must not be null. Both ends of the frame are included, and
+    null keys form one group.
     """
     if days < 1:
         raise ValueError("a rolling window spans at least one day")
-    at, day, is_echo = F.col("_at"), F.col("_day"), F.col("_is_echo")
-    timed = rows.withColumn("_at", F.unix_seconds(time))
-    seconds = (
-        timed.groupBy(key, at)
-        .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
-        .withColumn("_day", floor_div(at, _DAY_SECONDS))
-    )
+    span = days * _DAY_SECONDS
 
-    shift = F.when(is_echo, days).otherwise(0).cast("long")
-    pieces = seconds.withColumn("_is_echo", F.explode(F.lit([False, True]))).withColumns(
-        {"_at": at + shift * _DAY_SECONDS, "_day": day + shift}
-    )
-    if days > 1:
-        # Having no time, the whole days sort first in their block and start its running aggregate.
-        whole_days = _whole_days_before(seconds, key, days - 1, measures)
-        pieces = pieces.unionByName(
-            whole_days.withColumn("_is_echo", F.lit(False)), allowMissingColumns=True
-        )
+    def of_ordinary(timed: DataFrame) -> DataFrame:
+        pieces = timed.repartition(key).withColumns(_row_states(measures))
+        return _frames(_with_echoes(pieces, span, block=span), key, measures).drop("_at")
 
-    block = Window.partitionBy(key, day).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = pieces.withColumns(
-        {
-            name: F.struct(
-                _merged(measure, F.when(is_echo, F.col(name)), block.orderBy(at.desc())).alias("old"),
-                _merged(measure, F.when(~is_echo, F.col(name)), block.orderBy(at)).alias("new"),
-            )
-            for name, measure in measures.items()
-        }
-    )
-    frames = parts.where(~is_echo & at.isNotNull()).select(
-        key, at, *(_finished(measure, F.col(name)).alias(name) for name, measure in measures.items())
+    def of_busy(timed: DataFrame) -> DataFrame:
+        seconds = _reduced(timed.withColumns(_row_states(measures)), [key, "_at"], measures)
+        pieces = _with_echoes(seconds, span, block=_DAY_SECONDS)
+        if days > 1:
+            between = _whole_days_before(seconds, key, days - 1, measures)
+            pieces = pieces.unionByName(between, allowMissingColumns=True)
+        return _join_on_instant(timed, _frames(pieces, key, measures), key)
+
+    busy = busy or BusyKeys.count(rows, key)
+    return busy.apply(rows.withColumn("_at", F.unix_seconds(time)), of_ordinary, of_busy)
+
+
+def _row_states(measures: Measures) -> dict[str, Column]:
+    return {name: measure.state for name, measure in measures.items()}
+
+
+def _reduced(pieces: DataFrame, by: Sequence[Column | str], measures: Measures) -> DataFrame:
+    return pieces.groupBy(*by).agg(
+        *(measure.merged(F.col(name)).alias(name) for name, measure in measures.items())
     )
-    return _join_on_instant(timed, frames, key)
+
+
+def _with_echoes(pieces: DataFrame, span: int, block: int) -> DataFrame:
+    """Repeat each piece one frame length later, where the last frame that holds it ends."""
+    at = F.col("_at") + F.when(F.col("_is_echo"), span).otherwise(0)
+    echoed = pieces.withColumn("_is_echo", F.explode(F.lit([False, True])))
+    return echoed.withColumns({"_at": at, "_block": floor_div(at, block)})
+
+
+def _whole_days_before(seconds: DataFrame, key: str, days: int, measures: Measures) -> DataFrame:
+    """For each day of a key, one piece for the ``days`` days before. With no time, it sorts first."""
+    daily = _reduced(seconds, [key, floor_div(F.col("_at"), _DAY_SECONDS).alias("_block")], measures)
+    before = Window.partitionBy(key).orderBy("_block").rangeBetween(-days, -1)
+    states = {name: measure.merged(F.col(name), before) for name, measure in measures.items()}
+    return daily.withColumns({**states, "_is_echo": F.lit(False)})
+
+
+def _frames(pieces: DataFrame, key: str, measures: Measures) -> DataFrame:
+    """A piece's frame is the echoes from it to the end of its block, and the others up to it."""
+    is_echo, block = F.col("_is_echo"), Window.partitionBy(key, "_block")
+    backwards, forwards = block.orderBy(F.desc("_at")), block.orderBy("_at")
+    older, newer, results = {}, {}, {}
+    for name, measure in measures.items():
+        older[f"_older_{name}"] = measure.merged(F.when(is_echo, F.col(name)), backwards)
+        newer[name] = measure.merged(F.col(name), forwards)
+        results[name] = measure.result(F.col(f"_older_{name}"), F.col(name))
+    merged = pieces.withColumns(older).where(~is_echo).withColumns(newer)
+    return merged.withColumns(results).drop("_is_echo", "_block", *older)
 
 
 def rolling_distinct(
-    rows: DataFrame, key: str, days: int, counted: Mapping[str, str], time: str = "event_at"
+    rows: DataFrame,
+    key: str,
+    days: int,
+    counted: Mapping[str, str],
+    time: str = "event_at",
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add exact distinct counts over the frames of :func:`rolling_window`.
 
@@ -81,104 +110,88 @@ def rolling_distinct(
     a whole frame, and the count is the running total of these steps.
     """
     span = days * _DAY_SECONDS
-    second, first, last = F.unix_seconds(time), F.col("first"), F.col("last")
+    first, last = F.col("first"), F.col("last")
     values = [
-        F.struct(F.lit(name).alias("counter"), F.col(source).cast("string").alias("value"))
-        for name, source in counted.items()
+        F.struct(F.lit(index).alias("counter"), F.col(source).cast("string").alias("value"))
+        for index, source in enumerate(counted.values())
     ]
     # Sightings within one frame length cannot leave a gap, so only the outer two matter.
     stretches = (
-        rows.select(key, second.alias("second"), F.inline(F.array(*values)))
-        .where(F.col("value").isNotNull() & F.col("second").isNotNull())
+        rows.select(key, F.unix_seconds(time).alias("second"), F.inline(F.array(*values)))
+        .where(F.col("value").isNotNull())
         .groupBy(key, "counter", "value", floor_div(F.col("second"), span))
         .agg(F.min("second").alias("first"), F.max("second").alias("last"))
     )
     in_order = Window.partitionBy(key, "counter", "value").orderBy(first)
     appears = F.coalesce(first - F.lag(last).over(in_order) > span, F.lit(True))
     vanishes = F.coalesce(F.lead(first).over(in_order) - last > span, F.lit(True))
+    both_steps = F.array(_step(appears, first, 1), _step(vanishes, last + span + 1, -1))
+    by_counter = [
+        F.when(F.col("counter") == index, F.col("step")).alias(name)
+        for index, name in enumerate(counted)
+    ]
     steps = (
-        stretches.withColumn(
-            "steps", F.array(_step(appears, first, 1), _step(vanishes, last + span + 1, -1))
-        )
+        stretches.withColumn("steps", both_steps)
         .select(key, "counter", F.inline("steps"))
         .where(F.col("step").isNotNull())
-        .select(
-            key,
-            F.timestamp_seconds("second").alias(time),
-            *(F.when(F.col("counter") == name, F.col("step")).alias(name) for name in counted),
-        )
+        .select(key, F.timestamp_seconds("second").alias(time), *by_counter)
     )
-    return running_totals(rows, steps, key, time, list(counted), block=DAY)
+    return running_totals(rows, steps, busy or BusyKeys.count(rows, key), time, list(counted), DAY)
+
+
+def _step(happens: Column, second: Column, size: int) -> Column:
+    return F.struct(second.alias("second"), F.when(happens, size).alias("step"))
 
 
 def running_totals(
-    rows: DataFrame, steps: DataFrame, key: str, time: str, totals: Sequence[str], block: timedelta
+    rows: DataFrame,
+    steps: DataFrame,
+    busy: BusyKeys,
+    time: str,
+    totals: Sequence[str],
+    block: timedelta,
 ) -> DataFrame:
     """Add to each row the sums of its key's ``steps`` up to and including the row's ``time``.
 
-    ``steps`` has the key, the time and the ``totals`` columns. A sum of no steps is 0. A task
-    holds the distinct instants of one key and ``block``, so finer times call for shorter blocks.
+    ``steps`` has the key of ``busy``, the time and the ``totals`` columns. A sum of no steps is 0.
+    A task holds a busy key's distinct instants of one ``block``, so finer times need shorter blocks.
     """
-    at = F.col("_at")
-    sums = [F.sum(name).alias(name) for name in totals]
-    timed = rows.withColumn("_at", F.unix_micros(time))
-    instants = (
-        steps.select(key, F.unix_micros(time).alias("_at"), *totals)
-        .where(at.isNotNull())
-        .unionByName(timed.select(key, at, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .groupBy(key, at)
-        .agg(*sums, F.bool_or("_asked").alias("_asked"))
-        .withColumn("_block", floor_div(at, block // MICROSECOND))
-    )
-
-    # Having no time, the total of all earlier blocks sorts first in its block.
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        instants.groupBy(key, "_block")
-        .agg(*sums, F.bool_or("_asked").alias("_asked"))
-        .withColumns({name: F.sum(name).over(earlier) for name in totals})
-        .where("_asked")
-        .drop("_asked")
-    )
-
-    so_far = Window.partitionBy(key, "_block").orderBy(at)
-    answers = (
-        instants.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in totals})
-        .where("_asked")
-        .select(key, at, *totals)
-    )
-    return _join_on_instant(timed, answers, key)
-
-
-def _whole_days_before(
-    seconds: DataFrame, key: str, days: int, measures: Mapping[str, Mergeable]
-) -> DataFrame:
-    """For each day on which a key has rows, its states over the ``days`` days before."""
-    daily = seconds.groupBy(key, "_day").agg(
-        *(
-            measure.merge(F.col(name), lambda call: call).alias(name)
-            for name, measure in measures.items()
+    key, at = busy.key, F.col("_at")
+    steps = steps.select(key, F.unix_micros(time).alias("_at"), *totals).where(at.isNotNull())
+
+    def with_steps(asking: DataFrame, own_steps: DataFrame) -> DataFrame:
+        asked = asking.withColumn("_asked", F.lit(True))
+        return asked.unionByName(own_steps, allowMissingColumns=True)
+
+    def answered(timeline: DataFrame, so_far: WindowSpec) -> DataFrame:
+        sums = {name: F.coalesce(F.sum(name).over(so_far.orderBy(at)), F.lit(0)) for name in totals}
+        return timeline.withColumns(sums).where("_asked").drop("_asked", "_block")
+
+    def of_ordinary(timed: DataFrame) -> DataFrame:
+        timeline = with_steps(timed, steps.where(~busy.is_busy()))
+        return answered(timeline, Window.partitionBy(key)).drop("_at")
+
+    def of_busy(timed: DataFrame) -> DataFrame:
+        merged = [*(F.sum(name).alias(name) for name in totals), F.max("_asked").alias("_asked")]
+        instants = (
+            with_steps(timed.select(key, at).where(at.isNotNull()), steps.where(busy.is_busy()))
+            .groupBy(key, at)
+            .agg(*merged)
+            .withColumn("_block", floor_div(at, block // MICROSECOND))
         )
-    )
-    before = Window.partitionBy(key).orderBy("_day").rangeBetween(-days, -1)
-    return daily.withColumns(
-        {name: _merged(measure, F.col(name), before) for name, measure in measures.items()}
-    )
-
-
-def _merged(measure: Mergeable, states: Column, window: WindowSpec) -> Column:
-    return measure.merge(states, lambda call: call.over(window))
-
-
-def _finished(measure: Mergeable, parts: Column) -> Column:
-    both = parts.old.isNotNull() & parts.new.isNotNull()
-    state = F.coalesce(F.when(both, measure.combine(parts.old, parts.new)), parts.old, parts.new)
-    return measure.finish(state)
-
+        # With no time, the total of all earlier blocks sorts first in its block.
+        earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            instants.groupBy(key, "_block")
+            .agg(*merged)
+            .withColumns({name: F.sum(name).over(earlier) for name in totals})
+            .where("_asked")
+            .drop("_asked")
+        )
+        timeline = instants.unionByName(carried, allowMissingColumns=True)
+        return _join_on_instant(timed, answered(timeline, Window.partitionBy(key, "_block")), key)
 
-def _step(happens: Column, second: Column, size: int) -> Column:
-    return F.struct(second.alias("second"), F.when(happens, size).alias("step"))
+    return busy.apply(rows.withColumn("_at", F.unix_micros(time)), of_ordinary, of_busy)
 
 
 def _join_on_instant(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:

@@ -14,8 +14,9 @@ from riskloom.models.forest import ForestParams
 from riskloom.models.split import stratified_split
 from riskloom.operators.feature_store import FALLBACK_FEATURES
 from riskloom.operators.feedback import fraud_only
+from riskloom.operators.history import is_counted_at, velocity_history
 from riskloom.operators.silver import stage
-from riskloom.operators.velocity import FEATURES, is_counted_at, velocity_history
+from riskloom.operators.velocity import FEATURES
 from riskloom.session import in_parallel, materialize
 
 # Training runs on Mondays at 03:00 UTC, and the epoch fell on a Thursday.

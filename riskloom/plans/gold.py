@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import EPOCH, MICROSECOND, as_utc, instant, utc_date
 from riskloom.operators import feature_store, velocity
+from riskloom.operators.history import velocity_history
 from riskloom.operators.hourly import hourly_metrics
 from riskloom.operators.keyed import upsert
 from riskloom.operators.risk_rules import RiskRules, risk_profiles
@@ -31,7 +32,7 @@ def refresh_changed_users(bronze: DataFrame, features: SnapshotTable, as_of: dat
     """Rewrite only the features of users who paid since the last refresh.
 
     Late payments go unnoticed and idle users keep old values, which
-    :func:`riskloom.operators.audits.incremental_drift` measures.
+    :func:`riskloom.operators.history.incremental_drift` measures.
     """
     current = velocity.user_velocity(velocity.loaded_by(bronze, as_of), as_of)
     if features.exists():
@@ -72,7 +73,7 @@ def extend_profile_history(
     present = {micros for (micros,) in stored.select(F.unix_micros(refreshed_at)).distinct().collect()}
     missing = sorted(wanted.keys() - present)
     if missing:
-        features = velocity.velocity_history(bronze, [wanted[micros] for micros in missing])
+        features = velocity_history(bronze, [wanted[micros] for micros in missing])
         history.append(risk_profiles(features, rules), f"refresh-{missing[0]}-{missing[-1]}")
 
 

@@ -22,6 +22,8 @@ class Lakehouse:
         def snapshot(path: str, key: str | None = None) -> SnapshotTable:
             return SnapshotTable(spark, f"{self.root}/{path}", key, file_format)
 
+        self.messages = appended("messages", schemas.MESSAGE)
+
         self.bronze = appended("bronze/transactions", schemas.BRONZE, "event_date")
         self.dead_letters = appended("bronze/dead_letters", schemas.EXPLAINED_DEAD_LETTER)
         self.unrecovered_letters = appended("bronze/unrecovered", schemas.UNRECOVERED_LETTER)

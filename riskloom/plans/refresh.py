@@ -1,7 +1,8 @@
 """The quarter-hourly refresh: from bronze to checked gold tables and the online store."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +13,18 @@ from riskloom.operators.velocity import user_velocity
 from riskloom.plans import gold
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.session import in_parallel
+from riskloom.sources.tables import SnapshotTable
 
 
 class BronzeNotFresh(RuntimeError):
     """Bronze is empty or ingest has stalled, so a refresh would publish old figures as new."""
 
 
+class ChecksFailed(RuntimeError):
+    def __init__(self, names: Sequence[str]):
+        super().__init__(f"failed checks: {', '.join(names)}")
+
+
 @dataclass(frozen=True)
 class RefreshOutcome:
     failed_checks: list[str]
@@ -39,23 +46,29 @@ def refresh(
     failures, freshness included, are reported and stop nothing. Every step gives the same table
     when repeated, so a stopped refresh is simply run again.
     """
-    freshness = checks.freshness(bronze, as_of).first().freshness
-    if freshness != "fresh" and not checks_only_warn:
-        raise BronzeNotFresh(f"bronze is {freshness}")
+    failed = []
+    try:
+        require_fresh(bronze, as_of)
+    except BronzeNotFresh:
+        if not checks_only_warn:
+            raise
+        failed.append("bronze_freshness")
 
     build_layers(lake, bronze, merchants, as_of, rules)
-
-    report = checks.assertion_report(bronze, stage(bronze), lake.hourly_metrics.read(), as_of)
-    lake.assertion_report.replace(report)
-    failed = failed_checks(lake.assertion_report.read())
-    if freshness != "fresh":
-        failed.append(f"bronze_{freshness}")
-
+    failed += run_assertions(bronze, lake.hourly_metrics.read(), lake.assertion_report, as_of)
     if failed and not checks_only_warn:
         return RefreshOutcome(failed, None)
     return RefreshOutcome(failed, gold.export_features(lake.features, lake.feature_store, as_of))
 
 
+def require_fresh(
+    bronze: DataFrame, as_of: datetime, max_age: timedelta = checks.MAX_BRONZE_AGE
+) -> None:
+    freshness = checks.freshness(bronze, as_of, max_age).first().freshness
+    if freshness != "fresh":
+        raise BronzeNotFresh(f"bronze is {freshness}")
+
+
 def build_layers(
     lake: Lakehouse,
     bronze: DataFrame,
@@ -76,22 +89,34 @@ def build_layers(
 def publish_layers(lake: Lakehouse, bronze: DataFrame, as_of: datetime) -> list[str]:
     """Give each relation the SQL name ``<layer>_<relation>`` in this session, and list the names.
 
-    Silver relations are views of bronze, while gold names read the stored tables.
+    Silver relations are views of bronze, while gold names read the stored tables. A relation whose
+    table was never written is left out.
     """
-    staged = stage(bronze)
     relations = {
         "bronze_transactions": bronze,
-        "silver_staged": staged,
-        "silver_enriched": enrich(staged, lake.merchants.read()),
+        "silver_staged": stage(bronze),
         "silver_velocity": user_velocity(bronze, as_of),
-        "gold_features": lake.features.read(),
-        "gold_risk_profiles": lake.risk_profiles.read(),
-        "gold_hourly_metrics": lake.hourly_metrics.read(),
     }
+    if lake.merchants.exists():
+        relations["silver_enriched"] = enrich(relations["silver_staged"], lake.merchants.read())
+    stored = {
+        "gold_features": lake.features,
+        "gold_risk_profiles": lake.risk_profiles,
+        "gold_hourly_metrics": lake.hourly_metrics,
+    }
+    relations |= {name: table.read() for name, table in stored.items() if table.exists()}
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
     return list(relations)
 
 
-def failed_checks(report: DataFrame) -> list[str]:
-    return sorted(row.check_name for row in report.where("should_error").collect())
+def run_assertions(
+    bronze: DataFrame,
+    hourly: DataFrame,
+    report: SnapshotTable,
+    as_of: datetime,
+    extra_checks: Mapping[str, DataFrame] | None = None,
+) -> list[str]:
+    """Store the report of the data assertions, and name those that failed."""
+    report.replace(checks.assertion_report(bronze, stage(bronze), hourly, as_of, extra_checks))
+    return sorted(row.check_name for row in report.read().where("should_error").collect())

@@ -21,7 +21,7 @@ from riskloom.queries.common import (
     json_fields_sql,
     until_drained,
 )
-from riskloom.queries.intake import JSON_MESSAGES_SQL, json_messages, metadata_size
+from riskloom.queries.intake import JSON_MESSAGES_SQL, json_topic, metadata_size
 from riskloom.schemas import PAYMENT, PAYMENT_WITH_CHANNEL
 from riskloom.sources import catalog
 from riskloom.sources.files import read_table, stream_table
@@ -141,7 +141,7 @@ def bronze_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         ("without-channel", is_older, PAYMENT),
         ("with-channel", ~is_older, PAYMENT_WITH_CHANNEL),
     ):
-        payments = messages.to_payments(json_messages(spark, data_dir).where(period), "json", schema)
+        payments = messages.to_payments(json_topic(spark, data_dir).where(period), "json", schema)
         land(payments, lake.bronze, lake.dead_letters, load_id, NOW)
     merged = lake.bronze.read_all_columns()
     channel = F.col("channel") if "channel" in merged.columns else F.lit(None).cast("string")

@@ -89,13 +89,13 @@ FROM violations GROUP BY ALL
 """
 
 
-def json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_messages").where(F.col("topic") == messages.JSON_TOPIC)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON topic's messages as typed payment columns, flagging those that can't be read."""
-    return messages.decode(json_messages(spark, data_dir), "json").select(
+    return messages.decode(json_topic(spark, data_dir), "json").select(
         "partition_id",
         "msg_offset",
         "kafka_ts",

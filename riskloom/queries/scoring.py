@@ -25,6 +25,7 @@ from riskloom.queries.common import (
     until_drained,
 )
 from riskloom.queries.training import train_confirmed_model
+from riskloom.session import materialize
 from riskloom.sources.files import read_table, stream_table
 from riskloom.streaming.scoring import start_scoring
 
@@ -214,7 +215,9 @@ def prediction_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged prediction, the user's 30-day activity as it was known at that moment."""
     log = predictions.first_predictions(read_table(spark, data_dir, "serving_log"))
     entries = log.select("transaction_id", "user_id", "predicted_at", "fraud_probability")
-    return audits.features_at_prediction(entries, staged_payments(spark, data_dir))
+    return audits.features_at_prediction(
+        materialize(entries, "prediction-log"), staged_payments(spark, data_dir)
+    )
 
 
 PREDICTION_FEATURE_AUDIT_SQL = f"""

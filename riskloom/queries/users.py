@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import audits
+from riskloom.operators.history import incremental_drift
 from riskloom.operators.risk_rules import RiskRules, intl_share, risk_profiles
 from riskloom.plans import gold
 from riskloom.plans.lakehouse import Lakehouse
@@ -87,7 +87,7 @@ USER_FEATURES_INCREMENTAL_SQL = f"WITH {STAGED_SQL}, {_incremental_tables_sql(2)
 
 def feature_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far eight daily incremental refreshes leave the feature table from a rebuild."""
-    return audits.incremental_drift(bronze_payments(spark, data_dir), last_midnights(8))
+    return incremental_drift(bronze_payments(spark, data_dir), last_midnights(8))
 
 
 FEATURE_REFRESH_REPLAY_SQL = f"WITH {STAGED_SQL}, {_incremental_tables_sql(8)}" + " UNION ALL ".join(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
+from riskloom.sources.tables import is_rewritten
 
 INPUT_TABLES = {
     "raw_transactions": schemas.RAW_PAYMENT,
@@ -56,13 +57,17 @@ def stream_files(
     schema: StructType,
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Follow the Parquet files at or below ``path``, oldest first, in batches of limited size."""
+    """Follow the Parquet files at or below ``path``, oldest first, in batches of limited size.
+
+    The folder may be that of an append table: what compaction rewrites is not delivered again.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only in the form of a pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    files = reader.parquet(f"{parent}{separator}{{{name}}}")
+    return files.where(~is_rewritten(F.col("_metadata.file_path")))
 
 
 def read_merchant_csv(spark: SparkSession, path: str) -> DataFrame:

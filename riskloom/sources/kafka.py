@@ -65,8 +65,11 @@ class Topic:
 
 
 def from_records(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
-    """The connector's rows under the column names and types used throughout this library."""
-    return conform(records.withColumnsRenamed(_MESSAGE_COLUMNS), schema)
+    """The connector's rows as ``schema``. One without a ``msg_value`` is read from JSON values."""
+    if "msg_value" in schema.names:
+        return conform(records.withColumnsRenamed(_MESSAGE_COLUMNS), schema)
+    parsed = F.from_json(F.col("value").cast("string"), schema)
+    return records.select(parsed.alias("row")).select("row.*")
 
 
 def to_records(rows: DataFrame, load_id: str, topic: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,11 @@ class AppendTable:
         self.partition_columns = [partition_by] if partition_by else []
         self.file_format = file_format
 
+    def at(self, path: str) -> "AppendTable":
+        """A table like this one in another place."""
+        partition_by = next(iter(self.partition_columns), None)
+        return AppendTable(self.spark, path, self.schema, partition_by, self.file_format)
+
     def append(self, rows: DataFrame, load_id: str, rebalance: bool = True) -> None:
         """Store ``rows``, unless a load of this name is complete already.
 
@@ -156,6 +161,10 @@ class SnapshotTable:
         self.key = key
         self.file_format = file_format
 
+    def at(self, path: str) -> "SnapshotTable":
+        """A table like this one in another place."""
+        return SnapshotTable(self.spark, path, self.key, self.file_format)
+
     def exists(self) -> bool:
         return bool(self.folders())
 
@@ -212,6 +221,11 @@ class SnapshotTable:
         _writer(rows, self.file_format).save(self.folder.uri(version))
 
 
+def is_rewritten(file_path: Column) -> Column:
+    """Whether a file only repeats rows that an append table had before."""
+    return file_path.contains(f"/load_id={_REWRITE}")
+
+
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     writer = rows.write.format(file_format).mode("append")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

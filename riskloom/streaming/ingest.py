@@ -12,7 +12,7 @@ from riskloom.operators import quality
 from riskloom.operators.silver import enrich, stage
 from riskloom.plans.ingest import land
 from riskloom.sources.tables import Sink
-from riskloom.streaming.runner import Batch, Progress, start_appending
+from riskloom.streaming.runner import Batch, Progress, cached, start_appending
 
 
 def start_ingest(
@@ -29,7 +29,8 @@ def start_ingest(
     """
 
     def write(batch: Batch) -> None:
-        land(batch.rows, bronze, letters, batch.load_id, clock(), extra_rules)
+        with cached(batch.rows):
+            land(batch.rows, bronze, letters, batch.load_id, clock(), extra_rules)
 
     return start_appending(payments, write, progress)
 

@@ -60,28 +60,41 @@ def start_updating(
     aggregate: DataFrame,
     write: Callable[[Batch], None],
     progress: Progress,
-    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand the groups that each batch changes to ``write``. ``settings`` hold for this stream."""
-    with _configured(aggregate.sparkSession, settings or {}):
-        return _start(aggregate, write, progress, "update")
+    """Hand the groups that each batch changes to ``write``.
+
+    ``defaults`` are settings for this stream alone, used where the session has none of its own.
+    """
+
+    def write_once(batch: Batch) -> None:
+        # Computing the batch up front commits its state exactly once, also when the sinks read it
+        # twice, or have it already and read none of it.
+        with cached(batch.rows), _configured(batch.rows.sparkSession, _ADAPTIVE):
+            write(batch)
+
+    spark = aggregate.sparkSession
+    unset = {name: value for name, value in (defaults or {}).items() if not spark.conf.get(name, None)}
+    with _configured(spark, unset):
+        return _start(aggregate, write_once, progress, "update")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a batch once for several uses. A lost executor's share is computed again."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
 
 
 def _start(
     stream: DataFrame, write: Callable[[Batch], None], progress: Progress, output_mode: str
 ) -> StreamingQuery:
     def on_batch(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        stream_id = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        rows.persist()
-        try:
-            # Counting runs the batch to its end, which commits its state even if the sinks have
-            # it already and read none of it.
-            if rows.count() > 0 or number == 0:
-                with _configured(spark, _ADAPTIVE):
-                    write(Batch(rows, stream_id, number))
-        finally:
-            rows.unpersist()
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(Batch(rows, f"stream-{query_id}", number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if progress.interval is None:
