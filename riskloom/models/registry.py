@@ -15,6 +15,7 @@ from riskloom.operators import feature_store
 from riskloom.operators.keyed import conform
 from riskloom.operators.predictions import with_risk_tier
 from riskloom.schemas import REGISTERED_RUN
+from riskloom.sources.folder import Folder
 from riskloom.sources.tables import SnapshotTable
 
 DEFAULT_MODEL = "fraud_forest"
@@ -118,10 +119,12 @@ class ModelRegistry:
         """Load the newest version in a stage."""
         staged = self.versions(model_name).where(F.col("model_stage") == stage)
         newest = staged.orderBy(F.desc("version_no")).first()
-        if newest is None or newest.run_folder is None:
-            raise NoServingModel(f"no saved version of {model_name} is in {stage}")
-        model = RandomForestClassificationModel.load(RunFiles(newest.run_folder).model)
-        return ServingModel(model, str(newest.version_no))
+        if newest is None:
+            raise NoServingModel(f"no version of {model_name} is in {stage}")
+        path = newest.run_folder and RunFiles(newest.run_folder).model
+        if not path or not Folder(self.spark, path).exists():
+            raise NoServingModel(f"version {newest.version_no} of {model_name} has no saved model")
+        return ServingModel(RandomForestClassificationModel.load(path), str(newest.version_no))
 
     def _run(self, run_id: str) -> DataFrame:
         return self.versions().where(F.col("run_id") == run_id)

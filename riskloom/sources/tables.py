@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from riskloom.operators.keyed import conform, last_per_key, upsert
 from riskloom.sources.folder import Folder
 
+STREAM_LOADS = "stream-"
+
 _SUCCESS = "_SUCCESS"
 _REPLACES = "_REPLACES"
 _REWRITE = "rewrite-"
@@ -67,7 +69,7 @@ class AppendTable:
         """
         if not _LOAD_ID.fullmatch(load_id) or load_id.startswith(_REWRITE):
             raise ValueError(f"{load_id!r} cannot be the name of a load")
-        if self._complete_attempt(f"load_id={load_id}") is None:
+        if not self._has_load(load_id):
             laid_out = rows.hint("rebalance", *self.partition_columns) if rebalance else rows
             self._write(laid_out, _new_attempt(load_id))
 
@@ -85,8 +87,15 @@ class AppendTable:
         loads_in_use = {_load_of(folder) for folder in set(self.folders()) - set(folders)}
         # Naming a spent load as a whole saves readers from ever listing it again.
         replaced = {name if _load_of(name) in loads_in_use else _load_of(name) for name in folders}
+        # Only a stream's latest batch can come again, so its removed loads are safe to forget.
+        present = set(self.folder.names())
+        replaced |= {
+            name
+            for name in self._replaced()
+            if _load_of(name) in present or not name.startswith(f"load_id={STREAM_LOADS}")
+        }
         attempt = _new_attempt(_REWRITE + _unique_name())
-        self.folder.write_lines(f"{attempt}/{_REPLACES}", sorted(replaced | self._replaced()))
+        self.folder.write_lines(f"{attempt}/{_REPLACES}", sorted(replaced))
         self._write(rows, attempt)
 
     def read(
@@ -126,7 +135,14 @@ class AppendTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that rewrites have replaced."""
-        return [self.folder.uri(name) for name in sorted(self._replaced())]
+        replaced = sorted(self._replaced())
+        return [self.folder.uri(name) for name in replaced if self.folder.exists(name)]
+
+    def _has_load(self, load_id: str) -> bool:
+        load = f"load_id={load_id}"
+        if self._complete_attempt(load) is not None:
+            return True
+        return not load_id.startswith(STREAM_LOADS) and load in self._replaced()
 
     def _replaced(self) -> set[str]:
         for load in reversed(self.folder.names()):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import MILLISECOND
+from riskloom.sources.tables import STREAM_LOADS
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
@@ -94,7 +95,7 @@ def _start(
 ) -> StreamingQuery:
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(Batch(rows, f"stream-{query_id}", number))
+        write(Batch(rows, STREAM_LOADS + query_id, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if progress.interval is None:

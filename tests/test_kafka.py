@@ -1,0 +1,47 @@
+"""The mapping to and from the Kafka connector's rows, without a broker. Hosts are made up."""
+
+import json
+
+import pytest
+
+from riskloom import schemas
+from riskloom.sources.kafka import Topic, from_records, to_records
+from tests.builders import NOW, frame, message, request
+from tests.comparing import assert_same_rows
+
+_RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
+
+def test_locations_are_told_apart():
+    assert Topic.from_url("s3a://bucket/folder") is None
+    assert Topic.from_url("kafka://a:9092,b:9092/payments") == Topic("a:9092,b:9092", "payments")
+    assert Topic.from_url("kafka://a:9092") == Topic("a:9092")
+
+
+def test_reading_is_rate_limited_and_needs_a_topic():
+    assert Topic("a:9092", "payments").source_options()["maxOffsetsPerTrigger"] == "10000"
+    with pytest.raises(ValueError):
+        Topic("a:9092").source_options()
+
+
+def test_records_become_messages(spark):
+    received = from_records(frame(spark, _RECORD, [(b"k", b"v", "t", 3, 9, NOW)]))
+    assert_same_rows(received, frame(spark, schemas.MESSAGE, [("t", 3, 9, b"k", b"v", NOW)]))
+
+
+def test_messages_go_to_their_own_topic_and_partition(spark):
+    sent = to_records(frame(spark, schemas.MESSAGE, [message(1, b"x")]), "load-1").first()
+    assert (sent.topic, sent.partition, sent.value[5:]) == ("transactions.json", 0, b"x")
+    assert sent.headers == [("load_id", b"load-1")]
+
+
+def test_an_undecodable_letter_is_sent_as_its_bytes(spark):
+    letters = frame(spark, schemas.EXPLAINED_DEAD_LETTER, [{"raw_value": b"\xff"}, {"msg_value": "{}"}])
+    assert [row.value for row in to_records(letters, "load", "dlq").collect()] == [b"\xff", b"{}"]
+
+
+def test_plain_rows_travel_as_json(spark):
+    requests = frame(spark, schemas.SCORE_REQUEST, [request(1), request(2, amount=None)])
+    sent = to_records(requests.withColumn("msg_key", requests.user_id), "load", "requests")
+    assert "msg_key" not in json.loads(sent.first().value)
+    assert_same_rows(from_records(sent, schemas.SCORE_REQUEST), requests)
