@@ -30,9 +30,9 @@ class Folder:
             return []
         entries = self._file_system.listStatus(self._hadoop_path(self.uri(relative)))
         # Joined inside the JVM, as a call per entry would take minutes on a long listing.
-        apache = self._spark._jvm.org.apache
-        paths = apache.commons.lang3.StringUtils.join(apache.hadoop.fs.FileUtil.stat2Paths(entries), "\n")
-        names = (path.rpartition("/")[2] for path in paths.splitlines())
+        jvm = self._spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        names = (path.rpartition("/")[2] for path in paths.mkString("\n").splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_lines(self, relative: str) -> list[str]:
