@@ -10,30 +10,27 @@ from riskloom.functions.numbers import quotient
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
-# The least value that AMOUNT_TYPE cannot hold.
-AMOUNT_LIMIT = 1e16
-
 _CENT = Decimal("0.01")
 
-# Whole cents below this have at most 15 digits, so no two of them share a double.
-_UNAMBIGUOUS_LIMIT = 1e12
-
 
-def to_amount(value: Column) -> Column:
+def to_amount(column: str = "amount") -> Column:
     """The shortest decimal form of a double, to the cent.
 
     Spark's cast gets there by printing the double. Nearly all payments are whole cents already,
-    and recognizing those by arithmetic halves the cost.
+    and recognizing those by arithmetic halves the cost. Below 1e12 they have at most 15 digits,
+    so no two of them share a double.
     """
-    cents = F.rint(value * 100)
-    is_whole_cents = (F.abs(value) < _UNAMBIGUOUS_LIMIT) & (cents / 100 == value)
-    from_cents = cents.cast("long").cast("decimal(15,0)") * F.lit(_CENT)
-    return F.when(is_whole_cents, from_cents.cast(AMOUNT_TYPE)).otherwise(value.cast(AMOUNT_TYPE))
+    cents = f"rint({column} * 100)"
+    return F.expr(f"""
+        CASE WHEN abs({column}) < 1e12 AND {cents} / 100 = {column}
+            THEN CAST(CAST(CAST({cents} AS bigint) AS decimal(15,0)) * 0.01BD AS {AMOUNT_TYPE})
+            ELSE CAST({column} AS {AMOUNT_TYPE})
+        END""")
 
 
-def total_amount(amount: str = "amount") -> Column:
+def total_amount(column: str = "amount") -> Column:
     """Aggregate: the exact sum, wide enough for any number of payments."""
-    return F.sum(F.col(amount).cast(TOTAL_TYPE))
+    return F.expr(f"sum(CAST({column} AS {TOTAL_TYPE}))")
 
 
 def mean_amount(total: Column, count: Column) -> Column:

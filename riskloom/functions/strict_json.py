@@ -44,38 +44,31 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Iterable[
     return parsed.withColumn(name, F.when(is_one_value, F.get(name, 0)))
 
 
-def is_missing(field: Column) -> Column:
+def is_missing(field: str) -> Column:
     """Whether a field is absent or JSON null."""
-    return field.isNull() | F.is_variant_null(field)
+    return F.expr(f"{field} IS NULL OR is_variant_null({field})")
 
 
-def has_type(field: Column, data_type: DataType) -> Column:
-    """Whether a field's JSON type is the one for ``data_type``. Never null."""
-    found = F.schema_of_variant(field)
-    match data_type:
-        case StringType():
-            fits = found == "STRING"
-        case BooleanType():
-            fits = found == "BOOLEAN"
-        case LongType():
-            fits = found == "BIGINT"
-        case DoubleType():
-            fits = F.substring_index(found, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
-        case MapType(valueType=value_type):
-            values = F.map_values(field.try_cast(MapType(StringType(), VariantType())))
-            fits = F.forall(values, lambda value: has_type(value, value_type))
-        case _:
-            raise TypeError(f"no JSON type corresponds to {data_type.simpleString()}")
-    return F.coalesce(fits, F.lit(False))
-
-
-def typed(field: Column, data_type: DataType) -> Column:
+def typed(field: str, data_type: DataType) -> Column:
     """A field's value, or null if it is missing or of another JSON type."""
-    return F.when(has_type(field, data_type), field.try_cast(data_type))
+    value = f"try_cast({field} AS {data_type.simpleString()})"
+    return F.expr(f"CASE WHEN {_has_type(field, data_type)} THEN {value} END")
 
 
-def lenient_number(field: Column) -> Column:
+def lenient_number(field: str) -> Column:
     """A number, quoted or not, as a double. Anything else is null."""
-    text = typed(field, StringType())
-    quoted = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
-    return F.coalesce(typed(field, DoubleType()), quoted)
+    quoted = F.regexp_substr(typed(field, StringType()), F.lit(_JSON_NUMBER))
+    return F.coalesce(typed(field, DoubleType()), quoted.try_cast("double"))
+
+
+def _has_type(field: str, data_type: DataType) -> str:
+    found = f"schema_of_variant({field})"
+    match data_type:
+        case StringType() | BooleanType() | LongType():
+            return f"{found} = '{data_type.simpleString().upper()}'"
+        case DoubleType():
+            return f"substring_index({found}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+        case MapType(valueType=value_type):
+            values = f"map_values(try_cast({field} AS map<string,variant>))"
+            return f"forall({values}, item -> {_has_type('item', value_type)})"
+    raise TypeError(f"no JSON type corresponds to {data_type.simpleString()}")

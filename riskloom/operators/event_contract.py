@@ -20,13 +20,12 @@ def validate(feed: DataFrame) -> DataFrame:
 
     A violation is a pair of ``field_name`` and ``problem``. A line without any conforms.
     """
-    record = F.col("_record")
     parsed = with_json_object(feed, "_record", F.col("json_text"), PAYMENT.names).withColumns(
-        {field.name: typed(record[field.name], field.dataType) for field in PAYMENT}
+        {field.name: typed(f"_record.{field.name}", field.dataType) for field in PAYMENT}
     )
-    findings = F.array(*(_violation(field.name, _problem(field, record)) for field in PAYMENT))
+    findings = F.array(*(_violation(field.name, _problem(field)) for field in PAYMENT))
     violations = F.when(
-        record.isNull(), F.array(_violation("record", F.lit("malformed")))
+        F.isnull("_record"), F.array(_violation("record", F.lit("malformed")))
     ).otherwise(F.filter(findings, lambda finding: finding.problem.isNotNull()))
     metadata = F.coalesce("metadata", F.create_map().cast(PAYMENT["metadata"].dataType))
     return parsed.withColumns({"violations": violations, "metadata": metadata}).drop("_record")
@@ -73,13 +72,13 @@ def _violation(field_name: str, problem: Column) -> Column:
     return F.struct(F.lit(field_name).alias("field_name"), problem.alias("problem"))
 
 
-def _problem(field: StructField, record: Column) -> Column:
+def _problem(field: StructField) -> Column:
     """What is wrong with one field, or null."""
-    written, value = record[field.name], F.col(field.name)
+    written, value = f"_record.{field.name}", F.col(field.name)
     problem = F.when(is_missing(written), "missing").when(value.isNull(), "wrong_type")
     if field.name == "device_type":
         return problem.when(~value.isin(*DEVICE_TYPES), "bad_value")
     if field.name == "metadata":
         # It has a default, so it may be left out, though not set to null.
-        return F.when(written.isNotNull(), problem)
+        return F.when(F.isnotnull(written), problem)
     return problem

@@ -49,13 +49,13 @@ def with_stored_features(rows: DataFrame, value: Column) -> DataFrame:
     Other programs write to the store too, so quoted numbers count and anything else gives 0.
     An unreadable value gives nulls.
     """
-    entry = F.col("_entry")
+    readable, zero = F.isnotnull("_entry"), F.lit(0.0)
     features = {
-        name: F.when(entry.isNotNull(), F.coalesce(lenient_number(entry[name]), F.lit(0.0)))
+        name: F.when(readable, F.coalesce(lenient_number(f"_entry.{name}"), zero))
         for name in FEATURES
     }
     parsed = with_json_object(rows, "_entry", value, FEATURES)
-    return parsed.withColumns({"readable": entry.isNotNull(), **features}).drop("_entry")
+    return parsed.withColumns({"readable": readable, **features}).drop("_entry")
 
 
 def stored_features(store: DataFrame) -> DataFrame:

@@ -59,12 +59,11 @@ def last_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, with null in those that they lack."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+            f" AS `{field.name}`"
             for field in schema
         )
     )

@@ -73,10 +73,9 @@ def read_json_records(rows: DataFrame, text: Column, schema: StructType = PAYMEN
 
     Fields that are missing or of another JSON type are null.
     """
-    record = F.col("_record")
-    fields = [typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+    fields = [typed(f"_record.{field.name}", field.dataType).alias(field.name) for field in schema]
     return (
         with_json_object(rows, "_record", text, schema.names)
-        .select("*", record.isNotNull().alias("decoded"), *fields)
+        .select("*", F.col("_record").isNotNull().alias("decoded"), *fields)
         .drop("_record")
     )

@@ -1,8 +1,5 @@
 """Scoring requests, the responses to them, and what the prediction log keeps."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +13,12 @@ _REPORTED_PLACES = {"fraud_probability": 4, "latency_ms": 2}
 
 
 def is_complete_request() -> Column:
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in REQUEST_FIELDS))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUEST_FIELDS))
 
 
 def is_served() -> Column:
     """Whether a call of the scoring service was answered with a probability."""
-    return (F.col("http_status") == 200) & F.col("fraud_probability").between(0, 1)
+    return F.expr("http_status = 200 AND fraud_probability >= 0 AND fraud_probability <= 1")
 
 
 def is_error() -> Column:

@@ -9,12 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.money import AMOUNT_LIMIT
-from riskloom.functions.numbers import quotient
 from riskloom.functions.times import DAY, MILLISECOND, instant, utc_date
 
-# The start of the year 10000 in epoch milliseconds. Later values are in the wrong unit.
-EVENT_TIME_LIMIT = 253_402_300_800_000
+# An amount must fit 18 digits with its cents, and a time must lie before the year 10000.
+STANDARD_RULES = {
+    "amount_positive": "amount > 0 AND amount < 1e16",
+    "user_id_not_null": "user_id IS NOT NULL",
+    "tx_id_not_null": "transaction_id IS NOT NULL",
+    "valid_event_time": "event_time > 0 AND event_time < 253402300800000",
+}
 
 Rules = Mapping[str, Column]
 
@@ -28,12 +31,8 @@ class Gated(NamedTuple):
 
 def rules(extra_rules: Rules | None = None) -> dict[str, Column]:
     """The four standard rules, then the caller's. A row fails a rule unless it is true."""
-    amount, event_time = F.col("amount"), F.col("event_time")
     return {
-        "amount_positive": (amount > 0) & (amount < AMOUNT_LIMIT),
-        "user_id_not_null": F.col("user_id").isNotNull(),
-        "tx_id_not_null": F.col("transaction_id").isNotNull(),
-        "valid_event_time": (event_time > 0) & (event_time < EVENT_TIME_LIMIT),
+        **{name: F.expr(condition) for name, condition in STANDARD_RULES.items()},
         **(extra_rules or {}),
     }
 
@@ -89,5 +88,4 @@ def daily_rule_failures(payments: DataFrame, extra_rules: Rules | None = None) -
 
 def _event_date() -> Column:
     # Filters on the date may run before the rules have removed absurd times, so it must not fail.
-    days = quotient(F.col("event_time"), DAY // MILLISECOND)
-    return F.date_from_unix_date(days.try_cast("int"))
+    return F.expr(f"date_from_unix_date(try_cast(event_time div {DAY // MILLISECOND} AS int))")

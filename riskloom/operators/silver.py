@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import to_amount
-from riskloom.functions.numbers import quotient
 from riskloom.functions.text import strip
 from riskloom.functions.tiers import amount_tier, is_high_risk_international
 
@@ -15,10 +14,10 @@ def stage(bronze: DataFrame) -> DataFrame:
     ``event_date`` is passed on rather than derived again, so that a date filter on anything
     downstream still prunes bronze's partitions.
     """
-    return bronze.where(F.col("transaction_id").isNotNull() & (F.col("amount") > 0)).select(
+    return bronze.where("transaction_id IS NOT NULL AND amount > 0").select(
         "transaction_id",
         "user_id",
-        to_amount(F.col("amount")).alias("amount"),
+        to_amount().alias("amount"),
         F.upper("currency").alias("currency"),
         "merchant_id",
         F.lower(strip("merchant_name")).alias("merchant_name"),
@@ -26,7 +25,7 @@ def stage(bronze: DataFrame) -> DataFrame:
         "city",
         "device_id",
         "device_type",
-        F.timestamp_seconds(quotient(F.col("event_time"), 1000)).alias("event_at"),
+        F.expr("timestamp_seconds(event_time div 1000)").alias("event_at"),
         "is_international",
         "event_date",
         "loaded_at",

@@ -146,7 +146,7 @@ def bronze_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = lake.bronze.read_all_columns()
     channel = F.col("channel") if "channel" in merged.columns else F.lit(None).cast("string")
     return (
-        merged.withColumn("amount", to_amount(F.col("amount")))
+        merged.withColumn("amount", to_amount())
         .groupBy("event_date", channel.alias("channel"))
         .agg(F.count("*").alias("tx_count"), total_amount().alias("total_amount"))
     )

@@ -19,7 +19,7 @@ def test_amounts_are_the_shortest_decimal_form_taken_half_up(spark):
     ]
     rows = frame(spark, "value double", [(value,) for value in values])
     expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
-    assert column(rows.withColumn("amount", money.to_amount(F.col("value"))), "amount") == expected
+    assert column(rows.withColumn("amount", money.to_amount("value")), "amount") == expected
 
 
 def test_means_lose_digits_only_once(spark):
