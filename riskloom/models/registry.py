@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import instant
 from riskloom.models import forest, stages
-from riskloom.operators import feature_store
+from riskloom.models.serving import ServingModel
 from riskloom.operators.keyed import conform
-from riskloom.operators.predictions import with_risk_tier
 from riskloom.schemas import REGISTERED_RUN
 from riskloom.sources.folder import Folder
 from riskloom.sources.tables import SnapshotTable
@@ -40,21 +39,6 @@ class RunFiles:
         return f"{self.folder}/scores"
 
 
-@dataclass(frozen=True)
-class ServingModel:
-    """A loaded model version. Batch and stream scoring both go through :meth:`score`."""
-
-    model: RandomForestClassificationModel
-    version: str
-
-    def score(self, requests: DataFrame, store: DataFrame | None) -> DataFrame:
-        """Add features, probability, tier and version. Only the user's features sway the score."""
-        scored = forest.with_probability(feature_store.look_up(requests, store), self.model)
-        return with_risk_tier(scored).withColumns(
-            {"model_version": F.lit(self.version), "predicted_at": F.col("received_at")}
-        )
-
-
 class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

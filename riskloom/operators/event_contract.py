@@ -16,19 +16,26 @@ DEAD_LETTER_PARTITIONS = 3
 
 
 def validate(feed: DataFrame) -> DataFrame:
-    """Add the payment fields of each line's ``json_text``, and the array ``violations``.
+    """Add the payment fields of each line's ``json_text``, ``conforms``, and any ``violations``.
 
-    A violation is a pair of ``field_name`` and ``problem``. A line without any conforms.
+    A violation is a pair of ``field_name`` and ``problem``.
     """
     parsed = with_json_object(feed, "_record", F.col("json_text"), PAYMENT.names).withColumns(
         {field.name: typed(f"_record.{field.name}", field.dataType) for field in PAYMENT}
     )
-    findings = F.array(*(_violation(field.name, _problem(field)) for field in PAYMENT))
-    violations = F.when(
-        F.isnull("_record"), F.array(_violation("record", F.lit("malformed")))
-    ).otherwise(F.filter(findings, lambda finding: finding.problem.isNotNull()))
+    problems = {field.name: _problem(field) for field in PAYMENT}
+    findings = F.array(*(_violation(name, problem) for name, problem in problems.items()))
+    violations = (
+        F.when(F.col("conforms"), F.array())
+        .when(F.isnull("_record"), F.array(_violation("record", F.lit("malformed"))))
+        .otherwise(F.filter(findings, lambda finding: finding.problem.isNotNull()))
+    )
     metadata = F.coalesce("metadata", F.create_map().cast(PAYMENT["metadata"].dataType))
-    return parsed.withColumns({"violations": violations, "metadata": metadata}).drop("_record")
+    return (
+        parsed.withColumn("conforms", F.coalesce(*problems.values()).isNull())
+        .withColumns({"violations": violations, "metadata": metadata})
+        .drop("_record")
+    )
 
 
 def violation_counts(feed: DataFrame) -> DataFrame:
@@ -52,19 +59,13 @@ def to_messages(feed: DataFrame, payload_format: PayloadFormat = "avro") -> Data
     framed = frame(F.when(conforms, F.struct(*PAYMENT.names)), payload_format)
     partitions = F.when(conforms, RAW_PARTITIONS).otherwise(DEAD_LETTER_PARTITIONS)
     spread = F.when(F.col("user_id").isNull(), F.col("line_id")).otherwise(F.xxhash64("user_id"))
-    return (
-        validate(feed)
-        .withColumn("conforms", F.size("violations") == 0)
-        .select(
-            F.when(conforms, RAW_TOPIC).otherwise(DEAD_LETTER_TOPIC).alias("topic"),
-            F.pmod(spread, partitions).alias("partition_id"),
-            F.col("line_id").alias("msg_offset"),
-            F.col("user_id").cast("binary").alias("msg_key"),
-            F.when(conforms, framed)
-            .otherwise(F.col("json_text").cast("binary"))
-            .alias("msg_value"),
-            F.col("received_at").alias("kafka_ts"),
-        )
+    return validate(feed).select(
+        F.when(conforms, RAW_TOPIC).otherwise(DEAD_LETTER_TOPIC).alias("topic"),
+        F.pmod(spread, partitions).alias("partition_id"),
+        F.col("line_id").alias("msg_offset"),
+        F.col("user_id").cast("binary").alias("msg_key"),
+        F.when(conforms, framed).otherwise(F.col("json_text").cast("binary")).alias("msg_value"),
+        F.col("received_at").alias("kafka_ts"),
     )
 
 

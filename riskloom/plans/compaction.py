@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.tables import AppendTable
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 2_000_000
 
 
 def file_counts(table: AppendTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.models.registry import ServingModel
+from riskloom.models.serving import ServingModel
 from riskloom.operators.keyed import conform, first_per_key
 from riskloom.operators.predictions import first_predictions, is_complete_request, with_risk_tier
 from riskloom.schemas import PREDICTION

@@ -1,6 +1,7 @@
 """Streams that land and enrich payments. They keep no state, so nothing is ever too late."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,8 @@ def start_ingest(
     """
 
     def write(batch: Batch) -> None:
-        with cached(batch.rows):
+        # Decoding twice would cost more than caching. Reading plain columns twice costs less.
+        with cached(batch.rows) if "decoded" in payments.columns else nullcontext():
             land(batch.rows, bronze, letters, batch.load_id, clock(), extra_rules)
 
     return start_appending(payments, write, progress)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.models.registry import ServingModel
-from riskloom.operators.feature_store import cache_key
+from riskloom.models.serving import ServingModel
 from riskloom.operators.keyed import conform
 from riskloom.operators.predictions import is_complete_request
 from riskloom.schemas import PREDICTION
@@ -33,7 +32,7 @@ def start_scoring(
         refused.append(batch.rows.where(~is_complete_request()), batch.load_id)
 
         unseen = batch.rows.where(is_complete_request())
-        entries = _entries_for(unseen, store)
+        entries = store.read() if store.exists() else None
         if foreign := log.folders(lambda load_id: not load_id.startswith(batch.stream_id)):
             unseen = unseen.join(log.read(folders=foreign), "transaction_id", "left_anti")
         log.append(conform(model.score(unseen, entries), PREDICTION), batch.load_id)
@@ -55,11 +54,3 @@ def _without_retries(requests: DataFrame) -> DataFrame:
         .where("is_new")
         .select("first.*")
     )
-
-
-def _entries_for(requests: DataFrame, store: SnapshotTable) -> DataFrame | None:
-    """The store narrowed to a batch's users, so that a small batch doesn't shuffle all of it."""
-    if not store.exists():
-        return None
-    wanted = requests.select(cache_key().alias("cache_key")).distinct()
-    return store.read().join(wanted, "cache_key", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.models import forest, split
 from riskloom.models.forest import ForestParams
-from riskloom.models.registry import ServingModel
+from riskloom.models.serving import ServingModel
 from riskloom.plans.scoring import score_requests
 from riskloom.queries import scoring as queries
 from riskloom.queries.common import PROFILES_SQL, json_fields_sql
