@@ -12,12 +12,13 @@ from riskloom.functions.times import as_utc, utc_now
 from riskloom.operators.messages import PayloadFormat
 from riskloom.operators.risk_rules import ShareMode
 from riskloom.plans.lakehouse import Lakehouse
+from riskloom.sources.delta import DeltaSink
 from riskloom.sources.files import FILES_PER_BATCH, stream_files
 from riskloom.sources.kafka import MESSAGES_PER_BATCH, Topic
 from riskloom.sources.tables import AppendTable, Sink
 from riskloom.streaming.runner import TRIGGER_INTERVAL, Progress
 
-LOCATION = "a folder, or kafka://host:port/topic"
+SINK = "a folder, delta:<path> or kafka://host:port/topic (default: inside the lake)"
 
 
 class Commands:
@@ -55,7 +56,7 @@ def add_share_mode(command: ArgumentParser) -> None:
 
 
 def add_stream_source(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help=LOCATION)
+    command.add_argument("--source", required=True, help="a folder, or kafka://host:port/topic")
     command.add_argument("--progress", help="progress folder (default: inside the lake)")
     command.add_argument("--batch-size", type=int, help="most files or messages in one batch")
     pace = command.add_mutually_exclusive_group()
@@ -85,7 +86,8 @@ def progress(lake: Lakehouse, args: Namespace, stream_name: str) -> Progress:
 
 
 def sink(location: str | None, default: AppendTable) -> Sink:
-    """The topic or folder at ``location``, or without one the lake's own table."""
+    """The sink at ``location``, or without one the lake's own table."""
     if location is None:
         return default
-    return Topic.from_url(location) or default.at(location)
+    delta_table = DeltaSink.from_url(location, *default.partition_columns)
+    return delta_table or Topic.from_url(location) or default.at(location)

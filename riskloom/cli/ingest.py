@@ -28,8 +28,8 @@ def add_commands(commands: arguments.Commands) -> None:
     arguments.add_payload_format(command)
     command.add_argument("--topic", default=RAW_TOPIC, help="the topic to take from a folder")
     command.add_argument("--with-channel", action="store_true", help="also keep JSON's channel")
-    command.add_argument("--bronze", help="the bronze folder (default: inside the lake)")
-    command.add_argument("--dead-letters", help=f"{arguments.LOCATION} (default: inside the lake)")
+    command.add_argument("--bronze", help=arguments.SINK)
+    command.add_argument("--dead-letters", help=arguments.SINK)
 
     command = commands.add(backfill)
     command.add_argument("--payments", required=True, help="Parquet files of decoded payments")

@@ -1,6 +1,6 @@
 """Commands that follow a stream and keep a live table current."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ def add_commands(commands: arguments.Commands) -> None:
     command = commands.add(enrich_stream)
     arguments.add_stream_source(command)
     arguments.add_payload_format(command)
-    command.add_argument("--to", help=f"{arguments.LOCATION} (default: inside the lake)")
+    command.add_argument("--to", help=arguments.SINK)
 
     command = commands.add(watch_hours)
-    arguments.add_stream_source(command)
+    _add_windowed_source(command)
     arguments.add_payload_format(command)
 
     command = commands.add(watch_users)
@@ -31,8 +31,8 @@ def add_commands(commands: arguments.Commands) -> None:
     arguments.add_share_mode(command)
     arguments.add_as_of(command)
 
-    arguments.add_stream_source(commands.add(watch_serving))
-    arguments.add_stream_source(commands.add(watch_dead_letters))
+    _add_windowed_source(commands.add(watch_serving))
+    _add_windowed_source(commands.add(watch_dead_letters))
 
 
 def enrich_stream(lake: Lakehouse, args: Namespace) -> None:
@@ -48,7 +48,10 @@ def enrich_stream(lake: Lakehouse, args: Namespace) -> None:
 def watch_hours(lake: Lakehouse, args: Namespace) -> None:
     """Keep the live hourly payment metrics current."""
     live_tables.start_hourly_metrics(
-        _payments(lake, args), lake.live_hourly_metrics, arguments.progress(lake, args, "hours")
+        _payments(lake, args),
+        lake.live_hourly_metrics,
+        arguments.progress(lake, args, "hours"),
+        args.max_lateness,
     ).awaitTermination()
 
 
@@ -69,6 +72,7 @@ def watch_serving(lake: Lakehouse, args: Namespace) -> None:
         arguments.source(lake, args, schemas.SERVING_CALL),
         lake.live_serving_metrics,
         arguments.progress(lake, args, "serving"),
+        args.max_lateness,
     ).awaitTermination()
 
 
@@ -78,9 +82,19 @@ def watch_dead_letters(lake: Lakehouse, args: Namespace) -> None:
         arguments.source(lake, args, schemas.DEAD_LETTER),
         lake.live_dead_letter_alerts,
         arguments.progress(lake, args, "dead-letters"),
+        args.max_lateness,
     ).awaitTermination()
 
 
+def _add_windowed_source(command: ArgumentParser) -> None:
+    arguments.add_stream_source(command)
+    command.add_argument(
+        "--max-lateness",
+        type=arguments.seconds,
+        help="seconds after which a window closes and frees its state (default: never)",
+    )
+
+
 def _payments(lake: Lakehouse, args: Namespace) -> DataFrame:
     """A folder, such as bronze, holds decoded payments, while a topic holds framed messages."""
     if Topic.from_url(args.source) is None:

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from riskloom.models.inputs import model_inputs
 from riskloom.models.split import class_weights
 
-_USERS_PER_TASK = 200_000
-_MIN_TASKS = 4
-
 # Declaring both classes lets a training set that only has one of them be fitted too.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -36,12 +33,11 @@ def fit(split: DataFrame, params: ForestParams = ForestParams()) -> RandomForest
         raise NoTrainingData("the training set is empty")
     label = F.col("label")
     weight = F.coalesce(*(F.when(label == row.label, row.class_weight) for row in classes))
-    tasks = max(_MIN_TASKS, math.ceil(sum(row.train_count for row in classes) / _USERS_PER_TASK))
     # Bootstrap samples are drawn by position. A fixed layout makes them, and so the forest, the
     # same on every run and after the loss of an executor.
     examples = (
         split.where(~F.col("is_test"))
-        .repartition(tasks, "user_id")
+        .repartition(_task_count(sum(row.train_count for row in classes)), "user_id")
         .sortWithinPartitions("user_id")
         .select(
             _input_vector().alias("_inputs"),
@@ -70,5 +66,10 @@ def with_probability(features: DataFrame, model: RandomForestClassificationModel
     return predicted.select(*features.columns, probability.alias("fraud_probability"))
 
 
+def _task_count(users: int) -> int:
+    """Every task adds a histogram per tree node, so tasks are few until they would be too large."""
+    return max(min(math.ceil(users / 500), 16), math.ceil(users / 200_000))
+
+
 def _input_vector() -> Column:
     return array_to_vector(F.array(*model_inputs().values()))

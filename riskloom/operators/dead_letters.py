@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import utc_date
 from riskloom.operators.keyed import conform
-from riskloom.operators.messages import DECODING_COLUMNS
+from riskloom.operators.messages import DECODING_COLUMNS, read_json_records
+from riskloom.operators.quality import with_verdict
 from riskloom.schemas import DEAD_LETTER, EXPLAINED_DEAD_LETTER, PAYMENT
 
 UNDECODABLE = "undecodable"
@@ -39,6 +41,27 @@ def restore(letters: DataFrame) -> DataFrame:
     )
 
 
+def daily_reasons(letters: DataFrame) -> DataFrame:
+    """Letters per day and reason, so that a burst can be traced before anything is replayed.
+
+    The reason is ``unreadable``, the rules that the record fails, or ``sound`` if it would pass.
+    """
+    reason = (
+        F.when(~F.col("decoded"), "unreadable")
+        .when(F.col("is_valid"), "sound")
+        .otherwise(F.col("failed_rules"))
+    )
+    return (
+        with_verdict(read_json_records(letters, F.col("msg_value")))
+        .groupBy(utc_date("kafka_ts").alias("arrival_date"), reason.alias("reason"))
+        .agg(
+            F.count("*").alias("letter_count"),
+            F.min("kafka_ts").alias("first_at"),
+            F.max("kafka_ts").alias("last_at"),
+        )
+    )
+
+
 def letter_id() -> Column:
     """A digest that identifies a letter, also one that never had a place in a topic."""
     return F.sha2(F.to_json(F.struct(*DEAD_LETTER.names), _EXACT_TIMES), 256)

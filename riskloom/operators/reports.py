@@ -1,14 +1,17 @@
 """Tables behind the business, fraud and operations dashboards."""
 
 from datetime import timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import mean_amount, total_amount
-from riskloom.functions.times import MILLISECOND, utc_date
+from riskloom.functions.numbers import ratio_or_zero
+from riskloom.functions.times import DAY, MICROSECOND, MILLISECOND, utc_date
 from riskloom.operators.feedback import with_fraud_flag
 from riskloom.operators.ranking import top
+from riskloom.operators.risk_rules import RiskRules, ShareMode
 
 LATE_AFTER = timedelta(minutes=10)
 
@@ -51,6 +54,49 @@ def risk_feed(profiles: DataFrame, count: int = 100) -> DataFrame:
     )
 
 
+def tier_changes(history: DataFrame, interval: timedelta = DAY) -> DataFrame:
+    """How many users moved between each pair of tiers, from one refresh to the next.
+
+    ``history`` holds refreshes ``interval`` apart. A user without a profile in one of them is
+    ``inactive`` there, so the first refresh shows everyone arriving.
+    """
+    refresh, tier = F.unix_micros("feature_updated_at"), F.col("risk_tier")
+    is_previous = F.col("is_previous")
+    compared_at = refresh + is_previous.cast("long") * (interval // MICROSECOND)
+    return (
+        history.withColumn("is_previous", F.explode(F.lit([False, True])))
+        .where(compared_at <= history.agg(F.max(refresh)).scalar())
+        .groupBy(F.timestamp_micros(compared_at).alias("refresh_at"), "user_id")
+        .agg(
+            F.max(F.when(is_previous, tier)).alias("previous_tier"),
+            F.max(F.when(~is_previous, tier)).alias("risk_tier"),
+        )
+        .fillna("inactive", ["previous_tier", "risk_tier"])
+        .groupBy("refresh_at", "previous_tier", "risk_tier")
+        .agg(F.count("*").alias("user_count"))
+    )
+
+
+def rule_tier_precision(labelled_features: DataFrame) -> DataFrame:
+    """How well each rule-based tier singles out users with fraud, under both forms of the share."""
+    tiers = [
+        F.struct(F.lit(mode).alias("share_mode"), RiskRules(mode).tier().alias("risk_tier"))
+        for mode in get_args(ShareMode)
+    ]
+    fraud_users = F.count_if(F.col("label") == 1)
+    all_fraud_users = F.sum(fraud_users).over(Window.partitionBy("share_mode"))
+    return (
+        labelled_features.select("label", F.inline(F.array(*tiers)))
+        .groupBy("share_mode", "risk_tier")
+        .agg(
+            F.count("*").alias("user_count"),
+            fraud_users.alias("fraud_users"),
+            (fraud_users / F.count("*")).alias("precision_score"),
+            ratio_or_zero(fraud_users, all_fraud_users).alias("recall_score"),
+        )
+    )
+
+
 def merchant_risk_exposure(enriched: DataFrame, labels: DataFrame) -> DataFrame:
     """Payments, turnover and confirmed fraud per merchant category and merchant tier."""
     return (

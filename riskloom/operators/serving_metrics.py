@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.tiers import falling_band, rising_band
-from riskloom.functions.times import FIVE_MINUTES, MINUTE, period_start
+from riskloom.functions.times import FIVE_MINUTES, MINUTE, period_start, utc_date
 from riskloom.operators.hourly import hour_bucket
 from riskloom.operators.keyed import last_per_key
 from riskloom.operators.predictions import is_error, is_served, served_calls, with_risk_tier
@@ -109,6 +109,43 @@ def score_histogram(calls: DataFrame) -> DataFrame:
     )
 
 
+def score_drift(calls: DataFrame, baseline_days: int = 7) -> DataFrame:
+    """Per day, the population stability index of the scores against the days before.
+
+    It compares the shares of ten equal score ranges, and shows drift days before any fraud is
+    confirmed. Half a call is added to each, so that an empty one doesn't make the index infinite.
+    A day without a baseline has no index.
+    """
+    tenth = F.least(F.floor(F.col("fraud_probability") * 10), F.lit(9))
+    daily = (
+        served_calls(calls)
+        .groupBy(utc_date("predicted_at").alias("call_date"), tenth.alias("tenth"))
+        .count()
+        .withColumn("days_later", F.explode(F.lit(list(range(baseline_days + 1)))))
+    )
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def share(period: Column, number: int) -> Column:
+        return (total(period & (F.col("tenth") == number)) + 0.5) / (total(period) + 5)
+
+    today, baseline = F.col("days_later") == 0, F.col("days_later") > 0
+    shares = [(share(today, number), share(baseline, number)) for number in range(10)]
+    index = sum((now - before) * F.log(now / before) for now, before in shares)
+    band = rising_band(F.col("stability_index"), yellow_from=0.1, red_from=0.25)
+    return (
+        daily.groupBy(F.date_add("call_date", "days_later").alias("call_date"))
+        .agg(
+            total(today).alias("call_count"),
+            total(baseline).alias("baseline_count"),
+            F.when(total(baseline) > 0, index).alias("stability_index"),
+        )
+        .where(F.col("call_count") > 0)
+        .withColumn("band", F.when(F.col("baseline_count") > 0, band))
+    )
+
+
 def latency_quantiles(calls: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per five minutes, latency percentiles interpolated inside the histogram's buckets."""
     return (

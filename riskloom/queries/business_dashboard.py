@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import alerts, estimates, reports
+from riskloom.operators.history import velocity_history
+from riskloom.operators.risk_rules import risk_profiles
 from riskloom.queries.common import (
     IS_FRAUD_SQL,
     PROFILES_SQL,
     STAGED_SQL,
+    bronze_payments,
+    last_midnights,
     mean_amount_sql,
     staged_payments,
 )
 from riskloom.queries.hours import FRAUD_RATES_SQL, hourly_metrics, labelled_fraud_rate
 from riskloom.queries.silver import ENRICHED_SQL, enrich_transactions
-from riskloom.queries.users import user_risk_profiles
+from riskloom.queries.training import CONFIRMED_LABELS_SQL, labelled_features
+from riskloom.queries.users import (
+    RISK_PROFILE_HISTORY_SQL,
+    USER_RISK_FRACTIONAL_SQL,
+    user_risk_profiles,
+)
+from riskloom.session import materialize
 from riskloom.sources.files import read_table
 
 
@@ -62,6 +72,45 @@ FROM profiles WHERE risk_tier = 'high' QUALIFY feed_rank <= 100
 """
 
 
+def risk_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users moved between risk tiers at each daily refresh of the last week."""
+    week = velocity_history(bronze_payments(spark, data_dir), last_midnights(7))
+    tiers = risk_profiles(week).select("feature_updated_at", "user_id", "risk_tier")
+    return reports.tier_changes(materialize(tiers, "profile-history"))
+
+
+RISK_TIER_CHANGES_SQL = f"""
+WITH history AS ({RISK_PROFILE_HISTORY_SQL})
+SELECT refresh_at, coalesce(previous_tier, 'inactive') AS previous_tier,
+    coalesce(risk_tier, 'inactive') AS risk_tier, count(*) AS user_count
+FROM (SELECT feature_updated_at AS refresh_at, user_id, risk_tier FROM history)
+FULL JOIN (
+    SELECT feature_updated_at + INTERVAL 1 DAY AS refresh_at, user_id, risk_tier AS previous_tier
+    FROM history WHERE feature_updated_at < (SELECT max(feature_updated_at) FROM history)
+) USING (refresh_at, user_id)
+GROUP BY 1, 2, 3
+"""
+
+
+def rule_tier_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each rule-based tier singles out users with confirmed fraud."""
+    return reports.rule_tier_precision(labelled_features(spark, data_dir))
+
+
+RULE_TIER_PRECISION_SQL = f"""
+WITH {CONFIRMED_LABELS_SQL},
+tiered AS (
+    SELECT label, unnest(['fractional', 'integer']) AS share_mode,
+        unnest([risk_tier, integer_tier]) AS tier
+    FROM ({USER_RISK_FRACTIONAL_SQL}) JOIN labelled USING (user_id)
+)
+SELECT share_mode, tier AS risk_tier, count(*) AS user_count, sum(label)::BIGINT AS fraud_users,
+    avg(label) AS precision_score,
+    fraud_users / greatest((SELECT sum(label) FROM labelled), 1) AS recall_score
+FROM tiered GROUP BY 1, 2
+"""
+
+
 def merchant_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, turnover and confirmed fraud per merchant category and merchant risk tier."""
     labels = read_table(spark, data_dir, "fraud_labels")

@@ -198,11 +198,14 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DEAD_LETTER_REPLAY_SQL = f"""
-WITH letters AS (
-    SELECT partition_id, msg_offset, doc, {json_fields_sql()}
+_LETTERS_SQL = f"""
+letters AS (
+    SELECT partition_id, msg_offset, {utc_sql("kafka_ts")} AS kafka_ts, doc, {json_fields_sql()}
     FROM (SELECT *, {json_object_sql("msg_value")} AS doc FROM dead_letters)
-)
+)"""
+
+DEAD_LETTER_REPLAY_SQL = f"""
+WITH {_LETTERS_SQL}
 SELECT partition_id, msg_offset,
     CASE WHEN doc IS NULL THEN 'unreadable' WHEN {IS_VALID_SQL} THEN 'recovered'
         ELSE 'rejected' END AS outcome,
@@ -210,3 +213,19 @@ SELECT partition_id, msg_offset,
     CASE WHEN outcome = 'recovered' THEN {EVENT_DATE_SQL} END AS event_date
 FROM letters
 """
+
+
+def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the dead letters of each day were refused, and how many a replay would recover."""
+    return dead_letters.daily_reasons(read_table(spark, data_dir, "dead_letters"))
+
+
+DEAD_LETTER_REASONS_SQL = f"""
+WITH {_LETTERS_SQL}
+SELECT kafka_ts::DATE AS arrival_date,
+    CASE WHEN doc IS NULL THEN 'unreadable' WHEN {IS_VALID_SQL} THEN 'sound'
+        ELSE array_to_string(list_where({_RULE_NAMES_SQL}, {_RULE_FAILURES_SQL}), ',')
+    END AS reason,
+    count(*) AS letter_count, min(kafka_ts) AS first_at, max(kafka_ts) AS last_at
+FROM letters GROUP BY 1, 2
+"""

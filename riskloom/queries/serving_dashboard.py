@@ -145,6 +145,36 @@ FROM (SELECT *, unnest(range(11))::INT AS bucket_no FROM served) GROUP BY 1, 2
 """
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's score distribution is from that of the seven days before."""
+    return serving_metrics.score_drift(_calls(spark, data_dir))
+
+
+SCORE_DRIFT_SQL = f"""
+WITH {CALLS_SQL},
+tenths AS (
+    SELECT predicted_at::DATE AS call_date, tenth, count(*) AS call_count,
+        count(*) FILTER (least(floor(fraud_probability * 10), 9) = tenth) AS in_tenth
+    FROM (SELECT *, unnest(range(10)) AS tenth FROM served) GROUP BY 1, 2
+),
+shares AS (
+    SELECT call_date, call_count, sum(call_count) OVER baseline AS earlier,
+        (in_tenth + 0.5) / (call_count + 5) AS current_share,
+        (sum(in_tenth) OVER baseline + 0.5) / (earlier + 5) AS earlier_share
+    FROM tenths
+    WINDOW baseline AS (
+        PARTITION BY tenth ORDER BY call_date
+        RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+    )
+)
+SELECT call_date, call_count, coalesce(earlier, 0)::BIGINT AS baseline_count,
+    sum((current_share - earlier_share) * ln(current_share / earlier_share)) AS stability_index,
+    CASE WHEN stability_index >= 0.25 THEN 'red' WHEN stability_index >= 0.1 THEN 'yellow'
+        WHEN stability_index >= 0 THEN 'green' END AS band
+FROM shares GROUP BY 1, 2, 3
+"""
+
+
 def alert_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows in which over 1% of scoring calls failed."""
     return alerts.error_rate_alerts(_calls(spark, data_dir))

@@ -69,13 +69,13 @@ FROM ({HEURISTIC_RISK_SCORES_SQL})
 """
 
 
-def _confirmed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = current_features(spark, data_dir).select("user_id")
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = current_features(spark, data_dir)
     feedback = read_table(spark, data_dir, "fraud_labels")
     return labels.with_confirmed_label(users, bronze_payments(spark, data_dir), feedback, NOW)
 
 
-_CONFIRMED_LABELS_SQL = f"""{STAGED_SQL},
+CONFIRMED_LABELS_SQL = f"""{STAGED_SQL},
 labelled AS (
     SELECT user_id, max({IS_FRAUD_SQL}::INT) AS label
     FROM staged WHERE event_at >= {NOW_SQL} - INTERVAL 30 DAYS GROUP BY user_id
@@ -84,11 +84,11 @@ labelled AS (
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with their confirmed label, split 80/20 within each label."""
-    return split.stratified_split(_confirmed_labels(spark, data_dir))
+    return split.stratified_split(labelled_features(spark, data_dir).select("user_id", "label"))
 
 
 STRATIFIED_SPLIT_SQL = f"""
-WITH {_CONFIRMED_LABELS_SQL}
+WITH {CONFIRMED_LABELS_SQL}
 SELECT user_id, label,
     row_number() OVER (PARTITION BY label ORDER BY {_draw_sql("split-42")}, user_id)
         <= (count(*) OVER (PARTITION BY label) + 4) // 5 AS is_test
@@ -98,11 +98,11 @@ FROM labelled
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that offset the rarity of confirmed fraud in the training set."""
-    return split.class_weights(_confirmed_labels(spark, data_dir))
+    return split.class_weights(labelled_features(spark, data_dir))
 
 
 CLASS_WEIGHTS_SQL = f"""
-WITH {_CONFIRMED_LABELS_SQL},
+WITH {CONFIRMED_LABELS_SQL},
 classes AS (
     SELECT label, count(*) AS user_count, user_count - (user_count + 4) // 5 AS train_count
     FROM labelled GROUP BY label

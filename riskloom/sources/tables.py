@@ -211,7 +211,7 @@ class SnapshotTable:
     def patch(self, rows: DataFrame) -> None:
         """Upsert a few rows with the table's own columns, without rewriting the others."""
         if 0 < len(self.folders()) <= self.MAX_PENDING_CHANGES:
-            self._write(rows, "changes")
+            self._write(rows.hint("rebalance"), "changes")
         else:
             self.upsert(rows)
 

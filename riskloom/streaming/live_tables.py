@@ -1,10 +1,11 @@
 """Streams that keep a stored table of metrics current.
 
-None of them has a watermark. Late rows reach their own window, a far-future time evicts nothing,
-and the newest window is always shown.
+By default no window ever closes, so a row reaches its own however late it comes, and state grows
+with the history. ``max_lateness`` closes windows that far behind the newest row, which bounds the
+state; rows that come later still are then left to the batch jobs.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.money import mean_amount, total_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
+from riskloom.functions.times import HOUR, SECOND
 from riskloom.operators import alerts, quality, serving_metrics
+from riskloom.operators.checks import CLOCK_TOLERANCE
 from riskloom.operators.hourly import hour_bucket
 from riskloom.operators.risk_rules import RiskRules, risk_profiles
 from riskloom.operators.silver import stage
@@ -23,12 +26,20 @@ from riskloom.streaming.totals import start_totals
 
 
 def start_hourly_metrics(
-    payments: DataFrame, table: SnapshotTable, progress: Progress
+    payments: DataFrame,
+    table: SnapshotTable,
+    progress: Progress,
+    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the hourly payment metrics in ``table``, by ``hour_bucket``."""
+    staged = stage(quality.as_bronze(payments)).withColumn("hour_bucket", hour_bucket())
+    if max_lateness is not None:
+        # One payment from a wrong clock would close every hour, so those are left out.
+        plausible = staged.where(F.col("event_at") <= F.col("loaded_at") + CLOCK_TOLERANCE)
+        staged = _closing(plausible, "hour_bucket", max_lateness + HOUR)
     mean = mean_amount(F.col("total_amount"), F.col("tx_count"))
     return start_totals(
-        stage(quality.as_bronze(payments)).withColumn("hour_bucket", hour_bucket()),
+        staged,
         totals={
             "tx_count": F.count("*"),
             "total_amount": total_amount(),
@@ -70,16 +81,28 @@ def start_user_risk(
 
 
 def start_serving_metrics(
-    calls: DataFrame, table: SnapshotTable, progress: Progress
+    calls: DataFrame,
+    table: SnapshotTable,
+    progress: Progress,
+    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the trailing five-minute scoring figures in ``table``. State is one row per minute."""
-    windows = serving_metrics.trailing_traffic(calls)
+    windows = serving_metrics.trailing_traffic(_closing(calls, "predicted_at", max_lateness))
     return start_updating(windows, lambda batch: table.patch(batch.rows), progress)
 
 
 def start_dead_letter_alerts(
-    letters: DataFrame, table: SnapshotTable, progress: Progress
+    letters: DataFrame,
+    table: SnapshotTable,
+    progress: Progress,
+    max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep one alert in ``table`` for every five minutes in which dead letters arrived."""
-    windows = alerts.dead_letter_alerts(letters)
+    windows = alerts.dead_letter_alerts(_closing(letters, "kafka_ts", max_lateness))
     return start_updating(windows, lambda batch: table.patch(batch.rows), progress)
+
+
+def _closing(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
+    if max_lateness is None:
+        return stream
+    return stream.withWatermark(time, f"{max_lateness // SECOND} seconds")

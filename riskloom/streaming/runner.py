@@ -71,8 +71,10 @@ def start_updating(
     def write_once(batch: Batch) -> None:
         # Computing the batch up front commits its state exactly once, also when the sinks read it
         # twice, or have it already and read none of it.
-        with cached(batch.rows), _configured(batch.rows.sparkSession, _ADAPTIVE):
-            write(batch)
+        with cached(batch.rows) as row_count, _configured(batch.rows.sparkSession, _ADAPTIVE):
+            # An empty first batch still creates the table.
+            if row_count > 0 or batch.number == 0:
+                write(batch)
 
     spark = aggregate.sparkSession
     unset = {name: value for name, value in (defaults or {}).items() if not spark.conf.get(name, None)}
@@ -81,11 +83,10 @@ def start_updating(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Compute a batch once for several uses. A lost executor's share is computed again."""
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute and count a batch once for several uses. A lost executor's share is redone."""
     try:
-        rows.persist().count()
-        yield
+        yield rows.persist().count()
     finally:
         rows.unpersist()
 

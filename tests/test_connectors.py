@@ -1,11 +1,13 @@
-"""The mapping to and from the Kafka connector's rows, without a broker. Hosts are made up."""
+"""What is handed to the Kafka and Delta connectors, without them. Hosts are made up."""
 
 import json
 
 import pytest
 
 from riskloom import schemas
+from riskloom.sources.delta import DeltaSink, write_options
 from riskloom.sources.kafka import Topic, from_records, to_records
+from riskloom.streaming.runner import Batch
 from tests.builders import NOW, frame, message, request
 from tests.comparing import assert_same_rows
 
@@ -16,6 +18,8 @@ def test_locations_are_told_apart():
     assert Topic.from_url("s3a://bucket/folder") is None
     assert Topic.from_url("kafka://a:9092,b:9092/payments") == Topic("a:9092,b:9092", "payments")
     assert Topic.from_url("kafka://a:9092") == Topic("a:9092")
+    assert DeltaSink.from_url("/tables/bronze") is None
+    assert DeltaSink.from_url("delta:/bronze", "event_date") == DeltaSink("/bronze", ("event_date",))
 
 
 def test_reading_is_rate_limited_and_needs_a_topic():
@@ -45,3 +49,10 @@ def test_plain_rows_travel_as_json(spark):
     sent = to_records(requests.withColumn("msg_key", requests.user_id), "load", "requests")
     assert "msg_key" not in json.loads(sent.first().value)
     assert_same_rows(from_records(sent, schemas.SCORE_REQUEST), requests)
+
+
+def test_delta_knows_a_stream_as_one_writer_with_numbered_batches(spark):
+    batch = write_options(Batch(spark.range(0), "stream-a-b", 12).load_id)
+    assert (batch["txnAppId"], batch["txnVersion"]) == ("stream-a-b", "12")
+    backfill = write_options("history-2024")
+    assert (backfill["txnAppId"], backfill["txnVersion"]) == ("history-2024", "0")

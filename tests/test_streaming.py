@@ -17,7 +17,7 @@ from riskloom.sources.files import INPUT_TABLES, read_table, stream_files
 from riskloom.streaming import live_tables
 from riskloom.streaming.ingest import start_enriching, start_ingest
 from riskloom.streaming.runner import Progress
-from tests.builders import NOW, arrived, bronze, column, deliver
+from tests.builders import NOW, arrived, bronze, column, deliver, millis
 from tests.comparing import assert_same_rows
 
 
@@ -158,3 +158,19 @@ def test_following_bronze_survives_compaction_and_a_fresh_start(spark, lake):
     compaction.compact(lake.bronze)
     assert counts_after_draining("first") == [(2, 2)]
     assert counts_after_draining("afresh") == [(2, 2)]
+
+
+def test_a_limit_on_lateness_closes_old_hours_and_frees_their_state(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    for hours_ago in ([9, -5000], [1], [1], [9, 2]):
+        deliver(inbox, schemas.RAW_PAYMENT, [arrived(event_time=millis(hours=-n)) for n in hours_ago])
+    query = live_tables.start_hourly_metrics(
+        stream_files(spark, str(inbox), schemas.RAW_PAYMENT, files_per_batch=1),
+        lake.live_hourly_metrics,
+        Progress(lake.progress_folder("hours"), interval=None),
+        max_lateness=timedelta(hours=2),
+    )
+    query.awaitTermination()
+    stored = lake.live_hourly_metrics.read().orderBy("hour_bucket")
+    assert stored.select("tx_count", "unique_users").collect() == [(1, 1), (1, 1), (2, 1)]
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 3
