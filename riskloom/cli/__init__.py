@@ -15,6 +15,8 @@ from riskloom.plans.lakehouse import Lakehouse
 from riskloom.plans.refresh import BronzeNotFresh, ChecksFailed
 from riskloom.session import build_session
 
+_STOPS = (BronzeNotFresh, ChecksFailed, NoTrainingData, NoServingModel, FileNotFoundError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("riskloom", description="Payment-risk jobs on Apache Spark.")
@@ -26,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     lake = Lakehouse(build_session(f"riskloom {args.command}"), args.lake, args.file_format)
     try:
         args.run(lake, args)
-    except (BronzeNotFresh, ChecksFailed, NoTrainingData, NoServingModel, FileNotFoundError) as stop:
+    except _STOPS as stop:
         print(f"{args.command}: {stop}", file=sys.stderr)
         return 1
     return 0

@@ -47,7 +47,8 @@ class ServingModel:
         """
         wanted = requests.select(feature_store.cache_key().alias("cache_key")).distinct()
         entries = store.join(wanted, "cache_key", "left_semi").hint("rebalance")
-        scores = with_probability(feature_store.stored_features(entries).where("readable"), self.model)
+        features = feature_store.stored_features(entries).where("readable")
+        scores = with_probability(features, self.model)
         return scores.select("user_id", "expires_at", "fraud_probability")
 
     @cached_property

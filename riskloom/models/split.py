@@ -43,13 +43,15 @@ def stratified_split(
 
 def class_weights(users: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Per label, the weight that gives every class the same total weight after the split."""
-    trained, every_label = F.col("train_count"), Window.partitionBy()
+    count, trained, every_label = F.count("*"), F.col("train_count"), Window.partitionBy()
     classes = F.count_if(trained > 0).over(every_label)
+    all_trained = F.sum(trained).over(every_label)
     return (
         users.groupBy("label")
-        .agg(F.count("*").alias("user_count"))
-        .withColumn("train_count", F.col("user_count") - _test_count(F.col("user_count"), test_share))
-        .withColumn("class_weight", F.try_divide(F.sum(trained).over(every_label), classes * trained))
+        .agg(
+            count.alias("user_count"), (count - _test_count(count, test_share)).alias("train_count")
+        )
+        .withColumn("class_weight", F.try_divide(all_trained, classes * trained))
     )
 
 

@@ -9,7 +9,7 @@ MIN_AUC = 0.90
 
 
 def passes_gate(min_auc: float = MIN_AUC) -> Column:
-    """Whether a version's AUC reaches the threshold. Spark orders NaN above all, so it is barred."""
+    """Whether a version's AUC reaches the threshold. NaN, which Spark orders last, does not."""
     auc = F.col("auc_roc")
     return ((auc >= min_auc) & ~F.isnan(auc)).eqNullSafe(True)
 
@@ -23,7 +23,8 @@ def promote_newest(versions: DataFrame) -> DataFrame:
     """Move each model's newest Staging version to Production."""
     newest = versions.groupBy("model_name").agg(newest_in(STAGING).alias("_newest"))
     is_newest = (F.col("model_stage") == STAGING) & (F.col("version_no") == F.col("_newest"))
-    return _moved(versions.join(newest, "model_name"), is_newest, PRODUCTION).select(versions.columns)
+    promoted = _moved(versions.join(newest, "model_name"), is_newest, PRODUCTION)
+    return promoted.select(versions.columns)
 
 
 def serving_summary(versions: DataFrame) -> DataFrame:
@@ -41,4 +42,6 @@ def newest_in(stage: str) -> Column:
 
 
 def _moved(versions: DataFrame, condition: Column, stage: str) -> DataFrame:
-    return versions.withColumn("model_stage", F.when(condition, stage).otherwise(F.col("model_stage")))
+    return versions.withColumn(
+        "model_stage", F.when(condition, stage).otherwise(F.col("model_stage"))
+    )

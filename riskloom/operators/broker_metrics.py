@@ -102,8 +102,8 @@ def _step(previous: Column, current: Column) -> Column:
 
 
 def _offsets(samples: DataFrame) -> DataFrame:
-    return samples.where(F.col("current_offset").isNotNull()).select(*OFFSET_SAMPLE.names).distinct()
+    return samples.where("current_offset IS NOT NULL").select(*OFFSET_SAMPLE.names).distinct()
 
 
 def _lags(samples: DataFrame) -> DataFrame:
-    return samples.where(F.col("lag_messages").isNotNull()).select(*LAG_SAMPLE.names).distinct()
+    return samples.where("lag_messages IS NOT NULL").select(*LAG_SAMPLE.names).distinct()

@@ -1,5 +1,6 @@
 """Data assertions. A check returns the rows that offend, so no rows means that it passes."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -23,7 +24,7 @@ def null_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     is_null = {name: F.col(name).isNull() for name in required}
     null_columns = F.array_compact(F.array(*(F.when(test, name) for name, test in is_null.items())))
     # The plain filter lets the scan skip row groups that have no nulls.
-    offending = rows.where(reduce(lambda left, right: left | right, is_null.values()))
+    offending = rows.where(reduce(operator.or_, is_null.values()))
     return offending.select(F.explode(null_columns).alias("column_name"), "*")
 
 
@@ -41,12 +42,8 @@ def unaccepted_values(
     rows: DataFrame, accepted: Mapping[str, Sequence[str]] = ACCEPTED_VALUES
 ) -> DataFrame:
     """The values outside each column's accepted set, with their counts. Null passes."""
-    outliers = [
-        F.when(~F.col(name).isin(*values), F.col(name)).alias(name)
-        for name, values in accepted.items()
-    ]
     return (
-        rows.select(*outliers)
+        rows.select(*_outliers(accepted))
         .unpivot([], list(accepted), "column_name", "value_field")
         .where(F.col("value_field").isNotNull())
         .groupBy("column_name", "value_field")
@@ -92,9 +89,11 @@ def assertion_report(
     in_source = {f"source_null_{name}": _null_count(name) for name in REQUIRED_IN_SOURCE}
     in_staged = {f"staged_null_{name}": _null_count(name) for name in REQUIRED_IN_STAGED}
     in_staged["no_future_events"] = F.count_if(_is_in_future(as_of))
-    per_column = {
-        f"accepted_{name}": F.count_if(F.col("column_name") == name) for name in ACCEPTED_VALUES
-    }
+    by_outliers = staged.groupBy(*_outliers(ACCEPTED_VALUES)).agg(
+        *(count.alias(name) for name, count in in_staged.items())
+    )
+    in_groups = {name: F.coalesce(F.sum(name), F.lit(0)) for name in in_staged}
+    in_groups |= {f"accepted_{name}": F.count_distinct(name) for name in ACCEPTED_VALUES}
     offending_rows = {
         "unique_transaction_id": repeated_values(staged, "transaction_id"),
         "fraud_rate_reasonable": implausible_fraud_rates(hourly),
@@ -102,8 +101,7 @@ def assertion_report(
     }
     tallies = [
         _tally(source, in_source),
-        _tally(staged, in_staged),
-        _tally(unaccepted_values(staged), per_column),
+        _tally(by_outliers, in_groups),
         *(_tally(rows, {name: F.count("*")}) for name, rows in offending_rows.items()),
     ]
     failed = F.col("failures") != 0
@@ -118,6 +116,14 @@ def _tally(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def _outliers(accepted: Mapping[str, Sequence[str]]) -> list[Column]:
+    """Each column with its accepted values blanked out."""
+    return [
+        F.when(~F.col(name).isin(*values), F.col(name)).alias(name)
+        for name, values in accepted.items()
+    ]
+
+
 def _null_count(column: str) -> Column:
     return F.count_if(F.col(column).isNull())
 

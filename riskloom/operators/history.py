@@ -59,7 +59,8 @@ def _history_cells(
     """Per user and set of times: the devices, countries and payments that count at just those."""
     amount = F.col("amount")
     bits = sum(
-        F.shiftleft(is_counted_at(instant(time)).cast("long"), bit) for bit, time in enumerate(times)
+        F.shiftleft(is_counted_at(instant(time)).cast("long"), bit)
+        for bit, time in enumerate(times)
     )
     part = F.struct(
         F.count("*").alias("payments"),

@@ -14,7 +14,6 @@ PayloadFormat = Literal["avro", "json"]
 
 RAW_TOPIC = "transactions.raw"
 JSON_TOPIC = "transactions.json"
-ENRICHED_TOPIC = "transactions.enriched"
 DEAD_LETTER_TOPIC = "transactions.dlq"
 
 # The id under which each form of the payment schema is registered.

@@ -48,5 +48,7 @@ def as_reported(scored: DataFrame) -> DataFrame:
 
 def first_predictions(calls: DataFrame) -> DataFrame:
     """The call that the prediction log keeps for each transaction: its first complete answer."""
-    complete = calls.where(is_served()).dropna(subset=["transaction_id", "user_id", "model_version"])
+    complete = calls.where(is_served()).dropna(
+        subset=["transaction_id", "user_id", "model_version"]
+    )
     return first_per_key(complete, "transaction_id", ["predicted_at", "call_id"])

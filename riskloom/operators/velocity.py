@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import mean_amount, settled_stddev, total_amount
@@ -25,11 +25,16 @@ FEATURES = (
 
 
 def in_lookback(bronze: DataFrame, as_of: datetime) -> DataFrame:
-    """Payments whose whole second lies in the 30 days before ``as_of``, or after it.
+    """Payments of the 30 days before ``as_of``, and those dated after it."""
+    return paid_since(bronze, as_utc(as_of) - LOOKBACK)
+
+
+def paid_since(bronze: DataFrame, start: datetime) -> DataFrame:
+    """Payments whose time, cut to the second, is ``start`` or later.
 
     Both tests are on stored columns, so they skip date partitions and row groups.
     """
-    start = as_utc(as_of) - LOOKBACK
+    start = as_utc(start)
     first_second = -((EPOCH - start) // SECOND)
     return bronze.where(
         (F.col("event_date") >= start.date()) & (F.col("event_time") >= first_second * 1000)
@@ -65,9 +70,3 @@ def user_velocity(bronze: DataFrame, as_of: datetime) -> DataFrame:
             instant(as_of).alias("feature_updated_at"),
         )
     )
-
-
-def changed_users(velocity: DataFrame, stored: DataFrame) -> DataFrame:
-    """Users who paid after the stored table's last refresh, or all if that table is empty."""
-    mark = stored.agg(F.max("feature_updated_at")).scalar()
-    return velocity.where(F.coalesce(F.col("last_tx_at") > mark, F.lit(True)))

@@ -20,6 +20,7 @@ from riskloom.functions.times import DAY, MICROSECOND, SECOND
 from riskloom.operators.keyed import BusyKeys
 
 _DAY_SECONDS = DAY // SECOND
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 Measures = Mapping[str, Mergeable]
 
@@ -75,8 +76,9 @@ def _with_echoes(pieces: DataFrame, span: int, block: int) -> DataFrame:
 
 
 def _whole_days_before(seconds: DataFrame, key: str, days: int, measures: Measures) -> DataFrame:
-    """For each day of a key, one piece for the ``days`` days before. With no time, it sorts first."""
-    daily = _reduced(seconds, [key, floor_div(F.col("_at"), _DAY_SECONDS).alias("_block")], measures)
+    """Per key and day, one piece for the ``days`` days before. With no time, it sorts first."""
+    day = floor_div(F.col("_at"), _DAY_SECONDS).alias("_block")
+    daily = _reduced(seconds, [key, day], measures)
     before = Window.partitionBy(key).orderBy("_block").rangeBetween(-days, -1)
     states = {name: measure.merged(F.col(name), before) for name, measure in measures.items()}
     return daily.withColumns({**states, "_is_echo": F.lit(False)})
@@ -154,7 +156,7 @@ def running_totals(
     """Add to each row the sums of its key's ``steps`` up to and including the row's ``time``.
 
     ``steps`` has the key of ``busy``, the time and the ``totals`` columns. A sum of no steps is 0.
-    A task holds a busy key's distinct instants of one ``block``, so finer times need shorter blocks.
+    A task holds a busy key's instants of one ``block``, so finer times need shorter blocks.
     """
     key, at = busy.key, F.col("_at")
     steps = steps.select(key, F.unix_micros(time).alias("_at"), *totals).where(at.isNotNull())
@@ -180,7 +182,7 @@ def running_totals(
             .withColumn("_block", floor_div(at, block // MICROSECOND))
         )
         # With no time, the total of all earlier blocks sorts first in its block.
-        earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(*_ALL_BEFORE)
         carried = (
             instants.groupBy(key, "_block")
             .agg(*merged)

@@ -58,10 +58,11 @@ def weekly_backtest(
     that week, however late it was confirmed. ``candidate_auc_roc`` judges that Monday's own model
     in the same way, which shows what the gate costs or saves.
     """
-    weeks = [_Week(time) for time in _training_times(bronze, as_of)]
+    times = _training_times(bronze, as_of)
+    weeks = [_Week(time) for time in times]
     spark = bronze.sparkSession
     if weeks:
-        split, payers = _known_and_later(bronze, feedback, [week.trained_at for week in weeks], params)
+        split, payers = _known_and_later(bronze, feedback, times, params)
         in_parallel(spark, *(partial(_train, week, split, params) for week in weeks))
         _release(weeks, min_auc)
         in_parallel(spark, *(partial(_judge, week, payers) for week in weeks))
@@ -104,7 +105,9 @@ def _known_and_later(
     payers = (
         _labelled(payers.distinct(), frauds.select(_last_training("event_at"), "user_id"))
         .join(examples.drop("label"), _USER_AND_WEEK, "left")
-        .withColumns({name: F.coalesce(name, F.lit(zero)) for name, zero in FALLBACK_FEATURES.items()})
+        .withColumns(
+            {name: F.coalesce(name, F.lit(value)) for name, value in FALLBACK_FEATURES.items()}
+        )
     )
     return materialize(split, "split"), materialize(payers, "payers")
 
@@ -117,7 +120,9 @@ def _labelled(users: DataFrame, frauds: DataFrame) -> DataFrame:
 def _train(week: _Week, split: DataFrame, params: ForestParams) -> None:
     users, is_test = week.rows_of(split), F.col("is_test")
     train_size, test_size, labels_to_learn = users.agg(
-        F.count_if(~is_test), F.count_if(is_test), F.count_distinct(F.when(~is_test, F.col("label")))
+        F.count_if(~is_test), F.count_if(is_test), F.count_distinct(
+            F.when(~is_test, F.col("label"))
+        )
     ).first()
     week.report |= {"train_size": train_size, "test_size": test_size}
     if labels_to_learn == 2:

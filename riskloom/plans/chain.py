@@ -1,4 +1,4 @@
-"""The whole way from broker messages to scored requests, each stage reading the last one's tables."""
+"""From broker messages to scored requests, each stage reading what the one before stored."""
 
 import logging
 from datetime import datetime
@@ -35,7 +35,8 @@ def messages_to_scores(
     """
     payments = to_payments(message_stream, payload_format)
     progress = Progress(lake.progress_folder(f"ingest-{payload_format}"), interval=None)
-    start_ingest(payments, lake.bronze, lake.dead_letters, progress, lambda: as_of).awaitTermination()
+    ingest = start_ingest(payments, lake.bronze, lake.dead_letters, progress, lambda: as_of)
+    ingest.awaitTermination()
 
     bronze = lake.bronze.read()
     outcome = refresh(lake, bronze, merchants, as_of, checks_only_warn=True)
@@ -47,4 +48,6 @@ def messages_to_scores(
     lake.models.set_stage(run_id, stages.PRODUCTION)
 
     model = lake.models.load()
-    return score_requests(requests, model, lake.feature_store, lake.predictions, lake.refused_requests)
+    return score_requests(
+        requests, model, lake.feature_store, lake.predictions, lake.refused_requests
+    )

@@ -49,7 +49,7 @@ def compact(table: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> int:
 
 
 def _regrouped(table: AppendTable, folders: list[str], files_wanted: dict[str, int]) -> DataFrame:
-    """All columns of ``folders``, with each partition spread over as many tasks as it needs files."""
+    """All columns of ``folders``, each partition in as many tasks as it needs files."""
     wanted = F.map_from_arrays(F.lit(list(files_wanted)), F.lit(list(files_wanted.values())))
     # Dealing out whole source files is repeatable, and even however alike their rows are.
     shard = F.pmod(F.xxhash64("_metadata.file_path"), wanted[_partition_name(table)])

@@ -15,6 +15,10 @@ from riskloom.operators.risk_rules import RiskRules, risk_profiles
 from riskloom.operators.silver import stage
 from riskloom.sources.tables import AppendTable, SnapshotTable
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_HASHED_ROW = 64
+
 
 def refresh_users(
     bronze: DataFrame,
@@ -34,10 +38,28 @@ def refresh_changed_users(bronze: DataFrame, features: SnapshotTable, as_of: dat
     Late payments go unnoticed and idle users keep old values, which
     :func:`riskloom.operators.history.incremental_drift` measures.
     """
-    current = velocity.user_velocity(velocity.loaded_by(bronze, as_of), as_of)
-    if features.exists():
-        current = velocity.changed_users(current, features.read())
-    features.upsert(current)
+    landed, mark = velocity.loaded_by(bronze, as_of), _last_refresh(features)
+    if mark is None:
+        features.upsert(velocity.user_velocity(landed, as_of))
+        return
+    # While the changed users fit a broadcast, nobody else's payments are aggregated. Beyond that,
+    # aggregating everyone is cheaper than shuffling the payments for a join.
+    changed = velocity.paid_since(landed, mark).select("user_id").distinct()
+    if _estimated_bytes(changed, "user_id") <= MAX_BROADCAST_BYTES:
+        landed = landed.join(F.broadcast(changed), "user_id", "left_semi")
+    current = velocity.user_velocity(landed, as_of)
+    features.upsert(current.where(F.col("last_tx_at") > instant(mark)))
+
+
+def _last_refresh(features: SnapshotTable) -> datetime | None:
+    if not features.exists():
+        return None
+    micros = features.read().agg(F.max(F.unix_micros("feature_updated_at"))).first()[0]
+    return None if micros is None else EPOCH + micros * MICROSECOND
+
+
+def _estimated_bytes(keys: DataFrame, column: str) -> int:
+    return keys.agg(F.sum(F.octet_length(column) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
 
 
 def refresh_hours(bronze: DataFrame, hourly: SnapshotTable) -> None:
@@ -70,8 +92,8 @@ def extend_profile_history(
     wanted = {(as_utc(time) - EPOCH) // MICROSECOND: time for time in refresh_times}
     refreshed_at = F.col("feature_updated_at")
     stored = history.read().where(refreshed_at.isin([instant(time) for time in refresh_times]))
-    present = {micros for (micros,) in stored.select(F.unix_micros(refreshed_at)).distinct().collect()}
-    missing = sorted(wanted.keys() - present)
+    present = stored.select(F.unix_micros(refreshed_at)).distinct().collect()
+    missing = sorted(wanted.keys() - {micros for (micros,) in present})
     if missing:
         features = velocity_history(bronze, [wanted[micros] for micros in missing])
         history.append(risk_profiles(features, rules), f"refresh-{missing[0]}-{missing[-1]}")

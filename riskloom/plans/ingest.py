@@ -64,10 +64,11 @@ def replay_dead_letters(
 
     recovered = valid.select(*PAYMENT.names, "partition_id", "msg_offset", "kafka_ts", "letter_id")
     recovered = recovered.withColumn("topic", F.lit(messages.DEAD_LETTER_TOPIC))
+    recovered = quality.stamp(recovered, loaded_at)
     outcome = F.when(F.col("decoded"), "rejected").otherwise("unreadable")
     kept = invalid.select(*identified.columns, outcome.alias("outcome"), "failed_rules")
     in_parallel(
         letters.sparkSession,
-        lambda: bronze.append_absent(quality.stamp(recovered, loaded_at), "letter_id", REPLAY_LOADS),
+        lambda: bronze.append_absent(recovered, "letter_id", REPLAY_LOADS),
         lambda: unrecovered.append_absent(kept, "letter_id"),
     )

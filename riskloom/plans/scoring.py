@@ -37,4 +37,5 @@ def score_requests(
 
 def log_calls(calls: DataFrame, log: AppendTable) -> None:
     """Add the answers of an online scoring service to the log. The first write per id wins."""
-    log.append_absent(conform(with_risk_tier(first_predictions(calls)), PREDICTION), "transaction_id")
+    entries = with_risk_tier(first_predictions(calls))
+    log.append_absent(conform(entries, PREDICTION), "transaction_id")

@@ -84,7 +84,8 @@ def group_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROUP_PARTITIONS_SQL = f"""
-WITH {_LAGS_SQL} SELECT sampled_at, consumer_group, count(*) AS partition_count FROM lags GROUP BY ALL
+WITH {_LAGS_SQL}
+SELECT sampled_at, consumer_group, count(*) AS partition_count FROM lags GROUP BY ALL
 """
 
 

@@ -123,7 +123,9 @@ def json_fields_sql(schema: StructType = PAYMENT) -> str:
     )
 
 
-_BLANKS = r"[\t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}]+"
+_BLANKS = (
+    r"[\t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}]+"
+)
 
 PAYMENTS_SQL = f"""
 payments AS (

@@ -103,7 +103,9 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-STREAM_HOURLY_METRICS_SQL = f"WITH {STAGED_SQL} SELECT {_METRICS_SQL} FROM staged GROUP BY hour_bucket"
+STREAM_HOURLY_METRICS_SQL = f"""
+WITH {STAGED_SQL} SELECT {_METRICS_SQL} FROM staged GROUP BY hour_bucket
+"""
 
 
 def labelled_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ STORE_AFTER_EXPORT_SQL = f"""
 WITH {FEATURES_SQL},
 exported AS (
     SELECT 'user_features:' || user_id AS cache_key, {NOW_SQL} + INTERVAL 1 DAY AS expires_at,
-        true AS refreshed, {", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURES)}
+        true AS refreshed,
+        {", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURES)}
     FROM features
 )
 SELECT * FROM exported

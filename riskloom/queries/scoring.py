@@ -65,7 +65,9 @@ def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.refused_requests,
         until_drained(lake, "scoring"),
     ).awaitTermination()
-    return lake.predictions.read().select("transaction_id", "request_id", *_RESPONSE, "predicted_at")
+    return lake.predictions.read().select(
+        "transaction_id", "request_id", *_RESPONSE, "predicted_at"
+    )
 
 
 def ingest_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*_LOGGED)
 
 
-PREDICTION_LOG_APPEND_SQL = f"WITH {PREDICTION_LOG_SQL} SELECT {', '.join(_LOGGED)} FROM prediction_log"
+PREDICTION_LOG_APPEND_SQL = f"""
+WITH {PREDICTION_LOG_SQL} SELECT {", ".join(_LOGGED)} FROM prediction_log
+"""
 
 
 def probability_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def feature_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_drift(bronze_payments(spark, data_dir), last_midnights(8))
 
 
-FEATURE_REFRESH_REPLAY_SQL = f"WITH {STAGED_SQL}, {_incremental_tables_sql(8)}" + " UNION ALL ".join(
+_DRIFT_ROWS_SQL = " UNION ALL ".join(
     f"""
     SELECT TIMESTAMP '{time:%Y-%m-%d}' AS refresh_at,
         (SELECT count(*) FROM written_{n}) AS written_users,
@@ -102,6 +102,8 @@ FEATURE_REFRESH_REPLAY_SQL = f"WITH {STAGED_SQL}, {_incremental_tables_sql(8)}"
     for n, time in enumerate(last_midnights(8), start=1)
 )
 
+FEATURE_REFRESH_REPLAY_SQL = f"WITH {STAGED_SQL}, {_incremental_tables_sql(8)} {_DRIFT_ROWS_SQL}"
+
 
 def risk_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's tier on each of the last seven days: six days made up at once, then today."""

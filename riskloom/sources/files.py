@@ -61,7 +61,8 @@ def stream_files(
 
     The folder may be that of an append table: what compaction rewrites is not delivered again.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would silently skip a file that is moved in with a date over a week old.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only in the form of a pattern.

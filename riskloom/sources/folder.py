@@ -31,8 +31,9 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path(self.uri(relative)))
         # Joined inside the JVM, as a call per entry would take minutes on a long listing.
         jvm = self._spark._jvm
-        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
-        names = (path.rpartition("/")[2] for path in paths.mkString("\n").splitlines())
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_lines(self, relative: str) -> list[str]:

@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import conform, last_per_key, upsert
@@ -176,6 +175,8 @@ class SnapshotTable:
         self.folder = Folder(spark, path)
         self.key = key
         self.file_format = file_format
+        # Versions never change, so remembering a schema saves the job that would infer it.
+        self._known_schema: dict[str, StructType] = {}
 
     def at(self, path: str) -> "SnapshotTable":
         """A table like this one in another place."""
@@ -189,7 +190,8 @@ class SnapshotTable:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         full, *changes = (self.folder.uri(folder) for folder in folders)
-        rows = self.spark.read.load(full, self.file_format)
+        rows = self.spark.read.load(full, self.file_format, self._known_schema.get(full))
+        self._known_schema = {full: rows.schema}
         if not changes:
             return rows
         changed = self.spark.read.load(
@@ -198,7 +200,7 @@ class SnapshotTable:
         return upsert(rows, last_per_key(changed, self.key, ["version"]).drop("version"), self.key)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full")
+        self._known_schema = {self._write(rows, "full"): rows.schema}
 
     def upsert(self, rows: DataFrame) -> None:
         """Write a full version in which ``rows`` replace the stored rows of their keys.
@@ -230,11 +232,12 @@ class SnapshotTable:
         in_use = min(self.folders(), default="")
         return [self.folder.uri(name) for name in self.folder.names() if name < in_use]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         newest = max(self.folder.names(), default="version=0")
         number = int(newest.removeprefix("version=").partition("-")[0]) + 1
-        version = f"version={number:010d}-{_unique_name()}-{kind}"
-        _writer(rows, self.file_format).save(self.folder.uri(version))
+        path = self.folder.uri(f"version={number:010d}-{_unique_name()}-{kind}")
+        _writer(rows, self.file_format).save(path)
+        return path
 
 
 def is_rewritten(file_path: Column) -> Column:

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import MILLISECOND
@@ -68,7 +69,8 @@ def start_updating(
     ``defaults`` are settings for this stream alone, used where the session has none of its own.
     """
 
-    def write_once(batch: Batch) -> None:
+    def write_once(packed: Batch) -> None:
+        batch = replace(packed, rows=packed.rows.select("group.*"))
         # Computing the batch up front commits its state exactly once, also when the sinks read it
         # twice, or have it already and read none of it.
         with cached(batch.rows) as row_count, _configured(batch.rows.sparkSession, _ADAPTIVE):
@@ -77,9 +79,14 @@ def start_updating(
                 write(batch)
 
     spark = aggregate.sparkSession
-    unset = {name: value for name, value in (defaults or {}).items() if not spark.conf.get(name, None)}
+    unset = {
+        name: value for name, value in (defaults or {}).items() if not spark.conf.get(name, None)
+    }
+    # Packed into one column, a batch carries no note of its partitioning. With one, a self-join
+    # can fail to recognize the cached batch, and would update the state a second time.
+    groups = aggregate.select(F.struct("*").alias("group"))
     with _configured(spark, unset):
-        return _start(aggregate, write_once, progress, "update")
+        return _start(groups, write_once, progress, "update")
 
 
 @contextmanager

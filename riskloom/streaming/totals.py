@@ -51,9 +51,9 @@ def start_totals(
     )
 
     def write(batch: Batch) -> None:
-        counter, is_whole_key = F.col("_counter"), F.col("_counter").isNull()
+        counter, is_own_cell = F.col("_counter"), F.col("_counter").isNull()
         changes = batch.rows.groupBy(table.key).agg(
-            *(F.max(F.when(is_whole_key, F.col(name))).alias(name) for name in [*totals, "_is_new"]),
+            *(F.max(F.when(is_own_cell, F.col(name))).alias(name) for name in [*totals, "_is_new"]),
             *(F.count_if((counter == name) & F.col("_is_new")).alias(name) for name in distinct),
         )
         if table.exists():

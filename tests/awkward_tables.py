@@ -155,7 +155,9 @@ class _Maker(Random):
             {
                 "cache_key": self.choice(prefixes) + user,
                 "cache_value": value(),
-                "expires_at": self.choice([None, at(), at(microseconds=1), at(hours=1), at(days=-1)]),
+                "expires_at": self.choice(
+                    [None, at(), at(microseconds=1), at(hours=1), at(days=-1)]
+                ),
             }
             for user in dict.fromkeys(_USERS)
         ]
@@ -183,7 +185,9 @@ class _Maker(Random):
                 "fraud_probability": self.mostly(
                     self.choice([*_PROBABILITIES, self.random()]), [None, math.nan, -0.1, 1.1, -0.0]
                 ),
-                "model_version": self.mostly("9", [None, "unknown", " 10 ", "-1.5", "1e3", "7\n", ""]),
+                "model_version": self.mostly(
+                    "9", [None, "unknown", " 10 ", "-1.5", "1e3", "7\n", ""]
+                ),
                 "latency_ms": self.choice(_LATENCIES),
                 "feature_source": self.mostly("cache", [None, "fallback", "fallback", "Cache"]),
                 "http_status": self.mostly(200, [422, 499, 500, 503]),
@@ -198,7 +202,9 @@ class _Maker(Random):
                 "run_id": f"run{number}",
                 "model_name": self.choice(["a", "a", "A", "", f"m{number % 9}"]),
                 "version_no": number,
-                "model_stage": self.choice(["None", "Staging", "Production", "Archived", "staging"]),
+                "model_stage": self.choice(
+                    ["None", "Staging", "Production", "Archived", "staging"]
+                ),
                 "auc_roc": self.choice([None, math.nan, 0.9, 0.8999999999999999, 0.95]),
                 "created_at": self.moment(),
             }

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, as bags of rows."""
+"""Shared assertions. Results are compared as bags of rows."""
 
 import math
 from datetime import UTC, datetime
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.files import INPUT_TABLES
 
@@ -38,6 +39,12 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
         assert all(_same(found[name], wanted[name]) for name in wanted), f"{found} != {wanted}"
 
 
+def assert_state_updated_once(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        for state in batch.stateOperators:
+            assert state.numStateStoreInstances == state.numShufflePartitions
+
+
 def _run(sql: str, data_dir: str):
     with duckdb.connect() as database:
         for name in INPUT_TABLES:

@@ -155,7 +155,9 @@ def _library_reader(spark):
             "metadata": lambda: map_size(decoder),
         }
         try:
-            fields = {name: readers.get(name, decoder.readString)() for name in schemas.PAYMENT.names}
+            fields = {
+                name: readers.get(name, decoder.readString)() for name in schemas.PAYMENT.names
+            }
         except (Py4JJavaError, PySparkException, KeyError):
             return None
         return fields | {"metadata_size": fields["metadata"]}

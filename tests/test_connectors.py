@@ -19,7 +19,9 @@ def test_locations_are_told_apart():
     assert Topic.from_url("kafka://a:9092,b:9092/payments") == Topic("a:9092,b:9092", "payments")
     assert Topic.from_url("kafka://a:9092") == Topic("a:9092")
     assert DeltaSink.from_url("/tables/bronze") is None
-    assert DeltaSink.from_url("delta:/bronze", "event_date") == DeltaSink("/bronze", ("event_date",))
+    assert DeltaSink.from_url("delta:/bronze", "event_date") == DeltaSink(
+        "/bronze", ("event_date",)
+    )
 
 
 def test_reading_is_rate_limited_and_needs_a_topic():
@@ -40,7 +42,9 @@ def test_messages_go_to_their_own_topic_and_partition(spark):
 
 
 def test_an_undecodable_letter_is_sent_as_its_bytes(spark):
-    letters = frame(spark, schemas.EXPLAINED_DEAD_LETTER, [{"raw_value": b"\xff"}, {"msg_value": "{}"}])
+    letters = frame(
+        spark, schemas.EXPLAINED_DEAD_LETTER, [{"raw_value": b"\xff"}, {"msg_value": "{}"}]
+    )
     assert [row.value for row in to_records(letters, "load", "dlq").collect()] == [b"\xff", b"{}"]
 
 

@@ -33,7 +33,9 @@ def _assert_percentiles(row, ordered):
 
 
 def test_hourly_distincts(spark, data_dir):
-    for row, exact in _paired(hourly_distincts_approx(spark, data_dir), HOURLY_METRICS_SQL, data_dir):
+    for row, exact in _paired(
+        hourly_distincts_approx(spark, data_dir), HOURLY_METRICS_SQL, data_dir
+    ):
         assert row["tx_count"] == exact["tx_count"]
         assert row["approx_users"] == pytest.approx(exact["unique_users"], rel=0.03)
         assert row["approx_merchants"] == pytest.approx(exact["unique_merchants"], rel=0.03)

@@ -49,7 +49,9 @@ def test_periods_are_in_utc_also_before_the_epoch(spark):
 
 def test_draws_are_uniform_and_independent_between_seeds(spark):
     key = F.col("id").cast("string")
-    draws = spark.range(20_000).select(uniform_draw(key, 1).alias("a"), uniform_draw(key, 2).alias("b"))
+    draws = spark.range(20_000).select(
+        uniform_draw(key, 1).alias("a"), uniform_draw(key, 2).alias("b")
+    )
     tenths = dict(draws.groupBy(F.floor(F.col("a") * 10)).count().collect())
     assert sorted(tenths) == list(range(10))
     assert all(1_800 < count < 2_200 for count in tenths.values())

@@ -24,7 +24,9 @@ def _letters(spark, texts):
 
 
 def _json(*dropped, **changes):
-    return json.dumps({name: value for name, value in payment(**changes).items() if name not in dropped})
+    return json.dumps(
+        {name: value for name, value in payment(**changes).items() if name not in dropped}
+    )
 
 
 def test_each_kind_of_violation_is_named(spark):
@@ -53,7 +55,9 @@ def test_each_kind_of_violation_is_named(spark):
 @pytest.mark.parametrize("payload_format", ["avro", "json"])
 def test_published_records_decode_to_what_was_fed(spark, lake, payload_format):
     record = payment(merchant_name='Café "É"\n', metadata={"note": "x"})
-    feed = _feed(spark, [json.dumps(record), _json("metadata"), _json(amount="1"), "not json", None])
+    feed = _feed(
+        spark, [json.dumps(record), _json("metadata"), _json(amount="1"), "not json", None]
+    )
     publish(feed, lake.messages, "feed", payload_format)
     publish(feed, lake.messages, "feed", payload_format)
 
@@ -121,7 +125,9 @@ def test_overlapping_replays_recover_each_letter_once(spark, lake):
     texts = [_json(), _json(), _json(amount=-7), "cut {", None]
 
     def replay(letters, repair=None):
-        replay_dead_letters(_letters(spark, letters), lake.bronze, lake.unrecovered_letters, NOW, repair)
+        replay_dead_letters(
+            _letters(spark, letters), lake.bronze, lake.unrecovered_letters, NOW, repair
+        )
 
     replay(texts[:1])
     replay(texts)

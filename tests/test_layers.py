@@ -16,15 +16,21 @@ from tests.comparing import assert_same_rows, records
 
 
 def test_staging_types_and_normalizes(spark):
-    raw = {"amount": 0.004, "currency": "usd ", "merchant_name": "\tCAFÉ ", "event_time": 1700000000999}
+    raw = {
+        "amount": 0.004, "currency": "usd ", "merchant_name": "\tCAFÉ ", "event_time": 1700000000999
+    }
     [row] = records(staged(spark, raw))
-    assert (row["amount"], row["currency"], row["merchant_name"]) == (Decimal("0.00"), "USD ", "café")
+    assert (row["amount"], row["currency"], row["merchant_name"]) == (
+        Decimal("0.00"), "USD ", "café"
+    )
     assert row["event_at"] == datetime(2023, 11, 14, 22, 13, 20)
     assert row["event_date"] == date(2023, 11, 14)
 
 
 def test_enrichment_tiers_and_defaults(spark):
-    merchants = frame(spark, schemas.MERCHANT, [("m1", "Listed", "fuel", "low"), (None, "", "x", "x")])
+    merchants = frame(
+        spark, schemas.MERCHANT, [("m1", "Listed", "fuel", "low"), (None, "", "x", "x")]
+    )
     payments = staged(
         spark,
         {"amount": 500.004, "is_international": True},
@@ -57,7 +63,9 @@ def test_the_lookback_has_a_lower_edge_only(spark):
 
 def test_history_equals_one_build_per_time(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(history, "_TIMES_PER_SCAN", 2)
-    payments, times = bronze_payments(spark, awkward_dir), [NOW, at(days=-7), at(days=-1, seconds=0.5)]
+    payments, times = bronze_payments(spark, awkward_dir), [
+        NOW, at(days=-7), at(days=-1, seconds=0.5)
+    ]
     all_at_once = history.velocity_history(payments, times).cache()
     for time in times:
         one_build = velocity.user_velocity(velocity.loaded_by(payments, time), time)
@@ -70,7 +78,12 @@ def test_history_equals_one_build_per_time(spark, awkward_dir, monkeypatch):
         ("unique_countries_30d", [3, 4], "low high", "low high"),
         ("unique_devices_30d", [2, 3, 5, 6], "low medium medium high", "low medium medium high"),
         ("high_amount_count_30d", [2, 3, 5, 6], "low medium medium high", "low medium medium high"),
-        ("intl_tx_count_30d", [2, 3, 5, 6, 10], "low low low low high", "low medium medium high high"),
+        (
+            "intl_tx_count_30d",
+            [2, 3, 5, 6, 10],
+            "low low low low high",
+            "low medium medium high high",
+        ),
         ("tx_count_30d", [0], "low", "low"),
     ],
 )
@@ -109,7 +122,9 @@ def test_the_report_counts_standard_and_further_checks(spark):
     payments = staged(spark, *changes)
     hourly = frame(spark, "hour_bucket timestamp, fraud_rate double", [(NOW, 0.5), (NOW, 0.51)])
     further = {"small_amounts": payments.where("amount < 30"), "none": payments.limit(0)}
-    report = checks.assertion_report(bronze(spark, *changes), payments, hourly, NOW, further).collect()
+    report = checks.assertion_report(
+        bronze(spark, *changes), payments, hourly, NOW, further
+    ).collect()
     assert len(report) == 15
     assert {row.check_name: row.failures for row in report if row.should_error} == {
         "accepted_currency": 1,

@@ -49,13 +49,17 @@ def test_weak_labels_follow_their_probability(spark):
 def test_the_split_is_exact_even_and_independent_of_row_order(spark):
     number = F.col("id")
     users = spark.range(30_003).select(
-        F.format_string("u%06d", number).alias("user_id"), (number % 10 == 0).cast("int").alias("label")
+        F.format_string("u%06d", number).alias("user_id"), (
+            number % 10 == 0
+        ).cast("int").alias("label")
     )
     chosen = split.stratified_split(users).where("is_test").collect()
     assert Counter(row.label for row in chosen) == {0: 5401, 1: 601}
     per_thousand = Counter(row.user_id[:4] for row in chosen if row.user_id < "u030")
     assert all(150 < count < 250 for count in per_thousand.values())
-    assert set(split.stratified_split(users.repartition(5)).where("is_test").collect()) == set(chosen)
+    assert set(
+        split.stratified_split(users.repartition(5)).where("is_test").collect()
+    ) == set(chosen)
 
 
 def test_auc_is_exact_for_ties_and_for_scores_a_hair_apart(spark):
@@ -67,7 +71,9 @@ def test_auc_is_exact_for_ties_and_for_scores_a_hair_apart(spark):
     ]
     scored = frame(spark, "g string, fraud_probability double, label int", [*rows, ("one", 0.2, 1)])
     found = {row.g: row.auc_roc for row in evaluation.roc_auc(scored, ["g"]).collect()}
-    expected = {g: _pairwise_auc([row for row in scored.collect() if row.g == g]) for g in ("a", None)}
+    expected = {
+        g: _pairwise_auc([row for row in scored.collect() if row.g == g]) for g in ("a", None)
+    }
     assert found == pytest.approx(expected | {"one": None}, abs=1e-12)
 
 
@@ -82,7 +88,9 @@ def test_the_forest_ignores_test_rows_and_row_order(spark):
     disturbed = examples.repartition(3).withColumn(
         "tx_count_30d", F.when(F.col("is_test"), 999).otherwise(F.col("tx_count_30d"))
     )
-    first, second = (forest.with_probability(users, forest.fit(rows, SMALL)) for rows in (examples, disturbed))
+    first, second = (
+        forest.with_probability(users, forest.fit(rows, SMALL)) for rows in (examples, disturbed)
+    )
     assert_same_rows(first, second)
 
 
@@ -117,7 +125,9 @@ def test_weekly_runs_are_versioned_gated_and_reloadable(spark, lake):
 def test_a_weekly_run_without_both_labels_fits_nothing(spark, lake):
     training = Training(lake.models, NOW)
     run_id = training.weekly(features(spark, {}, {}, {}))
-    assert {row[3:] for row in training.results(run_id).collect()} == {(None, None, None, None, "None")}
+    assert {row[3:] for row in training.results(run_id).collect()} == {
+        (None, None, None, None, "None")
+    }
     lake.models.set_stage(run_id, stages.PRODUCTION)
     with pytest.raises(NoServingModel):
         lake.models.load()
@@ -158,13 +168,17 @@ def test_the_backtest_trains_only_on_what_was_known(spark):
             name, is_fraud = f"{days_ago}-{user}", user < 20
             time = {"event_time": millis(days=-days_ago), "loaded_at": at(days=-days_ago)}
             amount = 3000 if is_fraud else 20
-            payments.append({"transaction_id": name, "user_id": f"u{user}", "amount": amount, **time})
-            feedback.append((name, is_fraud, "review", at(days=7 - days_ago)))
+            payments.append(
+                {"transaction_id": name, "user_id": f"u{user}", "amount": amount, **time}
+            )
+            feedback.append((name, is_fraud, "analyst", at(days=7 - days_ago)))
     # Just before the last Monday, fraud is confirmed for half of the users who look sound.
-    feedback += [(f"23-{user}", True, "review", at(days=-4)) for user in range(20, 40)]
+    feedback += [(f"23-{user}", True, "analyst", at(days=-4)) for user in range(20, 40)]
 
     weeks = records(
-        weekly_backtest(bronze(spark, *payments), frame(spark, FRAUD_LABEL, feedback), NOW, 0.99, SMALL)
+        weekly_backtest(
+            bronze(spark, *payments), frame(spark, FRAUD_LABEL, feedback), NOW, 0.99, SMALL
+        )
     )
     assert [week["trained_at"] for week in weeks] == [shown(days=-d, hours=3) for d in (17, 10, 3)]
     outcome = ("version_no", "promoted", "serving_version", "serving_auc_roc", "fraud_users")

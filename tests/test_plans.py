@@ -68,7 +68,9 @@ def test_a_small_merchant_list_is_joined_without_a_shuffle(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [intake.contract_violations, intake.decode_messages, online_store.train_serve_skew_audit]
+    "query", [
+        intake.contract_violations, intake.decode_messages, online_store.train_serve_skew_audit
+    ]
 )
 def test_json_is_parsed_once(spark, sample_dir, query):
     assert _final_plan(query(spark, sample_dir)).count("from_json") == 1
@@ -99,7 +101,9 @@ def test_a_busy_merchant_is_split_when_the_list_is_too_large_to_broadcast(skewed
 
 
 def test_a_burst_within_one_second_is_split_in_a_rolling_window(skewed):
-    assert "skew=true" in _final_plan(rolling_window(skewed, "user_id", 7, {"n": mergeable.count()}))
+    assert "skew=true" in _final_plan(
+        rolling_window(skewed, "user_id", 7, {"n": mergeable.count()})
+    )
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):

@@ -30,7 +30,9 @@ def test_a_clean_refresh_builds_every_layer_and_exports(spark, lake, merchants):
     assert lake.feature_store.read().count() == 2
 
 
-def test_a_refresh_that_is_stopped_and_retried_gives_the_same_tables(spark, lake, merchants, monkeypatch):
+def test_a_refresh_that_is_stopped_and_retried_gives_the_same_tables(
+    spark, lake, merchants, monkeypatch
+):
     refresh(lake, bronze(spark, *CLEAN), merchants, NOW)
     written = {name: table.read() for name, table in lake.tables().items() if table.folders()}
 
@@ -58,7 +60,9 @@ def test_nothing_is_written_unless_bronze_is_fresh(spark, lake, merchants, chang
     assert not any(table.folders() for table in lake.tables().values())
 
 
-def test_an_incremental_refresh_rewrites_only_users_who_paid_since(spark, lake):
+@pytest.mark.parametrize("limit", [gold.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "too many"])
+def test_an_incremental_refresh_rewrites_only_users_who_paid_since(spark, lake, monkeypatch, limit):
+    monkeypatch.setattr(gold, "MAX_BROADCAST_BYTES", limit)
     early = {"event_time": millis(days=-3), "loaded_at": at(days=-3)}
     payments = bronze(
         spark,
@@ -115,7 +119,9 @@ def test_lookup_tells_a_stored_null_from_a_missing_user(spark):
 
     def found(store):
         rows = feature_store.look_up(requests, store).collect()
-        return {row.user_id: (row.feature_source, *(row[name] for name in FEATURES)) for row in rows}
+        return {
+            row.user_id: (row.feature_source, *(row[name] for name in FEATURES)) for row in rows
+        }
 
     fallbacks = dict.fromkeys(users, ("fallback", 0, 0, 0, 0, 1, 1, 0, 0))
     assert found(None) == fallbacks

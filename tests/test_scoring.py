@@ -18,7 +18,7 @@ from riskloom.sources.files import stream_files
 from riskloom.streaming.runner import Progress
 from riskloom.streaming.scoring import start_scoring
 from tests.builders import at, column, deliver, entry, features, frame, request
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, assert_state_updated_once, run_sql
 
 REQUESTS = [
     request(1, transaction_id="a", amount=None),
@@ -74,12 +74,16 @@ def test_retries_are_scored_but_logged_once(spark, lake, model, store):
 
 def test_without_a_store_everyone_falls_back(spark, lake, model):
     scored = _score(spark, lake, model, REQUESTS)
-    assert column(scored.select("feature_source", "fraud_probability").distinct(), "feature_source") == [
+    assert column(
+        scored.select("feature_source", "fraud_probability").distinct(), "feature_source"
+    ) == [
         "fallback"
     ]
 
 
-def test_the_stream_logs_what_the_batch_does_through_a_crash(spark, lake, model, store, tmp_path, monkeypatch):
+def test_the_stream_logs_what_the_batch_does_through_a_crash(
+    spark, lake, model, store, tmp_path, monkeypatch
+):
     inbox = tmp_path / "inbox"
     for batch in (REQUESTS[:4], REQUESTS[4:6], REQUESTS[6:]):
         deliver(inbox, schemas.SCORE_REQUEST, batch)
@@ -111,6 +115,7 @@ def test_the_stream_sees_new_features_and_other_writers(spark, lake, model, tmp_
         query.processAllAvailable()
     finally:
         query.stop()
+    assert_state_updated_once(query)
     logged = lake.predictions.read().select("request_id", "feature_source")
     assert sorted(logged.collect()) == [(1, "fallback"), (2, "cache"), (4, "cache")]
 

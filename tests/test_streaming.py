@@ -18,7 +18,7 @@ from riskloom.streaming import live_tables
 from riskloom.streaming.ingest import start_enriching, start_ingest
 from riskloom.streaming.runner import Progress
 from tests.builders import NOW, arrived, bronze, column, deliver, millis
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_state_updated_once
 
 
 @pytest.fixture
@@ -34,6 +34,7 @@ def run_with_a_crash(spark, tmp_path, awkward_dir, monkeypatch):
             stream = stream_files(spark, str(inbox), schema, files_per_batch=1)
             query = start(stream, Progress(str(tmp_path / "progress"), interval=None))
             query.awaitTermination()
+            assert_state_updated_once(query)
             return [progress.batchId for progress in query.recentProgress]
 
         def write_and_crash(*args, write=getattr(sink, method)):
@@ -43,7 +44,9 @@ def run_with_a_crash(spark, tmp_path, awkward_dir, monkeypatch):
         deliver(inbox, schema, rows[0::4])
         drain()
         deliver(inbox, schema, rows[1::4])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(sink, method, write_and_crash)
             drain()
         deliver(inbox, schema, rows[2::4])
@@ -56,7 +59,9 @@ def run_with_a_crash(spark, tmp_path, awkward_dir, monkeypatch):
 @pytest.mark.parametrize(
     ("topic", "payload_format"), [("transactions.raw", "avro"), ("transactions.json", "json")]
 )
-def test_every_message_lands_once(spark, lake, awkward_dir, run_with_a_crash, topic, payload_format):
+def test_every_message_lands_once(
+    spark, lake, awkward_dir, run_with_a_crash, topic, payload_format
+):
     def decoded(rows):
         return messages.to_payments(rows.where(F.col("topic") == topic), payload_format)
 
@@ -75,7 +80,9 @@ def test_enriching(spark, lake, awkward_dir, run_with_a_crash):
         return start_enriching(stream, lambda: merchants, lake.enriched_stream, progress)
 
     run_with_a_crash("raw_transactions", start, lake.enriched_stream, "append")
-    expected = silver.enrich_transactions(spark, awkward_dir).withColumn("msg_key", F.col("user_id"))
+    expected = silver.enrich_transactions(spark, awkward_dir).withColumn(
+        "msg_key", F.col("user_id")
+    )
     assert_same_rows(lake.enriched_stream.read(), expected)
 
 
@@ -149,7 +156,9 @@ def test_following_bronze_survives_compaction_and_a_fresh_start(spark, lake):
     def counts_after_draining(stream_name):
         stream = stream_files(spark, lake.bronze.folder.path, schemas.RAW_PAYMENT)
         progress = Progress(lake.progress_folder(stream_name), interval=None)
-        live_tables.start_hourly_metrics(stream, lake.live_hourly_metrics, progress).awaitTermination()
+        live_tables.start_hourly_metrics(
+            stream, lake.live_hourly_metrics, progress
+        ).awaitTermination()
         return lake.live_hourly_metrics.read().select("tx_count", "unique_users").collect()
 
     for user in ("ada", "bo"):
@@ -162,8 +171,10 @@ def test_following_bronze_survives_compaction_and_a_fresh_start(spark, lake):
 
 def test_a_limit_on_lateness_closes_old_hours_and_frees_their_state(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
-    for hours_ago in ([9, -5000], [1], [1], [9, 2]):
-        deliver(inbox, schemas.RAW_PAYMENT, [arrived(event_time=millis(hours=-n)) for n in hours_ago])
+    for hours_ago in ([9, 9, 9, -5000], [1], [1], [9, 2]):
+        deliver(
+            inbox, schemas.RAW_PAYMENT, [arrived(event_time=millis(hours=-n)) for n in hours_ago]
+        )
     query = live_tables.start_hourly_metrics(
         stream_files(spark, str(inbox), schemas.RAW_PAYMENT, files_per_batch=1),
         lake.live_hourly_metrics,
@@ -172,5 +183,5 @@ def test_a_limit_on_lateness_closes_old_hours_and_frees_their_state(spark, lake,
     )
     query.awaitTermination()
     stored = lake.live_hourly_metrics.read().orderBy("hour_bucket")
-    assert stored.select("tx_count", "unique_users").collect() == [(1, 1), (1, 1), (2, 1)]
+    assert stored.select("tx_count", "unique_users").collect() == [(3, 1), (1, 1), (2, 1)]
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 3

@@ -109,7 +109,9 @@ def keyed(spark, tmp_path):
 def test_upsert_replaces_by_key_and_takes_on_the_new_columns(spark, keyed):
     with pytest.raises(FileNotFoundError):
         keyed.read()
-    keyed.upsert(frame(spark, "k string, v int, gone int", [("a", 1, 1), ("b", 1, 1), (None, 1, 1)]))
+    keyed.upsert(
+        frame(spark, "k string, v int, gone int", [("a", 1, 1), ("b", 1, 1), (None, 1, 1)])
+    )
     for _ in range(2):
         keyed.upsert(frame(spark, "k string, added string, v int", [("b", "x", 2), (None, "x", 2)]))
     assert keyed.read().columns == ["k", "added", "v"]
@@ -165,7 +167,9 @@ def test_a_managed_table_is_never_replaced(spark, lake):
 
 
 def test_merchant_text_survives_csv(spark, tmp_path):
-    texts = [' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "#商店", '""']
+    texts = [
+        ' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "#商店", '""'
+    ]
     merchants = frame(spark, schemas.MERCHANT, [(text,) * 4 for text in [*texts, " ", "", None]])
     write_merchant_csv(merchants, str(tmp_path / "list"))
     loaded = read_merchant_csv(spark, str(tmp_path / "list"))

@@ -28,7 +28,9 @@ def _events(seed: int, count: int = 400) -> list[dict]:
         {
             "id": number,
             "k": random.choice(["a", "a", "a", "", None, f"rare{number % 40}"]),
-            "event_at": at(days=-random.randrange(12), seconds=random.choice([-1, 0, 0, 1, 40_000])),
+            "event_at": at(
+                days=-random.randrange(12), seconds=random.choice([-1, 0, 0, 1, 40_000])
+            ),
             "x": random.choice([None, 1e6, 1e6 + 0.25, 1e6 + random.randrange(99)]),
             "tag": random.choice([None, "", f"v{random.randrange(30)}"]),
         }
@@ -82,7 +84,10 @@ def test_rolling_distinct_counts(spark, busy, days):
     rows, counted = _events(days), {"tags": "tag", "values": "x"}
     expected = [
         {"id": row["id"]}
-        | {name: len({other[source] for other in others} - {None}) for name, source in counted.items()}
+        | {
+            name: len({other[source] for other in others} - {None})
+            for name, source in counted.items()
+        }
         for row, others in _frames(rows, days)
     ]
     result = rolling_distinct(frame(spark, _SCHEMA, rows), "k", days, counted, busy=busy)
@@ -106,5 +111,7 @@ def test_running_totals(spark, busy):
 def test_only_keys_that_would_swamp_a_task_are_busy(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, "pool").when(number % 3 == 1, number.cast("string"))
-    assert set(BusyKeys.count(spark.range(90_000).withColumn("k", key), "k").values) == {"pool", None}
+    assert set(
+        BusyKeys.count(spark.range(90_000).withColumn("k", key), "k").values
+    ) == {"pool", None}
     assert BusyKeys.count(spark.range(900).withColumn("k", key), "k").values == ()
