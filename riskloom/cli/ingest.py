@@ -90,6 +90,6 @@ def compact(lake: Lakehouse, args: Namespace) -> None:
 
 def list_obsolete(lake: Lakehouse, args: Namespace) -> None:
     """List the folders that no table uses any more, for a retention policy to remove."""
-    for table in lake.tables().values():
+    for table in [*lake.tables().values(), lake.models.table]:
         for folder in table.obsolete_folders():
             print(folder)

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ class Mergeable:
     """Joins two states, neither of them null."""
     finish: Callable[[Column], Column] = lambda state: state
     """Turns a state into the result."""
+    is_exact_sum: bool = False
+    """Whether a piece can be taken out again by subtracting its state."""
 
     def merged(self, states: Column, window: WindowSpec | None = None) -> Column:
         return self.merge(states, lambda call: call if window is None else call.over(window))
@@ -43,10 +45,16 @@ def folded(
 
 
 def count() -> Mergeable:
-    return total(F.lit(1))
+    return exact_total(F.lit(1))
+
+
+def exact_total(value: Column) -> Mergeable:
+    """The sum of whole numbers or decimals, with null counting as 0."""
+    return replace(total(F.coalesce(value, F.lit(0))), is_exact_sum=True)
 
 
 def total(value: Column) -> Mergeable:
+    """The sum of any numbers, null if there is none."""
     return folded(value, F.sum, operator.add)
 
 

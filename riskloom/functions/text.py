@@ -15,6 +15,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def upper(text: Column | str) -> Column:
+    """Upper case by Unicode's own rules. Spark's default follows the locale of the JVM."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def map_as_text(entries: Column | str) -> Column:
     """A map of strings as ``key=value`` pairs in key order, joined by semicolons."""
     pairs = F.transform(

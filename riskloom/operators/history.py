@@ -11,7 +11,7 @@ from riskloom.functions.money import mean_amount, settled_stddev, total_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
 from riskloom.functions.times import MICROSECOND, as_utc, instant, micros_between
 from riskloom.operators.silver import stage
-from riskloom.operators.velocity import FEATURES, LOOKBACK, in_lookback, loaded_by
+from riskloom.operators.velocity import FEATURES, LOOKBACK, in_lookback, loaded_by, user_velocity
 
 # A set of times is kept in the bits of a long.
 _TIMES_PER_SCAN = 63
@@ -24,6 +24,8 @@ def velocity_history(bronze: DataFrame, times: Sequence[datetime]) -> DataFrame:
     set, and devices and countries unite their sets, before anything is repeated for each time.
     """
     times = sorted({as_utc(time) for time in times})
+    if len(times) == 1:
+        return user_velocity(loaded_by(bronze, times[0]), times[0])
     if len(times) > _TIMES_PER_SCAN:
         head, rest = times[:_TIMES_PER_SCAN], times[_TIMES_PER_SCAN:]
         return velocity_history(bronze, head).unionByName(velocity_history(bronze, rest))

@@ -31,8 +31,9 @@ class BusyKeys:
         return cls(key, tuple(row[key] for row in busy.collect()))
 
     def is_busy(self) -> Column:
-        listed = F.col(self.key).isin([value for value in self.values if value is not None])
-        return F.when(F.col(self.key).isNull(), None in self.values).otherwise(listed)
+        key = F.col(self.key)
+        listed = key.isin([value for value in self.values if value is not None])
+        return key.isNull() | listed if None in self.values else key.isNotNull() & listed
 
     def apply(
         self,
@@ -71,9 +72,24 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """All new rows, and the old rows of other keys, in the columns of ``new``."""
+    return not_replaced(old, new, key).unionByName(new)
+
+
+def not_replaced(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The old rows that an upsert keeps, in the columns of ``new``."""
     new_keys = new.select(F.col(key).alias("_new_key"))
     kept = old.join(new_keys, F.col(key).eqNullSafe(F.col("_new_key")), "left_anti")
-    return conform(kept, new.schema).unionByName(new)
+    return conform(kept, new.schema)
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``stored``, which may be far larger.
+
+    A plain anti-join would shuffle all stored keys. Looking the offered keys up first lets Spark
+    broadcast them while they are few, so that ``stored`` is only scanned.
+    """
+    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(known, key, "left_anti")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:

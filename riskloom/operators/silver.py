@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import to_amount
-from riskloom.functions.text import strip
+from riskloom.functions.text import lower, strip, upper
 from riskloom.functions.tiers import amount_tier, is_high_risk_international
 
 
@@ -18,10 +18,10 @@ def stage(bronze: DataFrame) -> DataFrame:
         "transaction_id",
         "user_id",
         to_amount().alias("amount"),
-        F.upper("currency").alias("currency"),
+        upper("currency").alias("currency"),
         "merchant_id",
-        F.lower(strip("merchant_name")).alias("merchant_name"),
-        F.upper("country").alias("country"),
+        lower(strip("merchant_name")).alias("merchant_name"),
+        upper("country").alias("country"),
         "city",
         "device_id",
         "device_type",

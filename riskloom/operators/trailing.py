@@ -13,7 +13,7 @@ def user_amounts(staged: DataFrame, days: int = 30) -> DataFrame:
     amount = F.col("amount")
     measures = {
         "_count": mergeable.count(),
-        "_total": mergeable.total(amount.cast(TOTAL_TYPE)),
+        "_total": mergeable.exact_total(amount.cast(TOTAL_TYPE)),
         "_least": mergeable.minimum(amount),
         "_greatest": mergeable.maximum(amount),
         "_spread": mergeable.stddev(amount),
@@ -40,6 +40,6 @@ def merchant_volume(staged: DataFrame, days: int = 7) -> DataFrame:
     """Add the merchant's trailing count and turnover."""
     measures = {
         f"tx_count_{days}d": mergeable.count(),
-        f"sum_amount_{days}d": mergeable.total(F.col("amount").cast(TOTAL_TYPE)),
+        f"sum_amount_{days}d": mergeable.exact_total(F.col("amount").cast(TOTAL_TYPE)),
     }
     return rolling_window(staged, "merchant_id", days, measures)

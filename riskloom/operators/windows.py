@@ -44,6 +44,8 @@ def rolling_window(
 
     def of_ordinary(timed: DataFrame) -> DataFrame:
         pieces = timed.repartition(key).withColumns(_row_states(measures))
+        if all(measure.is_exact_sum for measure in measures.values()):
+            return _differences(pieces, key, span, list(measures)).drop("_at")
         return _frames(_with_echoes(pieces, span, block=span), key, measures).drop("_at")
 
     def of_busy(timed: DataFrame) -> DataFrame:
@@ -68,6 +70,18 @@ def _reduced(pieces: DataFrame, by: Sequence[Column | str], measures: Measures)
     )
 
 
+def _differences(pieces: DataFrame, key: str, span: int, sums: Sequence[str]) -> DataFrame:
+    """Exact sums take a single sort: the sum so far, less the sum before the frame."""
+    so_far = Window.partitionBy(key).orderBy("_at")
+    before = so_far.rangeBetween(Window.unboundedPreceding, -span - 1)
+    return pieces.withColumns(
+        {
+            name: F.sum(name).over(so_far) - F.coalesce(F.sum(name).over(before), F.lit(0))
+            for name in sums
+        }
+    )
+
+
 def _with_echoes(pieces: DataFrame, span: int, block: int) -> DataFrame:
     """Repeat each piece one frame length later, where the last frame that holds it ends."""
     at = F.col("_at") + F.when(F.col("_is_echo"), span).otherwise(0)
@@ -174,7 +188,7 @@ def running_totals(
         return answered(timeline, Window.partitionBy(key)).drop("_at")
 
     def of_busy(timed: DataFrame) -> DataFrame:
-        merged = [*(F.sum(name).alias(name) for name in totals), F.max("_asked").alias("_asked")]
+        merged = [F.max("_asked").alias("_asked"), *(F.sum(name).alias(name) for name in totals)]
         instants = (
             with_steps(timed.select(key, at).where(at.isNotNull()), steps.where(busy.is_busy()))
             .groupBy(key, at)

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.times import instant
 from riskloom.operators import checks
 from riskloom.operators.risk_rules import RiskRules
 from riskloom.operators.silver import enrich, stage
@@ -64,9 +66,10 @@ def refresh(
 def require_fresh(
     bronze: DataFrame, as_of: datetime, max_age: timedelta = checks.MAX_BRONZE_AGE
 ) -> None:
-    freshness = checks.freshness(bronze, as_of, max_age).first().freshness
-    if freshness != "fresh":
-        raise BronzeNotFresh(f"bronze is {freshness}")
+    """Only recent rows can make bronze fresh, so the scan skips the row groups of all others."""
+    recent = bronze.where(F.col("loaded_at") >= instant(as_of - max_age))
+    if checks.freshness(recent, as_of, max_age).first().freshness != "fresh":
+        raise BronzeNotFresh("bronze is empty" if bronze.isEmpty() else "bronze is stale")
 
 
 def build_layers(

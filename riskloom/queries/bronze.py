@@ -170,12 +170,12 @@ def bronze_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.register_table(bronze, name)
     return spark.sql(
         """
-        SELECT event_date, upper(currency) AS currency, count(*) AS tx_count,
-            sum(CAST(amount AS DECIMAL(38, 2))) AS total_amount,
+        SELECT event_date, CAST(upper(currency COLLATE UNICODE) AS STRING) AS currency,
+            count(*) AS tx_count, sum(CAST(amount AS DECIMAL(38, 2))) AS total_amount,
             count(DISTINCT user_id) AS unique_users
         FROM IDENTIFIER(:table)
         WHERE event_date BETWEEN :first AND :last
-        GROUP BY event_date, upper(currency)
+        GROUP BY ALL
         """,
         {"table": name, "first": (NOW - WEEK).date(), "last": (NOW - DAY).date()},
     )

@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A key that is repeated inside a payment's metadata keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression slows the planning of each stream batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.keyed import conform, last_per_key, upsert
+from riskloom.operators.keyed import absent_from, conform, last_per_key, not_replaced, upsert
 from riskloom.sources.folder import Folder
 
 STREAM_LOADS = "stream-"
@@ -79,7 +79,7 @@ class AppendTable:
         """
         searched = self.folders(lambda load_id: load_id.startswith((load_prefix, _REWRITE)))
         stored = self.read(StructType([rows.schema[key]]), searched)
-        self.append(rows.join(stored, key, "left_anti"), load_prefix + _unique_name())
+        self.append(absent_from(rows, stored, key), load_prefix + _unique_name())
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of ``folders`` in one step. One rewrite may run at a time."""
@@ -200,7 +200,7 @@ class SnapshotTable:
         return upsert(rows, last_per_key(changed, self.key, ["version"]).drop("version"), self.key)
 
     def replace(self, rows: DataFrame) -> None:
-        self._known_schema = {self._write(rows, "full"): rows.schema}
+        self._complete(self._next_version("full"), rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Write a full version in which ``rows`` replace the stored rows of their keys.
@@ -208,12 +208,19 @@ class SnapshotTable:
         The table takes on the columns of ``rows``: kept rows lose the columns that are gone and
         get null in the new ones.
         """
-        self.replace(upsert(self.read(), rows, self.key) if self.exists() else rows)
+        if not self.exists():
+            self.replace(rows)
+            return
+        # The new rows are stored first, so that finding their keys doesn't compute them again.
+        old, path = self.read(), self._next_version("full")
+        _writer(rows, self.file_format, mark_success=False).save(path)
+        new = self.spark.read.load(path, self.file_format, rows.schema)
+        self._complete(path, not_replaced(old, new, self.key))
 
     def patch(self, rows: DataFrame) -> None:
         """Upsert a few rows with the table's own columns, without rewriting the others."""
         if 0 < len(self.folders()) <= self.MAX_PENDING_CHANGES:
-            self._write(rows.hint("rebalance"), "changes")
+            _writer(rows.hint("rebalance"), self.file_format).save(self._next_version("changes"))
         else:
             self.upsert(rows)
 
@@ -232,12 +239,14 @@ class SnapshotTable:
         in_use = min(self.folders(), default="")
         return [self.folder.uri(name) for name in self.folder.names() if name < in_use]
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _next_version(self, kind: str) -> str:
         newest = max(self.folder.names(), default="version=0")
         number = int(newest.removeprefix("version=").partition("-")[0]) + 1
-        path = self.folder.uri(f"version={number:010d}-{_unique_name()}-{kind}")
-        _writer(rows, self.file_format).save(path)
-        return path
+        return self.folder.uri(f"version={number:010d}-{_unique_name()}-{kind}")
+
+    def _complete(self, full_version: str, rows: DataFrame) -> None:
+        _writer(rows, self.file_format).save(full_version)
+        self._known_schema = {full_version: rows.schema}
 
 
 def is_rewritten(file_path: Column) -> Column:
@@ -245,9 +254,9 @@ def is_rewritten(file_path: Column) -> Column:
     return file_path.contains(f"/load_id={_REWRITE}")
 
 
-def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+def _writer(rows: DataFrame, file_format: str, mark_success: bool = True) -> DataFrameWriter:
     writer = rows.write.format(file_format).mode("append")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
 
 
 def _unique_name() -> str:

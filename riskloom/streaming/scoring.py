@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.serving import ServingModel
-from riskloom.operators.keyed import conform
+from riskloom.operators.keyed import absent_from, conform
 from riskloom.operators.predictions import is_complete_request
 from riskloom.schemas import PREDICTION
 from riskloom.sources.tables import AppendTable, Sink, SnapshotTable
@@ -34,7 +34,7 @@ def start_scoring(
         unseen = batch.rows.where(is_complete_request())
         entries = store.read() if store.exists() else None
         if foreign := log.folders(lambda load_id: not load_id.startswith(batch.stream_id)):
-            unseen = unseen.join(log.read(folders=foreign), "transaction_id", "left_anti")
+            unseen = absent_from(unseen, log.read(folders=foreign), "transaction_id")
         log.append(conform(model.score(unseen, entries), PREDICTION), batch.load_id)
 
     return start_updating(_without_retries(requests), write, progress, STATE_ON_DISK)

@@ -55,10 +55,10 @@ class _Maker(Random):
             transaction_id=self.mostly(self.transaction_id(), [None, "again"]),
             user_id=self.mostly(self.choice(_USERS), [None, "pool", f"once{self.random()}"]),
             amount=self.mostly(self.choice([*_AMOUNTS, self.randrange(9999) / 100]), _RARE_AMOUNTS),
-            currency=self.mostly("USD", [None, "", "eur", "EUR ", "chf", "CHF"]),
+            currency=self.mostly("USD", [None, "", "eur", "EUR ", "chf", "CHF", "US\u200bD"]),
             merchant_id=self.choice(_MERCHANTS),
             merchant_name=self.choice(_NAMES),
-            country=self.mostly("DE", [None, "", "de", " DE", "US", "ng", "å"]),
+            country=self.mostly("DE", [None, "", "de", " DE", "US", "ng", "å", "a\u030a"]),
             device_id=self.mostly(f"d{self.randrange(2)}", [None, "", "D1", f"d{self.random()}"]),
             device_type=self.mostly(self.choice(DEVICE_TYPES), [None, "", "Web", "kiosk"]),
             event_time=self.mostly(millis(**self.near_a_limit()), _RARE_TIMES),

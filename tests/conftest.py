@@ -22,8 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-            # No result may depend on the session's zone, so it is one far from UTC.
+            # No result may depend on the zone or the locale, so both are unusual ones.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

@@ -35,6 +35,13 @@ def test_strip_takes_all_white_space_except_no_break_spaces(spark):
     assert column(stripped, "name") == ["a b", "\xa0a\u202f", "", None]
 
 
+def test_case_changes_ignore_the_locale(spark):
+    rows = frame(spark, "name string", [("Épicerie MINI",)])
+    changed = rows.select(text.upper("name"), text.lower("name"))
+    assert changed.first() == ("ÉPICERIE MINI", "épicerie mini")
+    assert [kind for _, kind in changed.dtypes] == ["string", "string"]
+
+
 def test_periods_are_in_utc_also_before_the_epoch(spark):
     moments = [datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(1969, 12, 31, 23, 30)]
     rows = frame(spark, "at timestamp", [(moment.replace(tzinfo=UTC),) for moment in moments])

@@ -75,6 +75,14 @@ def test_published_records_decode_to_what_was_fed(spark, lake, payload_format):
     ]
 
 
+def test_the_last_of_two_equal_keys_wins(spark):
+    text = '{"amount": 1, "amount": 2, "metadata": {"app": "old", "app": "new"}, "city": "Ulm"}'
+    row = messages.decode(
+        frame(spark, schemas.MESSAGE, [message(0, text.encode())]), "json"
+    ).first()
+    assert (row.amount, row.metadata, row.city) == (2, {"app": "new"}, "Ulm")
+
+
 def test_every_row_falls_on_one_side_of_the_gate(spark):
     cases = [
         ({}, ""),

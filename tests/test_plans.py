@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom import session
 from riskloom.functions import mergeable
+from riskloom.functions.times import DAY
 from riskloom.operators import feature_store, feedback
+from riskloom.operators.keyed import BusyKeys, absent_from
 from riskloom.operators.silver import enrich
 from riskloom.operators.velocity import user_velocity
-from riskloom.operators.windows import rolling_window
+from riskloom.operators.windows import rolling_window, running_totals
 from riskloom.queries import intake, online_store, scoring, silver, users
 from tests.builders import NOW, bronze, millis
 
@@ -76,6 +78,14 @@ def test_json_is_parsed_once(spark, sample_dir, query):
     assert _final_plan(query(spark, sample_dir)).count("from_json") == 1
 
 
+def test_a_few_new_predictions_never_shuffle_the_whole_log(spark):
+    log = spark.range(5_000_000).select(F.col("id").cast("string").alias("transaction_id"))
+    offered = bronze(spark, {"transaction_id": "7"}, {"transaction_id": "new"})
+    unlogged = absent_from(offered, log, "transaction_id")
+    assert re.search("BroadcastHashJoin .*LeftSemi", _final_plan(unlogged))
+    assert [row.transaction_id for row in unlogged.collect()] == ["new"]
+
+
 def test_retries_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = _final_plan(scoring.precision_recall_by_version(spark, sample_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
@@ -106,6 +116,13 @@ def test_a_burst_within_one_second_is_split_in_a_rolling_window(skewed):
     )
 
 
+def test_a_busy_key_is_reduced_to_instants_only_once(skewed):
+    busy = BusyKeys("user_id", ("hot",))
+    totals = running_totals(skewed.drop("amount"), skewed, busy, "event_at", ["amount"], DAY)
+    frames = rolling_window(skewed, "user_id", 7, {"n": mergeable.count()}, busy=busy)
+    assert all("ReusedExchange" in _final_plan(result) for result in (totals, frames))
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(session.CHECKPOINT_SETTING)
     assert all(shared in path for path in session.materialize(spark.range(3), "test").inputFiles())

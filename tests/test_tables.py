@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.plans import compaction
 from riskloom.plans.lakehouse import Lakehouse
-from riskloom.sources import catalog
+from riskloom.sources import catalog, tables
 from riskloom.sources.files import read_merchant_csv, write_merchant_csv
 from riskloom.sources.tables import SnapshotTable
 from tests.builders import bronze, column, frame, millis
@@ -127,6 +127,18 @@ def test_a_stopped_upsert_leaves_the_earlier_table(spark, keyed):
     assert set(keyed.read().collect()) == {("a", 1), ("b", 3)}
 
 
+def test_an_upsert_is_invisible_until_the_kept_rows_are_in(spark, keyed, monkeypatch):
+    keyed.upsert(frame(spark, "k string, v int", [("a", 1)]))
+
+    def stop(*args):
+        raise ConnectionError("the job was stopped")
+
+    monkeypatch.setattr(tables, "not_replaced", stop)
+    with pytest.raises(ConnectionError):
+        keyed.upsert(frame(spark, "k string, v int", [("b", 2)]))
+    assert keyed.read().collect() == [("a", 1)]
+
+
 def test_patches_stack_up_and_are_folded(spark, keyed):
     keyed.MAX_PENDING_CHANGES = 2
     expected, depths = {}, []

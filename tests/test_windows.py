@@ -78,6 +78,18 @@ def test_rolling_aggregates(spark, busy, days):
     assert_same_records(records(result.select("id", *measures)), expected)
 
 
+@every_choice_of_busy_keys
+def test_rolling_exact_sums(spark, busy):
+    rows = _events(5)
+    measures = {"n": mergeable.count(), "total": mergeable.exact_total(F.floor("x"))}
+    expected = [
+        {"id": row["id"], "n": len(others), "total": sum(int(other["x"] or 0) for other in others)}
+        for row, others in _frames(rows, 3)
+    ]
+    result = rolling_window(frame(spark, _SCHEMA, rows), "k", 3, measures, busy=busy)
+    assert_same_records(records(result.select("id", *measures)), expected)
+
+
 @every_choice_of_busy_keys
 @pytest.mark.parametrize("days", [1, 3])
 def test_rolling_distinct_counts(spark, busy, days):
