@@ -17,19 +17,15 @@ def with_verdicts(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_fraud_flag(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``is_fraud``, which is never null, and ``confirmed_at``, when it was first reported."""
-    flagged = join_summary(rows, _confirmations(labels), "transaction_id")
-    return flagged.withColumn("is_fraud", F.col("confirmed_at").isNotNull())
+    """Add ``is_fraud``, which is false for every payment that was not confirmed as fraud."""
+    return with_verdicts(rows, labels.where("is_fraud")).fillna({"is_fraud": False})
 
 
 def fraud_only(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of confirmed fraud, with ``confirmed_at``."""
-    return join_summary(rows, _confirmations(labels), "transaction_id", "inner")
-
-
-def _confirmations(labels: DataFrame) -> DataFrame:
-    return (
+    """The rows of confirmed fraud, with ``confirmed_at``, when it was first reported."""
+    confirmations = (
         labels.where("is_fraud")
         .groupBy("transaction_id")
         .agg(F.min("labelled_at").alias("confirmed_at"))
     )
+    return join_summary(rows, confirmations, "transaction_id", "inner")

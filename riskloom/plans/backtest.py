@@ -1,6 +1,6 @@
 """Replaying the weekly retraining over history, to see how the served model would have done."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -32,15 +32,15 @@ _REPORT = """
 """
 
 
-@dataclass
-class _Week:
+@dataclass(frozen=True)
+class _Run:
+    """One Monday's training. Nothing is fitted unless both labels are there to learn."""
+
     trained_at: datetime
+    train_size: int
+    test_size: int
     model: RandomForestClassificationModel | None = None
-    served_by: "_Week | None" = None
-    report: dict[str, object] = field(default_factory=dict)
-
-    def rows_of(self, all_weeks: DataFrame) -> DataFrame:
-        return all_weeks.where(F.col("trained_at") == instant(self.trained_at))
+    auc_roc: float | None = None
 
 
 def weekly_backtest(
@@ -58,17 +58,19 @@ def weekly_backtest(
     that week, however late it was confirmed. ``candidate_auc_roc`` judges that Monday's own model
     in the same way, which shows what the gate costs or saves.
     """
-    times = _training_times(bronze, as_of)
-    weeks = [_Week(time) for time in times]
-    spark = bronze.sparkSession
-    if weeks:
-        split, payers = _known_and_later(bronze, feedback, times, params)
-        in_parallel(spark, *(partial(_train, week, split, params) for week in weeks))
-        _release(weeks, min_auc)
-        in_parallel(spark, *(partial(_judge, week, payers) for week in weeks))
-    return spark.createDataFrame(
-        [{"trained_at": week.trained_at, **week.report} for week in weeks], _REPORT
-    )
+    spark, times = bronze.sparkSession, _training_times(bronze, as_of)
+    if not times:
+        return spark.createDataFrame([], _REPORT)
+    split, payers = _known_and_later(bronze, feedback, times, params)
+    runs = in_parallel(spark, *(partial(_train, time, split, params) for time in times))
+
+    fitted = [run.trained_at for run in runs if run.model]
+    version_of = {time: number for number, time in enumerate(fitted, start=1)}
+    serving, weeks = None, []
+    for run in runs:
+        serving = run if run.model and run.auc_roc >= min_auc else serving
+        weeks.append(partial(_report, run, serving, version_of, payers))
+    return spark.createDataFrame(in_parallel(spark, *weeks), _REPORT)
 
 
 def _last_training(time: str) -> Column:
@@ -117,37 +119,48 @@ def _labelled(users: DataFrame, frauds: DataFrame) -> DataFrame:
     return users.join(marked, _USER_AND_WEEK, "left").fillna({"label": 0})
 
 
-def _train(week: _Week, split: DataFrame, params: ForestParams) -> None:
-    users, is_test = week.rows_of(split), F.col("is_test")
-    train_size, test_size, labels_to_learn = users.agg(
-        F.count_if(~is_test), F.count_if(is_test), F.count_distinct(
-            F.when(~is_test, F.col("label"))
-        )
-    ).first()
-    week.report |= {"train_size": train_size, "test_size": test_size}
-    if labels_to_learn == 2:
-        week.model = forest.fit(users, params)
-        held_out = forest.with_probability(users.where(is_test), week.model)
-        week.report["auc_roc"] = evaluation.roc_auc(held_out).first().auc_roc
-
-
-def _release(weeks: list[_Week], min_auc: float) -> None:
-    for version_no, week in enumerate((week for week in weeks if week.model), start=1):
-        week.report["version_no"] = version_no
-    serving = None
-    for week in weeks:
-        week.report["promoted"] = week.model is not None and week.report["auc_roc"] >= min_auc
-        week.served_by = serving = week if week.report["promoted"] else serving
+def _week(all_weeks: DataFrame, trained_at: datetime) -> DataFrame:
+    return all_weeks.where(F.col("trained_at") == instant(trained_at))
 
 
-def _judge(week: _Week, payers: DataFrame) -> None:
-    users = week.rows_of(payers)
+def _train(trained_at: datetime, split: DataFrame, params: ForestParams) -> _Run:
+    users, is_test = _week(split, trained_at), F.col("is_test")
+    train_size, test_size, labels_to_learn = users.agg(
+        F.count_if(~is_test),
+        F.count_if(is_test),
+        F.count_distinct(F.when(~is_test, F.col("label"))),
+    ).first()
+    if labels_to_learn < 2:
+        return _Run(trained_at, train_size, test_size)
+    model = forest.fit(users, params)
+    held_out = evaluation.roc_auc(forest.with_probability(users.where(is_test), model))
+    return _Run(trained_at, train_size, test_size, model, held_out.first().auc_roc)
+
+
+def _report(
+    run: _Run, serving: _Run | None, version_of: dict[datetime, int], payers: DataFrame
+) -> dict[str, object]:
+    """Judge a Monday's own model and the serving one on the users who paid in the week after."""
+    users = _week(payers, run.trained_at)
+
+    def judged(other: _Run | None) -> dict[str, float | None]:
+        if other is None or other.model is None:
+            return {}
+        return evaluation.summary(forest.with_probability(users, other.model))
+
+    own = judged(run)
+    served = own if serving is run else judged(serving)
     paying_users, fraud_users = users.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    week.report |= {"paying_users": paying_users, "fraud_users": fraud_users}
-    if week.model:
-        own = evaluation.summary(forest.with_probability(users, week.model))
-        week.report["candidate_auc_roc"] = own["auc_roc"]
-    if week.served_by:
-        served = evaluation.summary(forest.with_probability(users, week.served_by.model))
-        week.report["serving_version"] = week.served_by.report["version_no"]
-        week.report |= {f"serving_{name}": value for name, value in served.items()}
+    return {
+        "trained_at": run.trained_at,
+        "train_size": run.train_size,
+        "test_size": run.test_size,
+        "version_no": version_of.get(run.trained_at),
+        "auc_roc": run.auc_roc,
+        "promoted": serving is run,
+        "serving_version": serving and version_of[serving.trained_at],
+        "paying_users": paying_users,
+        "fraud_users": fraud_users,
+        "candidate_auc_roc": own.get("auc_roc"),
+        **{f"serving_{name}": value for name, value in served.items()},
+    }

@@ -1,12 +1,16 @@
 """The few file-system calls that tables need, made through Hadoop so any Spark URI works."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Paths are relative to it."""
 
@@ -24,17 +28,18 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._hadoop_path(self.uri(relative)))
 
-    def names(self, relative: str = "") -> list[str]:
-        """Sorted names inside a subfolder, leaving out those that Spark treats as hidden."""
-        if not self.exists(relative):
+    def names(self) -> list[str]:
+        """Sorted names inside the folder, leaving out those that Spark treats as hidden."""
+        paths = self._list([self.path]) if self.exists() else []
+        return sorted(name for path in paths if not is_hidden(name := path.rpartition("/")[2]))
+
+    def contents(self, subfolders: Sequence[str]) -> list[str]:
+        """Sorted paths of everything directly inside some equally deep subfolders."""
+        if not subfolders:
             return []
-        entries = self._file_system.listStatus(self._hadoop_path(self.uri(relative)))
-        # Joined inside the JVM, as a call per entry would take minutes on a long listing.
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        depth = subfolders[0].count("/") + 2
+        paths = self._list(map(self.uri, subfolders))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_lines(self, relative: str) -> list[str]:
         with closing(self._file_system.open(self._hadoop_path(self.uri(relative)))) as stream:
@@ -46,6 +51,15 @@ class Folder:
         with closing(self._file_system.create(path, False)) as stream:
             stream.write("\n".join(lines).encode())
 
+    def _list(self, uris: Iterable[str]) -> list[str]:
+        # Paths cross to and from the JVM as one text, as a call for each would take minutes.
+        jvm = self._spark._jvm
+        hadoop = jvm.org.apache.hadoop
+        strings = hadoop.util.StringUtils
+        folders = strings.stringToPath(strings.getStrings("\n".join(uris), "\n"))
+        paths = hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(folders))
+        return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+
     @cached_property
     def _hadoop_path(self):
         return self._spark._jvm.org.apache.hadoop.fs.Path

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.operators.keyed import absent_from, conform, last_per_key, not_replaced, upsert
-from riskloom.sources.folder import Folder
+from riskloom.sources.folder import Folder, is_hidden
 
 STREAM_LOADS = "stream-"
 
@@ -126,10 +126,10 @@ class AppendTable:
             for load in self.folder.names()
             if load not in replaced and is_wanted(load.removeprefix("load_id="))
         ]
-        attempts = [attempt for load in loads if (attempt := self._complete_attempt(load))]
+        attempts = self._complete_attempts(loads)
         if not self.partition_columns:
-            return attempts
-        inner = (f"{attempt}/{name}" for attempt in attempts for name in self.folder.names(attempt))
+            return list(attempts)
+        inner = (f"{attempt}/{name}" for attempt, names in attempts.items() for name in names)
         return [folder for folder in inner if folder not in replaced]
 
     def obsolete_folders(self) -> list[str]:
@@ -139,19 +139,29 @@ class AppendTable:
 
     def _has_load(self, load_id: str) -> bool:
         load = f"load_id={load_id}"
-        if self._complete_attempt(load) is not None:
+        if self.folder.exists(load) and self._complete_attempts([load]):
             return True
         return not load_id.startswith(STREAM_LOADS) and load in self._replaced()
 
     def _replaced(self) -> set[str]:
-        for load in reversed(self.folder.names()):
-            if load.startswith(f"load_id={_REWRITE}") and (attempt := self._complete_attempt(load)):
+        """What the newest complete rewrite, and all before it, have replaced."""
+        rewrites = [load for load in self.folder.names() if load.startswith(f"load_id={_REWRITE}")]
+        for load in reversed(rewrites):
+            for attempt in self._complete_attempts([load]):
                 return set(self.folder.read_lines(f"{attempt}/{_REPLACES}"))
         return set()
 
-    def _complete_attempt(self, load: str) -> str | None:
-        attempts = (f"{load}/{name}" for name in self.folder.names(load))
-        return next((name for name in attempts if self.folder.exists(f"{name}/{_SUCCESS}")), None)
+    def _complete_attempts(self, loads: Sequence[str]) -> dict[str, list[str]]:
+        """The first complete attempt of each load that has one, with the names inside it."""
+        inside = [path.rsplit("/", 1) for path in self.folder.contents(self.folder.contents(loads))]
+        first = {
+            _load_of(attempt): attempt for attempt, name in reversed(inside) if name == _SUCCESS
+        }
+        names = {attempt: [] for attempt in sorted(first.values())}
+        for attempt, name in inside:
+            if attempt in names and not is_hidden(name):
+                names[attempt].append(name)
+        return names
 
     def _write(self, rows: DataFrame, attempt: str) -> None:
         writer = _writer(rows, self.file_format).partitionBy(*self.partition_columns)
