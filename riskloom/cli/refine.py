@@ -47,7 +47,9 @@ def add_commands(commands: arguments.Commands) -> None:
     command.add_argument("--name", default="bronze_transactions", help="the table's SQL name")
 
     command = commands.add(sql)
-    command.add_argument("statement", help="may use bronze_*, silver_* and gold_* relations")
+    command.add_argument(
+        "statement", help="may use bronze_*, silver_*, gold_*, live_*, predictions"
+    )
     command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     arguments.add_as_of(command)
@@ -106,7 +108,10 @@ def register_bronze(lake: Lakehouse, args: Namespace) -> None:
 
 
 def sql(lake: Lakehouse, args: Namespace) -> None:
-    """Run a SQL statement over the published layers."""
+    """Run a SQL statement over the published layers and the lake's other tables."""
+    for name, table in lake.tables().items():
+        if name in args.statement.lower() and table.folders():
+            table.read().createOrReplaceTempView(name)
     jobs.publish_layers(lake, lake.bronze.read(), args.as_of)
     result = lake.spark.sql(args.statement)
     if args.output is None:

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from riskloom.sources.tables import AppendTable
 ROWS_PER_FILE = 2_000_000
 
 
-def file_counts(table: AppendTable) -> DataFrame:
-    """Data files and rows in each of a table's folders. Only file footers are read."""
-    folders = table.folders()
+def file_counts(table: AppendTable, folders: Sequence[str] | None = None) -> DataFrame:
+    """Data files and rows in each of a table's folders that has any. Only footers are read."""
+    folders = table.folders() if folders is None else folders
     path = F.col("_metadata.file_path") if folders else F.lit("")
     files = table.scan(folders, table.schema).groupBy(*table.partition_columns, path.alias("path"))
     folder = F.regexp_extract("path", r"(load_id=[^/]+/attempt=.+)/[^/]+$", 1)
@@ -30,19 +31,22 @@ def compact(table: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> int:
     Folders of well-filled files are left alone, so a few late payments never cause a large date
     to be rewritten. The new files replace the old in one step, while appends may go on.
     """
-    underfilled = file_counts(table).where(
-        F.col("row_count") < F.col("file_count") * (rows_per_file / 2)
-    )
-    by_partition: dict[str, list[Row]] = defaultdict(list)
-    for folder in underfilled.withColumn("partition", _partition_name(table)).collect():
-        by_partition[folder.partition].append(folder)
+    folders = table.folders()
+    sizes = file_counts(table, folders).withColumn("partition", _partition_name(table)).collect()
+    underfilled: dict[str, list[Row]] = defaultdict(list)
+    for size in sizes:
+        if size.row_count < size.file_count * rows_per_file / 2:
+            underfilled[size.partition].append(size)
+    # In a table without partitions, a batch without rows still leaves a file.
+    for empty in set(folders) - {size.folder for size in sizes}:
+        underfilled[""].append(Row(folder=empty, file_count=1, row_count=0))
 
     files_wanted, replaced = {}, []
-    for partition, folders in by_partition.items():
-        wanted = math.ceil(sum(folder.row_count for folder in folders) / rows_per_file)
-        if wanted < sum(folder.file_count for folder in folders):
+    for partition, small in underfilled.items():
+        wanted = max(math.ceil(sum(size.row_count for size in small) / rows_per_file), 1)
+        if wanted < sum(size.file_count for size in small):
             files_wanted[partition] = wanted
-            replaced += [folder.folder for folder in folders]
+            replaced += [size.folder for size in small]
     if replaced:
         table.rewrite(replaced, _regrouped(table, replaced, files_wanted))
     return len(files_wanted)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
+from riskloom.sources.folder import Folder
 from riskloom.sources.tables import is_rewritten
 
 INPUT_TABLES = {
@@ -65,10 +66,11 @@ def stream_files(
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a single file only in the form of a pattern.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    files = reader.parquet(f"{parent}{separator}{{{name}}}")
-    return files.where(~is_rewritten(F.col("_metadata.file_path")))
+    if Folder(spark, path).is_file():
+        # A file stream takes a single file only in the form of a pattern.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return reader.parquet(path).where(~is_rewritten(F.col("_metadata.file_path")))
 
 
 def read_merchant_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -28,6 +28,9 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._hadoop_path(self.uri(relative)))
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path(self.path))
+
     def names(self) -> list[str]:
         """Sorted names inside the folder, leaving out those that Spark treats as hidden."""
         paths = self._list([self.path]) if self.exists() else []

@@ -83,9 +83,10 @@ class AppendTable:
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of ``folders`` in one step. One rewrite may run at a time."""
-        loads_in_use = {_load_of(folder) for folder in set(self.folders()) - set(folders)}
-        # Naming a spent load as a whole saves readers from ever listing it again.
-        replaced = {name if _load_of(name) in loads_in_use else _load_of(name) for name in folders}
+        # Naming a spent or empty load as a whole saves readers from ever listing it again.
+        given, replaced = set(folders), set()
+        for load, own in self._folders_by_load().items():
+            replaced |= {load} if given.issuperset(own) else given.intersection(own)
         # Only a stream's latest batch can come again, so its removed loads are safe to forget.
         present = set(self.folder.names())
         replaced |= {
@@ -120,22 +121,27 @@ class AppendTable:
 
     def folders(self, is_wanted: Callable[[str], bool] = lambda load_id: True) -> list[str]:
         """The innermost folders that make up the table, or only those of the wanted loads."""
+        return [folder for own in self._folders_by_load(is_wanted).values() for folder in own]
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that rewrites have replaced."""
+        replaced = sorted(self._replaced())
+        return [self.folder.uri(name) for name in replaced if self.folder.exists(name)]
+
+    def _folders_by_load(
+        self, is_wanted: Callable[[str], bool] = lambda load_id: True
+    ) -> dict[str, list[str]]:
         replaced = self._replaced()
         loads = [
             load
             for load in self.folder.names()
             if load not in replaced and is_wanted(load.removeprefix("load_id="))
         ]
-        attempts = self._complete_attempts(loads)
-        if not self.partition_columns:
-            return list(attempts)
-        inner = (f"{attempt}/{name}" for attempt, names in attempts.items() for name in names)
-        return [folder for folder in inner if folder not in replaced]
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that rewrites have replaced."""
-        replaced = sorted(self._replaced())
-        return [self.folder.uri(name) for name in replaced if self.folder.exists(name)]
+        by_load = {}
+        for attempt, names in self._complete_attempts(loads).items():
+            own = [f"{attempt}/{name}" for name in names] if self.partition_columns else [attempt]
+            by_load[_load_of(attempt)] = [folder for folder in own if folder not in replaced]
+        return by_load
 
     def _has_load(self, load_id: str) -> bool:
         load = f"load_id={load_id}"

@@ -3,6 +3,7 @@
 import pytest
 
 from riskloom.cli import main
+from riskloom.queries.__main__ import main as run_query
 from riskloom.sources.files import read_table, write_merchant_csv
 from tests.builders import bronze, column
 
@@ -70,12 +71,22 @@ def test_from_clean_bronze_to_the_online_store(spark, run, lake, merchant_csv, c
         assert live.read().count() == 1
 
 
-def test_watching_the_service_and_the_dead_letters(run, lake, table):
+def test_watching_the_service_and_the_dead_letters(spark, run, lake, table, tmp_path):
     assert run("watch-serving", "--source", table("serving_log"), "--drain") == 0
     assert run("watch-dead-letters", "--source", table("dead_letters"), "--drain") == 0
     assert run("log-calls", "--calls", table("serving_log")) == 0
     for written in (lake.live_serving_metrics, lake.live_dead_letter_alerts, lake.predictions):
         assert not written.read().isEmpty()
+    assert run("sql", "SELECT * FROM predictions", "--output", str(tmp_path / "copy")) == 0
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == lake.predictions.read().count()
+
+
+@pytest.mark.usefixtures("run")
+def test_a_ready_made_query_runs_by_name(sample_dir, capsys):
+    run_query(["assertions.check_freshness", sample_dir])
+    assert "|fresh " in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run_query(["assertions.no_such_query", sample_dir])
 
 
 def test_from_history_to_scores(spark, run, lake, table, merchant_csv, tmp_path):

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,12 +18,28 @@ def _queries_with_sql():
         for name, query in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql and query.__module__ == module.__name__ and not name.startswith("_"):
-                yield pytest.param(query, sql, id=name)
+                yield name, (query, sql)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+QUERIES = dict(_queries_with_sql())
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """Runs the selected comparisons side by side, as each one alone leaves most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark.newSession(), data_dir), sql, data_dir)
+
+    chosen = (getattr(item, "callspec", None) for item in request.session.items)
+    names = {case.params.get("query_name") for case in chosen if case} & QUERIES.keys()
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *QUERIES[name]) for name in names}
+
+
+@pytest.mark.parametrize("query_name", QUERIES)
+def test_query_matches_its_sql(comparisons, query_name):
+    comparisons[query_name].result()
 
 
 def test_published_messages_match_sql_and_keys_keep_to_one_partition(spark, data_dir):

@@ -6,7 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom import schemas
@@ -143,6 +143,11 @@ def test_a_running_stream_picks_up_new_input(spark, lake, tmp_path):
         query.stop()
 
 
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        stream_files(spark, str(tmp_path / "mistyped"), schemas.RAW_PAYMENT)
+
+
 def test_two_streams_can_share_a_sink(spark, lake, tmp_path):
     for name in ("east", "west"):
         deliver(tmp_path / name, schemas.RAW_PAYMENT, [arrived(city=name)])

@@ -91,6 +91,16 @@ def test_loads_are_still_known_after_their_files_are_retired(spark, lake):
     assert len(list(Path(table.folder.path).rglob("part-*"))) == 2
 
 
+@pytest.mark.parametrize("name", ["bronze", "enriched_stream"])
+def test_compaction_retires_loads_without_rows(spark, lake, name):
+    table = lake.tables()[name]
+    for load_id, changes in {"a": [{}], "b": [], "c": [{}], "d": []}.items():
+        table.append(bronze(spark, *changes).drop("amount"), load_id)
+    compaction.compact(table)
+    assert sorted(folder[-1] for folder in table.obsolete_folders()) == list("abcd")
+    assert (table.read().count(), len(_data_files(table))) == (2, 1)
+
+
 def test_compaction_splits_large_dates_and_leaves_full_files_alone(spark, lake):
     lake.bronze.append(bronze(spark, *[{}] * 10), "full")
     full_file = _data_files(lake.bronze)
