@@ -9,7 +9,7 @@ policy what it may remove.
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -94,7 +94,7 @@ class AppendTable:
             for name in self._replaced()
             if _load_of(name) in present or not name.startswith(f"load_id={STREAM_LOADS}")
         }
-        attempt = _new_attempt(_REWRITE + _unique_name())
+        attempt = _new_attempt(_REWRITE + _next_number(present, f"load_id={_REWRITE}"))
         self.folder.write_lines(f"{attempt}/{_REPLACES}", sorted(replaced))
         self._write(rows, attempt)
 
@@ -256,9 +256,8 @@ class SnapshotTable:
         return [self.folder.uri(name) for name in self.folder.names() if name < in_use]
 
     def _next_version(self, kind: str) -> str:
-        newest = max(self.folder.names(), default="version=0")
-        number = int(newest.removeprefix("version=").partition("-")[0]) + 1
-        return self.folder.uri(f"version={number:010d}-{_unique_name()}-{kind}")
+        number = _next_number(self.folder.names(), "version=")
+        return self.folder.uri(f"version={number}-{_unique_name()}-{kind}")
 
     def _complete(self, full_version: str, rows: DataFrame) -> None:
         _writer(rows, self.file_format).save(full_version)
@@ -275,8 +274,14 @@ def _writer(rows: DataFrame, file_format: str, mark_success: bool = True) -> Dat
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
 
 
+def _next_number(names: Iterable[str], prefix: str) -> str:
+    """The number after all that follow ``prefix``. Unlike a clock, it can be trusted for order."""
+    taken = (name.removeprefix(prefix)[:10] for name in names if name.startswith(prefix))
+    return f"{int(max(taken, default=0)) + 1:010d}"
+
+
 def _unique_name() -> str:
-    """A name that no other write has, and that sorts after earlier ones."""
+    """A name that no other write has, and that tells when the write began."""
     return f"t{time.time_ns()}{uuid.uuid4().hex[:6]}"
 
 

@@ -1,6 +1,7 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -101,6 +102,15 @@ def test_compaction_retires_loads_without_rows(spark, lake, name):
     assert (table.read().count(), len(_data_files(table))) == (2, 1)
 
 
+def test_compaction_is_safe_when_the_clock_runs_backwards(spark, lake, monkeypatch):
+    readings = iter(range(999, 0, -1))
+    monkeypatch.setattr(tables, "time", SimpleNamespace(time_ns=lambda: next(readings)))
+    for load_id in "abc":
+        lake.bronze.append(bronze(spark, {}), load_id)
+        compaction.compact(lake.bronze)
+    assert lake.bronze.read().count() == 3
+
+
 def test_compaction_splits_large_dates_and_leaves_full_files_alone(spark, lake):
     lake.bronze.append(bronze(spark, *[{}] * 10), "full")
     full_file = _data_files(lake.bronze)
