@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import archive, packing, quality, sharding, warc
+from riskloom.llm import archive, decontamination, packing, quality, sharding, substring_dedup, warc
+from riskloom.llm.jaccard_join import ShingleJoin
 from riskloom.session import new_work_folder
 
 SEQUENCE_LENGTH = 2048
@@ -21,6 +22,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item that share 80 characters, give or take seven edits."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that start earlier, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -56,6 +74,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.describe_pages(warc.read_warc(index))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of 80% Jaccard similarity on five-word shingles."""
+    return ShingleJoin(read_table(spark, data_dir, "documents")).classes()
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and if it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
