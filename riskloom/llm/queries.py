@@ -6,11 +6,14 @@ The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import archive, decontamination, packing, quality, sharding, substring_dedup, warc
+from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.jaccard_join import ShingleJoin
+from riskloom.llm.language_id import fit_identifier, identify_languages
+from riskloom.llm.lm_scoring import LanguageModel
 from riskloom.session import new_work_folder
 
 SEQUENCE_LENGTH = 2048
@@ -28,6 +31,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the site's template and furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings that start earlier, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -39,6 +47,28 @@ def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = LanguageModel(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labels of three quarters of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    predicted = identify_languages(docs, fit_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -86,3 +116,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_short = F.col("n_words") < quality.MIN_WORDS
     is_repetitive = 100 * F.col("n_repeat_words") > quality.MAX_REPEAT_PERCENT * F.col("n_words")
     return judged.select("doc_id", *measures, (is_short | is_repetitive).alias("base_failed"), "kept")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
