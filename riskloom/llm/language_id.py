@@ -75,25 +75,11 @@ def fit_identifier(
     """Learn from ``text`` and ``lang``. Rows with a null in either, or no letter, are skipped.
 
     The network is trained in one process, on an excerpt from each of at most ``sample_texts``
-    texts. They are drawn by their hashes, evenly over the languages, so the layout of the table and
-    copies of a text make no difference.
+    texts. They are drawn by their hashes, evenly over the languages, so the layout of the table
+    makes no difference and a text counts once however many copies it has.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int")
-    excerpts = usable.select(
-        F.col("lang").cast("string"),
-        draw.alias("draw"),
-        F.substring("text", start + 1, _EXCERPT_CHARS).alias("excerpt"),
-    )
-    n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    if n_languages > sample_texts:
-        raise ValueError(f"a sample of {sample_texts} texts cannot cover {n_languages} languages")
-    # Spark applies this limit in every task before the shuffle, so no language is gathered whole.
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    per_language = sample_texts // max(n_languages, 1)
-    drawn = excerpts.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    sample = drawn.distinct().toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = _excerpts(labelled, sample_texts).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
     if not len(sample):
         return LanguageIdentifier([], None)
 
@@ -114,6 +100,28 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return predicted.select("doc_id", "prediction.*")
 
 
+def _excerpts(labelled: DataFrame, sample_texts: int) -> DataFrame:
+    texts = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    sizes = dict(texts.groupBy("lang").count().take(sample_texts + 1))
+    if len(sizes) > sample_texts:
+        raise ValueError(f"a sample of {sample_texts} texts cannot cover all languages")
+    quota = sample_texts // max(len(sizes), 1)
+
+    # Only a few times the quota of any language reaches the shuffle, whatever the table's size.
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([8 * quota / n for n in sizes.values()]))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    start = (draw % F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int")
+    excerpt = F.substring("text", start + 1, _EXCERPT_CHARS)
+    return (
+        texts.where(draw / 2.0**63 < shares.cast("map<string,double>")[F.col("lang")])
+        .where(F.col("text").rlike(_LETTER))
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= quota)
+    )
+
+
 def _layout(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window: its text, where it starts, and where its text ends."""
     counts = -(-np.diff(offsets) // WINDOW)
