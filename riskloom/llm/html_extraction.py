@@ -29,7 +29,7 @@ _TEMPLATE = pa.schema([("site", pa.int64()), ("importance", pa.map_(pa.int64(),
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``page_id``, ``url``, ``html``.
+    """``page_id``, ``url``, and the main ``text`` of each row's ``html`` with its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. A null or empty html gives an empty text. A page without

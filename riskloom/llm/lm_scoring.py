@@ -99,11 +99,12 @@ class LanguageModel:
             "doc_id long, n_tokens long, listed double, beyond_counts double, rare array<long>",
         )
         partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        log_count = F.log10(F.col("count") + SMOOTHING)
         rare = (
             partly.select("row", F.explode("rare").alias("token"))
             .join(self.counts, "token")
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
+            .agg(F.count("*").alias("seen"), F.sum(log_count).alias("logs"))
         )
         unseen = F.col("rare") - F.coalesce("seen", F.lit(0))
         log_counts = F.col("listed") + F.coalesce("logs", F.lit(0)) + unseen * math.log10(SMOOTHING)

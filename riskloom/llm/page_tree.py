@@ -87,7 +87,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         parts = _MARKUP.split(markup)
         self._add_text(parts[0])
-        for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closes, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             if closes:
                 self._end(tag.lower())
             elif tag:

@@ -115,7 +115,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), report=measures)
     is_short = F.col("n_words") < quality.MIN_WORDS
     is_repetitive = 100 * F.col("n_repeat_words") > quality.MAX_REPEAT_PERCENT * F.col("n_words")
-    return judged.select("doc_id", *measures, (is_short | is_repetitive).alias("base_failed"), "kept")
+    base_failed = (is_short | is_repetitive).alias("base_failed")
+    return judged.select("doc_id", *measures, base_failed, "kept")
 
 
 def _in_fold(fold: int, of: int) -> Column:

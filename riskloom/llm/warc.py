@@ -87,7 +87,7 @@ def page_records(
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """Per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     Size and digest are measured on the payload itself, for a revisit on that of the response it
     names. The job fails if the digest is not the one in the record's header.
@@ -214,4 +214,5 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(*identity: str) -> Column:
     """A name-based UUID, so that a repeated job writes the same records."""
     groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(F.md5(F.concat_ws(" ", *identity)), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    digest = F.md5(F.concat_ws(" ", *identity))
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

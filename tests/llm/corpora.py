@@ -15,7 +15,8 @@ _CLASHING = """
 
 def prose(seed, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def documents(spark, texts, partitions: int = 3):

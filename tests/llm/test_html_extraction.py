@@ -23,13 +23,13 @@ def alone(markup: str) -> list[str]:
     [
         ("", []),
         ("a < b &amp;lt; c&#233;\n\t d", ["a < b &lt; cé d"]),
-        ("<P>one<br>two<p>th<b>ree<ul><li>4<li>5</ul>six<hr>7", ["one two", "three", *"45", "six", "7"]),
+        ("<P>one<br>two<p>th<b>ree<ul><li>4<li>5</ul>6<hr>7", ["one two", "three", *"4567"]),
         ("<b><p>one</b> two</p></div>three", ["one two", "three"]),
         ("<script>'</p>'</script><!-- <p>no --><p title='a>b'>yes<style>p{}", ["yes"]),
         ("<title>no</title><svg/><p>yes<span class=ad>no</span>!<p hidden>no", ["yes!"]),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p><a href=/>yes</a>", ["yes"]),
         ("<header><h1>Site</h1></header><p>The story<div id=comments><p>First!", ["The story"]),
-        ("<form><article><header><h1>Title</h1></header>Text</article><p>no</form>", ["Title", "Text"]),
+        ("<form><article><header><h1>A</h1></header>B</article><p>no</form>", ["A", "B"]),
         ("<div class=has-sidebar><h1>Title</h1>Text<aside>no</aside></div>", ["Title", "Text"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],

@@ -41,7 +41,8 @@ def variants(text: str, count: int, most_edits: int, chance: random.Random) -> l
     for _ in range(count):
         words = text.split()
         for _ in range(chance.randint(0, most_edits)):
-            words[chance.randrange(len(words))] = chance.choice(["", "x", prose(chance.random(), 1)])
+            other = chance.choice(["", "x", prose(chance.random(), 1)])
+            words[chance.randrange(len(words))] = other
         results.append(" ".join(words))
     return results
 

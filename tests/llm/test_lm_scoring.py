@@ -45,7 +45,8 @@ def test_counts_are_exact_whether_listed_or_joined(spark, max_listed_tokens):
     rows, texts = model.score(with_clashing_columns(docs)).collect(), dict(docs.collect())
     counts = Counter(token for text in training for token in tokens(text))
     assert len(rows) == len(scored)
-    assert all(row[1:4] == base_figures(counts, texts[row.doc_id]) and row.score < 0 for row in rows)
+    for row in rows:
+        assert row[1:4] == base_figures(counts, texts[row.doc_id]) and row.score < 0
 
 
 def test_word_order_matters_to_the_model_but_not_to_the_counts(spark):
@@ -67,7 +68,7 @@ def test_the_model_beats_the_counts_on_held_out_documents(spark, sample_dir):
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 5 == 1}
     counts = Counter(token for i in texts.keys() - held_out for token in tokens(texts[i]))
     rows = by_id(language_model_scores(spark, sample_dir))
-    assert {(i in held_out, row.held_out) for i, row in rows.items()} == {(True, True), (False, False)}
+    assert {doc_id for doc_id, row in rows.items() if row.held_out} == held_out
     for doc_id in held_out:
         row = rows[doc_id]
         assert (row.n_tokens, row.n_known, row.base_score) == base_figures(counts, texts[doc_id])

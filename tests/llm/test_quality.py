@@ -26,7 +26,8 @@ def brute_force(text) -> tuple:
 
 def test_measures_of_odd_texts(spark, tmp_path):
     phrase = "one two three four five six seven eight nine"
-    texts = [None, "", " \n \n", "a\xa0é\x0b𝔘 <#>\r\nx\nx\nx \n", "a " * 9, prose(1, 19), prose(1, 20)]
+    texts = [None, "", " \n \n", "a\xa0é\x0b𝔘 <#>\r\nx\nx\nx \n", "a " * 9]
+    texts += [prose(1, 19), prose(1, 20)]
     texts += [f"{phrase} {prose(2, words)} {phrase}" for words in (41, 42, 80_000)]
     docs = documents(spark, [*texts, (None, "no id"), (1, "")])
     with_clashing_columns(docs).write.parquet(str(tmp_path / "documents.parquet"))
@@ -90,7 +91,8 @@ def test_filtering_keeps_all_columns_and_copes_with_no_rows(spark):
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     verdicts = by_id(quality_verdicts(spark, sample_dir).where("NOT base_failed"))
-    labels = [row for row in read_table(spark, sample_dir, "labels").collect() if row[0] in verdicts]
+    labels = read_table(spark, sample_dir, "labels").collect()
+    labels = [row for row in labels if row.doc_id in verdicts]
     for is_good in (0, 1):
         right = [verdicts[row.doc_id].kept == is_good for row in labels if row.quality == is_good]
         assert sum(right) > (0.9, 0.99)[is_good] * len(right)

@@ -37,7 +37,7 @@ def assert_like_brute_force(docs, min_length, **options):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    strings=st.lists(st.lists(st.sampled_from([0, 97, 98, 255]), max_size=12).map(bytes), max_size=9),
+    strings=st.lists(st.lists(st.sampled_from(b"\0ab\xff"), max_size=12).map(bytes), max_size=9),
     block_rows=st.sampled_from([1, 3, 7, 1000]),
 )
 def test_the_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings, block_rows):
@@ -51,7 +51,8 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings, bl
     suffixes.sort(key=lambda suffix: strings[suffix[0]][suffix[1] :])
     texts = [strings[i][at:] for i, at in suffixes]
     assert index.bwt.tolist() == [strings[i][at - 1] if at else END for i, at in suffixes]
-    assert index.lcp.tolist() == [len(os.path.commonprefix(two)) for two in zip([b"", *texts], texts)]
+    shared = map(os.path.commonprefix, zip([b"", *texts], texts))
+    assert index.lcp.tolist() == list(map(len, shared))
     places = [(i, at) for i, string in enumerate(strings) for at in range(len(string))]
     assert [suffixes[row] for row in index.rows] == places
     assert not list(scratch.iterdir())
