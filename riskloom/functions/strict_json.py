@@ -34,13 +34,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Iterable[
     null, and a field set to JSON null is a variant null.
     """
     wanted = [StructField(field, VariantType()) for field in fields]
-    item = StructType([*wanted, StructField(_END_MARK, BooleanType())])
-    # The parser only reaches a mark placed after the text if nothing trails the object.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    item = StructType([*wanted, StructField(_END_MARK, StringType())])
+    # The parser only reaches a mark placed after the text if nothing trails the object. No text
+    # can forge the mark, as it would have to contain its own digest.
+    mark = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
     items = F.from_json(wrapped, ArrayType(item), _STANDARD_JSON)
     # Behind a generator the text is parsed once, instead of again in every later filter.
     parsed = rows.withColumn(name, F.explode_outer(F.array(items)))
-    is_one_value = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
+    is_one_value = (F.size(name) == 2) & (F.get(name, 1)[_END_MARK] == mark)
     return parsed.withColumn(name, F.when(is_one_value, F.get(name, 0)))
 
 

@@ -64,4 +64,4 @@ def daily_reasons(letters: DataFrame) -> DataFrame:
 
 def letter_id() -> Column:
     """A digest that identifies a letter, also one that never had a place in a topic."""
-    return F.sha2(F.to_json(F.struct(*DEAD_LETTER.names), _EXACT_TIMES), 256)
+    return F.sha2(F.to_json(F.struct(*DEAD_LETTER.names, "topic", "raw_value"), _EXACT_TIMES), 256)

@@ -49,14 +49,16 @@ def violation_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def to_messages(feed: DataFrame, payload_format: PayloadFormat = "avro") -> DataFrame:
+def to_messages(
+    feed: DataFrame, payload_format: PayloadFormat = "avro", avro_schema: str | None = None
+) -> DataFrame:
     """One message per line, keyed by user: the framed record, or a refused line as it came.
 
     A user's messages share a partition, which keeps them in order for consumers. The line id
     stands in for the offset that a broker would assign.
     """
     conforms = F.col("conforms")
-    framed = frame(F.when(conforms, F.struct(*PAYMENT.names)), payload_format)
+    framed = frame(F.when(conforms, F.struct(*PAYMENT.names)), payload_format, avro_schema)
     partitions = F.when(conforms, RAW_PARTITIONS).otherwise(DEAD_LETTER_PARTITIONS)
     spread = F.when(F.col("user_id").isNull(), F.col("line_id")).otherwise(F.xxhash64("user_id"))
     return validate(feed).select(

@@ -1,14 +1,16 @@
 """Broker messages: a zero byte, a four-byte big-endian schema id, then one payment record."""
 
+import json
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.types import StructType
 
 from riskloom.functions.avro import payment_from_avro, payment_to_avro
 from riskloom.functions.strict_json import typed, with_json_object
-from riskloom.schemas import PAYMENT
+from riskloom.schemas import DEVICE_TYPES, PAYMENT
 
 PayloadFormat = Literal["avro", "json"]
 
@@ -25,11 +27,16 @@ DECODING_COLUMNS = ("decoded", "raw_value")
 _HEADER_BYTES = 5
 
 
-def frame(payment: Column, payload_format: PayloadFormat) -> Column:
-    """The message value for a payment struct."""
+def frame(payment: Column, payload_format: PayloadFormat, avro_schema: str | None = None) -> Column:
+    """The message value for a payment struct. For ``avro_schema``, see :func:`decode`."""
     header = b"\x00" + SCHEMA_IDS[payload_format].to_bytes(4, "big")
-    payload = payment_to_avro(payment) if payload_format == "avro" else F.to_json(payment)
-    return F.concat(F.lit(header), payload.cast("binary"))
+    if payload_format == "json":
+        payload = F.to_json(payment).cast("binary")
+    elif _needs_connector(avro_schema):
+        payload = to_avro(payment, _with_plain_times(avro_schema))
+    else:
+        payload = payment_to_avro(payment)
+    return F.concat(F.lit(header), payload)
 
 
 def schema_id(value: Column | str) -> Column:
@@ -39,32 +46,46 @@ def schema_id(value: Column | str) -> Column:
 
 
 def decode(
-    messages: DataFrame, payload_format: PayloadFormat, schema: StructType = PAYMENT
+    messages: DataFrame,
+    payload_format: PayloadFormat,
+    schema: StructType = PAYMENT,
+    avro_schema: str | None = None,
 ) -> DataFrame:
     """Add ``decoded`` and the payment fields to messages. A bad payload only gives nulls.
 
-    JSON payloads may be read with a ``schema`` that has grown beyond the 13 payment fields.
+    JSON payloads may be read with a ``schema`` that has grown beyond the 13 payment fields. Avro
+    payloads may be read with the JSON text of their ``avro_schema``. One that is not the standard
+    record is handed to Spark's own reader, which needs the ``spark-avro`` package.
     """
     payload = F.substr("msg_value", F.lit(_HEADER_BYTES + 1))
     if payload_format == "json":
         return read_json_records(messages, F.try_validate_utf8(payload.cast("string")), schema)
     if payload_format != "avro" or schema != PAYMENT:
         raise ValueError(f"cannot read {schema.simpleString()} from {payload_format!r} payloads")
+    if _needs_connector(avro_schema):
+        parsed = from_avro(payload, _with_plain_times(avro_schema), {"mode": "PERMISSIVE"})
+        # That reader turns a bad payload into a record of nulls.
+        record = F.when(F.to_json(parsed, {"ignoreNullFields": "true"}) != "{}", parsed)
+    else:
+        record = payment_from_avro(payload)
     return (
-        messages.withColumn("_record", payment_from_avro(payload))
+        messages.withColumn("_record", record)
         .select("*", F.col("_record").isNotNull().alias("decoded"), "_record.*")
         .drop("_record")
     )
 
 
 def to_payments(
-    messages: DataFrame, payload_format: PayloadFormat, schema: StructType = PAYMENT
+    messages: DataFrame,
+    payload_format: PayloadFormat,
+    schema: StructType = PAYMENT,
+    avro_schema: str | None = None,
 ) -> DataFrame:
     """Decode messages for the gate. Only those that can't be read keep their bytes."""
-    unread = F.when(~F.col("decoded"), F.col("msg_value"))
-    return decode(messages, payload_format, schema).select(
-        *schema.names, "kafka_ts", *POSITION_COLUMNS, "decoded", unread.alias("raw_value")
-    )
+    decoded = decode(messages, payload_format, schema, avro_schema)
+    fields = decoded.drop(*messages.columns, "decoded").columns
+    unread = F.when(~F.col("decoded"), F.col("msg_value")).alias("raw_value")
+    return decoded.select(*fields, "kafka_ts", *POSITION_COLUMNS, "decoded", unread)
 
 
 def read_json_records(rows: DataFrame, text: Column, schema: StructType = PAYMENT) -> DataFrame:
@@ -78,3 +99,34 @@ def read_json_records(rows: DataFrame, text: Column, schema: StructType = PAYMEN
         .select("*", F.col("_record").isNotNull().alias("decoded"), *fields)
         .drop("_record")
     )
+
+
+def _with_plain_times(avro_schema: str) -> str:
+    """The schema with times as the epoch milliseconds that bronze stores."""
+
+    def plain(node: dict) -> dict:
+        is_time = node.get("logicalType") == "timestamp-millis"
+        return {key: value for key, value in node.items() if key != "logicalType" or not is_time}
+
+    return json.dumps(json.loads(avro_schema, object_hook=plain))
+
+
+def _needs_connector(avro_schema: str | None) -> bool:
+    """Whether a schema's records differ from the standard one in their names or their bytes."""
+
+    def layout(kind: dict | list | str) -> object:
+        match kind:
+            case {"type": "enum", "symbols": symbols}:
+                return symbols
+            case {"type": "map", "values": values}:
+                return {"map": values}
+            case {"type": primitive}:
+                return primitive
+        return kind
+
+    if avro_schema is None:
+        return False
+    standard = {field.name: field.dataType.typeName() for field in PAYMENT}
+    standard |= {"device_type": list(DEVICE_TYPES), "metadata": {"map": "string"}}
+    fields = json.loads(avro_schema)["fields"]
+    return [(field["name"], layout(field["type"])) for field in fields] != list(standard.items())

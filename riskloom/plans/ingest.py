@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import dead_letters, event_contract, messages, quality
-from riskloom.schemas import DEAD_LETTER, PAYMENT
+from riskloom.operators.keyed import conform
+from riskloom.schemas import EXPLAINED_DEAD_LETTER, PAYMENT
 from riskloom.session import in_parallel, materialize
 from riskloom.sources.tables import AppendTable, Sink
 
@@ -19,9 +20,10 @@ def publish(
     destination: Sink,
     load_id: str,
     payload_format: messages.PayloadFormat = "avro",
+    avro_schema: str | None = None,
 ) -> None:
     """Send a feed's conforming records to the raw topic and its other lines to dead letters."""
-    destination.append(event_contract.to_messages(feed, payload_format), load_id)
+    destination.append(event_contract.to_messages(feed, payload_format, avro_schema), load_id)
 
 
 def land(
@@ -54,17 +56,19 @@ def replay_dead_letters(
 ) -> None:
     """Gate dead letters again. Sound ones go to bronze, and the others are kept unchanged.
 
-    ``repair`` may correct the payment columns first. Letters are recognized one by one, so a
-    replay may overlap earlier ones, and a better repair recovers only what is still missing.
+    ``repair`` may correct the payment columns first. It also sees the ``raw_value`` of a message
+    that was undecodable, and sets ``decoded`` where it can read that. Letters are recognized one by
+    one, so a replay may overlap earlier ones, and a better repair recovers only what is missing.
     """
-    identified = letters.select(*DEAD_LETTER.names, dead_letters.letter_id().alias("letter_id"))
+    whole = conform(letters, EXPLAINED_DEAD_LETTER)
+    identified = whole.withColumn("letter_id", dead_letters.letter_id())
     records = messages.read_json_records(identified, F.col("msg_value"))
     records = materialize(repair(records) if repair else records, "replayed-letters")
     valid, invalid = quality.gate(records, {"readable": F.col("decoded")})
 
-    recovered = valid.select(*PAYMENT.names, "partition_id", "msg_offset", "kafka_ts", "letter_id")
-    recovered = recovered.withColumn("topic", F.lit(messages.DEAD_LETTER_TOPIC))
-    recovered = quality.stamp(recovered, loaded_at)
+    topic = F.coalesce("topic", F.lit(messages.DEAD_LETTER_TOPIC)).alias("topic")
+    origin = topic, "partition_id", "msg_offset", "kafka_ts", "letter_id"
+    recovered = quality.stamp(valid.select(*PAYMENT.names, *origin), loaded_at)
     outcome = F.when(F.col("decoded"), "rejected").otherwise("unreadable")
     kept = invalid.select(*identified.columns, outcome.alias("outcome"), "failed_rules")
     in_parallel(

@@ -94,6 +94,26 @@ RISK_PROFILE = _record(
     risk_tier=StringType(),
 )
 
+HOUR_TOTALS = _record(
+    hour_bucket=TimestampType(),
+    tx_count=LongType(),
+    total_amount=DecimalType(38, 2),
+    unique_users=LongType(),
+    unique_merchants=LongType(),
+    intl_count=LongType(),
+    high_risk_count=LongType(),
+)
+
+USER_TOTALS = _record(
+    user_id=StringType(),
+    tx_count_30d=LongType(),
+    unique_devices_30d=LongType(),
+    unique_countries_30d=LongType(),
+    intl_tx_count_30d=LongType(),
+    high_amount_count_30d=LongType(),
+    last_tx_at=TimestampType(),
+)
+
 FEED_LINE = _record(line_id=LongType(), json_text=StringType(), received_at=TimestampType())
 
 MESSAGE = _record(
@@ -113,11 +133,13 @@ DEAD_LETTER = _record(
     kafka_ts=TimestampType(),
 )
 
-# The gate adds why it refused a record, and the bytes of a message that it could not decode.
-EXPLAINED_DEAD_LETTER = _record(*DEAD_LETTER, reason=StringType(), raw_value=BinaryType())
+# The gate adds a record's topic, why it was refused, and the bytes if it could not be decoded.
+EXPLAINED_DEAD_LETTER = _record(
+    *DEAD_LETTER, topic=StringType(), reason=StringType(), raw_value=BinaryType()
+)
 
 UNRECOVERED_LETTER = _record(
-    *DEAD_LETTER, letter_id=StringType(), outcome=StringType(), failed_rules=StringType()
+    *EXPLAINED_DEAD_LETTER, letter_id=StringType(), outcome=StringType(), failed_rules=StringType()
 )
 
 MERCHANT = _record(
@@ -172,6 +194,20 @@ SERVING_CALL = _record(
     predicted_at=TimestampType(),
 )
 
+# Batch and stream scoring also record whether the store was unreadable, and the features they used.
+SCORED_CALL = _record(
+    *SERVING_CALL,
+    store_failed=BooleanType(),
+    tx_count_30d=DoubleType(),
+    avg_amount_30d=DoubleType(),
+    stddev_amount_30d=DoubleType(),
+    max_amount_30d=DoubleType(),
+    unique_devices_30d=DoubleType(),
+    unique_countries_30d=DoubleType(),
+    intl_tx_count_30d=DoubleType(),
+    high_amount_count_30d=DoubleType(),
+)
+
 MODEL_VERSION = _record(
     run_id=StringType(),
     model_name=StringType(),

@@ -1,6 +1,8 @@
 """The Avro reader and writer against a value-by-value encoder. Damaged payloads are made up."""
 
+import json
 import math
+import time
 
 import pyarrow as pa
 from hypothesis import given
@@ -163,3 +165,34 @@ def _library_reader(spark):
         return fields | {"metadata_size": fields["metadata"]}
 
     return read
+
+
+def test_one_huge_map_is_read_whole_and_does_not_hold_up_its_batch():
+    huge = payment(metadata={str(key): "" for key in range(20_000)})
+    payloads = pa.array([avro_payment(huge), *[avro_payment(payment())] * 10_000])
+    began = time.thread_time()
+    decoded = avro._decode(payloads)
+    assert time.thread_time() - began < 1
+    assert decoded[:2].to_pylist(maps_as_pydicts="strict") == [huge, payment()]
+
+
+def test_only_a_changed_schema_is_handed_to_the_connector(spark, monkeypatch):
+    kinds = {field.name: field.dataType.typeName() for field in schemas.PAYMENT} | {
+        "device_type": {"type": "enum", "name": "Device", "symbols": schemas.DEVICE_TYPES},
+        "event_time": {"type": "long", "logicalType": "timestamp-millis"},
+        "metadata": {"type": "map", "values": "string"},
+    }
+    sent = frame(spark, schemas.MESSAGE, [message(1, avro_payment(payment()))])
+
+    def decoded(kinds):
+        fields = [{"name": name, "type": kind} for name, kind in kinds.items()]
+        schema = json.dumps({"type": "record", "name": "Payment", "fields": fields})
+        return messages.to_payments(sent, "avro", avro_schema=schema).first()
+
+    def connector(payload, schema, options):
+        return F.struct(F.lit(schema).alias("handed"))
+
+    monkeypatch.setattr(messages, "from_avro", connector)
+    assert decoded(kinds).user_id == "ada"
+    handed = decoded(kinds | {"channel": "string"}).handed
+    assert "channel" in handed and "timestamp-millis" not in handed

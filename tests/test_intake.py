@@ -1,5 +1,6 @@
 """The event contract, decoding, the gate and dead letters. Damaged records are made up."""
 
+import hashlib
 import json
 import math
 
@@ -155,3 +156,29 @@ def test_overlapping_replays_recover_each_letter_once(spark, lake):
 
     replay(texts, repair)
     assert column(lake.bronze.read().orderBy("msg_offset"), "amount") == [25, 25, 7]
+
+
+def test_a_text_cannot_forge_its_own_end(spark):
+    marks = ["true", f'"{hashlib.md5(_json().encode()).hexdigest()}"']
+    # Made up to pass for one object by closing the array that the parser wraps it in.
+    forged = [f'{_json()},{{"__end_of_text__":{mark}}}] junk' for mark in marks]
+    counts = event_contract.violation_counts(_feed(spark, [_json(), *forged]))
+    assert counts.collect() == [("record", "malformed", 2, 1)]
+
+
+def test_a_repair_recovers_undecodable_letters_from_their_bytes(spark, lake):
+    # The same offset in two topics, both deliberately in the wrong encoding.
+    payload = json.dumps(payment(city="Köln"), ensure_ascii=False).encode("latin-1")
+    sent = frame(spark, schemas.MESSAGE, [message(1, payload, topic) for topic in ("east", "west")])
+    land(messages.to_payments(sent, "json"), lake.bronze, lake.dead_letters, "load", NOW)
+
+    def reread(records):
+        text = F.decode(F.substr("raw_value", F.lit(6)), "ISO-8859-1")
+        return messages.read_json_records(records.drop("decoded", *schemas.PAYMENT.names), text)
+
+    letters = lake.dead_letters.read()
+    replay_dead_letters(letters, lake.bronze, lake.unrecovered_letters, NOW)
+    assert_same_rows(lake.unrecovered_letters.read(), letters)
+    replay_dead_letters(letters, lake.bronze, lake.unrecovered_letters, NOW, reread)
+    recovered = lake.bronze.read().select("topic", "city").collect()
+    assert sorted(recovered) == [("east", "Köln"), ("west", "Köln")]
