@@ -11,6 +11,7 @@ from riskloom.cli import ingest, model, monitor, refine
 from riskloom.cli.arguments import Commands
 from riskloom.models.forest import NoTrainingData
 from riskloom.models.registry import NoServingModel
+from riskloom.operators.risk_rules import RiskRules
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.plans.refresh import BronzeNotFresh, ChecksFailed
 from riskloom.session import build_session
@@ -25,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         area.add_commands(commands)
     args = parser.parse_args(argv)
 
-    lake = Lakehouse(build_session(f"riskloom {args.command}"), args.lake, args.file_format)
+    spark = build_session(f"riskloom {args.command}")
+    lake = Lakehouse(spark, args.lake, args.file_format, args.bronze, RiskRules(args.intl_share))
     try:
         args.run(lake, args)
     except _STOPS as stop:

@@ -3,19 +3,22 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.functions.times import as_utc, utc_now
+from riskloom.operators.keyed import conform
 from riskloom.operators.messages import PayloadFormat
 from riskloom.operators.risk_rules import ShareMode
 from riskloom.plans.lakehouse import Lakehouse
-from riskloom.sources.delta import DeltaSink
+from riskloom.sources.delta import DeltaTable
 from riskloom.sources.files import FILES_PER_BATCH, stream_files
+from riskloom.sources.following import follow_table
 from riskloom.sources.kafka import MESSAGES_PER_BATCH, Topic
-from riskloom.sources.tables import AppendTable, Sink
+from riskloom.sources.tables import AppendTable, Sink, holds_loads
 from riskloom.streaming.runner import TRIGGER_INTERVAL, Progress
 
 SINK = "a folder, delta:<path> or kafka://host:port/topic (default: inside the lake)"
@@ -30,8 +33,9 @@ class Commands:
     def add(self, run: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = self._parsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, intl_share="integer")
         command.add_argument("--lake", required=True, help="root folder of the stored tables")
+        command.add_argument("--bronze", help="a folder or delta:<path> (default: inside the lake)")
         command.add_argument("--file-format", choices=("parquet", "orc"), default="parquet")
         return command
 
@@ -46,6 +50,14 @@ def add_payload_format(command: ArgumentParser) -> None:
     command.add_argument("--payload-format", choices=get_args(PayloadFormat), default="avro")
 
 
+def add_avro_schema(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--avro-schema",
+        type=lambda path: Path(path).read_text("utf-8"),
+        help="an .avsc file of the payment record (default: the standard 13 fields)",
+    )
+
+
 def add_share_mode(command: ArgumentParser) -> None:
     command.add_argument(
         "--intl-share",
@@ -56,9 +68,15 @@ def add_share_mode(command: ArgumentParser) -> None:
 
 
 def add_stream_source(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help="a folder, or kafka://host:port/topic")
+    command.add_argument("--source", required=True, help="a folder, a table or kafka://host/topic")
     command.add_argument("--progress", help="progress folder (default: inside the lake)")
     command.add_argument("--batch-size", type=int, help="most files or messages in one batch")
+    command.add_argument(
+        "--starting-offsets", default=Topic.starting_offsets, help="of a first run on a topic"
+    )
+    command.add_argument(
+        "--skip-expired", action="store_true", help="go on if unread messages have expired"
+    )
     pace = command.add_mutually_exclusive_group()
     pace.add_argument(
         "--interval", type=seconds, default=TRIGGER_INTERVAL, help="seconds between batches"
@@ -74,20 +92,32 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def source(lake: Lakehouse, args: Namespace, schema: StructType) -> DataFrame:
+def source(
+    lake: Lakehouse, args: Namespace, schema: StructType, stream_name: str
+) -> tuple[DataFrame, Progress]:
+    """The stream that ``--source`` names, and where its progress is kept."""
+    folder = args.progress or lake.progress_folder(stream_name)
+    progress = Progress(folder, None if args.drain else args.interval)
     if topic := Topic.from_url(args.source):
-        return topic.stream(lake.spark, schema, args.batch_size or MESSAGES_PER_BATCH)
-    return stream_files(lake.spark, args.source, schema, args.batch_size or FILES_PER_BATCH)
+        topic = Topic(topic.servers, topic.name, args.starting_offsets, not args.skip_expired)
+        return topic.stream(lake.spark, schema, args.batch_size or MESSAGES_PER_BATCH), progress
+    files_per_batch = args.batch_size or FILES_PER_BATCH
+    if table := _append_table_at(lake, args.source, schema):
+        return conform(follow_table(table, folder, files_per_batch), schema), progress
+    return stream_files(lake.spark, args.source, schema, files_per_batch), progress
 
 
-def progress(lake: Lakehouse, args: Namespace, stream_name: str) -> Progress:
-    folder = args.progress or lake.progress_folder(stream_name)
-    return Progress(folder, None if args.drain else args.interval)
+def _append_table_at(lake: Lakehouse, path: str, schema: StructType) -> AppendTable | None:
+    table = AppendTable(lake.spark, path, schema, file_format=lake.file_format)
+    for own in lake.tables().values():
+        if isinstance(own, AppendTable) and own.folder.is_same(table.folder):
+            return own
+    return table if holds_loads(table.folder) else None
 
 
 def sink(location: str | None, default: AppendTable) -> Sink:
     """The sink at ``location``, or without one the lake's own table."""
     if location is None:
         return default
-    delta_table = DeltaSink.from_url(location, *default.partition_columns)
+    delta_table = DeltaTable.from_url(location, *default.partition_columns)
     return delta_table or Topic.from_url(location) or default.at(location)

@@ -9,10 +9,14 @@ from riskloom.cli import arguments
 from riskloom.operators.messages import RAW_TOPIC, to_payments
 from riskloom.plans import compaction
 from riskloom.plans import ingest as jobs
+from riskloom.plans.chain import feed_to_hours
+from riskloom.plans.dashboards import REPORTS
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.sources.files import read_files
+from riskloom.sources.following import retirable_folders
 from riskloom.sources.kafka import Topic
 from riskloom.sources.tables import AppendTable
+from riskloom.sources.totals import TotalsTable
 from riskloom.streaming.ingest import start_ingest
 
 
@@ -22,15 +26,22 @@ def add_commands(commands: arguments.Commands) -> None:
     command.add_argument("--load-id", required=True, help="a name that makes a retry add nothing")
     command.add_argument("--to", help="a folder, or kafka://host:port (default: inside the lake)")
     arguments.add_payload_format(command)
+    arguments.add_avro_schema(command)
 
     command = commands.add(ingest)
     arguments.add_stream_source(command)
     arguments.add_payload_format(command)
+    arguments.add_avro_schema(command)
     command.add_argument("--topic", default=RAW_TOPIC, help="the topic to take from a folder")
     command.add_argument("--with-channel", action="store_true", help="also keep JSON's channel")
-    command.add_argument("--bronze", help=arguments.SINK)
     command.add_argument("--dead-letters", help=arguments.SINK)
 
+    command = commands.add(carry_feed)
+    command.add_argument("--feed", required=True, help="Parquet files of feed lines")
+    command.add_argument("--load-id", required=True, help="a name that makes a retry add nothing")
+    arguments.add_avro_schema(command)
+    arguments.add_as_of(command)
+
     command = commands.add(backfill)
     command.add_argument("--payments", required=True, help="Parquet files of decoded payments")
     command.add_argument("--load-id", required=True, help="a name that makes a retry add nothing")
@@ -49,21 +60,26 @@ def add_commands(commands: arguments.Commands) -> None:
 def publish(lake: Lakehouse, args: Namespace) -> None:
     """Check a feed against the event contract, and publish it keyed by user."""
     feed = read_files(lake.spark, args.feed, schemas.FEED_LINE)
-    jobs.publish(feed, arguments.sink(args.to, lake.messages), args.load_id, args.payload_format)
+    destination = arguments.sink(args.to, lake.messages)
+    jobs.publish(feed, destination, args.load_id, args.payload_format, args.avro_schema)
 
 
 def ingest(lake: Lakehouse, args: Namespace) -> None:
     """Stream broker messages through the quality gate into bronze and dead letters."""
-    messages = arguments.source(lake, args, schemas.MESSAGE)
+    stream_name = f"ingest-{args.payload_format}"
+    messages, progress = arguments.source(lake, args, schemas.MESSAGE, stream_name)
     if Topic.from_url(args.source) is None:
         messages = messages.where(F.col("topic") == args.topic)
     schema = schemas.PAYMENT_WITH_CHANNEL if args.with_channel else schemas.PAYMENT
-    start_ingest(
-        to_payments(messages, args.payload_format, schema),
-        arguments.sink(args.bronze, lake.bronze),
-        arguments.sink(args.dead_letters, lake.dead_letters),
-        arguments.progress(lake, args, f"ingest-{args.payload_format}"),
-    ).awaitTermination()
+    payments = to_payments(messages, args.payload_format, schema, args.avro_schema)
+    letters = arguments.sink(args.dead_letters, lake.dead_letters)
+    start_ingest(payments, lake.bronze, letters, progress).awaitTermination()
+
+
+def carry_feed(lake: Lakehouse, args: Namespace) -> None:
+    """Publish a feed, ingest it and refresh the hourly gold table, in one go."""
+    feed = read_files(lake.spark, args.feed, schemas.FEED_LINE)
+    feed_to_hours(lake, feed, args.load_id, args.as_of, args.avro_schema)
 
 
 def backfill(lake: Lakehouse, args: Namespace) -> None:
@@ -86,10 +102,13 @@ def compact(lake: Lakehouse, args: Namespace) -> None:
     for name, table in lake.tables().items():
         if isinstance(table, AppendTable):
             print(f"{name}: {compaction.compact(table, args.rows_per_file)} partitions rewritten")
+        elif isinstance(table, TotalsTable):
+            print(f"{name}: {table.fold()} loads of increments folded")
 
 
 def list_obsolete(lake: Lakehouse, args: Namespace) -> None:
-    """List the folders that no table uses any more, for a retention policy to remove."""
-    for table in [*lake.tables().values(), lake.models.table]:
-        for folder in table.obsolete_folders():
+    """List the folders that no table or follower needs any more, for a retention policy."""
+    for table in [*lake.tables().values(), lake.models.table, *map(lake.report, REPORTS)]:
+        is_followed = isinstance(table, AppendTable)
+        for folder in retirable_folders(table) if is_followed else table.obsolete_folders():
             print(folder)

@@ -1,6 +1,7 @@
 """Commands that train, release and apply the fraud model."""
 
 from argparse import ArgumentParser, Namespace
+from typing import get_args
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from riskloom.plans.chain import messages_to_scores
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.plans.training import Training
 from riskloom.sources.files import read_files, read_merchant_csv, stream_files
-from riskloom.sources.tables import AppendTable, SnapshotTable
+from riskloom.sources.tables import AppendTable
 from riskloom.streaming.scoring import start_scoring
 
 
@@ -29,6 +30,14 @@ def add_commands(commands: arguments.Commands) -> None:
     command.add_argument("--min-auc", type=float, default=stages.MIN_AUC)
     _add_training(command)
 
+    command = commands.add(retrain)
+    command.add_argument("--labels", required=True, help="Parquet files of fraud feedback")
+    command.add_argument("--test-from", required=True, type=arguments.moment, help="ISO 8601")
+    command.add_argument("--log", help="the prediction log's folder (default: inside the lake)")
+    command.add_argument("--model-name", default=DEFAULT_MODEL)
+    command.add_argument("--min-auc", type=float, default=stages.MIN_AUC)
+    _add_training(command)
+
     command = commands.add(promote)
     command.add_argument("--min-auc", type=float, default=stages.MIN_AUC)
 
@@ -76,6 +85,17 @@ def train(lake: Lakehouse, args: Namespace) -> None:
     print(f"{run_id}: version {run.version_no}, AUC {run.auc_roc}, stage {run.model_stage}")
 
 
+def retrain(lake: Lakehouse, args: Namespace) -> None:
+    """Train on the prediction log, compare with the served scores, and stage a good version."""
+    training = Training(lake.models, args.as_of, args.model_name, _params(args))
+    feedback = read_files(lake.spark, args.labels, schemas.FRAUD_LABEL)
+    log = _log(lake, args).read()
+    run_id = training.on_prediction_log(log, lake.bronze.read(), feedback, args.test_from)
+    lake.models.apply_gate(args.min_auc, run_id)
+    run, served = lake.models.find_run(run_id), training.served_auc(run_id)
+    print(f"{run_id}: AUC {run.auc_roc} against {served} as served, stage {run.model_stage}")
+
+
 def promote(lake: Lakehouse, args: Namespace) -> None:
     """Stage every version whose AUC passes, and move each model's newest one to Production."""
     lake.models.apply_gate(args.min_auc)
@@ -98,19 +118,15 @@ def backtest(lake: Lakehouse, args: Namespace) -> None:
 def score(lake: Lakehouse, args: Namespace) -> None:
     """Score a table of requests with the Production model, and log the predictions."""
     requests = read_files(lake.spark, args.requests, schemas.SCORE_REQUEST)
-    scored = scoring.score_requests(requests, *_serving(lake, args), lake.refused_requests)
+    scored = _scorer(lake, args).score(requests)
     if args.responses is not None:
         as_reported(scored).write.parquet(args.responses)
 
 
 def score_stream(lake: Lakehouse, args: Namespace) -> None:
     """Score requests as they arrive, logging each transaction once."""
-    start_scoring(
-        arguments.source(lake, args, schemas.SCORE_REQUEST),
-        *_serving(lake, args),
-        lake.refused_requests,
-        arguments.progress(lake, args, "scoring"),
-    ).awaitTermination()
+    requests, progress = arguments.source(lake, args, schemas.SCORE_REQUEST, "scoring")
+    start_scoring(requests, _scorer(lake, args), progress).awaitTermination()
 
 
 def log_calls(lake: Lakehouse, args: Namespace) -> None:
@@ -150,12 +166,26 @@ def _add_serving(command: ArgumentParser) -> None:
     command.add_argument("--models", help="the registry's folder (default: inside the lake)")
     command.add_argument("--store", help="the feature store's folder (default: inside the lake)")
     command.add_argument("--log", help="the prediction log's folder (default: inside the lake)")
+    command.add_argument("--calls", help="the folder of all calls (default: inside the lake)")
+    command.add_argument(
+        "--on-store-error",
+        choices=get_args(scoring.StoreErrorPolicy),
+        default="fail",
+        help="whether an unreadable store stops the job, or gives default features and a warning",
+    )
 
 
-def _serving(lake: Lakehouse, args: Namespace) -> tuple[ServingModel, SnapshotTable, AppendTable]:
+def _scorer(lake: Lakehouse, args: Namespace) -> scoring.Scorer:
     registry = ModelRegistry(lake.spark, args.models) if args.models else lake.models
-    return (
+    return scoring.Scorer(
         registry.load(args.model_name),
         lake.feature_store.at(args.store) if args.store else lake.feature_store,
-        lake.predictions.at(args.log) if args.log else lake.predictions,
+        lake.calls.at(args.calls) if args.calls else lake.calls,
+        _log(lake, args),
+        lake.refused_requests,
+        args.on_store_error,
     )
+
+
+def _log(lake: Lakehouse, args: Namespace) -> AppendTable:
+    return lake.predictions.at(args.log) if args.log else lake.predictions

@@ -1,6 +1,6 @@
-"""Commands that follow a stream and keep a live table current."""
+"""Commands that publish dashboards, or follow a stream and keep a live table current."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,96 +8,86 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.cli import arguments
 from riskloom.operators.messages import to_payments
-from riskloom.operators.risk_rules import RiskRules
+from riskloom.plans.dashboards import REPORTS, LakeView, publish_reports
 from riskloom.plans.lakehouse import Lakehouse
+from riskloom.sources.files import read_files
 from riskloom.sources.kafka import Topic
 from riskloom.streaming import live_tables
 from riskloom.streaming.ingest import start_enriching
+from riskloom.streaming.runner import Progress
 
 
 def add_commands(commands: arguments.Commands) -> None:
+    command = commands.add(report)
+    command.add_argument("--only", nargs="+", choices=REPORTS, default=(), help="default: all")
+    command.add_argument("--labels", help="Parquet files of fraud feedback, for the spike alert")
+    command.add_argument("--rows", type=int, default=20, help="how many rows of each to show")
+    arguments.add_as_of(command)
+
     command = commands.add(enrich_stream)
     arguments.add_stream_source(command)
     arguments.add_payload_format(command)
     command.add_argument("--to", help=arguments.SINK)
 
     command = commands.add(watch_hours)
-    _add_windowed_source(command)
+    arguments.add_stream_source(command)
     arguments.add_payload_format(command)
 
     command = commands.add(watch_users)
     arguments.add_stream_source(command)
     arguments.add_payload_format(command)
-    arguments.add_share_mode(command)
     arguments.add_as_of(command)
 
-    _add_windowed_source(commands.add(watch_serving))
-    _add_windowed_source(commands.add(watch_dead_letters))
+    arguments.add_stream_source(commands.add(watch_serving))
+    arguments.add_stream_source(commands.add(watch_dead_letters))
+
+
+def report(lake: Lakehouse, args: Namespace) -> None:
+    """Publish and show the dashboards, alerts and audits of the lake's stored tables."""
+    feedback = args.labels and read_files(lake.spark, args.labels, schemas.FRAUD_LABEL)
+    for name, rows in publish_reports(LakeView(lake, args.as_of, feedback), args.only).items():
+        print(name)
+        rows.show(args.rows, truncate=False)
 
 
 def enrich_stream(lake: Lakehouse, args: Namespace) -> None:
     """Publish payments staged and enriched as they arrive."""
-    start_enriching(
-        _payments(lake, args),
-        lake.merchants.read,
-        arguments.sink(args.to, lake.enriched_stream),
-        arguments.progress(lake, args, "enrich"),
-    ).awaitTermination()
+    payments, progress = _payments(lake, args, "enrich")
+    sink = arguments.sink(args.to, lake.enriched_stream)
+    start_enriching(payments, lake.merchants.read, sink, progress).awaitTermination()
 
 
 def watch_hours(lake: Lakehouse, args: Namespace) -> None:
     """Keep the live hourly payment metrics current."""
-    live_tables.start_hourly_metrics(
-        _payments(lake, args),
-        lake.live_hourly_metrics,
-        arguments.progress(lake, args, "hours"),
-        args.max_lateness,
-    ).awaitTermination()
+    payments, progress = _payments(lake, args, "hours")
+    stream = live_tables.start_hourly_metrics(payments, lake.live_hourly_metrics, progress)
+    stream.awaitTermination()
 
 
 def watch_users(lake: Lakehouse, args: Namespace) -> None:
     """Keep every user's live counts and risk tier current."""
-    live_tables.start_user_risk(
-        _payments(lake, args),
-        lake.live_user_risk,
-        arguments.progress(lake, args, "users"),
-        args.as_of,
-        RiskRules(share=args.intl_share),
-    ).awaitTermination()
+    payments, progress = _payments(lake, args, "users")
+    stream = live_tables.start_user_risk(payments, lake.live_user_risk, progress, args.as_of)
+    stream.awaitTermination()
 
 
 def watch_serving(lake: Lakehouse, args: Namespace) -> None:
     """Keep the scoring service's trailing five-minute figures current."""
-    live_tables.start_serving_metrics(
-        arguments.source(lake, args, schemas.SERVING_CALL),
-        lake.live_serving_metrics,
-        arguments.progress(lake, args, "serving"),
-        args.max_lateness,
-    ).awaitTermination()
+    calls, progress = arguments.source(lake, args, schemas.SERVING_CALL, "serving")
+    live_tables.start_serving_metrics(calls, lake.live_serving_metrics, progress).awaitTermination()
 
 
 def watch_dead_letters(lake: Lakehouse, args: Namespace) -> None:
     """Store an alert for every five minutes in which dead letters arrive."""
-    live_tables.start_dead_letter_alerts(
-        arguments.source(lake, args, schemas.DEAD_LETTER),
-        lake.live_dead_letter_alerts,
-        arguments.progress(lake, args, "dead-letters"),
-        args.max_lateness,
-    ).awaitTermination()
-
-
-def _add_windowed_source(command: ArgumentParser) -> None:
-    arguments.add_stream_source(command)
-    command.add_argument(
-        "--max-lateness",
-        type=arguments.seconds,
-        help="seconds after which a window closes and frees its state (default: never)",
-    )
+    letters, progress = arguments.source(lake, args, schemas.DEAD_LETTER, "dead-letters")
+    stream = live_tables.start_dead_letter_alerts(letters, lake.live_dead_letter_alerts, progress)
+    stream.awaitTermination()
 
 
-def _payments(lake: Lakehouse, args: Namespace) -> DataFrame:
+def _payments(lake: Lakehouse, args: Namespace, stream_name: str) -> tuple[DataFrame, Progress]:
     """A folder, such as bronze, holds decoded payments, while a topic holds framed messages."""
     if Topic.from_url(args.source) is None:
-        return arguments.source(lake, args, schemas.RAW_PAYMENT)
-    payments = to_payments(arguments.source(lake, args, schemas.MESSAGE), args.payload_format)
-    return payments.withColumn("loaded_at", F.current_timestamp())
+        return arguments.source(lake, args, schemas.RAW_PAYMENT, stream_name)
+    messages, progress = arguments.source(lake, args, schemas.MESSAGE, stream_name)
+    payments = to_payments(messages, args.payload_format)
+    return payments.withColumn("loaded_at", F.current_timestamp()), progress

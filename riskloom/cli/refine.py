@@ -10,6 +10,7 @@ from riskloom.operators.risk_rules import RiskRules
 from riskloom.operators.silver import stage
 from riskloom.plans import gold
 from riskloom.plans import refresh as jobs
+from riskloom.plans.assertions import run_assertions
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.sources import catalog
 from riskloom.sources.files import read_files, read_merchant_csv
@@ -52,6 +53,7 @@ def add_commands(commands: arguments.Commands) -> None:
     )
     command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    arguments.add_share_mode(command)
     arguments.add_as_of(command)
 
 
@@ -96,7 +98,7 @@ def check_data(lake: Lakehouse, args: Namespace) -> None:
     else:
         labels = read_files(lake.spark, args.labels, schemas.FRAUD_LABEL)
         hourly = labelled_fraud_rate(stage(bronze), labels)
-    failed = jobs.run_assertions(bronze, hourly, lake.assertion_report, args.as_of)
+    failed = run_assertions(lake, bronze, hourly, args.as_of)
     lake.assertion_report.read().orderBy("check_name").show(truncate=False)
     if failed:
         raise jobs.ChecksFailed(failed)

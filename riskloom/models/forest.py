@@ -26,8 +26,10 @@ class ForestParams:
     seed: int = 42
 
 
-def fit(split: DataFrame, params: ForestParams = ForestParams()) -> RandomForestClassificationModel:
-    """Fit a forest with balanced class weights to the training side of a stratified split."""
+def fit(
+    split: DataFrame, params: ForestParams = ForestParams(), key: str = "user_id"
+) -> RandomForestClassificationModel:
+    """Fit a forest with balanced class weights to the training side of rows unique in ``key``."""
     classes = [row for row in class_weights(split).collect() if row.train_count]
     if not classes:
         raise NoTrainingData("the training set is empty")
@@ -37,8 +39,8 @@ def fit(split: DataFrame, params: ForestParams = ForestParams()) -> RandomForest
     # same on every run and after the loss of an executor.
     examples = (
         split.where(~F.col("is_test"))
-        .repartition(_task_count(sum(row.train_count for row in classes)), "user_id")
-        .sortWithinPartitions("user_id")
+        .repartition(_task_count(sum(row.train_count for row in classes)), key)
+        .sortWithinPartitions(key)
         .select(
             _input_vector().alias("_inputs"),
             label.cast("double").alias("label", metadata=_BINARY_LABEL),

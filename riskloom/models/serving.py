@@ -1,7 +1,7 @@
 """Applying a loaded model to requests. Batch and stream scoring both go through here."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
@@ -20,37 +20,22 @@ class ServingModel:
     version: str
 
     def score(self, requests: DataFrame, store: DataFrame | None) -> DataFrame:
-        """Add the probability, its tier and source, and the model version to each request.
+        """Add the features and their source, the probability, its tier and the model version.
 
         Only the user's features sway the score. Without a live, readable entry for the user, or
         without a store, it is that of the fallback features.
         """
-        if store is None:
-            found = requests.withColumn("_stored", F.lit(None).cast("double"))
-        else:
-            is_live = feature_store.is_live(F.col("received_at"))
-            joined = requests.join(self._user_scores(requests, store), "user_id", "left")
-            found = joined.withColumn("_stored", F.when(is_live, F.col("fraud_probability")))
-        scored = found.select(
-            *requests.columns,
-            F.coalesce("_stored", F.lit(self._fallback_probability)).alias("fraud_probability"),
-            F.when(F.isnull("_stored"), "fallback").otherwise("cache").alias("feature_source"),
-            F.lit(self.version).alias("model_version"),
-            F.col("received_at").alias("predicted_at"),
+        found = feature_store.look_up(requests, store, partial(with_probability, model=self.model))
+        stored = F.lit(None) if store is None else F.col("fraud_probability")
+        scored = found.withColumns(
+            {
+                "fraud_probability": F.coalesce(stored, F.lit(self._fallback_probability)),
+                "model_version": F.lit(self.version),
+                "predicted_at": F.col("received_at"),
+            }
         )
         return with_risk_tier(scored)
 
-    def _user_scores(self, requests: DataFrame, store: DataFrame) -> DataFrame:
-        """Parse and score each requested user's entry once, however many requests it serves.
-
-        Rebalancing spreads that work, and lets the join back to the requests split a busy user.
-        """
-        wanted = requests.select(feature_store.cache_key().alias("cache_key")).distinct()
-        entries = store.join(wanted, "cache_key", "left_semi").hint("rebalance")
-        features = feature_store.stored_features(entries).where("readable")
-        scores = with_probability(features, self.model)
-        return scores.select("user_id", "expires_at", "fraud_probability")
-
     @cached_property
     def _fallback_probability(self) -> float:
         unknown_user = feature_store.look_up(SparkSession.active().range(1), store=None)

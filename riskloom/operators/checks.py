@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import HOUR, instant, micros_between
+from riskloom.operators.silver import IS_STAGED, staged_fields
 from riskloom.schemas import CURRENCIES, DEVICE_TYPES
 
 REQUIRED_IN_SOURCE = ("transaction_id", "user_id", "amount", "event_time")
 REQUIRED_IN_STAGED = ("transaction_id", "user_id", "amount", "event_at")
 ACCEPTED_VALUES = {"currency": CURRENCIES, "device_type": DEVICE_TYPES}
+FUTURE_EVENTS = "no_future_events"
 CLOCK_TOLERANCE = HOUR
 MAX_FRAUD_RATE = 0.5
 MAX_BRONZE_AGE = timedelta(seconds=300)
@@ -77,35 +79,60 @@ def freshness(bronze: DataFrame, as_of: datetime, max_age: timedelta = MAX_BRONZ
 
 def assertion_report(
     source: DataFrame,
-    staged: DataFrame,
     hourly: DataFrame,
     as_of: datetime,
     extra_checks: Mapping[str, DataFrame] | None = None,
+    admitted: Column | None = None,
 ) -> DataFrame:
     """The failures of the 13 standard assertions, and of further named sets of offending rows.
 
-    Assertions that look at one row at a time share a single pass over their table.
+    If the source has not been through the gate, ``admitted`` tells which rows would pass it.
     """
-    in_source = {f"source_null_{name}": _null_count(name) for name in REQUIRED_IN_SOURCE}
-    in_staged = {f"staged_null_{name}": _null_count(name) for name in REQUIRED_IN_STAGED}
-    in_staged["no_future_events"] = F.count_if(_is_in_future(as_of))
-    by_outliers = staged.groupBy(*_outliers(ACCEPTED_VALUES)).agg(
-        *(count.alias(name) for name, count in in_staged.items())
+    bronze = source if admitted is None else source.where(admitted)
+    repeats = repeated_values(bronze.where(IS_STAGED), "transaction_id")
+    return report_of(row_tallies(source, as_of, admitted=admitted), repeats, hourly, extra_checks)
+
+
+def row_tallies(
+    source: DataFrame, as_of: datetime, by: Sequence[str] = (), admitted: Column | None = None
+) -> DataFrame:
+    """The counts behind the 11 assertions that look at one row at a time, from a single pass.
+
+    They are grouped by the unaccepted values, so that the tallies of several parts can be united.
+    """
+    is_staged = F.expr(IS_STAGED) if admitted is None else F.expr(IS_STAGED) & admitted
+    staged = F.when(is_staged, F.struct(F.lit(True).alias("kept"), *staged_fields()))
+    offends = {f"source_null_{name}": F.isnull(f"source.{name}") for name in REQUIRED_IN_SOURCE}
+    for name in REQUIRED_IN_STAGED:
+        offends[f"staged_null_{name}"] = F.col("kept") & F.isnull(name)
+    offends[FUTURE_EVENTS] = _is_in_future(as_of)
+    counts = (F.count_if(test).alias(name) for name, test in offends.items())
+    return (
+        source.select(*by, F.struct(*REQUIRED_IN_SOURCE).alias("source"), staged.alias("staged"))
+        .select(*by, "source", "staged.*")
+        .groupBy(*by, *_outliers(ACCEPTED_VALUES))
+        .agg(F.count("*").alias("row_count"), *counts)
     )
-    in_groups = {name: F.coalesce(F.sum(name), F.lit(0)) for name in in_staged}
-    in_groups |= {f"accepted_{name}": F.count_distinct(name) for name in ACCEPTED_VALUES}
+
+
+def report_of(
+    tallies: DataFrame,
+    repeated_ids: DataFrame,
+    hourly: DataFrame,
+    extra_checks: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The report of :func:`assertion_report`, from tallies and repeats that are already known."""
+    summed = [name for name in tallies.columns if "_null_" in name or name == FUTURE_EVENTS]
+    row_level = {name: F.coalesce(F.sum(name), F.lit(0)) for name in summed}
+    row_level |= {f"accepted_{name}": F.count_distinct(name) for name in ACCEPTED_VALUES}
     offending_rows = {
-        "unique_transaction_id": repeated_values(staged, "transaction_id"),
+        "unique_transaction_id": repeated_ids,
         "fraud_rate_reasonable": implausible_fraud_rates(hourly),
         **(extra_checks or {}),
     }
-    tallies = [
-        _tally(source, in_source),
-        _tally(by_outliers, in_groups),
-        *(_tally(rows, {name: F.count("*")}) for name, rows in offending_rows.items()),
-    ]
+    counted = (_tally(rows, {name: F.count("*")}) for name, rows in offending_rows.items())
     failed = F.col("failures") != 0
-    report = reduce(DataFrame.unionByName, tallies)
+    report = reduce(DataFrame.unionByName, counted, _tally(tallies, row_level))
     return report.withColumns({"should_warn": failed, "should_error": failed})
 
 
@@ -124,9 +151,5 @@ def _outliers(accepted: Mapping[str, Sequence[str]]) -> list[Column]:
     ]
 
 
-def _null_count(column: str) -> Column:
-    return F.count_if(F.col(column).isNull())
-
-
 def _is_in_future(as_of: datetime) -> Column:
     return F.col("event_at") > instant(as_of + CLOCK_TOLERANCE)

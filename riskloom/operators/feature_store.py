@@ -1,5 +1,6 @@
 """The online feature store as a table of expiring entries: key, JSON value and expiry."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -75,21 +76,38 @@ def first_live_keys(store: DataFrame, as_of: datetime, count: int = 20) -> DataF
     )
 
 
-def look_up(requests: DataFrame, store: DataFrame | None) -> DataFrame:
+def requested_entries(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """The entries of the users in ``requests``, spread evenly over the tasks that will use them."""
+    wanted = requests.select(cache_key().alias("cache_key")).distinct()
+    entries = store.select("cache_key", "cache_value", "expires_at")
+    return entries.join(wanted, "cache_key", "left_semi").hint("rebalance")
+
+
+def look_up(
+    requests: DataFrame,
+    store: DataFrame | None,
+    derive: Callable[[DataFrame], DataFrame] = lambda features: features,
+) -> DataFrame:
     """Add ``feature_source`` and the user's features as of each request's ``received_at``.
 
     A missing, expired or unreadable entry gives the fallback features, as does a missing store.
+    Each entry is parsed once, however many requests it serves. ``derive`` may add columns to the
+    parsed entries, and those are null where the fallback applies.
     """
     if store is None:
         fallback = {name: F.lit(value) for name, value in FALLBACK_FEATURES.items()}
         return requests.withColumns({"feature_source": F.lit("fallback"), **fallback})
-    entries = _user_entries(store).select("cache_key", "cache_value", "expires_at")
-    joined = requests.join(entries, cache_key() == F.col("cache_key"), "left")
-    live_value = F.when(is_live(F.col("received_at")), F.col("cache_value"))
-    return with_stored_features(joined, live_value).select(
-        *requests.columns,
-        F.when(F.col("readable"), "cache").otherwise("fallback").alias("feature_source"),
-        *(F.coalesce(name, F.lit(value)).alias(name) for name, value in FALLBACK_FEATURES.items()),
+    entries = derive(stored_features(store).where("readable"))
+    is_hit = F.col("readable") & is_live(F.col("received_at"))
+    found = entries.drop("user_id", "expires_at", "readable").columns
+    return (
+        requests.join(entries, "user_id", "left")
+        .select(
+            *requests.columns,
+            F.when(is_hit, "cache").otherwise("fallback").alias("feature_source"),
+            *(F.when(is_hit, F.col(name)).alias(name) for name in found),
+        )
+        .fillna(FALLBACK_FEATURES)
     )
 
 

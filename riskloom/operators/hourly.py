@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.money import mean_amount, total_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
-from riskloom.functions.times import HOUR, instant, period_start
+from riskloom.functions.times import EPOCH, HOUR, SECOND, as_utc, instant, period_start
 from riskloom.operators.feedback import with_verdicts
 from riskloom.operators.ranking import top
+from riskloom.operators.silver import stage
+from riskloom.operators.velocity import paid_since
 
 
 def hour_bucket(time: str = "event_at") -> Column:
@@ -25,21 +27,30 @@ def hourly_metrics(staged: DataFrame) -> DataFrame:
     return staged.groupBy(hour_bucket()).agg(*_metrics()).withColumn("fraud_rate", F.lit(0.0))
 
 
-def latest_hours(staged: DataFrame, as_of: datetime, count: int = 24) -> DataFrame:
-    """Metrics of the newest hours that began before ``as_of``, newest first.
+def with_mean_amount(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_amount", mean_amount(F.col("total_amount"), F.col("tx_count")))
 
-    The hours are picked first, so that only their payments go through the distinct counts.
+
+def newest_hours(hourly: DataFrame, as_of: datetime, count: int = 24) -> DataFrame:
+    """The newest rows of an hourly table that began before ``as_of``, newest first."""
+    begun = hourly.where(F.col("hour_bucket") < instant(as_of)).drop("fraud_rate")
+    return top(begun, count, [F.desc("hour_bucket")], "recency_rank")
+
+
+def latest_hours(bronze: DataFrame, as_of: datetime, count: int = 24) -> DataFrame:
+    """:func:`newest_hours` straight from bronze, reading only the dates that hold them.
+
+    The oldest wanted hour is sought in ever longer periods, which runs a job when this is called.
     """
-    payments = staged.withColumn("hour_bucket", hour_bucket())
-    begun = payments.select("hour_bucket").where(F.col("hour_bucket") < instant(as_of)).distinct()
-    newest = top(begun, count, [F.desc("hour_bucket")], "recency_rank")
-    return (
-        payments.join(F.broadcast(newest), "hour_bucket")
-        .groupBy("hour_bucket")
-        .agg(*_metrics(), F.min("recency_rank").alias("recency_rank"))
-        .orderBy("recency_rank")
-        .limit(count)
-    )
+    period = count * HOUR
+    while (start := as_utc(as_of) - period) > EPOCH:
+        hours = stage(paid_since(bronze, start)).select(hour_bucket()).distinct()
+        found = newest_hours(hours, as_of, count).select(F.unix_seconds("hour_bucket")).collect()
+        if len(found) == count:
+            bronze = paid_since(bronze, EPOCH + min(found)[0] * SECOND)
+            break
+        period *= 8
+    return newest_hours(hourly_metrics(stage(bronze)), as_of, count)
 
 
 def labelled_fraud_rate(staged: DataFrame, labels: DataFrame) -> DataFrame:

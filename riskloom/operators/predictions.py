@@ -8,6 +8,10 @@ from riskloom.operators.keyed import first_per_key
 
 REQUEST_FIELDS = ("transaction_id", "user_id", "amount", "merchant_id", "is_international")
 
+# The HTTP status of an answered call, and of a refused one.
+SERVED = 200
+REFUSED = 422
+
 # Decimal places that a response shows.
 _REPORTED_PLACES = {"fraud_probability": 4, "latency_ms": 2}
 
@@ -18,7 +22,7 @@ def is_complete_request() -> Column:
 
 def is_served() -> Column:
     """Whether a call of the scoring service was answered with a probability."""
-    return F.expr("http_status = 200 AND fraud_probability >= 0 AND fraud_probability <= 1")
+    return F.expr(f"http_status = {SERVED} AND fraud_probability >= 0 AND fraud_probability <= 1")
 
 
 def is_error() -> Column:

@@ -37,9 +37,13 @@ def rules(extra_rules: Rules | None = None) -> dict[str, Column]:
     }
 
 
+def passes(extra_rules: Rules | None = None) -> Column:
+    return reduce(operator.and_, rules(extra_rules).values())
+
+
 def accepted(payments: DataFrame, extra_rules: Rules | None = None) -> DataFrame:
     """The valid rows. The standard rules are plain comparisons, so they reach the file scan."""
-    return payments.where(reduce(operator.and_, rules(extra_rules).values()))
+    return payments.where(passes(extra_rules))
 
 
 def with_verdict(payments: DataFrame, extra_rules: Rules | None = None) -> DataFrame:

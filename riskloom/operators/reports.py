@@ -1,6 +1,6 @@
 """Tables behind the business, fraud and operations dashboards."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import get_args
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.money import mean_amount, total_amount
 from riskloom.functions.numbers import ratio_or_zero
-from riskloom.functions.times import DAY, MICROSECOND, MILLISECOND, utc_date
+from riskloom.functions.times import DAY, MICROSECOND, MILLISECOND, instant, utc_date
 from riskloom.operators.feedback import with_fraud_flag
 from riskloom.operators.ranking import top
 from riskloom.operators.risk_rules import RiskRules, ShareMode
@@ -54,19 +54,21 @@ def risk_feed(profiles: DataFrame, count: int = 100) -> DataFrame:
     )
 
 
-def tier_changes(history: DataFrame, interval: timedelta = DAY) -> DataFrame:
+def tier_changes(
+    history: DataFrame, first: datetime, last: datetime, interval: timedelta = DAY
+) -> DataFrame:
     """How many users moved between each pair of tiers, from one refresh to the next.
 
     ``history`` holds refreshes ``interval`` apart. A user without a profile in one of them is
-    ``inactive`` there, so the first refresh shows everyone arriving.
+    ``inactive`` there. The refresh at ``first`` has none before it, and only serves for comparison.
     """
     refresh, tier = F.unix_micros("feature_updated_at"), F.col("risk_tier")
     is_previous = F.col("is_previous")
-    compared_at = refresh + is_previous.cast("long") * (interval // MICROSECOND)
+    compared_at = F.timestamp_micros(refresh + is_previous.cast("long") * (interval // MICROSECOND))
     return (
         history.withColumn("is_previous", F.explode(F.lit([False, True])))
-        .where(compared_at <= history.agg(F.max(refresh)).scalar())
-        .groupBy(F.timestamp_micros(compared_at).alias("refresh_at"), "user_id")
+        .where(compared_at.between(instant(first + interval), instant(last)))
+        .groupBy(compared_at.alias("refresh_at"), "user_id")
         .agg(
             F.max(F.when(is_previous, tier)).alias("previous_tier"),
             F.max(F.when(~is_previous, tier)).alias("risk_tier"),

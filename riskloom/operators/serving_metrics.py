@@ -10,7 +10,13 @@ from riskloom.functions.tiers import falling_band, rising_band
 from riskloom.functions.times import FIVE_MINUTES, MINUTE, period_start, utc_date
 from riskloom.operators.hourly import hour_bucket
 from riskloom.operators.keyed import last_per_key
-from riskloom.operators.predictions import is_error, is_served, served_calls, with_risk_tier
+from riskloom.operators.predictions import (
+    REFUSED,
+    is_error,
+    is_served,
+    served_calls,
+    with_risk_tier,
+)
 
 # Inclusive upper bounds of the two histograms' buckets.
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000)
@@ -71,9 +77,50 @@ def serving_version(calls: DataFrame) -> DataFrame:
         hour_bucket("predicted_at"), "model_version", "predicted_at", "call_id"
     )
     version = F.col("model_version")
-    number = F.when(version.rlike(_PLAIN_NUMBER), version.try_cast("double")).otherwise(0.0)
     return last_per_key(versioned, "hour_bucket", ["predicted_at", "call_id"]).select(
-        "hour_bucket", version, number.alias("version_number")
+        "hour_bucket", version, _as_gauge(version).alias("version_number")
+    )
+
+
+def _as_gauge(version: Column) -> Column:
+    return F.when(version.rlike(_PLAIN_NUMBER), version.try_cast("double")).otherwise(0.0)
+
+
+def overview(calls: DataFrame, log: DataFrame, version: str | None = None) -> DataFrame:
+    """Per five minutes: traffic, refusals, log entries, feature hits, tiers and the model version.
+
+    A window without answers shows the version that answered last, or before any, ``version``.
+    The running figures only see one row per window.
+    """
+    served, answers = is_served(), F.col("served_count")
+    newest = F.when(served, F.struct("predicted_at", "call_id", "model_version"))
+    tiers = {f"{tier}_count": F.col("risk_tier") == tier for tier in ("high", "medium", "low")}
+    windows = (
+        with_risk_tier(calls)
+        .groupBy(five_minute_window())
+        .agg(
+            F.count_if(F.col("http_status") == REFUSED).alias("refused_count"),
+            F.count_if(served).alias("served_count"),
+            F.count_if(served & (F.col("feature_source") == "cache")).alias("hits"),
+            *(F.count_if(served & is_tier).alias(name) for name, is_tier in tiers.items()),
+            F.avg(F.when(served, F.col("fraud_probability"))).alias("mean_probability"),
+            F.max(newest).alias("newest"),
+        )
+    )
+    logged = log.groupBy(five_minute_window()).count()
+    so_far = Window.orderBy("window_start")
+    serving = F.coalesce(F.max("newest").over(so_far)["model_version"], F.lit(version))
+    return windows.join(logged, "window_start", "left").select(
+        "window_start",
+        "refused_count",
+        answers,
+        F.sum(answers).over(so_far).alias("served_total"),
+        F.coalesce("count", F.lit(0)).alias("logged_count"),
+        "hits",
+        F.try_divide("hits", answers).alias("hit_rate"),
+        *tiers,
+        "mean_probability",
+        _as_gauge(serving).alias("version_number"),
     )
 
 

@@ -1,12 +1,14 @@
 """The silver layer: typed, normalized payments with merchant details. Works on streams too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.money import to_amount
 from riskloom.functions.text import lower, strip, upper
 from riskloom.functions.tiers import amount_tier, is_high_risk_international
 
+IS_STAGED = "transaction_id IS NOT NULL AND amount > 0"
+
 
 def stage(bronze: DataFrame) -> DataFrame:
     """Type and normalize bronze payments, keeping repeats.
@@ -14,7 +16,12 @@ def stage(bronze: DataFrame) -> DataFrame:
     ``event_date`` is passed on rather than derived again, so that a date filter on anything
     downstream still prunes bronze's partitions.
     """
-    return bronze.where("transaction_id IS NOT NULL AND amount > 0").select(
+    return bronze.where(IS_STAGED).select(*staged_fields(), "event_date", "loaded_at")
+
+
+def staged_fields() -> list[Column | str]:
+    """The fields of a payment in their staged form."""
+    return [
         "transaction_id",
         "user_id",
         to_amount().alias("amount"),
@@ -27,9 +34,7 @@ def stage(bronze: DataFrame) -> DataFrame:
         "device_type",
         F.expr("timestamp_seconds(event_time div 1000)").alias("event_at"),
         "is_international",
-        "event_date",
-        "loaded_at",
-    )
+    ]
 
 
 def enrich(staged: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from riskloom.functions.mergeable import Mergeable
 from riskloom.functions.numbers import floor_div
 from riskloom.functions.times import DAY, MICROSECOND, SECOND
 from riskloom.operators.keyed import BusyKeys
+from riskloom.session import materialize
 
 _DAY_SECONDS = DAY // SECOND
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
@@ -174,6 +175,9 @@ def running_totals(
     """
     key, at = busy.key, F.col("_at")
     steps = steps.select(key, F.unix_micros(time).alias("_at"), *totals).where(at.isNotNull())
+    if busy.values:
+        # Both paths read the steps, which may have taken several shuffles to make.
+        steps = materialize(steps, "steps")
 
     def with_steps(asking: DataFrame, own_steps: DataFrame) -> DataFrame:
         asked = asking.withColumn("_asked", F.lit(True))

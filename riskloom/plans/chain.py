@@ -1,22 +1,23 @@
-"""From broker messages to scored requests, each stage reading what the one before stored."""
+"""Several jobs in a row, each stage reading what the one before stored."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models import stages
 from riskloom.models.forest import ForestParams
-from riskloom.operators.messages import PayloadFormat, to_payments
+from riskloom.operators.messages import RAW_TOPIC, PayloadFormat, to_payments
+from riskloom.plans.gold import refresh_hours
+from riskloom.plans.ingest import publish
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.plans.refresh import refresh
-from riskloom.plans.scoring import score_requests
+from riskloom.plans.scoring import Scorer
 from riskloom.plans.training import Training
+from riskloom.sources.following import follow_table
 from riskloom.streaming.ingest import start_ingest
 from riskloom.streaming.runner import Progress
 
-_log = logging.getLogger(__name__)
-
 
 def messages_to_scores(
     lake: Lakehouse,
@@ -39,15 +40,27 @@ def messages_to_scores(
     ingest.awaitTermination()
 
     bronze = lake.bronze.read()
-    outcome = refresh(lake, bronze, merchants, as_of, checks_only_warn=True)
-    if outcome.failed_checks:
-        _log.warning("going on despite failed checks: %s", ", ".join(outcome.failed_checks))
+    refresh(lake, bronze, merchants, as_of, checks_only_warn=True)
 
     training = Training(lake.models, as_of, params=params)
     run_id = training.on_confirmed_labels(lake.features.read(), bronze, feedback)
     lake.models.set_stage(run_id, stages.PRODUCTION)
 
-    model = lake.models.load()
-    return score_requests(
-        requests, model, lake.feature_store, lake.predictions, lake.refused_requests
-    )
+    return Scorer.of(lake, lake.models.load()).score(requests)
+
+
+def feed_to_hours(
+    lake: Lakehouse, feed: DataFrame, load_id: str, as_of: datetime, avro_schema: str | None = None
+) -> None:
+    """Publish a feed as Avro, ingest all that is waiting, and bring the hourly gold table up to it.
+
+    Every line ends up as a payment in gold, a refused message or a dead letter. A repeated call
+    with the same ``load_id`` doubles nothing.
+    """
+    publish(feed, lake.messages, load_id, "avro", avro_schema)
+    progress = Progress(lake.progress_folder("ingest-feed"), interval=None)
+    published = follow_table(lake.messages, progress.folder).where(F.col("topic") == RAW_TOPIC)
+    payments = to_payments(published, "avro", avro_schema=avro_schema)
+    ingest = start_ingest(payments, lake.bronze, lake.dead_letters, progress, lambda: as_of)
+    ingest.awaitTermination()
+    refresh_hours(lake.bronze.read(), lake.hourly_metrics)

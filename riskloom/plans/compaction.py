@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -54,14 +55,16 @@ def compact(table: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> int:
 
 def _regrouped(table: AppendTable, folders: list[str], files_wanted: dict[str, int]) -> DataFrame:
     """All columns of ``folders``, each partition in as many tasks as it needs files."""
-    wanted = F.map_from_arrays(F.lit(list(files_wanted)), F.lit(list(files_wanted.values())))
+    counts = list(files_wanted.values())
+    place = F.array_position(F.lit(list(files_wanted)), _partition_name(table)).cast("int") - 1
     # Dealing out whole source files is repeatable, and even however alike their rows are.
-    shard = F.pmod(F.xxhash64("_metadata.file_path"), wanted[_partition_name(table)])
+    shard = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(counts)[place])
+    task = F.lit([0, *accumulate(counts)])[place] + shard
     return (
         table.scan(folders)
-        .withColumn("_shard", shard)
-        .repartition(sum(files_wanted.values()), *table.partition_columns, "_shard")
-        .drop("_shard", *table.LAYOUT_COLUMNS)
+        .withColumn("_task", task.cast("int"))
+        .repartitionById(sum(counts), "_task")
+        .drop("_task", *table.LAYOUT_COLUMNS)
     )
 
 

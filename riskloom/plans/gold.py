@@ -27,9 +27,10 @@ def refresh_users(
     as_of: datetime,
     rules: RiskRules = RiskRules(),
 ) -> None:
-    """Recompute the features and risk profile of every user in the lookback."""
-    features.upsert(velocity.user_velocity(bronze, as_of))
-    profiles.upsert(risk_profiles(features.read(), rules))
+    """Recompute the features and risk profile of the users in the lookback, and retire the rest."""
+    is_active = F.col("last_tx_at") >= instant(as_utc(as_of) - velocity.LOOKBACK)
+    features.upsert(velocity.user_velocity(bronze, as_of), retain=is_active)
+    profiles.upsert(risk_profiles(features.read(), rules), retain=is_active)
 
 
 def refresh_changed_users(bronze: DataFrame, features: SnapshotTable, as_of: datetime) -> None:

@@ -1,49 +1,83 @@
 """All the stored tables of one deployment, under one root folder."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
 from riskloom.models.registry import ModelRegistry
+from riskloom.operators.hourly import with_mean_amount
+from riskloom.operators.risk_rules import RiskRules, risk_profiles
 from riskloom.session import new_work_folder
+from riskloom.sources.delta import DeltaTable
 from riskloom.sources.tables import AppendTable, SnapshotTable
+from riskloom.sources.totals import TotalsTable
 
+Table = AppendTable | SnapshotTable | TotalsTable
 
-class Lakehouse:
-    """Names the tables. Nothing is created until a job writes to one."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+class Lakehouse:
+    """Names the tables. Nothing is created until a job writes to one.
+
+    Bronze may lie elsewhere: in another folder, or in the Delta table ``delta:<path>``.
+    ``live_rules`` give the tiers with which the live table of users is read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        bronze: str | None = None,
+        live_rules: RiskRules = RiskRules(),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.file_format = file_format
 
-        def appended(path: str, schema: StructType, partition_by: str | None = None) -> AppendTable:
-            return AppendTable(spark, f"{self.root}/{path}", schema, partition_by, file_format)
+        def appended(
+            path: str, schema: StructType, partition_by: str | None = None, rebalance: bool = True
+        ) -> AppendTable:
+            layout = partition_by, file_format, rebalance
+            return AppendTable(spark, f"{self.root}/{path}", schema, *layout)
 
         def snapshot(path: str, key: str | None = None) -> SnapshotTable:
             return SnapshotTable(spark, f"{self.root}/{path}", key, file_format)
 
-        self.messages = appended("messages", schemas.MESSAGE)
+        def totals(path: str, schema: StructType, finish) -> TotalsTable:
+            return TotalsTable(spark, f"{self.root}/{path}", schema, finish, file_format)
+
+        self.messages = appended("messages", schemas.MESSAGE, rebalance=False)
 
         self.bronze = appended("bronze/transactions", schemas.BRONZE, "event_date")
+        if bronze is not None:
+            self.bronze = DeltaTable.from_url(bronze, "event_date") or self.bronze.at(bronze)
         self.dead_letters = appended("bronze/dead_letters", schemas.EXPLAINED_DEAD_LETTER)
         self.unrecovered_letters = appended("bronze/unrecovered", schemas.UNRECOVERED_LETTER)
 
         self.merchants = snapshot("silver/merchants")
-        self.enriched_stream = appended("silver/enriched_stream", schemas.KEYED_ENRICHED_PAYMENT)
+        self.enriched_stream = appended(
+            "silver/enriched_stream", schemas.KEYED_ENRICHED_PAYMENT, rebalance=False
+        )
 
         self.features = snapshot("gold/features", "user_id")
         self.risk_profiles = snapshot("gold/risk_profiles", "user_id")
         self.hourly_metrics = snapshot("gold/hourly_metrics", "hour_bucket")
         self.profile_history = appended("gold/profile_history", schemas.RISK_PROFILE)
         self.assertion_report = snapshot("gold/assertion_report")
+        self.assertion_tallies = snapshot("gold/assertion_tallies", "event_date")
+        self.repeated_ids = snapshot("gold/repeated_ids", "unique_field")
 
         self.feature_store = snapshot("serving/feature_store", "cache_key")
-        self.predictions = appended("serving/predictions", schemas.PREDICTION)
+        self.calls = appended("serving/calls", schemas.SCORED_CALL)
+        self.predictions = appended("serving/predictions", schemas.PREDICTION, "writer")
         self.refused_requests = appended("serving/refused_requests", schemas.SCORE_REQUEST)
         self.models = ModelRegistry(spark, f"{self.root}/models")
 
-        self.live_hourly_metrics = snapshot("live/hourly_metrics", "hour_bucket")
-        self.live_user_risk = snapshot("live/user_risk", "user_id")
+        tiered = partial(risk_profiles, rules=live_rules)
+        self.live_hourly_metrics = totals("live/hours", schemas.HOUR_TOTALS, with_mean_amount)
+        self.live_user_risk = totals("live/users", schemas.USER_TOTALS, tiered)
         self.live_serving_metrics = snapshot("live/serving_metrics", "window_start")
         self.live_dead_letter_alerts = snapshot("live/dead_letter_alerts", "window_start")
 
@@ -55,9 +89,8 @@ class Lakehouse:
     def progress_folder(self, stream_name: str) -> str:
         return f"{self.root}/progress/{stream_name}"
 
-    def tables(self) -> dict[str, AppendTable | SnapshotTable]:
-        return {
-            name: table
-            for name, table in vars(self).items()
-            if isinstance(table, AppendTable | SnapshotTable)
-        }
+    def report(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/reports/{name}", None, self.file_format)
+
+    def tables(self) -> dict[str, Table]:
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}

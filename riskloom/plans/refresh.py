@@ -1,6 +1,7 @@
 """The quarter-hourly refresh: from bronze to checked gold tables and the online store."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,9 +14,11 @@ from riskloom.operators.risk_rules import RiskRules
 from riskloom.operators.silver import enrich, stage
 from riskloom.operators.velocity import user_velocity
 from riskloom.plans import gold
+from riskloom.plans.assertions import run_assertions
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.session import in_parallel
-from riskloom.sources.tables import SnapshotTable
+
+_log = logging.getLogger(__name__)
 
 
 class BronzeNotFresh(RuntimeError):
@@ -57,9 +60,11 @@ def refresh(
         failed.append("bronze_freshness")
 
     build_layers(lake, bronze, merchants, as_of, rules)
-    failed += run_assertions(bronze, lake.hourly_metrics.read(), lake.assertion_report, as_of)
+    failed += run_assertions(lake, bronze, lake.hourly_metrics.read(), as_of)
     if failed and not checks_only_warn:
         return RefreshOutcome(failed, None)
+    if failed:
+        _log.warning("going on despite failed checks: %s", ", ".join(failed))
     return RefreshOutcome(failed, gold.export_features(lake.features, lake.feature_store, as_of))
 
 
@@ -111,15 +116,3 @@ def publish_layers(lake: Lakehouse, bronze: DataFrame, as_of: datetime) -> list[
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
     return list(relations)
-
-
-def run_assertions(
-    bronze: DataFrame,
-    hourly: DataFrame,
-    report: SnapshotTable,
-    as_of: datetime,
-    extra_checks: Mapping[str, DataFrame] | None = None,
-) -> list[str]:
-    """Store the report of the data assertions, and name those that failed."""
-    report.replace(checks.assertion_report(bronze, stage(bronze), hourly, as_of, extra_checks))
-    return sorted(row.check_name for row in report.read().where("should_error").collect())

@@ -1,41 +1,109 @@
-"""Scoring a table of requests, and keeping the prediction log."""
+"""Scoring requests, recording every call, and keeping the prediction log."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from typing import Literal
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.serving import ServingModel
+from riskloom.operators import feature_store, predictions
 from riskloom.operators.keyed import conform, first_per_key
-from riskloom.operators.predictions import first_predictions, is_complete_request, with_risk_tier
-from riskloom.schemas import PREDICTION
-from riskloom.session import in_parallel, materialize
+from riskloom.operators.predictions import is_complete_request
+from riskloom.plans.lakehouse import Lakehouse
+from riskloom.schemas import PREDICTION, SCORED_CALL
+from riskloom.session import cached, in_parallel, materialize
 from riskloom.sources.tables import AppendTable, SnapshotTable
 
+StoreErrorPolicy = Literal["fail", "fallback"]
+
+_log = logging.getLogger(__name__)
 
-def score_requests(
-    requests: DataFrame,
-    model: ServingModel,
-    store: SnapshotTable,
-    log: AppendTable,
-    refused: AppendTable,
-) -> DataFrame:
-    """Score every complete request, retries included, and return the predictions.
 
-    Requests with a null field are set aside in ``refused``. The log gains each transaction's first
-    prediction unless it has one, so a rerun adds nothing. If the store was never written, all
-    requests are scored on the fallback features.
+@dataclass(frozen=True)
+class Scorer:
+    """A model, the store of its features, and the tables that scoring writes.
+
+    A store that was never written gives the fallback features. One that cannot be read fails the
+    job, as the log would keep such scores for good, unless ``on_store_error`` is ``fallback``.
     """
-    entries = store.read() if store.exists() else None
-    scored = model.score(requests.where(is_complete_request()), entries)
-    predictions = materialize(conform(scored, PREDICTION), "predictions")
-    firsts = first_per_key(predictions, "transaction_id", ["request_id"])
-    in_parallel(
-        requests.sparkSession,
-        lambda: log.append_absent(firsts, "transaction_id"),
-        lambda: refused.append_absent(requests.where(~is_complete_request()), "request_id"),
-    )
-    return predictions
+
+    model: ServingModel
+    store: SnapshotTable
+    calls: AppendTable
+    log: AppendTable
+    refused: AppendTable
+    on_store_error: StoreErrorPolicy = "fail"
+
+    @classmethod
+    def of(
+        cls, lake: Lakehouse, model: ServingModel, on_store_error: StoreErrorPolicy = "fail"
+    ) -> "Scorer":
+        tables = lake.feature_store, lake.calls, lake.predictions, lake.refused_requests
+        return cls(model, *tables, on_store_error)
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """Score every complete request, retries included, and return the predictions.
+
+        Every request is recorded as a call, and those with a null field are also set aside whole.
+        The log gains each transaction's first prediction unless it has one. A rerun adds nothing.
+        """
+        with self.answering(requests) as answers:
+            calls = materialize(answers, "calls")
+        firsts = first_per_key(as_predictions(calls), "transaction_id", ["request_id"])
+        incomplete = requests.where(~is_complete_request())
+        in_parallel(
+            requests.sparkSession,
+            lambda: self.calls.append_absent(calls, "call_id"),
+            lambda: _extend_log(self.log, firsts),
+            lambda: self.refused.append_absent(incomplete, "request_id"),
+        )
+        return as_predictions(calls)
+
+    @contextmanager
+    def answering(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The record of each request as a call, to be written before the block ends."""
+        complete = requests.where(is_complete_request())
+        with ExitStack() as held:
+            entries, store_failed = None, False
+            try:
+                if self.store.exists():
+                    entries = feature_store.requested_entries(self.store.read(), complete)
+                    if self.on_store_error == "fallback":
+                        # Reading ahead tells an error of the store from one of a sink.
+                        held.enter_context(cached(entries))
+            except (PySparkException, Py4JJavaError) as error:
+                if self.on_store_error != "fallback":
+                    raise
+                _log.warning("scoring on default features, as the store failed: %.300s", error)
+                entries, store_failed = None, True
+
+            served = self.model.score(complete, entries).withColumns(
+                {"http_status": F.lit(predictions.SERVED), "store_failed": F.lit(store_failed)}
+            )
+            refused = requests.where(~is_complete_request()).withColumns(
+                {"http_status": F.lit(predictions.REFUSED), "predicted_at": F.col("received_at")}
+            )
+            calls = served.unionByName(refused, allowMissingColumns=True)
+            yield conform(calls.withColumnRenamed("request_id", "call_id"), SCORED_CALL)
+
+
+def as_predictions(calls: DataFrame) -> DataFrame:
+    """The answered ones among a scorer's calls, in the form of the log."""
+    served = predictions.served_calls(calls)
+    return conform(served.withColumnRenamed("call_id", "request_id"), PREDICTION)
 
 
 def log_calls(calls: DataFrame, log: AppendTable) -> None:
     """Add the answers of an online scoring service to the log. The first write per id wins."""
-    entries = with_risk_tier(first_predictions(calls))
-    log.append_absent(conform(entries, PREDICTION), "transaction_id")
+    _extend_log(log, predictions.with_risk_tier(predictions.first_predictions(calls)))
+
+
+def _extend_log(log: AppendTable, firsts: DataFrame) -> None:
+    entries = conform(firsts, PREDICTION).withColumn("writer", F.lit("batch"))
+    log.append_absent(entries, "transaction_id")

@@ -1,16 +1,20 @@
 """Training runs: split, fit, evaluate, save and register."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import as_utc
+from riskloom.functions.times import as_utc, instant
 from riskloom.models import evaluation, forest, labels, stages
 from riskloom.models.forest import ForestParams, NoTrainingData
 from riskloom.models.registry import DEFAULT_MODEL, ModelRegistry, RunFiles
 from riskloom.models.split import stratified_split
+from riskloom.operators.feedback import with_fraud_flag
+from riskloom.operators.known_features import with_known_features
+from riskloom.operators.silver import stage
 from riskloom.operators.velocity import FEATURES
 from riskloom.session import in_parallel, materialize
 
@@ -42,18 +46,48 @@ class Training:
         self._train(run_id, labels.with_confirmed_label(features, bronze, feedback, self.as_of))
         return run_id
 
+    def on_prediction_log(
+        self, log: DataFrame, bronze: DataFrame, feedback: DataFrame, test_from: datetime
+    ) -> str:
+        """Train on the features known at each logged prediction, register it, and name the run.
+
+        Predictions from ``test_from`` on are held out. The run's scores keep the features and the
+        ``served_probability``. If a label is missing from the training rows, it has no model.
+        """
+        run_id = self._run_id("logged")
+        if self.registry.find_run(run_id) is None:
+            entries = with_fraud_flag(log, feedback).select(
+                "transaction_id",
+                "user_id",
+                "predicted_at",
+                F.col("fraud_probability").alias("served_probability"),
+                F.col("is_fraud").cast("int").alias("label"),
+                (F.col("predicted_at") >= instant(test_from)).alias("is_test"),
+            )
+            entries = materialize(entries, "log-entries")
+            split = with_known_features(entries, stage(bronze), "predicted_at")
+            kept = ["transaction_id", *FEATURES, "served_probability"]
+            self._fit(run_id, materialize(split, "split"), kept, needs_both=True)
+        return run_id
+
     def release(self, run_id: str, min_auc: float = stages.MIN_AUC) -> None:
         """Stage the run if its AUC passes, then move the newest staged version to Production."""
         self.registry.apply_gate(min_auc, run_id)
         self.registry.promote(self.model_name)
 
     def results(self, run_id: str) -> DataFrame:
-        """Every user's label, side of the split and score, beside the run's metrics and stage."""
+        """Each example's label, side of the split and score, beside the run's metrics and stage."""
         run = self.registry.find_run(run_id)
         metrics = {name: F.lit(run[name]).cast("double") for name in evaluation.METRICS}
         scores = self.registry.spark.read.parquet(RunFiles(run.run_folder).scores)
         return scores.withColumns({**metrics, "model_stage": F.lit(run.model_stage)})
 
+    def served_auc(self, run_id: str) -> float | None:
+        """For a run on the prediction log, the AUC that the served scores had on its test rows."""
+        held_out = self.results(run_id).where("is_test")
+        served = held_out.withColumn("fraud_probability", F.col("served_probability"))
+        return evaluation.summary(served)["auc_roc"]
+
     def _run_id(self, kind_of_label: str) -> str:
         return f"{self.model_name}-{kind_of_label}-{as_utc(self.as_of):%Y%m%dT%H%M%S}"
 
@@ -62,9 +96,13 @@ class Training:
             return
         examples = materialize(labelled.select("user_id", *FEATURES, "label"), "examples")
         split = materialize(stratified_split(examples, seed=self.params.seed), "split")
-        sizes = split.groupBy("is_test", "label").count().collect()
-        if not sizes:
+        if split.isEmpty():
             raise NoTrainingData("the feature table is empty")
+        self._fit(run_id, split, ["user_id"], needs_both)
+
+    def _fit(self, run_id: str, split: DataFrame, kept: Sequence[str], needs_both: bool) -> None:
+        """``kept`` names the columns to save with the scores, the first being the key."""
+        sizes = split.groupBy("is_test", "label").count().collect()
         class_sizes = [row["count"] for row in sizes if not row.is_test]
         metrics = {
             "train_size": sum(class_sizes),
@@ -73,19 +111,20 @@ class Training:
 
         files = self.registry.new_run_files()
         if needs_both and len(class_sizes) < 2:
-            _save_scores(split.withColumn("fraud_probability", F.lit(None).cast("double")), files)
+            unscored = split.withColumn("fraud_probability", F.lit(None).cast("double"))
+            _save_scores(unscored, kept, files)
         else:
-            model = forest.fit(split, self.params)
+            model = forest.fit(split, self.params, kept[0])
             _, scores = in_parallel(
                 split.sparkSession,
                 lambda: model.save(files.model),
-                lambda: _save_scores(forest.with_probability(split, model), files),
+                lambda: _save_scores(forest.with_probability(split, model), kept, files),
             )
             metrics |= evaluation.summary(scores.where("is_test"))
         self.registry.register(run_id, self.model_name, files, self.params, metrics, self.as_of)
 
 
-def _save_scores(scored: DataFrame, files: RunFiles) -> DataFrame:
-    scores = scored.select("user_id", "label", "is_test", "fraud_probability")
+def _save_scores(scored: DataFrame, kept: Sequence[str], files: RunFiles) -> DataFrame:
+    scores = scored.select(*kept, "label", "is_test", "fraud_probability")
     scores.write.parquet(files.scores)
     return scores.sparkSession.read.schema(scores.schema).parquet(files.scores)

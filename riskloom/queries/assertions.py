@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import checks
+from riskloom.operators import checks, quality
 from riskloom.queries.common import (
     NOW,
     NOW_SQL,
@@ -100,9 +100,9 @@ def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all 13 assertions."""
     return checks.assertion_report(
         read_table(spark, data_dir, "raw_transactions"),
-        staged_payments(spark, data_dir),
         labelled_fraud_rate(spark, data_dir),
         NOW,
+        admitted=quality.passes(),
     )
 
 

@@ -143,7 +143,7 @@ def bronze_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         payments = messages.to_payments(json_topic(spark, data_dir).where(period), "json", schema)
         land(payments, lake.bronze, lake.dead_letters, load_id, NOW)
-    merged = lake.bronze.read_all_columns()
+    merged = lake.bronze.read()
     channel = F.col("channel") if "channel" in merged.columns else F.lit(None).cast("string")
     return (
         merged.withColumn("amount", to_amount())

@@ -1,28 +1,37 @@
 """Reports and alerts for business and fraud analysts."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskloom.functions.times import WEEK
 from riskloom.operators import alerts, estimates, reports
 from riskloom.operators.history import velocity_history
+from riskloom.operators.keyed import conform
 from riskloom.operators.risk_rules import risk_profiles
+from riskloom.operators.velocity import loaded_by
+from riskloom.plans.dashboards import LakeView, publish_reports
+from riskloom.plans.lakehouse import Lakehouse
+from riskloom.plans.refresh import refresh
 from riskloom.queries.common import (
     IS_FRAUD_SQL,
+    NOW,
+    NOW_SQL,
     PROFILES_SQL,
     STAGED_SQL,
     bronze_payments,
     last_midnights,
     mean_amount_sql,
+    past_velocity_sql,
+    rule_tier_sql,
     staged_payments,
 )
 from riskloom.queries.hours import FRAUD_RATES_SQL, hourly_metrics, labelled_fraud_rate
 from riskloom.queries.silver import ENRICHED_SQL, enrich_transactions
 from riskloom.queries.training import CONFIRMED_LABELS_SQL, labelled_features
-from riskloom.queries.users import (
-    RISK_PROFILE_HISTORY_SQL,
-    USER_RISK_FRACTIONAL_SQL,
-    user_risk_profiles,
-)
-from riskloom.session import materialize
+from riskloom.queries.users import USER_RISK_FRACTIONAL_SQL, user_risk_profiles
 from riskloom.sources.files import read_table
 
 
@@ -74,23 +83,81 @@ FROM profiles WHERE risk_tier = 'high' QUALIFY feed_rank <= 100
 
 def risk_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users moved between risk tiers at each daily refresh of the last week."""
-    week = velocity_history(bronze_payments(spark, data_dir), last_midnights(7))
-    tiers = risk_profiles(week).select("feature_updated_at", "user_id", "risk_tier")
-    return reports.tier_changes(materialize(tiers, "profile-history"))
+    times = last_midnights(8)
+    snapshots = velocity_history(bronze_payments(spark, data_dir), times)
+    return reports.tier_changes(risk_profiles(snapshots), times[0], times[-1])
 
 
 RISK_TIER_CHANGES_SQL = f"""
-WITH history AS ({RISK_PROFILE_HISTORY_SQL})
+WITH {STAGED_SQL},
+history AS (
+    SELECT feature_updated_at AS refresh_at, user_id, {rule_tier_sql()} AS risk_tier
+    FROM ({" UNION ALL ".join(map(past_velocity_sql, last_midnights(8)))})
+)
 SELECT refresh_at, coalesce(previous_tier, 'inactive') AS previous_tier,
     coalesce(risk_tier, 'inactive') AS risk_tier, count(*) AS user_count
-FROM (SELECT feature_updated_at AS refresh_at, user_id, risk_tier FROM history)
-FULL JOIN (
-    SELECT feature_updated_at + INTERVAL 1 DAY AS refresh_at, user_id, risk_tier AS previous_tier
-    FROM history WHERE feature_updated_at < (SELECT max(feature_updated_at) FROM history)
+FROM history FULL JOIN (
+    SELECT refresh_at + INTERVAL 1 DAY AS refresh_at, user_id, risk_tier AS previous_tier
+    FROM history
 ) USING (refresh_at, user_id)
+WHERE refresh_at BETWEEN {NOW_SQL} - INTERVAL 6 DAYS AND {NOW_SQL}
 GROUP BY 1, 2, 3
 """
 
+_DASHBOARD_ITEMS = {
+    "transaction_overview": (
+        "'overview' AS dashboard",
+        "event_date AS item",
+        "total_amount AS amount",
+    ),
+    "risk_tier_summary": ("'tiers' AS dashboard", "risk_tier AS item", "max_amount AS amount"),
+    "risk_feed": (
+        "'feed' AS dashboard",
+        "user_id AS item",
+        "max_amount_30d AS amount",
+        "tx_count_30d AS tx_count",
+    ),
+}
+
+_DASHBOARD_ROW = """as_of timestamp, dashboard string, item string, tx_count bigint,
+    amount decimal(38,2), user_count bigint, feed_rank int, last_tx_at timestamp"""
+
+
+def gold_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three business dashboards from stored gold, as refreshed a week ago and again now."""
+    lake = Lakehouse.scratch(spark, "dashboards")
+    merchants, schema = read_table(spark, data_dir, "merchants"), StructType.fromDDL(_DASHBOARD_ROW)
+    items = []
+    for as_of in (NOW - WEEK, NOW):
+        landed = loaded_by(bronze_payments(spark, data_dir), as_of)
+        refresh(lake, landed, merchants, as_of, checks_only_warn=True)
+        for name, rows in publish_reports(LakeView(lake, as_of), list(_DASHBOARD_ITEMS)).items():
+            items.append(conform(rows.selectExpr("*", *_DASHBOARD_ITEMS[name]), schema))
+    return reduce(DataFrame.union, items)
+
+
+def _dashboards_sql(time: datetime) -> str:
+    as_of = f"TIMESTAMP '{time:%Y-%m-%d}'"
+    return f"""(
+    WITH profiles AS (SELECT *, {rule_tier_sql()} AS risk_tier FROM ({past_velocity_sql(time)}))
+    SELECT {as_of} AS as_of, 'overview' AS dashboard, event_date::VARCHAR AS item,
+        count(*) AS tx_count, sum(amount) AS amount, NULL::BIGINT AS user_count,
+        NULL::INTEGER AS feed_rank, NULL::TIMESTAMP AS last_tx_at
+    FROM staged WHERE loaded_at <= {as_of} GROUP BY event_date
+    UNION ALL
+    SELECT {as_of}, 'tiers', risk_tier, sum(tx_count_30d)::BIGINT, max(max_amount_30d), count(*),
+        NULL, NULL
+    FROM profiles GROUP BY risk_tier
+    UNION ALL
+    SELECT {as_of}, 'feed', user_id, tx_count_30d, max_amount_30d, NULL,
+        (row_number() OVER (ORDER BY last_tx_at DESC, user_id))::INTEGER AS place, last_tx_at
+    FROM profiles WHERE risk_tier = 'high' QUALIFY place <= 100)"""
+
+
+GOLD_DASHBOARDS_SQL = f"""
+WITH {STAGED_SQL} FROM {_dashboards_sql(NOW - WEEK)} UNION ALL FROM {_dashboards_sql(NOW)}
+"""
+
 
 def rule_tier_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each rule-based tier singles out users with confirmed fraud."""

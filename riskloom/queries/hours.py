@@ -1,13 +1,17 @@
 """Per-hour gold results, and the jobs that keep them current."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import DAY, instant
 from riskloom.operators import estimates, hourly
+from riskloom.operators.messages import DEAD_LETTER_TOPIC
 from riskloom.operators.velocity import loaded_by
 from riskloom.plans import gold
+from riskloom.plans.chain import feed_to_hours
 from riskloom.plans.lakehouse import Lakehouse
 from riskloom.queries.common import (
     IS_FRAUD_SQL,
@@ -19,6 +23,8 @@ from riskloom.queries.common import (
     staged_payments,
     until_drained,
 )
+from riskloom.session import new_work_folder
+from riskloom.sources import catalog
 from riskloom.sources.files import read_table, stream_table
 from riskloom.streaming.live_tables import start_hourly_metrics
 
@@ -42,7 +48,7 @@ WITH {STAGED_SQL} SELECT {_METRICS_SQL}, 0::DOUBLE AS fraud_rate FROM staged GRO
 
 def latest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of the 24 newest hours, newest first."""
-    return hourly.latest_hours(staged_payments(spark, data_dir), NOW)
+    return hourly.latest_hours(bronze_payments(spark, data_dir), NOW)
 
 
 LATEST_HOURS_SQL = f"""
@@ -134,3 +140,28 @@ LABELLED_FRAUD_RATE_SQL = f"WITH {FRAUD_RATES_SQL} SELECT * FROM fraud_rates"
 def hourly_distincts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and merchants per hour."""
     return estimates.hourly_distincts(staged_payments(spark, data_dir))
+
+
+def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly gold table after each of two deliveries of the feed, beside the dead letters.
+
+    Bronze lies apart from gold, and is registered as a SQL table before it has any rows.
+    """
+    lake = Lakehouse(spark, new_work_folder(spark, "gold"), bronze=new_work_folder(spark, "bronze"))
+    catalog.register_table(lake.bronze, f"bronze_transactions_{uuid.uuid4().hex}")
+    feed = read_table(spark, data_dir, "payment_feed")
+    is_early = F.col("received_at") < instant(NOW - DAY)
+
+    def after_delivery(number: int, lines: DataFrame, time: datetime) -> DataFrame:
+        feed_to_hours(lake, lines, f"delivery-{number}", time)
+        refused = lake.messages.read().where(F.col("topic") == DEAD_LETTER_TOPIC)
+        hours = lake.hourly_metrics.read().drop("fraud_rate")
+        return hours.select(
+            F.lit(number).alias("round_no"),
+            "*",
+            F.lit(refused.count()).cast("long").alias("refused_count"),
+            F.lit(lake.dead_letters.read().count()).cast("long").alias("rejected_count"),
+        )
+
+    first = after_delivery(1, feed.where(is_early), NOW - DAY)
+    return first.unionByName(after_delivery(2, feed.where(~is_early), NOW))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import WEEK, instant
+from riskloom.functions.times import DAY, WEEK, instant
 from riskloom.models import evaluation, stages
-from riskloom.operators import audits, messages, predictions
+from riskloom.models.inputs import model_inputs
+from riskloom.operators import audits, messages, predictions, serving_metrics
 from riskloom.operators.feedback import with_fraud_flag
 from riskloom.operators.risk_rules import risk_profiles
 from riskloom.plans.chain import messages_to_scores
 from riskloom.plans.lakehouse import Lakehouse
-from riskloom.plans.scoring import log_calls, score_requests
+from riskloom.plans.scoring import Scorer, log_calls
+from riskloom.plans.training import Training
 from riskloom.queries.common import (
     CALLS_SQL,
     IS_FRAUD_SQL,
@@ -26,13 +28,15 @@ from riskloom.queries.common import (
 )
 from riskloom.queries.training import train_confirmed_model
 from riskloom.session import materialize
-from riskloom.sources.files import read_table, stream_table
+from riskloom.sources.files import read_table, stream_table, streams_in_order
 from riskloom.streaming.scoring import start_scoring
 
+_MAX_REQUESTS_PER_BATCH = 20_000_000
+
 _RESPONSE = ("user_id", "fraud_probability", "risk_tier", "model_version", "feature_source")
 
 
-def _ready_to_score(spark: SparkSession, data_dir: str) -> Lakehouse:
+def ready_to_score(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A lakehouse with the given feature store, and a model of confirmed fraud in Production."""
     lake = Lakehouse.scratch(spark, "scoring")
     lake.feature_store.replace(read_table(spark, data_dir, "feature_cache"))
@@ -42,29 +46,28 @@ def _ready_to_score(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and log the requests with the production model, and return the responses."""
-    lake = _ready_to_score(spark, data_dir)
-    scored = score_requests(
-        read_table(spark, data_dir, "score_requests"),
-        lake.models.load(),
-        lake.feature_store,
-        lake.predictions,
-        lake.refused_requests,
-    )
+    lake = ready_to_score(spark, data_dir)
+    scorer = Scorer.of(lake, lake.models.load())
+    scored = scorer.score(read_table(spark, data_dir, "score_requests"))
     return predictions.as_reported(scored.select("request_id", "transaction_id", *_RESPONSE))
 
 
+def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the requests, and report per five minutes from the calls and the log that it stored."""
+    lake = ready_to_score(spark, data_dir)
+    model = lake.models.load()
+    Scorer.of(lake, model).score(read_table(spark, data_dir, "score_requests"))
+    return serving_metrics.overview(lake.calls.read(), lake.predictions.read(), model.version)
+
+
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the requests as a stream, and return the prediction log."""
-    lake = _ready_to_score(spark, data_dir)
-    # The files of a stored table have no order, so the backlog is ordered as a single batch.
-    start_scoring(
-        stream_table(spark, data_dir, "score_requests", files_per_batch=None),
-        lake.models.load(),
-        lake.feature_store,
-        lake.predictions,
-        lake.refused_requests,
-        until_drained(lake, "scoring"),
-    ).awaitTermination()
+    """Score the requests as a stream, in several batches by rising id, and return the log."""
+    lake = ready_to_score(spark, data_dir)
+    scorer = Scorer.of(lake, lake.models.load())
+    requests = read_table(spark, data_dir, "score_requests")
+    rows_per_batch = min(_MAX_REQUESTS_PER_BATCH, requests.count() // 3 + 1)
+    for stream in streams_in_order(requests, "request_id", rows_per_batch):
+        start_scoring(stream, scorer, until_drained(lake, "scoring")).awaitTermination()
     return lake.predictions.read().select(
         "transaction_id", "request_id", *_RESPONSE, "predicted_at"
     )
@@ -236,6 +239,47 @@ GROUP BY 1, 2, 3, 4
 """
 
 
+def retrain_from_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on what was known at each logged prediction, holding out the last three days.
+
+    Each entry's inputs and new score stand beside the held-out AUC of the new and served scores.
+    """
+    training = Training(Lakehouse.scratch(spark, "retraining").models, NOW)
+    run_id = training.on_prediction_log(
+        predictions.first_predictions(read_table(spark, data_dir, "serving_log")),
+        bronze_payments(spark, data_dir),
+        read_table(spark, data_dir, "fraud_labels"),
+        test_from=NOW - 3 * DAY,
+    )
+    training.registry.apply_gate(run_id=run_id)
+    return training.results(run_id).select(
+        "transaction_id",
+        *(value.alias(name) for name, value in model_inputs().items()),
+        "label",
+        "is_test",
+        "fraud_probability",
+        "auc_roc",
+        F.lit(training.served_auc(run_id)).cast("double").alias("served_auc"),
+    )
+
+
+INPUTS_AT_PREDICTION_SQL = f"""
+WITH {STAGED_SQL}, {_LABELLED_LOG_SQL}
+SELECT entry.transaction_id, count(amount)::DOUBLE AS tx_count_30d,
+    coalesce({mean_amount_sql(count="count(amount)")}, 0)::DOUBLE AS avg_amount_30d,
+    coalesce(stddev_samp(amount), 0) AS stddev_amount_30d,
+    coalesce(max(amount), 0)::DOUBLE AS max_amount_30d,
+    if(tx_count_30d = 0, 1, count(DISTINCT device_id))::DOUBLE AS unique_devices_30d,
+    if(tx_count_30d = 0, 1, count(DISTINCT country))::DOUBLE AS unique_countries_30d,
+    count(*) FILTER (is_international) / greatest(tx_count_30d, 1) AS intl_tx_ratio_30d,
+    count(*) FILTER (amount > 2000) / greatest(tx_count_30d, 1) AS high_amount_ratio_30d,
+    positive::INTEGER AS label, predicted_at >= '2024-01-29' AS is_test
+FROM labelled AS entry LEFT JOIN staged ON entry.user_id = staged.user_id
+    AND loaded_at <= predicted_at AND event_at >= predicted_at - INTERVAL 30 DAYS
+GROUP BY entry.transaction_id, positive, predicted_at
+"""
+
+
 def rule_vs_model_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' rule-based tiers against the tier of their latest model score."""
     profiles = risk_profiles(current_features(spark, data_dir))

@@ -17,6 +17,7 @@ from riskloom.queries.common import (
     bronze_payments,
     current_features,
 )
+from riskloom.session import materialize
 from riskloom.sources.files import read_table
 
 
@@ -84,7 +85,8 @@ labelled AS (
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with their confirmed label, split 80/20 within each label."""
-    return split.stratified_split(labelled_features(spark, data_dir).select("user_id", "label"))
+    users = labelled_features(spark, data_dir).select("user_id", "label")
+    return split.stratified_split(materialize(users, "labelled-users"))
 
 
 STRATIFIED_SPLIT_SQL = f"""

@@ -1,12 +1,18 @@
 """Stored folders as SQL tables. Registering copies no data, and date filters prune partitions."""
 
-from urllib.parse import unquote
+from collections.abc import Sequence
+from typing import TYPE_CHECKING
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.sources.tables import AppendTable
+from riskloom.sources.folder import Folder
 
+if TYPE_CHECKING:
+    from riskloom.sources.tables import AppendTable
+
+_REGISTERED = "_registered"
 _PARTITIONS_PER_STATEMENT = 1_000
 
 
@@ -20,10 +26,10 @@ def register_folder(
         spark.catalog.recoverPartitions(name)
 
 
-def register_table(table: AppendTable, name: str) -> None:
+def register_table(table: "AppendTable", name: str) -> None:
     """Make the complete loads of ``table`` the external table ``name``.
 
-    Loads that are added later appear when the table is registered again.
+    The table remembers the name, so later loads and rewrites by any job on this catalog show too.
     """
     spark = table.spark
     layout = [StructField(column, StringType()) for column in table.LAYOUT_COLUMNS]
@@ -34,10 +40,34 @@ def register_table(table: AppendTable, name: str) -> None:
         f"CREATE TABLE {name} ({columns}) USING {table.file_format} "
         f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(table.folder.qualified_path())}"
     )
-    partitions = [_partition_clause(folder) for folder in table.folders()]
+    table.folder.note(f"{_REGISTERED}/as-{quote(name, safe='')}", [name])
+    _add_partitions(spark, name, table.folders())
+
+
+def update_registered(table: "AppendTable", load_id: str | None = None) -> None:
+    """Bring the table's names up to date with one new load, or with everything."""
+    spark, notes = table.spark, Folder(table.spark, table.folder.uri(_REGISTERED))
+    for name in (notes.read_lines(note)[0] for note in notes.names()):
+        if _location(spark, name) != table.folder.qualified_path():
+            continue
+        if load_id and set(table.schema.names) <= set(spark.table(name).columns):
+            _add_partitions(spark, name, table.folders(lambda load: load == load_id))
+        else:
+            register_table(table, name)
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return Folder(spark, details["Location"]).qualified_path() if "Location" in details else None
+
+
+def _add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    partitions = [_partition_clause(folder) for folder in folders]
     for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
         clauses = " ".join(partitions[start : start + _PARTITIONS_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {name} ADD {clauses}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
 
 
 def _unregister(spark: SparkSession, name: str) -> None:

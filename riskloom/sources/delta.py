@@ -1,21 +1,24 @@
-"""A Delta Lake table as a sink, for clusters that have the ``delta-spark`` package."""
+"""A Delta Lake table in the place of an append table, given the ``delta-spark`` package."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.keyed import absent_from
+from riskloom.sources.folder import Folder
 from riskloom.sources.tables import STREAM_LOADS
 
 _SCHEME = "delta:"
 
 
 @dataclass(frozen=True)
-class DeltaSink:
+class DeltaTable:
     path: str
     partition_columns: tuple[str, ...] = ()
 
     @classmethod
-    def from_url(cls, location: str, *partition_columns: str) -> "DeltaSink | None":
+    def from_url(cls, location: str, *partition_columns: str) -> "DeltaTable | None":
         """The table in ``delta:<path>``, or None for other locations."""
         if not location.startswith(_SCHEME):
             return None
@@ -26,6 +29,15 @@ class DeltaSink:
             self.path, "delta", "append", list(self.partition_columns), **write_options(load_id)
         )
 
+    def append_absent(self, rows: DataFrame, key: str, load_prefix: str = "") -> None:
+        """Store the rows whose key is not stored yet. Two such calls must not overlap in time."""
+        if Folder(rows.sparkSession, self.path).exists() and key in self.read().columns:
+            rows = absent_from(rows, self.read(), key)
+        self.append(rows, load_prefix + uuid.uuid4().hex)
+
+    def read(self) -> DataFrame:
+        return SparkSession.active().read.load(self.path, "delta")
+
 
 def write_options(load_id: str) -> dict[str, str]:
     """Let new columns in, and have Delta skip a load or stream batch that it holds already."""

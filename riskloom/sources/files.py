@@ -1,12 +1,17 @@
 """Input tables in files, read in one go or as a stream, always with a declared schema."""
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from riskloom import schemas
+from riskloom.session import new_work_folder
 from riskloom.sources.folder import Folder
-from riskloom.sources.tables import is_rewritten
+from riskloom.sources.tables import holds_loads
 
 INPUT_TABLES = {
     "raw_transactions": schemas.RAW_PAYMENT,
@@ -58,19 +63,37 @@ def stream_files(
     schema: StructType,
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Follow the Parquet files at or below ``path``, oldest first, in batches of limited size.
+    """Follow the Parquet files at or below ``path``, oldest first, in batches of limited size."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        # A file stream takes a single file only in the form of a pattern.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    elif holds_loads(folder):
+        raise ValueError(f"{path} also holds unfinished and replaced files; use follow_table")
+    return file_stream_reader(spark, schema, files_per_batch).parquet(path)
+
+
+def streams_in_order(rows: DataFrame, order_by: str, rows_per_batch: int) -> Iterator[DataFrame]:
+    """Replay stored rows, whose files have no order, in rising ranges of about ``rows_per_batch``.
 
-    The folder may be that of an append table: what compaction rewrites is not delivered again.
+    Each stream offers the next range. Drained in turn with the same progress folder, they act as
+    one stream with a range per batch.
     """
+    spark, folder = rows.sparkSession, new_work_folder(rows.sparkSession, "ordered")
+    ranges = max(math.ceil(rows.count() / rows_per_batch), 1)
+    ranged = rows.repartitionByRange(ranges, order_by).withColumn("range", F.spark_partition_id())
+    ranged.write.partitionBy("range").parquet(folder)
+    for number in range(ranges):
+        yield file_stream_reader(spark, rows.schema, None).parquet(f"{folder}/range={{{number}}}")
+
+
+def file_stream_reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
     # By default Spark would silently skip a file that is moved in with a date over a week old.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, path).is_file():
-        # A file stream takes a single file only in the form of a pattern.
-        parent, separator, name = path.rpartition("/")
-        path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path).where(~is_rewritten(F.col("_metadata.file_path")))
+    return reader if files_per_batch is None else reader.options(maxFilesPerTrigger=files_per_batch)
 
 
 def read_merchant_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file-system calls that tables need, made through Hadoop so any Spark URI works."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from functools import cached_property
@@ -25,6 +26,9 @@ class Folder:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def is_same(self, other: "Folder") -> bool:
+        return self.qualified_path() == other.qualified_path()
+
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._hadoop_path(self.uri(relative)))
 
@@ -54,6 +58,18 @@ class Folder:
         with closing(self._file_system.create(path, False)) as stream:
             stream.write("\n".join(lines).encode())
 
+    def note(self, relative: str, lines: Iterable[str]) -> None:
+        """Create a small text file unless it exists. No reader sees it half written."""
+        if not self.exists(relative):
+            parent, separator, _ = relative.rpartition("/")
+            draft = f"{parent}{separator}.{uuid.uuid4().hex}"
+            self.write_lines(draft, lines)
+            self._file_system.rename(*(self._hadoop_path(self.uri(p)) for p in (draft, relative)))
+
+    def make_folder(self, relative: str) -> None:
+        if not self._file_system.mkdirs(self._hadoop_path(self.uri(relative))):
+            raise OSError(f"cannot create {self.uri(relative)}")
+
     def _list(self, uris: Iterable[str]) -> list[str]:
         # Paths cross to and from the JVM as one text, as a call for each would take minutes.
         jvm = self._spark._jvm

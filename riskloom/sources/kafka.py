@@ -24,10 +24,16 @@ _MESSAGE_COLUMNS = {
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic on a cluster of brokers. Without a ``name``, each row written names its own."""
+    """A topic on a cluster of brokers. Without a ``name``, each row written names its own.
+
+    By default a reader loses nothing: its first run starts at the oldest message, and it fails if
+    messages expire before it has read them.
+    """
 
     servers: str
     name: str | None = None
+    starting_offsets: str = "earliest"
+    fail_on_data_loss: bool = True
 
     @classmethod
     def from_url(cls, location: str) -> "Topic | None":
@@ -38,15 +44,14 @@ class Topic:
         return cls(servers, name or None)
 
     def source_options(self, messages_per_batch: int = MESSAGES_PER_BATCH) -> dict[str, str]:
-        """A first run starts at the newest message, and expired offsets don't stop a later one."""
         if self.name is None:
             raise ValueError("a topic needs a name to be read")
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "latest",
+            "startingOffsets": self.starting_offsets,
             "maxOffsetsPerTrigger": str(messages_per_batch),
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
 
     def stream(

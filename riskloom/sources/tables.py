@@ -1,11 +1,13 @@
 """Two folder conventions that make plain Spark writes safe to stop and to repeat.
 
-Every write goes to a folder of its own and counts once Spark has put ``_SUCCESS`` there. Nothing
+Every write goes to a folder of its own and counts once it is marked with ``_SUCCESS``. No data
 is overwritten, renamed or deleted, so a reader never sees half a write, a stopped job leaves the
 table as it was, and object stores need no atomic rename. ``obsolete_folders`` tells a retention
 policy what it may remove.
 """
 
+import hashlib
+import json
 import re
 import time
 import uuid
@@ -13,16 +15,18 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.operators.keyed import absent_from, conform, last_per_key, not_replaced, upsert
+from riskloom.sources import catalog
 from riskloom.sources.folder import Folder, is_hidden
 
 STREAM_LOADS = "stream-"
+REWRITES = "rewrite-"
 
 _SUCCESS = "_SUCCESS"
 _REPLACES = "_REPLACES"
-_REWRITE = "rewrite-"
+_ADDED_COLUMNS = "_columns"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -37,6 +41,9 @@ class AppendTable:
 
     Files lie under ``load_id=<name>/attempt=<n>/[<partition column>=<value>/]``. Different loads
     may be written at the same time, and later ones may bring further columns.
+
+    Rebalancing a load gathers a small partition into one file and splits a large one. A table whose
+    loads come in well-sized tasks can do without that shuffle.
     """
 
     LAYOUT_COLUMNS = ("load_id", "attempt")
@@ -48,36 +55,44 @@ class AppendTable:
         schema: StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
         self.partition_columns = [partition_by] if partition_by else []
         self.file_format = file_format
+        self._declared = schema
+        self._rebalance = rebalance
+        self._added = Folder(spark, self.folder.uri(_ADDED_COLUMNS))
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, then those that loads have added."""
+        notes = (self._added.read_lines(name)[0] for name in self._added.names())
+        return StructType([*self._declared, *(StructField.fromJson(json.loads(n)) for n in notes)])
 
     def at(self, path: str) -> "AppendTable":
         """A table like this one in another place."""
-        partition_by = next(iter(self.partition_columns), None)
-        return AppendTable(self.spark, path, self.schema, partition_by, self.file_format)
+        layout = next(iter(self.partition_columns), None), self.file_format, self._rebalance
+        return AppendTable(self.spark, path, self._declared, *layout)
 
     def append(self, rows: DataFrame, load_id: str, rebalance: bool = True) -> None:
-        """Store ``rows``, unless a load of this name is complete already.
-
-        Rebalancing gathers a small partition into one file and splits a large one. Input that is
-        already laid out by date can do without that shuffle.
-        """
-        if not _LOAD_ID.fullmatch(load_id) or load_id.startswith(_REWRITE):
+        """Store ``rows``, unless a load of this name is complete already."""
+        if not _LOAD_ID.fullmatch(load_id) or load_id.startswith(REWRITES):
             raise ValueError(f"{load_id!r} cannot be the name of a load")
         if not self._has_load(load_id):
-            laid_out = rows.hint("rebalance", *self.partition_columns) if rebalance else rows
-            self._write(laid_out, _new_attempt(load_id))
+            self._note_added_columns(rows.schema)
+            if rebalance and self._rebalance:
+                rows = rows.hint("rebalance", *self.partition_columns)
+            self._write(rows, _new_attempt(load_id))
+        catalog.update_registered(self, load_id)
 
     def append_absent(self, rows: DataFrame, key: str, load_prefix: str = "") -> None:
         """Store the rows whose key is not stored yet. Two such calls must not overlap in time.
 
         If a key is only ever written under one ``load_prefix``, other loads are not searched.
         """
-        searched = self.folders(lambda load_id: load_id.startswith((load_prefix, _REWRITE)))
+        searched = self.folders(lambda load_id: load_id.startswith((load_prefix, REWRITES)))
         stored = self.read(StructType([rows.schema[key]]), searched)
         self.append(absent_from(rows, stored, key), load_prefix + _unique_name())
 
@@ -94,26 +109,30 @@ class AppendTable:
             for name in self._replaced()
             if _load_of(name) in present or not name.startswith(f"load_id={STREAM_LOADS}")
         }
-        attempt = _new_attempt(_REWRITE + _next_number(present, f"load_id={_REWRITE}"))
+        attempt = _new_attempt(REWRITES + _next_number(present, f"load_id={REWRITES}"))
         self.folder.write_lines(f"{attempt}/{_REPLACES}", sorted(replaced))
         self._write(rows, attempt)
+        catalog.update_registered(self)
 
     def read(
         self, schema: StructType | None = None, folders: Sequence[str] | None = None
     ) -> DataFrame:
-        """The declared columns, or those of ``schema``. Loads that lack a column give null."""
+        """All columns, or those of ``schema``. Loads that lack a column give null."""
         schema = schema or self.schema
         folders = self.folders() if folders is None else folders
         return conform(self.scan(folders, schema), schema)
 
-    def read_all_columns(self) -> DataFrame:
-        """Like :meth:`read`, with every column of any load. This opens each file's footer."""
-        return self.scan(self.folders()).drop(*self.LAYOUT_COLUMNS)
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load as they were written, until its files are retired."""
+        return self.read(folders=list(self._complete_attempts([f"load_id={load_id}"])))
 
     def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows in ``folders``, with the layout columns that say where each one lies."""
         if not folders:
-            return conform(self.spark.range(0), schema or self.schema).limit(0)
+            schema = schema or self.schema
+            unlisted = (name for name in self.partition_columns if name not in schema.names)
+            columns = [*schema, *(StructField(name, StringType()) for name in unlisted)]
+            return conform(self.spark.range(0), StructType(columns)).limit(0)
         reader = self.spark.read.format(self.file_format)
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
         paths = [self.folder.uri(folder) for folder in folders]
@@ -128,6 +147,21 @@ class AppendTable:
         replaced = sorted(self._replaced())
         return [self.folder.uri(name) for name in replaced if self.folder.exists(name)]
 
+    def newest_rewrite(self) -> tuple[str, set[str]]:
+        """The newest complete rewrite, if any, and what it and all before it have replaced."""
+        rewrites = [load for load in self.folder.names() if load.startswith(f"load_id={REWRITES}")]
+        for load in reversed(rewrites):
+            for attempt in self._complete_attempts([load]):
+                return load, set(self.folder.read_lines(f"{attempt}/{_REPLACES}"))
+        return "", set()
+
+    def _note_added_columns(self, offered: StructType) -> None:
+        """Readers learn of new columns from these notes, without opening any data file."""
+        known = {name.lower() for name in [*self.schema.names, *self.partition_columns]}
+        for field in offered.toNullable():
+            if (name := field.name.lower()) not in known:
+                self._added.note(hashlib.sha256(name.encode()).hexdigest(), [field.json()])
+
     def _folders_by_load(
         self, is_wanted: Callable[[str], bool] = lambda load_id: True
     ) -> dict[str, list[str]]:
@@ -150,12 +184,7 @@ class AppendTable:
         return not load_id.startswith(STREAM_LOADS) and load in self._replaced()
 
     def _replaced(self) -> set[str]:
-        """What the newest complete rewrite, and all before it, have replaced."""
-        rewrites = [load for load in self.folder.names() if load.startswith(f"load_id={_REWRITE}")]
-        for load in reversed(rewrites):
-            for attempt in self._complete_attempts([load]):
-                return set(self.folder.read_lines(f"{attempt}/{_REPLACES}"))
-        return set()
+        return self.newest_rewrite()[1]
 
     def _complete_attempts(self, loads: Sequence[str]) -> dict[str, list[str]]:
         """The first complete attempt of each load that has one, with the names inside it."""
@@ -170,8 +199,10 @@ class AppendTable:
         return names
 
     def _write(self, rows: DataFrame, attempt: str) -> None:
-        writer = _writer(rows, self.file_format).partitionBy(*self.partition_columns)
-        writer.save(self.folder.uri(attempt))
+        writer = _writer(rows, self.file_format, mark_success=False)
+        writer.partitionBy(*self.partition_columns).save(self.folder.uri(attempt))
+        # A folder, unlike a file, can be asked for by the path pattern of a stream.
+        self.folder.make_folder(f"{attempt}/{_SUCCESS}")
 
 
 class SnapshotTable:
@@ -218,11 +249,11 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> None:
         self._complete(self._next_version("full"), rows)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, retain: Column | None = None) -> None:
         """Write a full version in which ``rows`` replace the stored rows of their keys.
 
         The table takes on the columns of ``rows``: kept rows lose the columns that are gone and
-        get null in the new ones.
+        get null in the new ones. With ``retain``, only stored rows that meet it are kept.
         """
         if not self.exists():
             self.replace(rows)
@@ -231,7 +262,8 @@ class SnapshotTable:
         old, path = self.read(), self._next_version("full")
         _writer(rows, self.file_format, mark_success=False).save(path)
         new = self.spark.read.load(path, self.file_format, rows.schema)
-        self._complete(path, not_replaced(old, new, self.key))
+        retained = old if retain is None else old.where(retain)
+        self._complete(path, not_replaced(retained, new, self.key))
 
     def patch(self, rows: DataFrame) -> None:
         """Upsert a few rows with the table's own columns, without rewriting the others."""
@@ -264,9 +296,9 @@ class SnapshotTable:
         self._known_schema = {full_version: rows.schema}
 
 
-def is_rewritten(file_path: Column) -> Column:
-    """Whether a file only repeats rows that an append table had before."""
-    return file_path.contains(f"/load_id={_REWRITE}")
+def holds_loads(folder: Folder) -> bool:
+    """Whether a folder is that of an append table."""
+    return any(name.startswith("load_id=") for name in folder.names())
 
 
 def _writer(rows: DataFrame, file_format: str, mark_success: bool = True) -> DataFrameWriter:

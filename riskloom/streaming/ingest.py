@@ -12,8 +12,9 @@ from riskloom.functions.times import utc_now
 from riskloom.operators import quality
 from riskloom.operators.silver import enrich, stage
 from riskloom.plans.ingest import land
+from riskloom.session import cached
 from riskloom.sources.tables import Sink
-from riskloom.streaming.runner import Batch, Progress, cached, start_appending
+from riskloom.streaming.runner import Batch, Progress, start_appending
 
 
 def start_ingest(
@@ -37,6 +38,11 @@ def start_ingest(
     return start_appending(payments, write, progress)
 
 
+def start_copying(rows: DataFrame, sink: Sink, progress: Progress) -> StreamingQuery:
+    """Pass a stream on unchanged, such as a followed table to its replica or to a topic."""
+    return start_appending(rows, lambda batch: sink.append(batch.rows, batch.load_id), progress)
+
+
 def start_enriching(
     payments: DataFrame, merchants: Callable[[], DataFrame], sink: Sink, progress: Progress
 ) -> StreamingQuery:

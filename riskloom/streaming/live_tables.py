@@ -1,108 +1,82 @@
 """Streams that keep a stored table of metrics current.
 
-By default no window ever closes, so a row reaches its own however late it comes, and state grows
-with the history. ``max_lateness`` closes windows that far behind the newest row, which bounds the
-state; rows that come later still are then left to the batch jobs.
+No window ever closes, so a row reaches its own however late or early it is dated. The price is
+that state grows with the history.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.money import mean_amount, total_amount
+from riskloom.functions.money import TOTAL_TYPE
 from riskloom.functions.tiers import HIGH_AMOUNT
-from riskloom.functions.times import HOUR, SECOND
 from riskloom.operators import alerts, quality, serving_metrics
-from riskloom.operators.checks import CLOCK_TOLERANCE
 from riskloom.operators.hourly import hour_bucket
-from riskloom.operators.risk_rules import RiskRules, risk_profiles
 from riskloom.operators.silver import stage
 from riskloom.operators.velocity import in_lookback
 from riskloom.sources.tables import SnapshotTable
+from riskloom.sources.totals import TotalsTable
 from riskloom.streaming.runner import Progress, start_updating
 from riskloom.streaming.totals import start_totals
 
 
 def start_hourly_metrics(
-    payments: DataFrame,
-    table: SnapshotTable,
-    progress: Progress,
-    max_lateness: timedelta | None = None,
+    payments: DataFrame, table: TotalsTable, progress: Progress
 ) -> StreamingQuery:
     """Keep the hourly payment metrics in ``table``, by ``hour_bucket``."""
-    staged = stage(quality.as_bronze(payments)).withColumn("hour_bucket", hour_bucket())
-    if max_lateness is not None:
-        # One payment from a wrong clock would close every hour, so those are left out.
-        plausible = staged.where(F.col("event_at") <= F.col("loaded_at") + CLOCK_TOLERANCE)
-        staged = _closing(plausible, "hour_bucket", max_lateness + HOUR)
-    mean = mean_amount(F.col("total_amount"), F.col("tx_count"))
     return start_totals(
-        staged,
-        totals={
-            "tx_count": F.count("*"),
-            "total_amount": total_amount(),
-            "intl_count": F.count_if("is_international"),
-            "high_risk_count": F.count_if(F.col("amount") > HIGH_AMOUNT),
+        stage(quality.as_bronze(payments)).withColumn("hour_bucket", hour_bucket()),
+        increments={
+            "tx_count": F.lit(1),
+            "total_amount": F.col("amount").cast(TOTAL_TYPE),
+            "intl_count": _one_if(F.col("is_international")),
+            "high_risk_count": _one_if(F.col("amount") > HIGH_AMOUNT),
         },
         distinct={"unique_users": "user_id", "unique_merchants": "merchant_id"},
-        finish=lambda hours: hours.withColumn("avg_amount", mean),
         table=table,
         progress=progress,
     )
 
 
 def start_user_risk(
-    payments: DataFrame,
-    table: SnapshotTable,
-    progress: Progress,
-    as_of: datetime,
-    rules: RiskRules = RiskRules(),
+    payments: DataFrame, table: TotalsTable, progress: Progress, as_of: datetime
 ) -> StreamingQuery:
-    """Keep each user's activity counts and rule-based tier in ``table``, by ``user_id``.
+    """Keep each user's activity counts in ``table``, by ``user_id``. Reading it adds the tier.
 
     The lookback opens 30 days before ``as_of`` and stays there, so payments are added as they
     arrive but don't age out. The gold profiles remain the record of the sliding 30 days.
     """
     return start_totals(
         stage(in_lookback(quality.as_bronze(payments), as_of)),
-        totals={
-            "tx_count_30d": F.count("*"),
-            "intl_tx_count_30d": F.count_if("is_international"),
-            "high_amount_count_30d": F.count_if(F.col("amount") > HIGH_AMOUNT),
-            "last_tx_at": F.max("event_at"),
+        increments={
+            "tx_count_30d": F.lit(1),
+            "intl_tx_count_30d": _one_if(F.col("is_international")),
+            "high_amount_count_30d": _one_if(F.col("amount") > HIGH_AMOUNT),
+            "last_tx_at": F.col("event_at"),
         },
         distinct={"unique_devices_30d": "device_id", "unique_countries_30d": "country"},
-        finish=lambda users: risk_profiles(users, rules),
         table=table,
         progress=progress,
     )
 
 
 def start_serving_metrics(
-    calls: DataFrame,
-    table: SnapshotTable,
-    progress: Progress,
-    max_lateness: timedelta | None = None,
+    calls: DataFrame, table: SnapshotTable, progress: Progress
 ) -> StreamingQuery:
     """Keep the trailing five-minute scoring figures in ``table``. State is one row per minute."""
-    windows = serving_metrics.trailing_traffic(_closing(calls, "predicted_at", max_lateness))
+    windows = serving_metrics.trailing_traffic(calls)
     return start_updating(windows, lambda batch: table.patch(batch.rows), progress)
 
 
 def start_dead_letter_alerts(
-    letters: DataFrame,
-    table: SnapshotTable,
-    progress: Progress,
-    max_lateness: timedelta | None = None,
+    letters: DataFrame, table: SnapshotTable, progress: Progress
 ) -> StreamingQuery:
     """Keep one alert in ``table`` for every five minutes in which dead letters arrived."""
-    windows = alerts.dead_letter_alerts(_closing(letters, "kafka_ts", max_lateness))
+    windows = alerts.dead_letter_alerts(letters)
     return start_updating(windows, lambda batch: table.patch(batch.rows), progress)
 
 
-def _closing(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
-    if max_lateness is None:
-        return stream
-    return stream.withWatermark(time, f"{max_lateness // SECOND} seconds")
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

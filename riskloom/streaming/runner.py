@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import MILLISECOND
+from riskloom.session import cached
 from riskloom.sources.tables import STREAM_LOADS
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
@@ -89,15 +90,6 @@ def start_updating(
         return _start(groups, write_once, progress, "update")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Compute and count a batch once for several uses. A lost executor's share is redone."""
-    try:
-        yield rows.persist().count()
-    finally:
-        rows.unpersist()
-
-
 def _start(
     stream: DataFrame, write: Callable[[Batch], None], progress: Progress, output_mode: str
 ) -> StreamingQuery:

@@ -4,53 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.models.serving import ServingModel
-from riskloom.operators.keyed import absent_from, conform
+from riskloom.operators.keyed import absent_from
 from riskloom.operators.predictions import is_complete_request
-from riskloom.schemas import PREDICTION
-from riskloom.sources.tables import AppendTable, Sink, SnapshotTable
+from riskloom.plans.scoring import Scorer, as_predictions
+from riskloom.session import in_parallel
 from riskloom.streaming.runner import STATE_ON_DISK, Batch, Progress, start_updating
 from riskloom.streaming.totals import is_new_group, with_batch_time
 
 
-def start_scoring(
-    requests: DataFrame,
-    model: ServingModel,
-    store: SnapshotTable,
-    log: AppendTable,
-    refused: Sink,
-    progress: Progress,
-) -> StreamingQuery:
-    """Log a prediction for the first complete request of every transaction.
+def start_scoring(requests: DataFrame, scorer: Scorer, progress: Progress) -> StreamingQuery:
+    """Record every call, and log a prediction for the first complete request of each transaction.
 
-    The store is read anew for each batch, so a feature export takes effect without a restart.
-    The stream's state remembers which transactions it has logged, however late their retries come.
-    A batch therefore only searches the parts of the log that other jobs wrote.
+    The store is read anew for each batch, so a feature export or a repair takes effect without a
+    restart. The stream's state remembers which transactions it has logged, however late their
+    retries come. The log is partitioned by writer, so a batch only searches what other jobs wrote,
+    also after a compaction.
     """
+    log = scorer.log
 
     def write(batch: Batch) -> None:
-        refused.append(batch.rows.where(~is_complete_request()), batch.load_id)
-
-        unseen = batch.rows.where(is_complete_request())
-        entries = store.read() if store.exists() else None
-        if foreign := log.folders(lambda load_id: not load_id.startswith(batch.stream_id)):
+        arrived = batch.rows.where("_first IS NULL").drop("_first")
+        with scorer.answering(arrived) as calls:
+            scorer.calls.append(calls, batch.load_id)
+
+        # After a stop, the log must repeat the answers that were recorded, not fresh ones.
+        firsts = batch.rows.select(F.col("_first").alias("request_id")).dropna()
+        answered = as_predictions(scorer.calls.read_load(batch.load_id))
+        unseen = firsts.join(answered, "request_id").dropDuplicates(["transaction_id"])
+        own = f"/writer={batch.stream_id}"
+        others = log.folders(lambda load_id: not load_id.startswith(batch.stream_id))
+        if foreign := [folder for folder in others if not folder.endswith(own)]:
             unseen = absent_from(unseen, log.read(folders=foreign), "transaction_id")
-        log.append(conform(model.score(unseen, entries), PREDICTION), batch.load_id)
+        in_parallel(
+            batch.rows.sparkSession,
+            lambda: scorer.refused.append(arrived.where(~is_complete_request()), batch.load_id),
+            lambda: log.append(unseen.withColumn("writer", F.lit(batch.stream_id)), batch.load_id),
+        )
 
-    return start_updating(_without_retries(requests), write, progress, STATE_ON_DISK)
+    marked = requests.unionByName(_first_requests(requests), allowMissingColumns=True)
+    return start_updating(marked, write, progress, STATE_ON_DISK)
 
 
-def _without_retries(requests: DataFrame) -> DataFrame:
-    """Each transaction's first complete request, and every incomplete one.
+def _first_requests(requests: DataFrame) -> DataFrame:
+    """In ``_first``, the id of each transaction's first complete request.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch instead of the lowest request id.
     """
-    if_incomplete = F.when(~is_complete_request(), F.col("request_id")).alias("_incomplete")
-    first = F.min_by(F.struct(*requests.columns), "request_id")
     return (
-        with_batch_time(requests)
-        .groupBy("transaction_id", if_incomplete)
-        .agg(first.alias("first"), is_new_group().alias("is_new"))
-        .where("is_new")
-        .select("first.*")
+        with_batch_time(requests.where(is_complete_request()))
+        .groupBy("transaction_id")
+        .agg(F.min("request_id").alias("_first"), is_new_group().alias("is_new"))
+        .where("is_new AND _first IS NOT NULL")
+        .select("_first")
     )

@@ -3,19 +3,18 @@
 Keeping a set of values per key would put all users of an hour, or all devices of a pooled account,
 into one state entry on one task. Here every (key, value) pair is a small state entry of its own.
 Pairs are pre-aggregated and spread evenly, and a batch only has to count the ones that are new.
+All other totals need no state: a batch stores its increments, and the table adds them up.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources.tables import SnapshotTable
+from riskloom.sources.totals import TotalsTable
 from riskloom.streaming.runner import STATE_ON_DISK, Batch, Progress, start_updating
 
-LOAD_COLUMN = "updated_by"
-
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Prepare a stream for :func:`is_new_group`."""
@@ -29,58 +28,32 @@ def is_new_group() -> Column:
 
 def start_totals(
     stream: DataFrame,
-    totals: Mapping[str, Column],
+    increments: Mapping[str, Column],
     distinct: Mapping[str, str],
-    finish: Callable[[DataFrame], DataFrame],
-    table: SnapshotTable,
+    table: TotalsTable,
     progress: Progress,
 ) -> StreamingQuery:
-    """Keep one row per ``table.key`` current, however late its input arrives.
+    """Keep the totals of each ``table.key`` current, however late its input arrives.
 
-    ``totals`` maps columns to aggregates, and ``distinct`` maps columns to the input column whose
-    non-null values they count. ``finish`` adds columns that follow from those.
+    ``increments`` maps columns to what one row adds to them, and ``distinct`` maps columns to the
+    input column whose non-null values they count.
     """
-    facets = [_facet(None, F.lit(""))]
-    facets += [_facet(name, F.col(source)) for name, source in distinct.items()]
-    cells = (
-        with_batch_time(stream.select("*", F.inline(F.array(*facets))).dropna(subset="_value"))
-        .groupBy(table.key, "_counter", "_value")
-        .agg(
-            is_new_group().alias("_is_new"), *(total.alias(name) for name, total in totals.items())
-        )
+    facets = (
+        F.struct(F.lit(name).alias("counter"), F.col(source).cast("string").alias("value"))
+        for name, source in distinct.items()
     )
-
-    def write(batch: Batch) -> None:
-        counter, is_own_cell = F.col("_counter"), F.col("_counter").isNull()
-        changes = batch.rows.groupBy(table.key).agg(
-            *(F.max(F.when(is_own_cell, F.col(name))).alias(name) for name in [*totals, "_is_new"]),
-            *(F.count_if((counter == name) & F.col("_is_new")).alias(name) for name in distinct),
-        )
-        if table.exists():
-            changes = _added_to_stored(changes, table, list(distinct), batch)
-        table.patch(finish(changes.drop("_is_new")).withColumn(LOAD_COLUMN, F.lit(batch.load_id)))
-
-    return start_updating(cells, write, progress, STATE_ON_DISK)
-
-
-def _facet(counter: str | None, value: Column) -> Column:
-    """A cell that a row falls into: that of a counted value, or without a counter its key's own."""
-    return F.struct(
-        F.lit(counter).cast("string").alias("_counter"), value.cast("string").alias("_value")
+    new_values = (
+        with_batch_time(stream.select(table.key, F.inline(F.array(*facets))).dropna(subset="value"))
+        .groupBy(table.key, "counter", "value")
+        .agg(is_new_group().alias("is_new"))
+        .where("is_new")
+        .selectExpr(table.key, *(f"int(counter = '{name}') AS {name}" for name in distinct))
     )
+    added = {**increments, **dict.fromkeys(distinct, F.lit(0))}
+    rows = stream.select(table.key, *(value.alias(name) for name, value in added.items()))
 
+    def write(batch: Batch) -> None:
+        table.add(batch.rows, batch.stream_id, batch.load_id)
 
-def _added_to_stored(
-    changes: DataFrame, table: SnapshotTable, counters: list[str], batch: Batch
-) -> DataFrame:
-    """Add the stored distinct counts, leaving out rows that this very batch has written before."""
-    touched = table.read().join(batch.rows.select(table.key), table.key, "left_semi")
-    stored = touched.select(table.key, F.struct(LOAD_COLUMN, *counters).alias("_stored"))
-    # A key that is new to the state starts afresh, so a new progress folder rebuilds the table.
-    before = F.when(~F.col("_is_new"), F.col("_stored"))
-    return (
-        changes.join(stored, table.key, "left")
-        .where(~F.col("_stored")[LOAD_COLUMN].eqNullSafe(batch.load_id))
-        .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in counters})
-        .drop("_stored")
-    )
+    both = rows.unionByName(new_values, allowMissingColumns=True)
+    return start_updating(both, write, progress, STATE_ON_DISK)

@@ -162,6 +162,20 @@ def deliver(inbox: Path, schema: StructType, rows: list[dict]) -> None:
     os.utime(path, (time.time() + number,) * 2)
 
 
+def as_if_stopped_before_the_end(folder: str) -> None:
+    """Leave the newest write with its data files but no success marker."""
+    marker = max(Path(folder).rglob("_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns)
+    (marker.rmdir if marker.is_dir() else marker.unlink)()
+
+
+def damage_files(folder: str, pattern: str = "part-*") -> None:
+    """Make data files unreadable, to show that a job doesn't open them or survives them."""
+    paths = list(Path(folder).rglob(pattern))
+    assert paths
+    for path in paths:
+        path.write_text("deliberately unreadable")
+
+
 def _arrow(schema: StructType, rows: list[dict | tuple]) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

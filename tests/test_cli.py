@@ -3,9 +3,10 @@
 import pytest
 
 from riskloom.cli import main
+from riskloom.plans.dashboards import REPORTS
 from riskloom.queries.__main__ import main as run_query
 from riskloom.sources.files import read_table, write_merchant_csv
-from tests.builders import bronze, column
+from tests.builders import bronze, column, damage_files
 
 AS_OF = ("--as-of", "2024-02-01T00:00:00")
 SMALL_FOREST = ("--trees", "5", "--depth", "3")
@@ -71,6 +72,23 @@ def test_from_clean_bronze_to_the_online_store(spark, run, lake, merchant_csv, c
         assert live.read().count() == 1
 
 
+def test_gold_and_its_dashboards_follow_a_bronze_that_lies_elsewhere(
+    spark, run, lake, table, merchant_csv, tmp_path
+):
+    elsewhere = ("--bronze", str(tmp_path / "bronze"), *AS_OF)
+    for _ in range(2):
+        assert run("carry-feed", "--feed", table("payment_feed"), "--load-id", "a", *elsewhere) == 0
+    run("refresh", "--merchants", merchant_csv, *elsewhere)
+    assert not lake.bronze.folders()
+
+    damage_files(str(tmp_path / "bronze"))
+    assert run("report", "--only", "transaction_overview", "risk_feed", *elsewhere) == 0
+    paid = sum(column(lake.report("transaction_overview").read(), "tx_count"))
+    refused = lake.messages.read().where("topic = 'transactions.dlq'").count()
+    lines = spark.read.parquet(table("payment_feed")).count()
+    assert paid + refused + lake.dead_letters.read().count() == lines
+
+
 def test_watching_the_service_and_the_dead_letters(spark, run, lake, table, tmp_path):
     assert run("watch-serving", "--source", table("serving_log"), "--drain") == 0
     assert run("watch-dead-letters", "--source", table("dead_letters"), "--drain") == 0
@@ -104,7 +122,14 @@ def test_from_history_to_scores(spark, run, lake, table, merchant_csv, tmp_path)
     logged = column(lake.predictions.read(), "transaction_id")
     assert sorted(logged) == sorted(set(column(responses, "transaction_id")))
 
-    assert run("set-stage", lake.models.versions().first().run_id, "Archived") == 0
+    assert run("export-features", *AS_OF) == run("report", *labels, "--as-of", "2024-02-02") == 0
+    assert all(lake.report(name).exists() for name in REPORTS)
+    assert sum(column(lake.report("scoring_overview").read(), "logged_count")) == len(logged)
+    test_from = ("--test-from", "2024-02-01T03:00", "--model-name", "from_log")
+    production = lake.models.versions().first().run_id
+    assert run("retrain", *labels, *test_from, *SMALL_FOREST) == 0
+
+    assert run("set-stage", production, "Archived") == 0
     assert run("score", "--requests", requests) == 1
     assert run("backtest", *labels, *SMALL_FOREST, "--as-of", "2024-02-06") == 0
 
@@ -118,5 +143,5 @@ def test_running_the_whole_chain_again_doubles_nothing(run, lake, table, merchan
         return [stored.read().count() for stored in tables if stored.folders()]
 
     first = sizes_after_a_run()
-    assert len(first) == 11 and all(first)
+    assert len(first) == 14 and all(first)
     assert sizes_after_a_run() == first

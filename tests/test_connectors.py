@@ -5,7 +5,7 @@ import json
 import pytest
 
 from riskloom import schemas
-from riskloom.sources.delta import DeltaSink, write_options
+from riskloom.sources.delta import DeltaTable, write_options
 from riskloom.sources.kafka import Topic, from_records, to_records
 from riskloom.streaming.runner import Batch
 from tests.builders import NOW, frame, message, request
@@ -18,8 +18,8 @@ def test_locations_are_told_apart():
     assert Topic.from_url("s3a://bucket/folder") is None
     assert Topic.from_url("kafka://a:9092,b:9092/payments") == Topic("a:9092,b:9092", "payments")
     assert Topic.from_url("kafka://a:9092") == Topic("a:9092")
-    assert DeltaSink.from_url("/tables/bronze") is None
-    assert DeltaSink.from_url("delta:/bronze", "event_date") == DeltaSink(
+    assert DeltaTable.from_url("/tables/bronze") is None
+    assert DeltaTable.from_url("delta:/bronze", "event_date") == DeltaTable(
         "/bronze", ("event_date",)
     )
 
@@ -30,6 +30,14 @@ def test_reading_is_rate_limited_and_needs_a_topic():
         Topic("a:9092").source_options()
 
 
+def test_reading_loses_nothing_unless_that_is_chosen():
+    def settings(topic):
+        return [topic.source_options()[name] for name in ("startingOffsets", "failOnDataLoss")]
+
+    assert settings(Topic("a:9092", "payments")) == ["earliest", "true"]
+    assert settings(Topic("a:9092", "payments", "latest", False)) == ["latest", "false"]
+
+
 def test_records_become_messages(spark):
     received = from_records(frame(spark, _RECORD, [(b"k", b"v", "t", 3, 9, NOW)]))
     assert_same_rows(received, frame(spark, schemas.MESSAGE, [("t", 3, 9, b"k", b"v", NOW)]))

@@ -122,9 +122,7 @@ def test_the_report_counts_standard_and_further_checks(spark):
     payments = staged(spark, *changes)
     hourly = frame(spark, "hour_bucket timestamp, fraud_rate double", [(NOW, 0.5), (NOW, 0.51)])
     further = {"small_amounts": payments.where("amount < 30"), "none": payments.limit(0)}
-    report = checks.assertion_report(
-        bronze(spark, *changes), payments, hourly, NOW, further
-    ).collect()
+    report = checks.assertion_report(bronze(spark, *changes), hourly, NOW, further).collect()
     assert len(report) == 15
     assert {row.check_name: row.failures for row in report if row.should_error} == {
         "accepted_currency": 1,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom import session
 from riskloom.functions import mergeable
 from riskloom.functions.times import DAY
-from riskloom.operators import feature_store, feedback
+from riskloom.operators import checks, feature_store, feedback, hourly
 from riskloom.operators.keyed import BusyKeys, absent_from
 from riskloom.operators.silver import enrich
 from riskloom.operators.velocity import user_velocity
@@ -64,6 +64,20 @@ def test_the_lookback_prunes_bronze_partitions(spark, lake):
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-02", plan)
 
 
+def test_the_latest_hours_come_from_one_pruned_scan(spark, lake):
+    lake.bronze.append(bronze(spark, *({"event_time": millis(days=-n)} for n in (1, 3, 20))), "a")
+    newest = hourly.latest_hours(lake.bronze.read(), NOW, count=2)
+    plan = _final_plan(newest)
+    assert plan.count("FileScan") == 1
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-29", plan)
+    assert newest.count() == 2 and hourly.latest_hours(lake.bronze.read(), NOW).count() == 3
+
+
+def test_all_row_level_assertions_share_one_scan(spark, lake):
+    lake.bronze.append(bronze(spark, {}), "load")
+    assert _final_plan(checks.row_tallies(lake.bronze.read(), NOW)).count("FileScan") == 1
+
+
 def test_a_small_merchant_list_is_joined_without_a_shuffle(spark, sample_dir):
     plan = _final_plan(silver.enrich_transactions(spark, sample_dir))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -4,10 +4,11 @@ from datetime import timedelta
 import pytest
 
 from riskloom import schemas
-from riskloom.operators import feature_store
+from riskloom.operators import checks, feature_store
 from riskloom.operators.hourly import hourly_metrics
 from riskloom.operators.velocity import FEATURES
 from riskloom.plans import gold
+from riskloom.plans.assertions import run_assertions
 from riskloom.plans.refresh import BronzeNotFresh, RefreshOutcome, refresh
 from tests.builders import NOW, at, bronze, column, entry, frame, millis, request, shown, staged
 from tests.comparing import assert_same_rows, records
@@ -36,7 +37,7 @@ def test_a_refresh_that_is_stopped_and_retried_gives_the_same_tables(
     refresh(lake, bronze(spark, *CLEAN), merchants, NOW)
     written = {name: table.read() for name, table in lake.tables().items() if table.folders()}
 
-    def stop(rows):
+    def stop(rows, retain):
         raise ConnectionError("the job was stopped")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -47,6 +48,43 @@ def test_a_refresh_that_is_stopped_and_retried_gives_the_same_tables(
         assert_same_rows(lake.tables()[name].read(), before)
 
 
+def test_an_idle_user_lapses_from_gold_and_from_the_store(spark, lake, merchants):
+    later = {"transaction_id": "t3", "event_time": millis(days=39), "loaded_at": at(days=40)}
+    refresh(lake, bronze(spark, *CLEAN), merchants, NOW)
+    refresh(lake, bronze(spark, *CLEAN, later), merchants, at(days=40))
+    for table in (lake.features, lake.risk_profiles):
+        assert table.read().select("user_id", "tx_count_30d").collect() == [("ada", 1)]
+    idle = request(1, user_id="bo", received_at=at(days=40))
+    asking = frame(spark, schemas.SCORE_REQUEST, [idle])
+    found = feature_store.look_up(asking, lake.feature_store.read())
+    assert column(found, "feature_source") == ["fallback"]
+
+
+def test_assertions_cover_all_history_but_tally_only_dates_that_changed(spark, lake, monkeypatch):
+    hourly, tallied = hourly_metrics(staged(spark)), []
+
+    def failures(changes, as_of):
+        run_assertions(lake, bronze(spark, *changes), hourly, as_of)
+        report = lake.assertion_report.read().collect()
+        return {row.check_name: row.failures for row in report if row.should_error}
+
+    def row_tallies(source, *args, tally=checks.row_tallies):
+        tallied.append(sorted(column(source, "transaction_id")))
+        return tally(source, *args)
+
+    monkeypatch.setattr(checks, "row_tallies", row_tallies)
+    history = [
+        {"transaction_id": "old", "event_time": millis(days=-9), "currency": "xxx"},
+        {"transaction_id": "early", "event_time": millis(hours=5)},
+    ]
+    again = {"transaction_id": "old", "event_time": millis(days=-2), "currency": "XXX"}
+    assert failures(history, NOW) == {"accepted_currency": 1, "no_future_events": 1}
+    for _ in range(2):
+        found = failures([*history, again], at(days=3))
+        assert found == {"accepted_currency": 1, "unique_transaction_id": 1}
+    assert tallied == [["early", "old"]] * 2
+
+
 def test_failed_assertions_hold_back_the_export_but_not_gold(spark, lake, merchants):
     outcome = refresh(lake, bronze(spark, {}, {}), merchants, NOW)
     assert outcome == RefreshOutcome(["unique_transaction_id"], None)

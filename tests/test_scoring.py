@@ -1,4 +1,5 @@
 import statistics
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -9,15 +10,17 @@ from riskloom import schemas
 from riskloom.models import forest, split
 from riskloom.models.forest import ForestParams
 from riskloom.models.serving import ServingModel
-from riskloom.plans.scoring import score_requests
+from riskloom.operators import serving_metrics
+from riskloom.plans import compaction
+from riskloom.plans.scoring import Scorer
 from riskloom.queries import scoring as queries
 from riskloom.queries.common import PROFILES_SQL, json_fields_sql
 from riskloom.queries.intake import JSON_MESSAGES_SQL
 from riskloom.queries.online_store import FEATURE_LOOKUP_SQL
-from riskloom.sources.files import stream_files
+from riskloom.sources.files import stream_files, streams_in_order
 from riskloom.streaming.runner import Progress
 from riskloom.streaming.scoring import start_scoring
-from tests.builders import at, column, deliver, entry, features, frame, request
+from tests.builders import at, column, damage_files, deliver, entry, features, frame, request
 from tests.comparing import assert_matches_sql, assert_same_rows, assert_state_updated_once, run_sql
 
 REQUESTS = [
@@ -49,16 +52,13 @@ def store(spark, lake):
 
 def _score(spark, lake, model, rows, log=None):
     requests = frame(spark, schemas.SCORE_REQUEST, rows)
-    log = log or lake.predictions
-    return score_requests(requests, model, lake.feature_store, log, lake.refused_requests)
+    return replace(Scorer.of(lake, model), log=log or lake.predictions).score(requests)
 
 
-def _start(spark, lake, model, inbox, interval=None):
+def _start(spark, lake, model, inbox, interval=None, on_store_error="fail"):
     stream = stream_files(spark, str(inbox), schemas.SCORE_REQUEST, files_per_batch=1)
     progress = Progress(lake.progress_folder("scoring"), interval)
-    return start_scoring(
-        stream, model, lake.feature_store, lake.predictions, lake.refused_requests, progress
-    )
+    return start_scoring(stream, Scorer.of(lake, model, on_store_error), progress)
 
 
 def test_retries_are_scored_but_logged_once(spark, lake, model, store):
@@ -120,6 +120,72 @@ def test_the_stream_sees_new_features_and_other_writers(spark, lake, model, tmp_
     assert sorted(logged.collect()) == [(1, "fallback"), (2, "cache"), (4, "cache")]
 
 
+def test_the_dashboard_reads_what_scoring_stored_even_after_a_rerun(spark, lake, model, store):
+    for _ in range(2):
+        _score(spark, lake, model, REQUESTS)
+    windows = serving_metrics.overview(lake.calls.read(), lake.predictions.read())
+    counts = windows.orderBy("window_start").drop("window_start", "mean_probability")
+    assert counts.collect() == [
+        (0, 1, 1, 1, 1, 1.0, 0, 0, 1, 4.0),
+        (1, 3, 4, 2, 2, 2 / 3, 1, 0, 2, 4.0),
+        (2, 0, 4, 0, 0, None, 0, 0, 0, 4.0),
+        (0, 1, 5, 0, 1, 1.0, 1, 0, 0, 4.0),
+    ]
+    assert sum(column(serving_metrics.prediction_rate(lake.calls.read()), "prediction_count")) == 5
+
+
+@pytest.mark.parametrize("rows_per_batch", [3, 100])
+def test_unordered_files_give_the_same_log_for_any_batch_size(spark, lake, model, rows_per_batch):
+    requests = frame(spark, schemas.SCORE_REQUEST, REQUESTS[::-1]).repartition(3)
+    progress = Progress(lake.progress_folder("scoring"), interval=None)
+    for stream in streams_in_order(requests, "request_id", rows_per_batch):
+        start_scoring(stream, Scorer.of(lake, model), progress).awaitTermination()
+    assert sorted(column(lake.predictions.read(), "request_id")) == [2, 4, 7]
+    assert len(lake.calls.folders()) == -(-len(REQUESTS) // rows_per_batch)
+
+
+def test_after_compaction_the_stream_opens_none_of_its_own_log(spark, lake, model, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number in (1, 2):
+        deliver(inbox, schemas.SCORE_REQUEST, [request(number)])
+    _start(spark, lake, model, inbox).awaitTermination()
+    assert compaction.compact(lake.predictions) == 1
+    damage_files(lake.predictions.folder.path)
+
+    deliver(inbox, schemas.SCORE_REQUEST, [request(3), request(4, transaction_id="t1")])
+    _start(spark, lake, model, inbox).awaitTermination()
+    newest = lake.predictions.read(folders=lake.predictions.folders()[-1:])
+    assert column(newest, "request_id") == [3]
+
+
+def test_a_damaged_store_fails_or_falls_back_as_chosen(spark, lake, model, store, tmp_path, caplog):
+    inbox = tmp_path / "inbox"
+    damage_files(store.folder.path)
+    deliver(inbox, schemas.SCORE_REQUEST, [request(1, user_id="wild")])
+    with pytest.raises(StreamingQueryException):
+        _start(spark, lake, model, inbox).awaitTermination()
+    _start(spark, lake, model, inbox, on_store_error="fallback").awaitTermination()
+    assert "the store failed" in caplog.text
+
+    store.replace(frame(spark, schemas.FEATURE_ENTRY, [entry("wild", unique_devices_30d=9)]))
+    deliver(inbox, schemas.SCORE_REQUEST, [request(2, user_id="wild")])
+    _start(spark, lake, model, inbox, on_store_error="fallback").awaitTermination()
+    calls = lake.calls.read().select("store_failed", "feature_source", "unique_devices_30d")
+    assert sorted(calls.collect()) == [(False, "cache", 9), (True, "fallback", 1)]
+    assert lake.predictions.read().count() == 2
+
+
+def test_retraining_uses_the_features_known_at_each_prediction(spark, data_dir):
+    retrained = queries.retrain_from_prediction_log(spark, data_dir)
+    inputs = retrained.drop("fraud_probability", "auc_roc", "served_auc")
+    assert_matches_sql(inputs, queries.INPUTS_AT_PREDICTION_SQL, data_dir)
+
+    held_out = retrained.where("is_test").collect()
+    fraud, sound = ([row.fraud_probability for row in held_out if row.label == n] for n in (1, 0))
+    wins = [(one > other) + (one == other) / 2 for one in fraud for other in sound]
+    assert held_out[0].auc_roc == pytest.approx(statistics.fmean(wins))
+
+
 def test_scores_of_the_sample_requests_follow_their_features(spark, sample_dir):
     looked_up = {row.pop("request_id"): row for row in run_sql(FEATURE_LOOKUP_SQL, sample_dir)}
     responses = queries.score_transactions(spark, sample_dir).collect()

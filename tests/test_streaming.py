@@ -1,5 +1,6 @@
 """Streams give the batch result in any arrival order, through small batches and crashes."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -14,10 +15,20 @@ from riskloom.operators import alerts, messages, quality, serving_metrics
 from riskloom.plans import compaction
 from riskloom.queries import hours, silver, users
 from riskloom.sources.files import INPUT_TABLES, read_table, stream_files
+from riskloom.sources.following import follow_table, retirable_folders
 from riskloom.streaming import live_tables
-from riskloom.streaming.ingest import start_enriching, start_ingest
+from riskloom.streaming.ingest import start_copying, start_enriching, start_ingest
 from riskloom.streaming.runner import Progress
-from tests.builders import NOW, arrived, bronze, column, deliver, millis
+from tests.builders import (
+    NOW,
+    arrived,
+    as_if_stopped_before_the_end,
+    bronze,
+    column,
+    damage_files,
+    deliver,
+    millis,
+)
 from tests.comparing import assert_same_rows, assert_state_updated_once
 
 
@@ -92,7 +103,7 @@ def test_hourly_metrics(spark, lake, awkward_dir, run_with_a_crash):
     def start(stream, progress):
         return live_tables.start_hourly_metrics(stream, table, progress)
 
-    run_with_a_crash("raw_transactions", start, table, "patch")
+    run_with_a_crash("raw_transactions", start, table, "add")
     assert_same_rows(table.read(), hours.hourly_metrics(spark, awkward_dir).drop("fraud_rate"))
 
 
@@ -102,8 +113,8 @@ def test_user_risk(spark, lake, awkward_dir, run_with_a_crash):
     def start(stream, progress):
         return live_tables.start_user_risk(stream, table, progress, NOW)
 
-    run_with_a_crash("raw_transactions", start, table, "patch")
-    assert_same_rows(users.user_risk_profiles(spark, awkward_dir), table.read().drop("updated_by"))
+    run_with_a_crash("raw_transactions", start, table, "add")
+    assert_same_rows(users.user_risk_profiles(spark, awkward_dir), table.read())
 
 
 def test_serving_metrics(spark, lake, awkward_dir, run_with_a_crash):
@@ -157,36 +168,77 @@ def test_two_streams_can_share_a_sink(spark, lake, tmp_path):
     assert sorted(column(lake.bronze.read(), "city")) == ["east", "west"]
 
 
-def test_following_bronze_survives_compaction_and_a_fresh_start(spark, lake):
-    def counts_after_draining(stream_name):
-        stream = stream_files(spark, lake.bronze.folder.path, schemas.RAW_PAYMENT)
+def test_old_and_new_followers_get_every_row_once(spark, lake):
+    def assert_caught_up(name):
+        progress = Progress(lake.progress_folder(name), interval=None)
+        copy = lake.bronze.at(f"{lake.root}/{name}")
+        rows = follow_table(lake.bronze, progress.folder, files_per_batch=2)
+        start_copying(rows, copy, progress).awaitTermination()
+        assert_same_rows(copy.read(), lake.bronze.read())
+
+    assert_caught_up("slow")
+    lake.bronze.append(bronze(spark, {}, {}, {"event_time": millis(days=-9)}), "a")
+    lake.bronze.append(bronze(spark, {"user_id": "bo"}), "b")
+    as_if_stopped_before_the_end(lake.bronze.folder.path)
+    assert_caught_up("running")
+    lake.bronze.append(bronze(spark, {"user_id": "bo"}), "b")
+    compaction.compact(lake.bronze)
+    assert_caught_up("running")
+    assert_caught_up("before-retirement")
+
+    assert retirable_folders(lake.bronze) == []
+    assert_caught_up("slow")
+    for folder in retirable_folders(lake.bronze):
+        shutil.rmtree(folder)
+    assert lake.bronze.obsolete_folders() == []
+    lake.bronze.append(bronze(spark, {"user_id": "cy"}), "c")
+    assert_caught_up("after-retirement")
+    compaction.compact(lake.bronze)
+    for name in ("running", "before-retirement", "after-retirement"):
+        assert_caught_up(name)
+    assert lake.bronze.read().count() == 5
+
+
+def test_a_table_cannot_be_mistaken_for_a_plain_folder(spark, lake):
+    lake.bronze.append(bronze(spark, {}), "a")
+    with pytest.raises(ValueError, match="follow_table"):
+        stream_files(spark, lake.bronze.folder.path, schemas.RAW_PAYMENT)
+
+
+def test_live_totals_survive_compaction_and_a_fresh_start_and_are_never_read(spark, lake):
+    table = lake.live_hourly_metrics
+
+    def drain(stream_name, *users):
+        for user in users:
+            lake.bronze.append(bronze(spark, {"user_id": user[0]}), user)
         progress = Progress(lake.progress_folder(stream_name), interval=None)
-        live_tables.start_hourly_metrics(
-            stream, lake.live_hourly_metrics, progress
-        ).awaitTermination()
-        return lake.live_hourly_metrics.read().select("tx_count", "unique_users").collect()
-
-    for user in ("ada", "bo"):
-        lake.bronze.append(bronze(spark, {"user_id": user}), user)
-    assert counts_after_draining("first") == [(2, 2)]
+        stream = follow_table(lake.bronze, progress.folder, files_per_batch=1)
+        live_tables.start_hourly_metrics(stream, table, progress).awaitTermination()
+
+    def counts():
+        return table.read().select("tx_count", "unique_users").collect()
+
+    drain("first", "ada", "bo")
+    assert (counts(), table.fold(), counts(), len(table.folders())) == ([(2, 2)], 2, [(2, 2)], 1)
     compaction.compact(lake.bronze)
-    assert counts_after_draining("first") == [(2, 2)]
-    assert counts_after_draining("afresh") == [(2, 2)]
+    drain("first", "again")
+    assert counts() == [(3, 2)]
+    damage_files(table.folder.path)
+    drain("first", "cy")
+    drain("afresh")
+    assert counts() == [(4, 3)]
 
 
-def test_a_limit_on_lateness_closes_old_hours_and_frees_their_state(spark, lake, tmp_path):
+def test_rows_from_a_wrong_clock_and_very_late_rows_all_count(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
-    for hours_ago in ([9, 9, 9, -5000], [1], [1], [9, 2]):
+    for hours_ago in ([9, 9, 9, -5000], [1], [9, 2]):
         deliver(
             inbox, schemas.RAW_PAYMENT, [arrived(event_time=millis(hours=-n)) for n in hours_ago]
         )
-    query = live_tables.start_hourly_metrics(
+    live_tables.start_hourly_metrics(
         stream_files(spark, str(inbox), schemas.RAW_PAYMENT, files_per_batch=1),
         lake.live_hourly_metrics,
         Progress(lake.progress_folder("hours"), interval=None),
-        max_lateness=timedelta(hours=2),
-    )
-    query.awaitTermination()
+    ).awaitTermination()
     stored = lake.live_hourly_metrics.read().orderBy("hour_bucket")
-    assert stored.select("tx_count", "unique_users").collect() == [(3, 1), (1, 1), (2, 1)]
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 3
+    assert stored.select("tx_count", "unique_users").collect() == [(4, 1), (1, 1), (1, 1), (1, 1)]

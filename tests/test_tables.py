@@ -11,20 +11,16 @@ from pyspark.sql import functions as F
 from riskloom import schemas
 from riskloom.plans import compaction
 from riskloom.plans.lakehouse import Lakehouse
+from riskloom.plans.refresh import publish_layers
 from riskloom.sources import catalog, tables
 from riskloom.sources.files import read_merchant_csv, write_merchant_csv
 from riskloom.sources.tables import SnapshotTable
-from tests.builders import bronze, column, frame, millis
+from tests.builders import NOW, as_if_stopped_before_the_end, bronze, column, frame, millis
 from tests.comparing import assert_same_rows
 
 TWO_DAYS = ({"event_time": millis(days=-1)}, {"event_time": millis(days=-2)})
 
 
-def _as_if_stopped_before_the_end(folder: str) -> None:
-    """Leave the newest write with its data files but no success marker."""
-    max(Path(folder).rglob("_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns).unlink()
-
-
 def _data_files(table) -> set[str]:
     return set(table.read().inputFiles())
 
@@ -42,7 +38,7 @@ def test_a_repeated_load_adds_nothing(spark, tmp_path, file_format):
 
 def test_a_stopped_load_is_invisible_until_it_is_repeated(spark, lake):
     lake.bronze.append(bronze(spark, *TWO_DAYS), "a")
-    _as_if_stopped_before_the_end(lake.bronze.folder.path)
+    as_if_stopped_before_the_end(lake.bronze.folder.path)
     assert lake.bronze.read().count() == 0
     lake.bronze.append(bronze(spark, *TWO_DAYS), "a")
     assert lake.bronze.read().count() == 2
@@ -59,7 +55,26 @@ def test_a_later_load_may_add_a_column(spark, lake):
     old_files = _data_files(lake.bronze)
     lake.bronze.append(bronze(spark, {}).withColumn("channel", F.lit("app")), "new")
     assert old_files < _data_files(lake.bronze)
-    assert set(column(lake.bronze.read_all_columns(), "channel")) == {None, "app"}
+    assert set(column(lake.bronze.read(), "channel")) == {None, "app"}
+
+
+def test_every_reader_sees_later_loads_and_columns_also_after_compaction(spark, lake):
+    def channels():
+        publish_layers(lake, lake.bronze.read(), NOW)
+        readers = [lake.bronze.read(), spark.table("bronze_transactions"), spark.table("growing")]
+        return [sorted(column(rows.fillna("-"), "channel")) for rows in readers]
+
+    lake.bronze.append(bronze(spark, {}), "a")
+    catalog.register_table(lake.bronze, "growing")
+    another_job = Lakehouse(spark, lake.root).bronze
+    another_job.append(bronze(spark, {}).withColumn("channel", F.lit("app")), "b")
+    assert channels() == [["-", "app"]] * 3
+    another_job.append(bronze(spark, {}), "c")
+    assert channels() == [["-", "-", "app"]] * 3
+    compaction.compact(another_job)
+    for folder in lake.bronze.obsolete_folders():
+        shutil.rmtree(folder)
+    assert channels() == [["-", "-", "app"]] * 3
 
 
 def test_compaction_keeps_every_row_and_column_through_a_stop(spark, lake):
@@ -67,16 +82,16 @@ def test_compaction_keeps_every_row_and_column_through_a_stop(spark, lake):
     table.append(bronze(spark, *TWO_DAYS, {"event_time": millis(days=-9)}), "a")
     table.append(bronze(spark, *TWO_DAYS), "b")
     table.append(bronze(spark, *TWO_DAYS).withColumn("channel", F.lit("app")), "c")
-    before = table.read_all_columns()
+    before = table.read()
 
     compaction.compact(table)
-    _as_if_stopped_before_the_end(table.folder.path)
+    as_if_stopped_before_the_end(table.folder.path)
     assert len(_data_files(table)) == 7
 
     assert compaction.compact(table) == 2
     assert compaction.compact(table) == 0
     assert len(_data_files(table)) == 3
-    assert_same_rows(table.read_all_columns(), before)
+    assert_same_rows(table.read(), before)
 
 
 def test_loads_are_still_known_after_their_files_are_retired(spark, lake):
@@ -141,7 +156,7 @@ def test_upsert_replaces_by_key_and_takes_on_the_new_columns(spark, keyed):
 def test_a_stopped_upsert_leaves_the_earlier_table(spark, keyed):
     for value in (1, 2):
         keyed.upsert(frame(spark, "k string, v int", [("a", value)]))
-    _as_if_stopped_before_the_end(keyed.folder.path)
+    as_if_stopped_before_the_end(keyed.folder.path)
     assert column(keyed.read(), "v") == [1]
     keyed.upsert(frame(spark, "k string, v int", [("b", 3)]))
     assert set(keyed.read().collect()) == {("a", 1), ("b", 3)}
@@ -175,7 +190,7 @@ def test_a_registered_table_shows_complete_loads_and_opens_only_wanted_dates(spa
     for load_id in ("a", "b", "stopped"):
         lake.bronze.append(bronze(spark, *TWO_DAYS), load_id)
         catalog.register_table(lake.bronze, "registered")
-    _as_if_stopped_before_the_end(lake.bronze.folder.path)
+    as_if_stopped_before_the_end(lake.bronze.folder.path)
     catalog.register_table(lake.bronze, "registered")
     assert spark.table("registered").count() == 4
 
