@@ -51,22 +51,23 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
 class Element:
     """A node of a page. ``key`` names its place in the tree of its whole site.
 
-    ``chars``, ``link_chars`` and ``landmarks`` (titles and articles) include all descendants.
+    ``chars``, ``link_chars``, ``titles`` and ``articles`` count all descendants too.
     """
 
-    __slots__ = "parent tag key marks in_article children chars link_chars landmarks".split()
+    __slots__ = "parent tag key marks in_article children chars link_chars titles articles".split()
 
     def __init__(self, parent: "Element | None", tag: str, look: str, marks: frozenset):
         self.parent, self.tag = parent, tag
         self.children: dict[str, int] = {}
         self.chars = self.link_chars = 0
-        self.landmarks = int(tag in ("h1", "article", "main"))
-        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.titles, self.articles = int(tag == "h1"), int(tag in ("article", "main"))
+        self.in_article = bool(self.articles or (parent and parent.in_article))
         # An article's own header holds its title.
         self.marks = marks - {"header"} if self.in_article else marks
         if parent:
@@ -97,7 +98,8 @@ class Page:
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
-            element.parent.landmarks += element.landmarks
+            element.parent.titles += element.titles
+            element.parent.articles += element.articles
 
     def blocks(self, pruned: frozenset[Element] = frozenset()) -> Iterator[tuple[Element, str]]:
         """Each block of text outside the ``pruned`` elements, with the element it starts in."""
@@ -163,5 +165,8 @@ def _presentation(tag: str, attributes: str) -> tuple[str, frozenset]:
         marks |= {"hidden"}
     if not names:
         return tag, marks
-    marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    words = re.findall("[a-z]+", names)
+    marks |= _FURNITURE_WORDS.intersection(words)
+    if not _ARTICLE_WORDS.isdisjoint(words):
+        marks -= {"header"}
     return f"{tag} {_DIGITS.sub('', names)}", marks

@@ -89,7 +89,7 @@ def prune(
     for element in page.elements[1:]:
         if element in furniture:
             weight = 0.0
-        elif element.in_article or element.landmarks:
+        elif _touches_article(element):
             weight = _ARTICLE_WEIGHT
         elif element.tag == "p" or element.chars - element.link_chars > 100:
             weight = 1.0
@@ -105,13 +105,25 @@ def _furniture(page: Page) -> set[Element]:
     root, *elements = page.elements
     marked: set[Element] = set()
     for element in elements:
-        # A mark on a box around the whole article, such as "has-sidebar", says nothing of it.
-        wraps_article = 0 < element.landmarks == root.landmarks and 2 * element.chars > root.chars
-        if element.parent in marked or (element.marks and not wraps_article):
+        if element.parent in marked or (element.marks and not _wraps_article(element, root)):
             marked.add(element)
 
+    # Where an article is declared convincingly, whatever lies beside it is furniture too.
     unmarked = root.chars - sum(e.chars for e in marked if e.parent not in marked)
     articles = [e for e in elements if e.in_article and not e.parent.in_article and e not in marked]
-    if 4 * sum(article.chars for article in articles) < unmarked:
-        return marked
-    return marked | {e for e in elements if not (e.in_article or e.landmarks)}
+    if any(e.titles for e in articles) or 2 * sum(e.chars for e in articles) > unmarked:
+        return marked | {element for element in elements if not _touches_article(element)}
+    return marked
+
+
+def _wraps_article(element: Element, root: Element) -> bool:
+    """A mark on the article or a box around it, such as "has-sidebar", says nothing of its text."""
+    if element.titles and element.articles:
+        return True
+    has_landmark = element.titles > 0 if root.titles else element.articles > 0
+    has_most_text = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
+    return has_landmark and has_most_text and element.tag in ("div", "form", "article", "main")
+
+
+def _touches_article(element: Element) -> bool:
+    return bool(element.in_article or element.articles or element.titles)

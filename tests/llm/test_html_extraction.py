@@ -31,6 +31,9 @@ def alone(markup: str) -> list[str]:
         ("<header><h1>Site</h1></header><p>The story<div id=comments><p>First!", ["The story"]),
         ("<form><article><header><h1>A</h1></header>B</article><p>no</form>", ["A", "B"]),
         ("<div class=has-sidebar><h1>Title</h1>Text<aside>no</aside></div>", ["Title", "Text"]),
+        ("<header><h1>Site</h1></header><article class=has-comments><h1>A</h1>B", ["A", "B"]),
+        ("<div class=post-header><h1>A</h1></div><p>The story<article>C", ["A", "The story", "C"]),
+        ("<h1>A</h1><p>B<div class=comments><article>A long opinion</article></div>", ["A", "B"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
