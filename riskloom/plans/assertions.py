@@ -10,7 +10,6 @@ from riskloom.functions.times import as_utc
 from riskloom.operators import checks
 from riskloom.operators.silver import stage
 from riskloom.plans.lakehouse import Lakehouse
-from riskloom.session import in_parallel
 
 
 def run_assertions(
@@ -28,22 +27,19 @@ def run_assertions(
     """
     tallies, repeats = lake.assertion_tallies, lake.repeated_ids
     ids = stage(bronze).select("transaction_id", "event_date")
+    # The tallies are written last, as they are what marks a date as done.
     if tallies.exists() and repeats.exists():
         grown, near_future = _dates_to_redo(bronze, tallies.read(), as_of)
         if grown:
             new_ids = ids.where(F.col("event_date").isin(grown))
             involved = ids.join(new_ids, "transaction_id", "left_semi")
             repeats.upsert(checks.repeated_values(involved, "transaction_id"))
-        # The tallies come last, as they are what marks a date as done.
         if grown or near_future:
             is_redone = F.col("event_date").isin(grown + near_future)
             tallies.upsert(checks.row_tallies(bronze.where(is_redone), as_of, ["event_date"]))
     else:
-        in_parallel(
-            lake.spark,
-            lambda: repeats.replace(checks.repeated_values(ids, "transaction_id")),
-            lambda: tallies.replace(checks.row_tallies(bronze, as_of, ["event_date"])),
-        )
+        repeats.replace(checks.repeated_values(ids, "transaction_id"))
+        tallies.replace(checks.row_tallies(bronze, as_of, ["event_date"]))
 
     report = lake.assertion_report
     report.replace(checks.report_of(tallies.read(), repeats.read(), hourly, extra_checks))
