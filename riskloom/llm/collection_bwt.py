@@ -20,10 +20,10 @@ import numpy as np
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.task_files import locate
 
-BLOCK_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 18
 END = -1
 
-_ALPHABET = np.arange(256, dtype=np.uint8)
+_ALPHABET = np.arange(256, dtype=np.uint32)
 
 
 class SuffixIndex(NamedTuple):
@@ -64,7 +64,7 @@ def build_index(
             count = active[column]
             joining = np.arange(len(grown.row), count)
             rows = np.concatenate([grown.row + count, joining])
-            strings = np.argsort(rows)
+            strings = np.sort(rows << 32 | np.arange(count)) & 0xFFFFFFFF
             above, below = (np.append(shared, 0 * joining)[strings] for shared in grown[1:])
             symbols = data[starts[strings] + column - 1] if column else 0
             new = (above << 8 | symbols).astype(row_type)
@@ -113,38 +113,48 @@ def _place_next(blocks: Iterable[np.ndarray], newest: np.ndarray) -> _Insertions
     # All that matters of earlier blocks is each symbol's last row, so those lead the next block.
     carried = np.zeros(0, np.uint16)
     open_rows = open_ids = np.zeros(0, np.int64)
-    passed = 0
+    numbers, passed = np.zeros(0, np.uint32), 0
     for block in blocks:
-        ids = np.arange(*np.searchsorted(newest, (passed, passed + len(block))))
-        own = newest[ids] - passed + len(carried)
+        low, high = np.searchsorted(newest, (passed, passed + len(block)))
+        ids = np.append(open_ids, np.arange(low, high))
+        rows = np.append(open_rows, newest[low:high] + (len(carried) - passed))
         passed += len(block)
         seen[carried & 0xFF] -= 1
         packed = np.concatenate([carried, block, block[:1]])
-        symbols, lcp = packed[:-1].astype(np.uint8), packed >> 8
-
-        order = np.argsort(symbols, kind="stable")
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        bounds = np.append(np.searchsorted(symbols, _ALPHABET, sorter=order), len(order))
-        symbol_of[ids] = symbols[own]
-        rank[ids] = place[own] + (seen - bounds[:-1])[symbols[own]]
+        lcp = packed >> 8
+        if len(numbers) < len(packed):
+            numbers = np.arange(2 * len(packed), dtype=np.uint32)
+
+        # Sorting keys made of symbol and row is far faster than an indirect sort.
+        keys = packed[:-1].astype(np.uint32)
+        keys <<= 24
+        keys |= numbers[: len(keys)]
+        own_keys = keys[rows]
+        keys.sort()
+        at = keys.searchsorted(own_keys)
+        bounds = np.append(keys.searchsorted(_ALPHABET << 24), len(keys))
+        symbol = (own_keys >> 24).astype(np.intp)
+        symbol_of[ids], rank[ids] = symbol, at + (seen - bounds[:-1])[symbol]
         seen += np.diff(bounds)
 
-        rows, ids = np.append(open_rows, own), np.append(open_ids, ids)
-        at, symbol = place[rows], symbol_of[ids]
-        has_above, has_below = at > bounds[symbol], at + 1 < bounds[symbol + 1]
-        around = np.stack([order[at - has_above], rows, order[at + has_below]], axis=1)
+        has_above, has_below = at > bounds[symbol], at + 1 < bounds[1:][symbol]
+        around = [_row_of(keys[at - has_above]), rows, _row_of(keys[at + has_below])]
         # From the last row back, so that the gaps between the ranges are not scanned as well.
-        least = np.minimum.reduceat(lcp, around[::-1].ravel() + 1).reshape(-1, 3)[::-1] + 1
-        above[ids] += least[:, 0] * has_above
-        below[ids] = least[:, 1] * has_below
+        edges = np.stack(around, axis=1)[::-1].ravel() + 1
+        least = np.minimum.reduceat(lcp, edges) + 1
+        above[ids] += least[-3::-3] * has_above
+        below[ids] = least[-2::-3] * has_below
 
-        lasts = np.sort(order[bounds[1:][np.diff(bounds) > 0] - 1])
-        carried = np.minimum.reduceat(lcp, np.append(0, lasts + 1))[:-1] << 8 | symbols[lasts]
+        lasts = np.sort(_row_of(keys[bounds[1:][np.diff(bounds) > 0] - 1]))
+        carried = np.minimum.reduceat(lcp, np.append(0, lasts + 1))[:-1] << 8 | packed[lasts] & 0xFF
         open_rows, open_ids = np.searchsorted(lasts, rows[~has_below]), ids[~has_below]
     return _Insertions(rank + offsets_of(seen)[symbol_of], above, below)
 
 
+def _row_of(keys: np.ndarray) -> np.ndarray:
+    return (keys & 0xFFFFFF).astype(np.int64)
+
+
 def _suffix_rows(bwt: np.ndarray, starts: np.ndarray, active: np.ndarray, size: int) -> np.ndarray:
     """Walk the transform from each string's empty suffix to the whole string, noting the rows."""
     longer = np.empty(len(bwt), np.int32)

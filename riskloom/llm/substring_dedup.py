@@ -70,7 +70,7 @@ def repeated_spans(
     searched = _slices(texts.join(copies, "doc_id", "left_anti"), min_length)
 
     found = [copies]
-    slack = min(min_length * 3 // 5, min_length - 8)
+    slack = min(min_length // 2, min_length - 8)
     while True:
         cut = partial(_anchor_runs, min_length, slack)
         anchors = searched.mapInArrow(cut, "anchor long, doc_id long, base long, at int, windows int")
@@ -270,17 +270,13 @@ def _judge(passages: pa.RecordBatch, min_length: int, scratch_dir: str) -> pa.Re
     data, offsets = bytes_of(passages["data"])
     windows = np.diff(offsets) - min_length + 1
 
-    # Every round copies all rows, so long passages enter as overlapping strings of two windows.
-    step = min_length + min_length // 4
-    counts = -(-windows // step)
-    skipped = spread(0, counts) * step
-    held = np.minimum(np.repeat(windows, counts) - skipped, step)
-    strings = _cut(data, np.repeat(offsets[:-1], counts) + skipped, held + min_length - 1)
-    symbols, string_offsets = bytes_of(strings)
+    starts, held = _short_strings(data, offsets, min_length)
+    strings = _cut(data, starts, held + min_length - 1).dictionary_encode()
+    symbols, string_offsets = bytes_of(strings.dictionary)
     index = build_index(symbols, string_offsets, scratch_dir)
 
     run_of_row = np.cumsum(index.lcp < min_length, dtype=np.int32)
-    run = run_of_row[index.rows[spread(string_offsets[:-1], held)]]
+    run = run_of_row[index.rows[spread(string_offsets[strings.indices.to_numpy()], held)]]
     order = np.arange(len(run), dtype=np.int32)
     earliest = np.full(run_of_row[-1] + 1, len(run), np.int32)
     np.minimum.at(earliest, run, order)
@@ -305,6 +301,24 @@ def _judge(passages: pa.RecordBatch, min_length: int, scratch_dir: str) -> pa.Re
     )
 
 
+def _short_strings(
+    data: np.ndarray, offsets: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut passages into overlapping strings. Give the start and the number of windows of each.
+
+    Every round of the construction copies all rows, so strings of about two window lengths are
+    cheapest. Cuts follow the content, which makes copies yield equal strings that can share rows.
+    """
+    windows, most = np.diff(offsets) - min_length + 1, min_length + min_length // 4
+    positions = spread(offsets[:-1], windows)
+    is_marked = mix(eight_bytes(data)[positions]) < 2**64 // most
+    is_marked &= np.repeat(windows > most, windows)
+    edges = np.union1d(offsets_of(windows), np.flatnonzero(is_marked))
+    counts = -(-np.diff(edges) // most)
+    firsts = np.repeat(edges[:-1], counts) + spread(0, counts) * most
+    return positions[firsts], np.diff(firsts, append=len(positions))
+
+
 def _cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     parts = [data[start:end].tobytes() for start, end in zip(starts, starts + lengths)]
     return pa.array(parts, pa.binary())
