@@ -10,8 +10,8 @@ collections in such a way that equal windows always meet:
 1. A window's *anchor* is the smallest hash of the shorter strings inside it. Equal windows have the
    same anchor, and neighbouring windows mostly share theirs.
 2. Text under an anchor that occurs once cannot repeat, and goes no further.
-3. Other text goes to the collection of the block in which its anchor first occurs, so a copied
-   passage travels in one piece.
+3. Other text goes to a collection named after one block of text in which its anchor occurs. The
+   anchors of a copied passage agree on that block, so the passage travels in one piece.
 4. A crowded anchor is dealt over several collections. What is first in each of them meets again in
    another pass, under longer anchors, until no anchor is crowded.
 
@@ -57,7 +57,7 @@ def repeated_spans(
     counts once, and different texts under one id are documents in the order of their CRC-32.
 
     Tasks stream their partial transforms through files in ``scratch_dir``, by default in the shared
-    folder, and remove them again. That is about 250 bytes written per byte sorted.
+    folder, and remove them again. That is about 200 bytes written per byte sorted.
     """
     if min_length < 8 or crowded_bytes < 8 * min_length:
         raise ValueError("windows need 8 bytes or more, and collections room for 8 windows")
@@ -70,20 +70,23 @@ def repeated_spans(
     searched = _slices(texts.join(copies, "doc_id", "left_anti"), min_length)
 
     found = [copies]
-    slack = min(min_length // 2, min_length - 8)
+    slack, place = min(min_length // 2, min_length - 8), _block()
     while True:
-        cut = partial(_anchor_runs, min_length, slack)
-        anchors = searched.mapInArrow(cut, "anchor long, doc_id long, base long, at int, windows int")
+        anchors = searched.mapInArrow(
+            partial(_anchor_runs, min_length, slack),
+            "anchor long, doc_id long, base long, at int, windows int",
+        )
         with stored_briefly(anchors, "anchors") as runs:
-            routed = _routes(runs, stored(_homes(runs, min_length, slack), "homes"), crowded_bytes)
-            wanted = stored(routed, "routes")
+            homes = stored(_homes(runs, place, min_length, slack), "homes")
+            wanted = stored(_routes(runs, homes, crowded_bytes), "routes")
         outcome = stored(_sort_suffixes(strings, wanted, min_length, scratch_dir), "repeats")
         found.append(outcome.where("data IS NULL").drop("data"))
         undecided = outcome.where("data IS NOT NULL")
         if undecided.isEmpty():
             break
         searched = strings = undecided.select("doc_id", F.col("start").alias("base"), "data")
-        slack //= 8
+        # The edge of a common passage has many busy anchors, which one block should not gather.
+        slack, place = slack // 8, F.col("anchor")
 
     spans = _maximal_spans(reduce(DataFrame.unionByName, found))
     rows = docs.select("doc_id", _origin(data).alias("origin"), F.struct("*").alias("doc"))
@@ -169,7 +172,7 @@ def _anchor_runs(
 
         limits = offsets[1:] - min_length + 1
         edges = np.sort(np.concatenate([run_offsets(least), offsets[:-1], limits]))
-        # In periodic text a run outlasts its anchor's first occurrence. One cut makes it count twice.
+        # In periodic text a run outlasts one occurrence of its anchor. A cut makes it count twice.
         again = np.flatnonzero(hashes[: len(least) - 1] == least[1:]) + 1
         cuts = again[run_offsets(np.searchsorted(edges, again))[:-1]]
         edges = np.sort(np.append(edges, cuts))
@@ -188,12 +191,15 @@ def _anchor_runs(
         )
 
 
-def _homes(runs: DataFrame, min_length: int, slack: int) -> DataFrame:
-    """For each anchor that occurs twice: the block it goes to, and the bytes that it brings."""
-    # Ordered like (document, block). Ids that wrap around merely share a collection.
-    block = F.shiftleft("doc_id", 12).bitwiseXOR(F.expr(f"(base + at) div {_BLOCK_BYTES}"))
+def _block() -> Column:
+    """A number for a run's document and block. Blocks with the same merely share a collection."""
+    return F.shiftleft("doc_id", 12).bitwiseXOR(F.expr(f"(base + at) div {_BLOCK_BYTES}"))
+
+
+def _homes(runs: DataFrame, place: Column, min_length: int, slack: int) -> DataFrame:
+    """For each anchor that occurs twice: its least ``place``, and the bytes that it brings."""
     totals = runs.groupBy("anchor").agg(
-        F.min(block).alias("block"), F.sum(F.col("windows") + (min_length - 1)).alias("bytes")
+        F.min(place).alias("place"), F.sum(F.col("windows") + (min_length - 1)).alias("bytes")
     )
     # A single occurrence of an anchor reaches no further than this, and two always do.
     return totals.where(F.col("bytes") > min_length + slack)
@@ -203,9 +209,9 @@ def _routes(runs: DataFrame, homes: DataFrame, crowded_bytes: int) -> DataFrame:
     """For each string, its runs of windows that may repeat and the collection each goes to."""
     # Powers of four, so that the anchors of one passage mostly agree and it stays in one piece.
     ways = F.pow(4, F.ceil(F.log(4.0, F.greatest(F.col("bytes") / crowded_bytes, F.lit(1)))))
-    salt = F.pmod(F.xxhash64("doc_id", F.expr(f"(base + at) div {_BLOCK_BYTES}")), ways.cast("long"))
+    salt = F.pmod(F.xxhash64(_block()), ways.cast("long"))
     route = F.struct(
-        "at", "windows", F.xxhash64("block", salt).alias("home"), (ways > 1).alias("crowded")
+        "at", "windows", F.xxhash64("place", salt).alias("home"), (ways > 1).alias("crowded")
     )
     routes = F.sort_array(F.collect_set(route)).alias("routes")
     return runs.join(homes, "anchor").groupBy("doc_id", "base").agg(routes)
@@ -266,7 +272,8 @@ def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _judge(passages: pa.RecordBatch, min_length: int, scratch_dir: str) -> pa.RecordBatch:
     """Find the repeated windows of one collection."""
     passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    passages = passages.take(run_offsets(*map(np.asarray, passages.select(["doc_id", "start"])))[:-1])
+    distinct = run_offsets(passages["doc_id"].to_numpy(), passages["start"].to_numpy())[:-1]
+    passages = passages.take(distinct)
     data, offsets = bytes_of(passages["data"])
     windows = np.diff(offsets) - min_length + 1
 
