@@ -10,7 +10,6 @@ from riskloom.cli import arguments
 from riskloom.models import stages
 from riskloom.models.forest import ForestParams
 from riskloom.models.registry import DEFAULT_MODEL, ModelRegistry
-from riskloom.models.serving import ServingModel
 from riskloom.operators.messages import RAW_TOPIC
 from riskloom.operators.predictions import as_reported
 from riskloom.plans import scoring
