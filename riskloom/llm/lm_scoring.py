@@ -77,13 +77,14 @@ class LanguageModel:
         self.total_tokens = total or 0
 
         lexicon = self._lexicon_for(design, max_listed_tokens)
-        self._lexicon = context.broadcast(lexicon)
+        # Broadcasts hold plain arrays, as an executor could not import this package's classes.
+        self._design, self._lexicon = design, context.broadcast(tuple(lexicon))
         model = MaxEnt.from_counts(design, lexicon.masses)
         tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // mixing_rounds)
         for number in range(mixing_rounds):
             part = texts.where(F.pmod(F.xxhash64("text"), mixing_rounds) == number).coalesce(tasks)
             self._mix_updates(model, part)
-        self._model = context.broadcast(model)
+        self._weights = context.broadcast(model[1:])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -95,7 +96,7 @@ class LanguageModel:
         text = F.coalesce("text", F.lit(""))
         texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
         partly = texts.mapInArrow(
-            partial(_partial_scores, self._lexicon, self._model),
+            partial(_partial_scores, self._lexicon, self._design, self._weights),
             "doc_id long, n_tokens long, listed double, beyond_counts double, rare array<long>",
         )
         partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
@@ -132,9 +133,10 @@ class LanguageModel:
         return _Lexicon(pd.Index(tokens), counts, own, np.append(counts[:own] + SMOOTHING, shared))
 
     def _mix_updates(self, model: MaxEnt, texts: DataFrame) -> None:
-        start = texts.sparkSession.sparkContext.broadcast(model)
+        start = texts.sparkSession.sparkContext.broadcast(model[1:])
         schema = "first_row long, uses binary, change binary"
-        updates = texts.mapInArrow(partial(_local_updates, self._lexicon, start), schema)
+        learn = partial(_local_updates, self._lexicon, self._design, start)
+        updates = texts.mapInArrow(learn, schema)
         mixed = stored(updates.groupBy("first_row").applyInArrow(_averaged, schema), "updates")
         for first_row, uses, change in mixed.collect():
             uses, change = _unpacked(uses, change)
@@ -169,16 +171,17 @@ def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _local_updates(
-    lexicon: Broadcast, start: Broadcast, batches: Iterable[pa.RecordBatch]
+    vocabulary: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    model = start.value.copy()
+    lexicon, start = _Lexicon(*vocabulary.value), MaxEnt(design, *weights.value)
+    model = start.copy()
     for batch in in_chunks(batches):
         tokens, endings, offsets = _tokens(batch["text"])
-        model.learn(lexicon.value.look_up(tokens, endings)[1], offsets)
+        model.learn(lexicon.look_up(tokens, endings)[1], offsets)
     for first_row in range(0, len(model.uses), _ROWS_PER_BLOCK):
         rows = slice(first_row, first_row + _ROWS_PER_BLOCK)
-        if (uses := model.uses[rows] - start.value.uses[rows]).any():
-            yield _packed(first_row, uses, model.weights[rows] - start.value.weights[rows])
+        if (uses := model.uses[rows] - start.uses[rows]).any():
+            yield _packed(first_row, uses, model.weights[rows] - start.weights[rows])
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +204,16 @@ def _unpacked(uses: bytes, change: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_scores(
-    shared_lexicon: Broadcast, model: Broadcast, batches: Iterable[pa.RecordBatch]
+    vocabulary: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All that a text's scores need, except for the counts of its rare tokens."""
-    lexicon = shared_lexicon.value
+    lexicon, model = _Lexicon(*vocabulary.value), MaxEnt(design, *weights.value)
     log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
     log_masses = np.log10(lexicon.masses)
     for batch in in_chunks(batches):
         tokens, endings, offsets = _tokens(batch["text"])
         places, symbols = lexicon.look_up(tokens, endings)
-        logs = model.value.log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
+        logs = model.log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
         rare = np.flatnonzero(places < 0)
         yield pa.record_batch(
             {
