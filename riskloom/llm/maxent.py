@@ -55,7 +55,8 @@ class MaxEnt(NamedTuple):
         return cls(design, bias, weights, np.zeros(design.rows))
 
     def copy(self) -> "MaxEnt":
-        return self._replace(weights=self.weights.copy(), uses=self.uses.copy())
+        # An unpickled array has a dtype object of its own, for which np.add.at has no fast path.
+        return self._replace(weights=self.weights.copy(), uses=self.uses.copy().view(np.float64))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability, given those before it in its sequence."""
