@@ -61,7 +61,8 @@ class ShingleJoin:
         with stored_briefly(self._sets(texts, share), "sampled-shingles") as sampled:
             self._members = stored(_members(sampled), "members")
             undecided = stored(self._not_ruled_out(sampled), "undecided")
-        wanted = texts.join(undecided, ["doc_id", "checksum"]).distinct()
+        # Hashing the narrow side spares sorting all texts.
+        wanted = texts.join(undecided.hint("shuffle_hash"), ["doc_id", "checksum"]).distinct()
         with stored_briefly(self._sets(wanted, 1.0), "shingles") as sets:
             self._ordered = stored(self._in_global_order(sets), "ordered-sets")
 
@@ -112,17 +113,16 @@ class ShingleJoin:
         return texts.mapInArrow(partial(_shingle_sets, self._words, share), _SETS)
 
     def _not_ruled_out(self, sampled: DataFrame) -> DataFrame:
-        leaders = self._members.where("doc_id = representative AND size > 0")
-        shingles = sampled.join(leaders, ["doc_id", "checksum"], "left_semi").select(
-            "doc_id", F.explode("shingles").alias("shingle")
-        )
+        """A shingle belongs to one set alone if it is in no more rows than that set is."""
+        shingles = sampled.select("doc_id", F.explode("shingles").alias("shingle"))
         holders = shingles.groupBy("shingle").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("sets")
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")
         )
-        own = holders.where("sets = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+        own = holders.groupBy("doc_id", "rows").agg(F.count("*").alias("own"))
+        leaders = self._members.where("doc_id = representative AND size > 0")
         shared = F.col("size") - F.coalesce("own", F.lit(0))
         return (
-            leaders.join(own, "doc_id", "left")
+            leaders.join(own, ["doc_id", "rows"], "left")
             .where(100 * shared >= self._percent * F.col("size"))
             .select("doc_id", "checksum")
         )
@@ -206,12 +206,22 @@ def drop_near_duplicates(
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    chosen = sets.groupBy("doc_id").agg(F.min(F.struct("checksum", "size", "digest")).alias("set"))
-    docs = stored(chosen.select("doc_id", "set.*"), "digests")
+    """Per id, its set's representative and number of ``rows``, unknown if the id has two texts."""
+    chosen = sets.groupBy("doc_id").agg(
+        F.min(F.struct("checksum", "size", "digest")).alias("set"),
+        F.when(F.min("checksum") == F.max("checksum"), F.count("*")).alias("rows"),
+    )
+    docs = stored(chosen.select("doc_id", "rows", "set.*"), "digests")
     groups = docs.where("size > 0").groupBy("digest")
-    firsts = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return docs.join(stored(firsts, "equal-sets"), "digest", "left").select(
-        "doc_id", "checksum", "size", F.coalesce("first", "doc_id").alias("representative")
+    equal = groups.agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("ids"), F.sum("rows").alias("all_rows")
+    )
+    return docs.join(stored(equal.where("ids > 1"), "equal-sets"), "digest", "left").selectExpr(
+        "doc_id",
+        "checksum",
+        "size",
+        "coalesce(first, doc_id) AS representative",
+        "if(rows IS NULL, NULL, coalesce(all_rows, rows)) AS rows",
     )
 
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.jaccard_join import ShingleJoin, drop_near_duplicates
@@ -78,6 +79,13 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [3, 7, 8, 9, None]
 
 
+def test_the_unused_text_of_an_id_does_not_rule_out_the_other(spark):
+    docs = documents(spark, [(1, prose(1, 300)), (1, prose(2, 300))])
+    used = docs.orderBy(F.xxhash64("text")).first().text
+    classes = ShingleJoin(docs.union(documents(spark, [(2, f"{used} more")]))).classes()
+    assert sorted(classes.collect()) == [(1, 296, 1), (2, 297, 1)]
+
+
 def test_no_documents(spark):
     assert ShingleJoin(documents(spark, [])).classes().collect() == []
 
