@@ -13,17 +13,18 @@ the prefix that the suffix shares with the one in the row before.
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.llm.arrays import offsets_of
+from riskloom.llm.arrays import offsets_of, run_offsets
 from riskloom.llm.task_files import locate
 
 BLOCK_ROWS = 1 << 18
 END = -1
 
-_ALPHABET = np.arange(256, dtype=np.uint32)
+_ALPHABET = np.arange(256, dtype=np.uint8)
 
 
 class SuffixIndex(NamedTuple):
@@ -113,7 +114,7 @@ def _place_next(blocks: Iterable[np.ndarray], newest: np.ndarray) -> _Insertions
     # All that matters of earlier blocks is each symbol's last row, so those lead the next block.
     carried = np.zeros(0, np.uint16)
     open_rows = open_ids = np.zeros(0, np.int64)
-    numbers, passed = np.zeros(0, np.uint32), 0
+    passed = 0
     for block in blocks:
         low, high = np.searchsorted(newest, (passed, passed + len(block)))
         ids = np.append(open_ids, np.arange(low, high))
@@ -122,37 +123,40 @@ def _place_next(blocks: Iterable[np.ndarray], newest: np.ndarray) -> _Insertions
         seen[carried & 0xFF] -= 1
         packed = np.concatenate([carried, block, block[:1]])
         lcp = packed >> 8
-        if len(numbers) < len(packed):
-            numbers = np.arange(2 * len(packed), dtype=np.uint32)
-
-        # Sorting keys made of symbol and row is far faster than an indirect sort.
-        keys = packed[:-1].astype(np.uint32)
-        keys <<= 24
-        keys |= numbers[: len(keys)]
-        own_keys = keys[rows]
-        keys.sort()
-        at = keys.searchsorted(own_keys)
-        bounds = np.append(keys.searchsorted(_ALPHABET << 24), len(keys))
-        symbol = (own_keys >> 24).astype(np.intp)
+
+        # A stable sort of bytes is a counting sort, which needs no vector instructions to be fast.
+        symbols = packed[:-1].astype(np.uint8)
+        order = symbols.argsort(kind="stable")
+        bounds = np.append(symbols.searchsorted(_ALPHABET, sorter=order), len(order))
+        symbol = symbols[rows]
+        at = _places_in(order, bounds, rows, symbol)
         symbol_of[ids], rank[ids] = symbol, at + (seen - bounds[:-1])[symbol]
         seen += np.diff(bounds)
 
         has_above, has_below = at > bounds[symbol], at + 1 < bounds[1:][symbol]
-        around = [_row_of(keys[at - has_above]), rows, _row_of(keys[at + has_below])]
+        around = [order[at - has_above], rows, order[at + has_below]]
         # From the last row back, so that the gaps between the ranges are not scanned as well.
         edges = np.stack(around, axis=1)[::-1].ravel() + 1
         least = np.minimum.reduceat(lcp, edges) + 1
         above[ids] += least[-3::-3] * has_above
         below[ids] = least[-2::-3] * has_below
 
-        lasts = np.sort(_row_of(keys[bounds[1:][np.diff(bounds) > 0] - 1]))
+        lasts = np.sort(order[bounds[1:][np.diff(bounds) > 0] - 1])
         carried = np.minimum.reduceat(lcp, np.append(0, lasts + 1))[:-1] << 8 | packed[lasts] & 0xFF
         open_rows, open_ids = np.searchsorted(lasts, rows[~has_below]), ids[~has_below]
     return _Insertions(rank + offsets_of(seen)[symbol_of], above, below)
 
 
-def _row_of(keys: np.ndarray) -> np.ndarray:
-    return (keys & 0xFFFFFF).astype(np.int64)
+def _places_in(
+    order: np.ndarray, bounds: np.ndarray, rows: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
+    """Where ``rows`` stand in ``order``, which has each symbol's rows between its ``bounds``."""
+    places, by_symbol = np.empty(len(rows), np.int64), symbols.argsort(kind="stable")
+    for first, end in pairwise(run_offsets(symbols[by_symbol]).tolist()):
+        own = by_symbol[first:end]
+        symbol = int(symbols[own[0]])
+        places[own] = order[bounds[symbol] : bounds[symbol + 1]].searchsorted(rows[own])
+    return places + bounds[symbols]
 
 
 def _suffix_rows(bwt: np.ndarray, starts: np.ndarray, active: np.ndarray, size: int) -> np.ndarray:
