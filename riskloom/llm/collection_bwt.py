@@ -13,12 +13,11 @@ the prefix that the suffix shares with the one in the row before.
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.llm.arrays import offsets_of, run_offsets
+from riskloom.llm.arrays import offsets_of
 from riskloom.llm.task_files import locate
 
 BLOCK_ROWS = 1 << 18
@@ -124,39 +123,44 @@ def _place_next(blocks: Iterable[np.ndarray], newest: np.ndarray) -> _Insertions
         packed = np.concatenate([carried, block, block[:1]])
         lcp = packed >> 8
 
-        # A stable sort of bytes is a counting sort, which needs no vector instructions to be fast.
-        symbols = packed[:-1].astype(np.uint8)
-        order = symbols.argsort(kind="stable")
-        bounds = np.append(symbols.searchsorted(_ALPHABET, sorter=order), len(order))
-        symbol = symbols[rows]
-        at = _places_in(order, bounds, rows, symbol)
-        symbol_of[ids], rank[ids] = symbol, at + (seen - bounds[:-1])[symbol]
-        seen += np.diff(bounds)
+        firsts, lengths, bounds, at = _runs_by_symbol(packed[:-1].astype(np.uint8), rows)
+        symbol, counted = packed[rows] & 0xFF, offsets_of(lengths)
+        symbol_of[ids], rank[ids] = symbol, counted[at] + (seen - counted[bounds[:-1]])[symbol]
+        seen += np.diff(counted[bounds])
 
         has_above, has_below = at > bounds[symbol], at + 1 < bounds[1:][symbol]
-        around = [order[at - has_above], rows, order[at + has_below]]
+        before = at - has_above
+        around = [firsts[before] + lengths[before] - 1, rows, firsts[at + has_below]]
         # From the last row back, so that the gaps between the ranges are not scanned as well.
         edges = np.stack(around, axis=1)[::-1].ravel() + 1
         least = np.minimum.reduceat(lcp, edges) + 1
         above[ids] += least[-3::-3] * has_above
         below[ids] = least[-2::-3] * has_below
 
-        lasts = np.sort(order[bounds[1:][np.diff(bounds) > 0] - 1])
+        final = bounds[1:][np.diff(bounds) > 0] - 1
+        lasts = np.sort(firsts[final] + lengths[final] - 1)
         carried = np.minimum.reduceat(lcp, np.append(0, lasts + 1))[:-1] << 8 | packed[lasts] & 0xFF
         open_rows, open_ids = np.searchsorted(lasts, rows[~has_below]), ids[~has_below]
     return _Insertions(rank + offsets_of(seen)[symbol_of], above, below)
 
 
-def _places_in(
-    order: np.ndarray, bounds: np.ndarray, rows: np.ndarray, symbols: np.ndarray
-) -> np.ndarray:
-    """Where ``rows`` stand in ``order``, which has each symbol's rows between its ``bounds``."""
-    places, by_symbol = np.empty(len(rows), np.int64), symbols.argsort(kind="stable")
-    for first, end in pairwise(run_offsets(symbols[by_symbol]).tolist()):
-        own = by_symbol[first:end]
-        symbol = int(symbols[own[0]])
-        places[own] = order[bounds[symbol] : bounds[symbol + 1]].searchsorted(rows[own])
-    return places + bounds[symbols]
+def _runs_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort the runs of equal symbols, of which a transform has far fewer than it has rows.
+
+    Gives each run's first row and length, the offsets of each symbol's runs, and the runs of the
+    rising ``rows``, which each get their own. A stable sort of bytes takes linear time.
+    """
+    is_asked, begins = np.zeros((2, len(symbols) + 1), bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=begins[1:-1])
+    is_asked[rows] = begins[rows] = begins[rows + 1] = begins[[0, -1]] = True
+    edges = np.flatnonzero(begins)
+    heads = symbols.take(edges[:-1])
+    order = heads.argsort(kind="stable")
+    firsts = edges.take(order)
+    bounds = np.append(heads.searchsorted(_ALPHABET, sorter=order), len(order))
+    at = np.empty(len(rows), np.int64)
+    at[symbols[rows].argsort(kind="stable")] = np.flatnonzero(is_asked.take(firsts))
+    return firsts, edges[1:].take(order) - firsts, bounds, at
 
 
 def _suffix_rows(bwt: np.ndarray, starts: np.ndarray, active: np.ndarray, size: int) -> np.ndarray:
