@@ -12,7 +12,9 @@ collections in such a way that equal windows always meet:
 2. Text under an anchor that occurs once cannot repeat, and goes no further.
 3. Other text goes to a collection named after one block of text in which its anchor occurs. The
    anchors of a copied passage agree on that block, so the passage travels in one piece.
-4. A crowded anchor is dealt over several collections. What is first in each of them meets again in
+4. A collection repeats step 2 under longer anchors, which sheds the text around the edits of near
+   copies. The suffixes of the rest are sorted.
+5. A crowded anchor is dealt over several collections. What is first in each of them meets again in
    another pass, under longer anchors, until no anchor is crowded.
 
 Hashes thus only decide where text is compared. A collision costs time but changes no result.
@@ -42,6 +44,8 @@ _OFFSET_BITS = 31
 _SLICE_WINDOWS = 1 << 15
 _BLOCK_BYTES = 1 << 10
 _COLLECTION_BYTES = 1 << 21
+# Inside a collection, an anchor is shorter than a window by this part of it.
+_SLACK_DIVISOR = 16
 
 
 def repeated_spans(
@@ -277,19 +281,14 @@ def _judge(passages: pa.RecordBatch, min_length: int, scratch_dir: str) -> pa.Re
     data, offsets = bytes_of(passages["data"])
     windows = np.diff(offsets) - min_length + 1
 
-    starts, held = _short_strings(data, offsets, min_length)
-    strings = _cut(data, starts, held + min_length - 1).dictionary_encode()
-    symbols, string_offsets = bytes_of(strings.dictionary)
-    index = build_index(symbols, string_offsets, scratch_dir)
-
-    run_of_row = np.cumsum(index.lcp < min_length, dtype=np.int32)
-    run = run_of_row[index.rows[spread(string_offsets[strings.indices.to_numpy()], held)]]
-    order = np.arange(len(run), dtype=np.int32)
-    earliest = np.full(run_of_row[-1] + 1, len(run), np.int32)
-    np.minimum.at(earliest, run, order)
-    repeats = earliest[run] < order
+    passage, repeats = owners(windows), np.zeros(windows.sum(), bool)
+    if (may_repeat := _has_shared_anchor(passages["data"], min_length)).any():
+        edges = run_offsets(passage, may_repeat)
+        first, lengths = edges[:-1], np.diff(edges) + min_length - 1
+        starts, chosen = first + passage[first] * (min_length - 1), may_repeat[first]
+        narrowed = _cut(data, starts[chosen], lengths[chosen])
+        repeats[may_repeat] = _repeated_windows(narrowed, min_length, scratch_dir)
 
-    passage = owners(windows)
     edges = run_offsets(passage, repeats)
     first, lengths = edges[:-1], np.diff(edges) + min_length - 1
     told = repeats[first] | np.asarray(passages["crowded"])[passage[first]]
@@ -308,6 +307,32 @@ def _judge(passages: pa.RecordBatch, min_length: int, scratch_dir: str) -> pa.Re
     )
 
 
+def _has_shared_anchor(passages: pa.Array, min_length: int) -> np.ndarray:
+    """For each window, whether its anchor occurs twice, taking longer anchors than the routing."""
+    slack, numbers = min(min_length // _SLACK_DIVISOR, min_length - 8), np.arange(len(passages))
+    numbered = pa.record_batch({"doc_id": numbers, "base": numbers, "data": passages})
+    runs = pa.concat_batches(list(_anchor_runs(min_length, slack, [numbered])))
+    anchors, windows = runs["anchor"].dictionary_encode().indices, runs["windows"].to_numpy()
+    reach = np.bincount(anchors, windows + (min_length - 1))
+    return np.repeat(reach[anchors] > min_length + slack, windows)
+
+
+def _repeated_windows(passages: pa.Array, min_length: int, scratch_dir: str) -> np.ndarray:
+    """For each window, whether its run of sorted suffixes holds an earlier one."""
+    data, offsets = bytes_of(passages)
+    starts, held = _short_strings(data, offsets, min_length)
+    strings = _cut(data, starts, held + min_length - 1).dictionary_encode()
+    symbols, string_offsets = bytes_of(strings.dictionary)
+    index = build_index(symbols, string_offsets, scratch_dir)
+
+    run_of_row = np.cumsum(index.lcp < min_length, dtype=np.int32)
+    run = run_of_row[index.rows[spread(string_offsets[strings.indices.to_numpy()], held)]]
+    order = np.arange(len(run), dtype=np.int32)
+    earliest = np.full(run_of_row[-1] + 1, len(run), np.int32)
+    np.minimum.at(earliest, run, order)
+    return earliest[run] < order
+
+
 def _short_strings(
     data: np.ndarray, offsets: np.ndarray, min_length: int
 ) -> tuple[np.ndarray, np.ndarray]:
