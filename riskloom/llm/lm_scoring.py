@@ -207,13 +207,14 @@ def _partial_scores(
     vocabulary: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All that a text's scores need, except for the counts of its rare tokens."""
-    lexicon, model = _Lexicon(*vocabulary.value), MaxEnt(design, *weights.value)
+    lexicon = _Lexicon(*vocabulary.value)
+    log_probabilities = MaxEnt(design, *weights.value).scorer()
     log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
     log_masses = np.log10(lexicon.masses)
     for batch in in_chunks(batches):
         tokens, endings, offsets = _tokens(batch["text"])
         places, symbols = lexicon.look_up(tokens, endings)
-        logs = model.log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
+        logs = log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
         rare = np.flatnonzero(places < 0)
         yield pa.record_batch(
             {

@@ -6,7 +6,7 @@ class times that of the member within it. Each feature of the history is hashed
 al., "Strategies for training large scale neural network language models", 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,10 @@ import numpy as np
 from riskloom.llm.arrays import GOLDEN, spread
 
 _BATCH_TOKENS = 2_048
+_CACHED_ROWS = 1_024
+# These keep odds within the range of 32-bit floats. The second is shared by all features.
+_LOGIT_LIMIT = 40
+_SCORED_WEIGHT_LIMIT = 64
 
 
 class Design(NamedTuple):
@@ -60,27 +64,47 @@ class MaxEnt(NamedTuple):
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability, given those before it in its sequence."""
-        logs = np.empty(len(symbols))
-        for batch, _, targets, odds in self._predict(symbols, offsets, np.arange(len(symbols))):
-            chosen = odds[np.arange(len(odds)), targets] / self._row_sums(odds)
-            logs[batch] = np.log(chosen).reshape(2, -1).sum(axis=0)
-        return logs
+        return self.scorer()(symbols, offsets)
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """:meth:`log_probabilities` under the present weights, for use on many sequences.
+
+        The weights are exponentiated once, so that a symbol's odds are a product of table rows.
+        """
+        limit = _SCORED_WEIGHT_LIMIT / len(self.design.features)
+        shares, factors = np.exp(self.bias), np.exp(self.weights.clip(-limit, limit))
+
+        def log_probabilities(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            logs, order = np.empty(len(symbols)), np.arange(len(symbols))
+            for batch, given, rows, targets in self._batches(symbols, offsets, order):
+                odds = _folded(np.multiply, shares.take(given, axis=0), factors, rows)
+                chosen = odds.take(targets) / self._row_sums(odds).astype(np.float64)
+                logs[batch] = np.log(chosen[: len(batch)] * chosen[len(batch) :])
+            return logs
+
+        return log_probabilities
 
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """One pass of stochastic gradient ascent on the log likelihood, in shuffled batches."""
         order = np.random.default_rng(0).permutation(len(symbols))
-        for _, rows, targets, odds in self._predict(symbols, offsets, order):
-            gradient = odds / -self._row_sums(odds)[:, None]
-            gradient[np.arange(len(odds)), targets] += 1
+        for _, given, rows, targets in self._batches(symbols, offsets, order):
+            logits = _folded(np.add, self.bias.take(given, axis=0), self.weights, rows)
+            odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+            gradient = np.multiply(odds, -1 / self._row_sums(odds)[:, None], out=odds)
+            gradient.ravel()[targets] += 1
             np.add.at(self.uses, rows.ravel(), 1.0)
             rates = 1 / (self.design.stiffness + self.design.stiffening * self.uses[rows])
             for own, rate in zip(rows, rates.astype(np.float32)):
                 _add_rows(self.weights, own, gradient * rate[:, None])
 
-    def _predict(
+    def _batches(
         self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch: its tokens, then rows, targets and odds of their classes and their members."""
+        """Batches of tokens, each token with two choices to predict: its class and its member.
+
+        A choice has a row of the bias, a row of weights per feature, and the place of its outcome
+        among the flattened odds of the batch.
+        """
         design, contexts = self.design, self._contexts(symbols, offsets)
         regions = np.arange(2 * len(contexts)).reshape(-1, 2, 1) << design.row_bits
         for start in range(0, len(order), _BATCH_TOKENS):
@@ -89,12 +113,8 @@ class MaxEnt(NamedTuple):
             given = np.stack([np.full_like(classes, design.width), classes])
             hashes = (contexts.take(batch, axis=1)[:, None] + given.astype(np.uint64)) * GOLDEN
             rows = (hashes >> (64 - design.row_bits)).view(np.int64) + regions
-            rows = rows.reshape(len(contexts), -1)
-            logits = self.bias.take(given.ravel(), axis=0)
-            for own in rows:
-                logits += self.weights.take(own, axis=0)
-            odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-            yield batch, rows, np.append(classes, members), odds
+            targets = np.append(classes, members) + design.width * np.arange(given.size)
+            yield batch, given.ravel(), rows.reshape(len(contexts), -1), targets
 
     def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each feature at each position. Before a sequence lies a symbol of its own."""
@@ -112,6 +132,15 @@ class MaxEnt(NamedTuple):
         return odds @ np.ones(self.design.width, odds.dtype)
 
 
+def _folded(combine: np.ufunc, out: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``out`` combined with each feature's ``rows`` of the table, in parts that fit the cache."""
+    for start in range(0, len(out), _CACHED_ROWS):
+        part = out[start : start + _CACHED_ROWS]
+        for own in rows[:, start : start + _CACHED_ROWS]:
+            combine(part, table.take(own, axis=0), out=part)
+    return out
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] += values``, counting repeated rows. Only flat indexes make that fast."""
     unit = np.float32 if table.shape[1] % 2 else np.complex64

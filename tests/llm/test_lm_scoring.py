@@ -36,6 +36,17 @@ def test_a_skip_feature_is_learned_and_probabilities_add_up():
     assert odds[7] > 0.8
 
 
+@pytest.mark.parametrize("spread", [1, 1000])
+def test_probabilities_stay_positive_and_add_up_under_any_weights(spread):
+    chance = np.random.default_rng(0)
+    model = MaxEnt.from_counts(SMALL, 10 ** chance.uniform(0, 13, SMALL.symbols))
+    model.weights[:] = chance.normal(0, spread, model.weights.shape)
+    endings = np.array([(3, 7, 20, last) for last in range(SMALL.symbols)]).ravel()
+    logs = model.log_probabilities(endings, 4 * np.arange(SMALL.symbols + 1))
+    assert np.isfinite(logs).all()
+    assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+
+
 @pytest.mark.parametrize("max_listed_tokens", [50, 1 << 20])
 def test_counts_are_exact_whether_listed_or_joined(spark, max_listed_tokens):
     training = [None, "", "A a\x0c É é", "A a", "A a", prose("long", 60_000)]
