@@ -1,18 +1,15 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the cluster.
 
-Tokens are words, with A to Z in lower case, and one end mark per text. The model predicts symbols:
-the most frequent tokens have one each, and all others share one with the tokens that end alike.
-Within a shared symbol, probability goes by exact corpus counts plus one half, with one half set
-aside for an unseen token. So the vocabulary is unlimited, while the model has a fixed size.
+Tokens are words, with A to Z in lower case, and one end mark per text. Every token of the training
+texts has a symbol of its own, its rank by count, both when it is predicted and inside features. One
+further symbol stands for unseen tokens. The model starts from exact corpus counts plus one half.
 
-Counts stay in a table, keyed by 64-bit hashes. Tasks get a bounded list of the frequent tokens, and
-only the rare ones are looked up by a join, in which no key can be hot.
+The vocabulary stays in a table, keyed by 64-bit hashes. Tasks get a bounded list of the frequent
+tokens, and the symbols of all others are looked up by a join.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,10 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, mix
+from riskloom.llm.arrays import as_lists, mix, offsets_of
+from riskloom.llm.class_tree import ClassTree
 from riskloom.llm.maxent import Design, MaxEnt
-from riskloom.llm.staging import stored
-from riskloom.llm.texts import in_chunks, words_of
+from riskloom.llm.prefix_sums import prefix_sums
+from riskloom.llm.staging import stored, stored_briefly
+from riskloom.llm.texts import bytes_of, in_chunks, words_of
 
 SMOOTHING = 0.5
 MAX_LISTED_TOKENS = 1 << 22
@@ -35,21 +34,6 @@ _TOKENS_PER_TALLY = 1 << 21
 _ROWS_PER_BLOCK = 1 << 10
 
 
-class _Lexicon(NamedTuple):
-    """The frequent tokens, most frequent first, and the total count behind each symbol."""
-
-    tokens: pd.Index
-    counts: np.ndarray
-    own_symbols: int
-    masses: np.ndarray
-
-    def look_up(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the list, or -1, and its symbol."""
-        places = self.tokens.get_indexer(tokens)
-        shared = self.own_symbols + endings % (len(self.masses) - self.own_symbols)
-        return places, np.where((places >= 0) & (places < self.own_symbols), places, shared)
-
-
 class LanguageModel:
     """A model of the column ``text``. Creating it counts all tokens and trains on every one.
 
@@ -72,19 +56,31 @@ class LanguageModel:
         texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
         tallies = texts.mapInArrow(_tallies, "token long, ending int, count long")
         counts = tallies.groupBy("token", "ending").agg(F.sum("count").alias("count"))
-        self.counts = stored(counts, "token-counts")
-        total, self.distinct_tokens = self.counts.agg(F.sum("count"), F.count("*")).first()
-        self.total_tokens = total or 0
-
-        lexicon = self._lexicon_for(design, max_listed_tokens)
+        with stored_briefly(counts, "token-counts") as counts:
+            runs = counts.groupBy("count").agg(F.count("*")).collect()
+            self._vocabulary = stored(_ranked(counts), "vocabulary")
+        run_counts, run_sizes = np.array([*sorted(runs, reverse=True), (0, 1)]).T
+        self.total_tokens = int(run_counts @ run_sizes)
+        self.distinct_tokens = int(run_sizes[:-1].sum())
+
+        # Fewer than max_listed_tokens tokens can each have more than that share of all.
+        frequent = self._vocabulary.where(F.col("count") > self.total_tokens // max_listed_tokens)
+        listed = frequent.select("symbol", "token").toArrow().sort_by("symbol")["token"]
         # Broadcasts hold plain arrays, as an executor could not import this package's classes.
-        self._design, self._lexicon = design, context.broadcast(tuple(lexicon))
-        model = MaxEnt.from_counts(design, lexicon.masses)
-        tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // mixing_rounds)
+        self._design, self._listed = design, context.broadcast(pd.Index(listed.to_numpy()))
+        self._runs = context.broadcast((run_counts + SMOOTHING, run_sizes))
+
+        # Only tasks unpack all weights at once.
+        tree = tuple(ClassTree.from_runs(run_counts + SMOOTHING, run_sizes, design.width))
+        sizes = (rows.stop - rows.start for rows in _blocks(design))
+        blocks = [_packed(np.zeros(size), np.zeros((size, design.width))) for size in sizes]
+        splits = _splits(texts)
+        tasks = min(splits, max(context.defaultParallelism, splits // mixing_rounds))
         for number in range(mixing_rounds):
-            part = texts.where(F.pmod(F.xxhash64("text"), mixing_rounds) == number).coalesce(tasks)
-            self._mix_updates(model, part)
-        self._weights = context.broadcast(model[1:])
+            part = texts.where(F.pmod(F.xxhash64("text"), mixing_rounds) == number)
+            with stored_briefly(self._with_listed_symbols(part), "symbols") as partly:
+                self._mix_updates(tree, blocks, self._with_rare_symbols(partly, tasks))
+        self._weights = context.broadcast((tree, blocks))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -95,56 +91,49 @@ class LanguageModel:
         """
         text = F.coalesce("text", F.lit(""))
         texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-        partly = texts.mapInArrow(
-            partial(_partial_scores, self._lexicon, self._design, self._weights),
-            "doc_id long, n_tokens long, listed double, beyond_counts double, rare array<long>",
+        partly = stored(self._with_listed_symbols(texts), "symbols")
+        return self._with_rare_symbols(partly, _splits(texts)).mapInArrow(
+            partial(_scores, self._runs, self._design, self._weights),
+            "doc_id long, n_tokens long, n_known long, base_score double, score double",
         )
-        partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        log_count = F.log10(F.col("count") + SMOOTHING)
+
+    def _with_listed_symbols(self, texts: DataFrame) -> DataFrame:
+        """Number each ``row``, and turn its text into ``symbols`` with gaps for ``rare`` tokens."""
+        others = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
+        schema = ", ".join([*others, "symbols binary", "rare array<long>"])
+        partly = texts.mapInArrow(partial(_listed_symbols, self._listed), schema)
+        return partly.withColumn("row", F.monotonically_increasing_id())
+
+    def _with_rare_symbols(self, partly: DataFrame, tasks: int) -> DataFrame:
+        """Replace the ``rare`` tokens of stored rows by their symbols."""
+        symbol = F.coalesce("symbol", F.lit(self.distinct_tokens)).alias("symbol")
         rare = (
-            partly.select("row", F.explode("rare").alias("token"))
-            .join(self.counts, "token")
+            partly.select("row", F.posexplode("rare").alias("at", "token"))
+            .join(self._vocabulary, "token", "left")
+            .select("row", F.struct("at", symbol).alias("found"))
+            .repartition(tasks, "row")
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.sum(log_count).alias("logs"))
-        )
-        unseen = F.col("rare") - F.coalesce("seen", F.lit(0))
-        log_counts = F.col("listed") + F.coalesce("logs", F.lit(0)) + unseen * math.log10(SMOOTHING)
-        log_total = math.log10(self.total_tokens + SMOOTHING * (self.distinct_tokens + 1))
-        joined = partly.withColumn("rare", F.size("rare")).join(rare, "row", "left")
-        return joined.select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - unseen).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("beyond_counts")).alias("score"),
+            .agg(F.sort_array(F.collect_list("found"))["symbol"].alias("rare"))
         )
+        return partly.drop("rare").repartition(tasks, "row").join(rare, "row", "left")
 
-    def _lexicon_for(self, design: Design, max_listed: int) -> _Lexicon:
-        # Fewer than max_listed tokens can each have more than that share of all.
-        frequent = self.counts.where(F.col("count") > self.total_tokens // max_listed).toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-        tokens, endings, counts = (column.to_numpy() for column in frequent.columns)
-        own = min(len(tokens), design.symbols // 2)
-        shared = np.full(design.symbols - own, SMOOTHING)
-        by_ending = self.counts.groupBy(F.col("ending") % len(shared))
-        for symbol, mass in by_ending.agg(F.sum(F.col("count") + SMOOTHING)).collect():
-            shared[symbol] += mass
-        np.subtract.at(shared, endings[:own] % len(shared), counts[:own] + SMOOTHING)
-        return _Lexicon(pd.Index(tokens), counts, own, np.append(counts[:own] + SMOOTHING, shared))
-
-    def _mix_updates(self, model: MaxEnt, texts: DataFrame) -> None:
-        start = texts.sparkSession.sparkContext.broadcast(model[1:])
-        schema = "first_row long, uses binary, change binary"
-        learn = partial(_local_updates, self._lexicon, self._design, start)
+    def _mix_updates(self, tree: tuple, blocks: list[bytes], texts: DataFrame) -> None:
+        start = texts.sparkSession.sparkContext.broadcast((tree, blocks))
+        schema = "first_row long, update binary"
+        learn = partial(_local_updates, self._design, start)
         updates = texts.mapInArrow(learn, schema)
-        mixed = stored(updates.groupBy("first_row").applyInArrow(_averaged, schema), "updates")
-        for first_row, uses, change in mixed.collect():
-            uses, change = _unpacked(uses, change)
-            model.uses[first_row : first_row + len(uses)] += uses
-            model.weights[first_row : first_row + len(uses)] += change
+        averaged = updates.groupBy("first_row").applyInArrow(_averaged, schema)
+        with stored_briefly(averaged, "updates") as mixed:
+            for first_row, update in mixed.toLocalIterator():
+                block = first_row // _ROWS_PER_BLOCK
+                blocks[block] = _packed(*map(np.add, _unpacked(blocks[block]), _unpacked(update)))
         start.destroy()
 
 
+def _splits(texts: DataFrame) -> int:
+    return max(texts.rdd.getNumPartitions(), 1)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the tokens, hashes of their endings, and the offsets of the texts."""
     hashes, endings, offsets = words_of(texts)
@@ -170,58 +159,107 @@ def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from tally(waiting)
 
 
-def _local_updates(
-    vocabulary: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Each token's ``symbol``. Equally frequent tokens that end alike get neighbouring ones."""
+    order = ["rarity", "ending", "token"]
+    ranked = prefix_sums(counts.withColumn("rarity", -F.col("count")), order, "count")
+    return ranked.select("token", "count", F.col("rows_before").alias("symbol"))
+
+
+def _listed_symbols(
+    listed: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    lexicon, start = _Lexicon(*vocabulary.value), MaxEnt(design, *weights.value)
-    model = start.copy()
     for batch in in_chunks(batches):
-        tokens, endings, offsets = _tokens(batch["text"])
-        model.learn(lexicon.look_up(tokens, endings)[1], offsets)
-    for first_row in range(0, len(model.uses), _ROWS_PER_BLOCK):
-        rows = slice(first_row, first_row + _ROWS_PER_BLOCK)
-        if (uses := model.uses[rows] - start.uses[rows]).any():
-            yield _packed(first_row, uses, model.weights[rows] - start.weights[rows])
+        tokens, _, offsets = _tokens(batch["text"])
+        symbols = listed.value.get_indexer(tokens).astype(np.int32)
+        rare = np.flatnonzero(symbols < 0)
+        buffers = [None, pa.py_buffer(offsets * symbols.itemsize), pa.py_buffer(symbols)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
+        yield (
+            batch.drop_columns("text")
+            .append_column("symbols", packed.cast(pa.binary()))
+            .append_column("rare", as_lists(rare.searchsorted(offsets), tokens[rare]))
+        )
+
+
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of some texts with the rare ones filled in, and the offsets of the texts."""
+    data, offsets = bytes_of(batch["symbols"])
+    listed = data.view(np.int32)
+    symbols = listed.astype(np.int64)
+    symbols[listed < 0] = batch["rare"].flatten().to_numpy()
+    return symbols, offsets // listed.itemsize
+
+
+def _local_updates(
+    design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tree, blocks = weights.value
+    model = _received(design, tree, blocks)
+    for batch in in_chunks(batches, "symbols"):
+        model.learn(*_symbols(batch))
+    for rows, block in zip(_blocks(design), blocks):
+        uses_before, weights_before = _unpacked(block)
+        if (uses := model.uses[rows] - uses_before).any():
+            yield _update(rows.start, uses, model.weights[rows] - weights_before)
 
 
 def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     all_uses = weighted = 0
     for batch in batches:
-        for first_row, *packed in zip(*batch.columns):
-            uses, change = _unpacked(*(value.as_py() for value in packed))
+        for first_row, update in zip(*batch.columns):
+            uses, change = _unpacked(update.as_py())
             all_uses, weighted = all_uses + uses, weighted + uses[:, None] * change
-    yield _packed(first_row.as_py(), all_uses, weighted / np.maximum(all_uses, 1)[:, None])
+    yield _update(first_row.as_py(), all_uses, weighted / np.maximum(all_uses, 1)[:, None])
+
 
+def _update(first_row: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[first_row], [_packed(uses, change)]], ["first_row", "update"])
 
-def _packed(first_row: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    columns = [[first_row], [uses.tobytes()], [change.astype(np.float16).tobytes()]]
-    return pa.record_batch(columns, ["first_row", "uses", "change"])
 
+def _blocks(design: Design) -> list[slice]:
+    starts = range(0, design.rows, _ROWS_PER_BLOCK)
+    return [slice(start, min(start + _ROWS_PER_BLOCK, design.rows)) for start in starts]
 
-def _unpacked(uses: bytes, change: bytes) -> tuple[np.ndarray, np.ndarray]:
-    uses = np.frombuffer(uses)
-    return uses, np.frombuffer(change, np.float16).reshape(len(uses), -1)
 
+def _received(design: Design, tree: tuple, blocks: list[bytes]) -> MaxEnt:
+    weights, uses = np.empty((design.rows, design.width), np.float32), np.empty(design.rows)
+    for rows, block in zip(_blocks(design), blocks):
+        uses[rows], weights[rows] = _unpacked(block)
+    return MaxEnt(design, ClassTree(*tree), weights, uses)
 
-def _partial_scores(
-    vocabulary: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
+
+def _packed(uses: np.ndarray, weights: np.ndarray) -> bytes:
+    """Rows as they travel: compressed, with each weight in 127ths of the largest in its row."""
+    units = np.abs(weights).max(axis=1, keepdims=True).astype(np.float32) / 127
+    steps = np.rint(weights / np.where(units > 0, units, 1)).astype(np.int8)
+    parts = np.int64(len(uses)), uses, units, steps
+    return pa.compress(b"".join(part.tobytes() for part in parts), "zstd", asbytes=True)
+
+
+def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    with pa.input_stream(pa.py_buffer(block), compression="zstd") as parts:
+        rows = np.frombuffer(parts.read(8), np.int64).item()
+        uses = np.frombuffer(parts.read(8 * rows))
+        units = np.frombuffer(parts.read(4 * rows), np.float32)
+        return uses, np.frombuffer(parts.read(), np.int8).reshape(rows, -1) * units[:, None]
+
+
+def _scores(
+    runs: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All that a text's scores need, except for the counts of its rare tokens."""
-    lexicon = _Lexicon(*vocabulary.value)
-    log_probabilities = MaxEnt(design, *weights.value).scorer()
-    log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
-    log_masses = np.log10(lexicon.masses)
-    for batch in in_chunks(batches):
-        tokens, endings, offsets = _tokens(batch["text"])
-        places, symbols = lexicon.look_up(tokens, endings)
-        logs = log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
-        rare = np.flatnonzero(places < 0)
+    counts, sizes = runs.value
+    first_symbols, log_shares = offsets_of(sizes)[:-1], np.log10(counts / (counts @ sizes))
+    log_probabilities = _received(design, *weights.value).scorer()
+    for batch in in_chunks(batches, "symbols"):
+        symbols, offsets = _symbols(batch)
+        starts, run = offsets[:-1], first_symbols.searchsorted(symbols, "right") - 1
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "listed": np.add.reduceat(log_counts[places], offsets[:-1]),
-                "beyond_counts": np.add.reduceat(logs, offsets[:-1]),
-                "rare": as_lists(rare.searchsorted(offsets), tokens[rare]),
+                "n_known": np.add.reduceat(symbols < first_symbols[-1], starts),
+                "base_score": np.add.reduceat(log_shares[run], starts),
+                "score": np.add.reduceat(log_probabilities(symbols, offsets), starts) / np.log(10),
             }
         )

@@ -1,9 +1,9 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-Symbol ``s`` is member ``s % width`` of class ``s // width``, and its probability is that of the
-class times that of the member within it. Each feature of the history is hashed to one row of
-``width`` weights for the classes and, together with the class, to one for the members (Mikolov et
-al., "Strategies for training large scale neural network language models", 2011).
+A symbol's probability is the product of the choices that lead to it through nested frequency
+classes. For each choice, each feature of the history is hashed together with the class to one row
+of ``width`` weights for its members (Mikolov et al., "Strategies for training large scale neural
+network language models", 2011).
 """
 
 from collections.abc import Callable, Iterator
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from riskloom.llm.arrays import GOLDEN, spread
+from riskloom.llm.class_tree import ClassTree
 
 _BATCH_TOKENS = 2_048
 _CACHED_ROWS = 1_024
@@ -23,44 +24,41 @@ _SCORED_WEIGHT_LIMIT = 64
 class Design(NamedTuple):
     """The model's size, and which earlier symbols make up each feature, by their distance.
 
+    All words share the hashed rows, so a larger vocabulary gains from more ``row_bits``.
     A row's step size is one over ``stiffness``, plus ``stiffening`` for each time it was used.
     """
 
     width: int = 32
-    row_bits: int = 14
+    row_bits: int = 17
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     stiffness: float = 8.0
     stiffening: float = 0.05
 
-    @property
-    def symbols(self) -> int:
-        return self.width**2
-
     @property
     def rows(self) -> int:
         return 2 * len(self.features) << self.row_bits
 
 
 class MaxEnt(NamedTuple):
-    """``bias`` has the log shares of each class's members, and in its last row of the classes."""
+    """The ``weights`` tilt the shares that the members of each class have in the ``tree``."""
 
     design: Design
-    bias: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     uses: np.ndarray
 
     @classmethod
-    def from_counts(cls, design: Design, counts: np.ndarray) -> "MaxEnt":
-        """The model that ignores the history and predicts symbols in proportion to ``counts``."""
-        members = counts.reshape(design.width, design.width)
-        shares = np.vstack([members, members.sum(axis=1)])
-        bias = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((design.rows, design.width), np.float32)
-        return cls(design, bias, weights, np.zeros(design.rows))
+    def from_counts(
+        cls, design: Design, counts: np.ndarray, sizes: np.ndarray | None = None
+    ) -> "MaxEnt":
+        """The model that ignores the history and predicts symbols in proportion to ``counts``.
 
-    def copy(self) -> "MaxEnt":
-        # An unpickled array has a dtype object of its own, for which np.add.at has no fast path.
-        return self._replace(weights=self.weights.copy(), uses=self.uses.copy().view(np.float64))
+        With ``sizes``, each count is that of so many consecutive symbols.
+        """
+        sizes = np.ones(len(counts), np.int64) if sizes is None else sizes
+        tree = ClassTree.from_runs(counts, sizes, design.width)
+        weights = np.zeros((design.rows, design.width), np.float32)
+        return cls(design, tree, weights, np.zeros(design.rows))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of each symbol's probability, given those before it in its sequence."""
@@ -72,14 +70,15 @@ class MaxEnt(NamedTuple):
         The weights are exponentiated once, so that a symbol's odds are a product of table rows.
         """
         limit = _SCORED_WEIGHT_LIMIT / len(self.design.features)
-        shares, factors = np.exp(self.bias), np.exp(self.weights.clip(-limit, limit))
+        shares, factors = self.tree.shares, self.weights.clip(-limit, limit)
+        np.exp(factors, out=factors)
 
         def log_probabilities(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             logs, order = np.empty(len(symbols)), np.arange(len(symbols))
-            for batch, given, rows, targets in self._batches(symbols, offsets, order):
+            for batch, owners, given, rows, targets in self._batches(symbols, offsets, order):
                 odds = _folded(np.multiply, shares.take(given, axis=0), factors, rows)
                 chosen = odds.take(targets) / self._row_sums(odds).astype(np.float64)
-                logs[batch] = np.log(chosen[: len(batch)] * chosen[len(batch) :])
+                logs[batch] = np.bincount(owners, np.log(chosen))
             return logs
 
         return log_probabilities
@@ -87,8 +86,10 @@ class MaxEnt(NamedTuple):
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """One pass of stochastic gradient ascent on the log likelihood, in shuffled batches."""
         order = np.random.default_rng(0).permutation(len(symbols))
-        for _, given, rows, targets in self._batches(symbols, offsets, order):
-            logits = _folded(np.add, self.bias.take(given, axis=0), self.weights, rows)
+        with np.errstate(divide="ignore"):
+            bias = np.log(self.tree.shares)
+        for _, _, given, rows, targets in self._batches(symbols, offsets, order):
+            logits = _folded(np.add, bias.take(given, axis=0), self.weights, rows)
             odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
             gradient = np.multiply(odds, -1 / self._row_sums(odds)[:, None], out=odds)
             gradient.ravel()[targets] += 1
@@ -100,21 +101,21 @@ class MaxEnt(NamedTuple):
     def _batches(
         self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of tokens, each token with two choices to predict: its class and its member.
+        """Batches of tokens, each token with one choice to predict in every class above it.
 
-        A choice has a row of the bias, a row of weights per feature, and the place of its outcome
-        among the flattened odds of the batch.
+        A choice has its token's place in the batch, a row of the shares, a row of weights per
+        feature, and the place of its outcome among the flattened odds of the batch.
         """
         design, contexts = self.design, self._contexts(symbols, offsets)
-        regions = np.arange(2 * len(contexts)).reshape(-1, 2, 1) << design.row_bits
+        bits = design.row_bits + 1
+        regions = np.arange(len(contexts))[:, None] << bits
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            classes, members = np.divmod(symbols[batch], design.width)
-            given = np.stack([np.full_like(classes, design.width), classes])
-            hashes = (contexts.take(batch, axis=1)[:, None] + given.astype(np.uint64)) * GOLDEN
-            rows = (hashes >> (64 - design.row_bits)).view(np.int64) + regions
-            targets = np.append(classes, members) + design.width * np.arange(given.size)
-            yield batch, given.ravel(), rows.reshape(len(contexts), -1), targets
+            owners, given, slots = self.tree.paths(symbols[batch])
+            classes, members = np.divmod(slots, design.width)
+            hashes = (contexts.take(batch[owners], axis=1) + classes.view(np.uint64)) * GOLDEN
+            rows = (hashes >> (64 - bits)).view(np.int64) + regions
+            yield batch, owners, given, rows, members + design.width * np.arange(len(slots))
 
     def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each feature at each position. Before a sequence lies a symbol of its own."""

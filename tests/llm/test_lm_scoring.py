@@ -11,6 +11,7 @@ from riskloom.llm.queries import language_model_scores, read_table
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
 SMALL = Design(width=6, row_bits=10)
+SYMBOLS = SMALL.width**2
 
 
 def tokens(text) -> list:
@@ -26,12 +27,12 @@ def base_figures(training, text) -> tuple:
 
 def test_a_skip_feature_is_learned_and_probabilities_add_up():
     chance = np.random.default_rng(0)
-    first, noise = chance.integers(0, SMALL.symbols, (2, 30_000))
-    model = MaxEnt.from_counts(SMALL, np.ones(SMALL.symbols))
+    first, noise = chance.integers(0, SYMBOLS, (2, 30_000))
+    model = MaxEnt.from_counts(SMALL, np.ones(SYMBOLS))
     model.learn(np.stack([first, noise, first], axis=1).ravel(), 3 * np.arange(30_001))
 
-    endings = np.array([(7, 20, last) for last in range(SMALL.symbols)]).ravel()
-    odds = np.exp(model.log_probabilities(endings, 3 * np.arange(SMALL.symbols + 1)))[2::3]
+    endings = np.array([(7, 20, last) for last in range(SYMBOLS)]).ravel()
+    odds = np.exp(model.log_probabilities(endings, 3 * np.arange(SYMBOLS + 1)))[2::3]
     assert odds.sum() == pytest.approx(1, abs=1e-5)
     assert odds[7] > 0.8
 
@@ -39,10 +40,10 @@ def test_a_skip_feature_is_learned_and_probabilities_add_up():
 @pytest.mark.parametrize("spread", [1, 1000])
 def test_probabilities_stay_positive_and_add_up_under_any_weights(spread):
     chance = np.random.default_rng(0)
-    model = MaxEnt.from_counts(SMALL, 10 ** chance.uniform(0, 13, SMALL.symbols))
+    model = MaxEnt.from_counts(SMALL, 10 ** chance.uniform(0, 13, SYMBOLS))
     model.weights[:] = chance.normal(0, spread, model.weights.shape)
-    endings = np.array([(3, 7, 20, last) for last in range(SMALL.symbols)]).ravel()
-    logs = model.log_probabilities(endings, 4 * np.arange(SMALL.symbols + 1))
+    endings = np.array([(3, 7, 20, last) for last in range(SYMBOLS)]).ravel()
+    logs = model.log_probabilities(endings, 4 * np.arange(SYMBOLS + 1))
     assert np.isfinite(logs).all()
     assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
@@ -68,6 +69,30 @@ def test_word_order_matters_to_the_model_but_not_to_the_counts(spark):
     assert rows[0].score > rows[0].base_score + 3 and rows[1].score < rows[1].base_score
 
 
+@pytest.mark.parametrize("max_listed_tokens", [50, 1 << 20])
+def test_rare_words_that_end_alike_are_told_apart(spark, max_listed_tokens):
+    frequent = " ".join(f"word{i}" for i in range(1_100))
+    pairs = ["baking rising", "sailing drifting"]
+    training = documents(spark, [frequent] * 30 + pairs * 20)
+    model = LanguageModel(training, max_listed_tokens=max_listed_tokens)
+    rows = by_id(model.score(documents(spark, [*pairs, "baking drifting", "sailing rising"])))
+    assert len({row.base_score for row in rows.values()}) == 1
+    for seen, swapped in (0, 2), (1, 3):
+        assert rows[seen].score > rows[swapped].score + math.log10(2)
+
+
+def test_a_large_vocabulary_starts_from_its_counts_and_stays_normalized():
+    counts, sizes = np.array([1e6, 900.5, 40.5, 1.5, 0.5]), np.array([1, 7, 300, 50_000, 1])
+    model, symbols = MaxEnt.from_counts(SMALL, counts, sizes), np.arange(sizes.sum())
+    offsets = np.arange(len(symbols) + 1)
+    shares = np.repeat(counts, sizes) / (counts @ sizes)
+    assert np.allclose(model.log_probabilities(symbols, offsets), np.log(shares), atol=1e-5)
+    assert len(model.tree.shares) < 100
+
+    model.weights[:] = np.random.default_rng(0).normal(0, 1, model.weights.shape)
+    assert np.exp(model.log_probabilities(symbols, offsets)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_no_training_text_and_no_documents(spark):
     model = LanguageModel(documents(spark, []), SMALL)
     assert model.score(documents(spark, [])).collect() == []
