@@ -1,7 +1,7 @@
 """The main text of web pages, found with a style tree for each host.
 
-The trees are built by aggregation, so a host's pages never meet in one task. Only a host's
-recurring nodes do, and their number doesn't grow with the number of its pages.
+The trees are built by aggregation and scored in parts no larger than a page, so neither the pages
+of a host nor its nodes ever meet in one task.
 """
 
 import re
@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.llm.arrays import chunks
 from riskloom.llm.page_tree import Page
 from riskloom.llm.staging import stored, stored_briefly
 from riskloom.llm.style_tree import THRESHOLD, SiteNode, branch_importance, prune
 from riskloom.llm.texts import in_chunks
 
-# A node is part of a site's template only if it is on two pages, and on this share of all.
-TEMPLATE_SHARE = 0.01
-
+_NODES_AT_ONCE = 1 << 14
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _NUMBER = re.compile(rb"[0-9]+")
 _ITEM = pa.struct([(name, pa.int64()) for name in ("key", "parent", "style", "feature", "chars")])
-_OUTLINE = pa.schema([("site", pa.int64()), ("story", pa.int64()), ("items", pa.list_(_ITEM))])
-_TEMPLATE = pa.schema([("site", pa.int64()), ("importance", pa.map_(pa.int64(), pa.float64()))])
+_OUTLINE = pa.schema(
+    [*((name, pa.int64()) for name in ("site", "page", "story")), ("items", pa.list_(_ITEM))]
+)
+_IMPORTANCE = pa.schema([("site", pa.int64()), ("key", pa.int64()), ("importance", pa.float64())])
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -40,45 +41,82 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     site = F.when(host.isNotNull(), F.xxhash64(F.lower(host)))
     located = pages.select(
         "page_id", "url", site.alias("site"), F.coalesce("html", F.lit("")).alias("html")
-    )
-    # Spark broadcasts the stored templates if they are small, and else splits a large host.
-    templates = stored(site_templates(located.where("site IS NOT NULL")), "templates")
+    ).withColumn("page", F.xxhash64("html"))
+    templates = page_templates(located.where("site IS NOT NULL"))
     main_text = F.arrow_udf(lambda *columns: _main_texts(threshold, *columns), "string")
     return (
-        located.join(templates, "site", "left")
+        located.join(templates, ["site", "page"], "left")
         .select("page_id", "url", main_text("site", "html", "importance").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """For each ``site``, the ``importance`` of its branches of little importance, by their keys."""
-    outlines = pages.select("site", "html").mapInArrow(_outlines, from_arrow_schema(_OUTLINE))
-    stories = outlines.groupBy("site", "story").agg(F.min("items").alias("items"))
-    with stored_briefly(stories, "outlines") as distinct:
-        items = distinct.select("site", F.inline("items"))
-        shared = items.groupBy("site", "key", "parent", "style", "feature").agg(
-            F.count("*").alias("pages"), F.sum("chars").alias("chars")
-        )
-        figures = {
-            "parent": "max(parent)",
-            "pages": "sum(nvl2(style, pages, 0))",
-            "styles": "count(style)",
-            "style_logs": "sum(nvl2(style, pages * ln(pages), 0))",
-            "feature_chars": "sum(nvl2(feature, chars, 0))",
-            "feature_logs": "sum(nvl2(feature, chars * ln(pages), 0))",
-            "chars": "sum(nvl2(style, chars, 0))",
-        }
-        aggregates = (F.expr(figure).alias(name) for name, figure in figures.items())
-        nodes = stored(shared.groupBy("site", "key").agg(*aggregates).where("pages > 1"), "nodes")
-    sizes = nodes.where("parent IS NULL").select("site", F.col("pages").alias("site_pages"))
-    recurring = nodes.join(sizes, "site").where(f"pages >= {TEMPLATE_SHARE} * site_pages")
-    return recurring.groupBy("site").applyInArrow(_template, from_arrow_schema(_TEMPLATE))
+def page_templates(pages: DataFrame) -> DataFrame:
+    """For each ``site`` and ``page``, the ``importance`` of its unimportant branches, by key."""
+    outlines = pages.select("site", "page", "html").mapInArrow(
+        _outlines, from_arrow_schema(_OUTLINE)
+    )
+    with stored_briefly(outlines, "outlines") as outlines:
+        with stored_briefly(_recurring_nodes(outlines), "nodes") as nodes:
+            low = stored(_importance(nodes, outlines).where("importance < 0.5"), "importance")
+        entries = F.map_from_entries(F.sort_array(F.collect_set(F.struct("key", "importance"))))
+        found = _keys_by("page", outlines).join(low, ["site", "key"])
+        return stored(found.groupBy("site", "page").agg(entries.alias("importance")), "templates")
+
+
+def _recurring_nodes(outlines: DataFrame) -> DataFrame:
+    """The figures of every node that is on two distinct pages, and one ``story`` that has it."""
+    items = _stories(outlines).select("site", "story", F.inline("items"))
+    shared = items.groupBy("site", "key", "parent", "style", "feature").agg(
+        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.min("story").alias("story")
+    )
+    figures = {
+        "parent": "max(parent)",
+        "story": "min(story)",
+        "pages": "sum(nvl2(style, pages, 0))",
+        "styles": "count(style)",
+        "style_logs": "sum(nvl2(style, pages * ln(pages), 0))",
+        "feature_chars": "sum(nvl2(feature, chars, 0))",
+        "feature_logs": "sum(nvl2(feature, chars * ln(pages), 0))",
+        "chars": "sum(nvl2(style, chars, 0))",
+    }
+    aggregates = (F.expr(figure).alias(name) for name, figure in figures.items())
+    return shared.groupBy("site", "key").agg(*aggregates).where("pages > 1")
+
+
+def _importance(nodes: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The importance of every node's branch, in the same number of steps for trees of any depth.
+
+    A page that has a node also has the whole path down to it. So it is enough to score the nodes
+    of the stories that ``nodes`` name, one story at a time, and to take each node's best result.
+    """
+    below = nodes.groupBy("site", F.col("parent").alias("key")).agg(
+        F.sum("chars").alias("recurring_chars")
+    )
+    figures = nodes.drop("story").join(below, ["site", "key"], "left").fillna(0, "recurring_chars")
+    parts = (
+        _keys_by("story", _stories(outlines.join(nodes, ["site", "story"], "left_semi")))
+        .join(figures, ["site", "key"])
+        .groupBy("site", "story")
+        .agg(F.collect_set(F.struct(*SiteNode._fields)).alias("nodes"))
+    )
+    scored = parts.mapInArrow(_part_importance, from_arrow_schema(_IMPORTANCE))
+    return scored.groupBy("site", "key").agg(F.max("importance").alias("importance"))
+
+
+def _stories(outlines: DataFrame) -> DataFrame:
+    """One outline for all copies of a page."""
+    return outlines.groupBy("site", "story").agg(F.min("items").alias("items"))
+
+
+def _keys_by(column: str, outlines: DataFrame) -> DataFrame:
+    return outlines.select("site", column, F.explode(F.array_distinct("items.key")).alias("key"))
 
 
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches, "html", 1 << 20):
-        yield pa.RecordBatch.from_pylist([_outline(**row) for row in batch.to_pylist()], _OUTLINE)
+        rows = [row | _outline(row["site"], row["html"]) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
 
 def _outline(site: int, html: str) -> dict:
@@ -99,17 +137,22 @@ def _outline(site: int, html: str) -> dict:
         if element not in furniture:
             story.update(data)
     items = [(*item, count) for item, count in chars.items()]
-    return {"site": site, "story": story.intdigest() >> 1, "items": items}
+    return {"story": story.intdigest() >> 1, "items": items}
 
 
 def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) >> 1
 
 
-def _template(nodes: pa.Table) -> pa.Table:
-    tree = [SiteNode(**row) for row in nodes.select(SiteNode._fields).to_pylist()]
-    low = [(key, value) for key, value in branch_importance(tree).items() if value < 0.5]
-    return pa.table([nodes["site"][:1], [low]], schema=_TEMPLATE)
+def _part_importance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parts in chunks(batch["nodes"].value_lengths().to_numpy(), _NODES_AT_ONCE):
+            rows = [
+                {"site": part["site"], "key": key, "importance": value}
+                for part in batch[parts].to_pylist()
+                for key, value in branch_importance([SiteNode(**n) for n in part["nodes"]]).items()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, _IMPORTANCE)
 
 
 def _main_texts(threshold: float, *columns: pa.Array) -> pa.Array:

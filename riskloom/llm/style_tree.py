@@ -29,7 +29,8 @@ class SiteNode(NamedTuple):
 
     A style is an arrangement of children, and a feature is a block of the element's own text. Each
     ``*_logs`` sums the log of the number of pages that share an item, over all its occurrences.
-    Features count by their characters. ``chars`` also includes those of all descendants.
+    Features count by their characters. ``chars`` also includes those of all descendants, and
+    ``recurring_chars`` is its part in children that are on more than one page.
     """
 
     key: int
@@ -40,6 +41,7 @@ class SiteNode(NamedTuple):
     feature_chars: int
     feature_logs: float
     chars: int
+    recurring_chars: int = 0
 
     @property
     def presentation_importance(self) -> float:
@@ -54,10 +56,13 @@ class SiteNode(NamedTuple):
 
 
 def branch_importance(nodes: Sequence[SiteNode]) -> dict[int, float]:
-    """For the recurring nodes of one site, the importance of the most important thing below each.
+    """For recurring nodes with all their ancestors, the importance of the best thing below each.
 
     That thing's own importance is blended with the variety of the presentation around it. Text in
-    elements that recur too seldom to be in ``nodes`` has full importance.
+    elements that are on a single page has full importance.
+
+    A result stems from one path down the tree. So over any parts of a tree that together hold all
+    its nodes, a node's greatest result is that of the whole tree.
     """
     children = defaultdict(list)
     for node in nodes:
@@ -72,7 +77,7 @@ def branch_importance(nodes: Sequence[SiteNode]) -> dict[int, float]:
         for child in below:
             blend = (1 - share) * node.presentation_importance + share * importance[child.key]
             importance[child.key] = max(importance[child.key], blend)
-        unexplained = node.chars - node.feature_chars - sum(child.chars for child in below)
+        unexplained = node.chars - node.feature_chars - node.recurring_chars
         importance[node.key] = max(
             node.content_importance if node.feature_chars else 0.0,
             float(unexplained > node.chars / 10),

@@ -1,5 +1,6 @@
 import html
 import math
+import random
 import re
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.page_tree import Page
 from riskloom.llm.queries import main_texts, read_table
-from riskloom.llm.style_tree import SiteNode, prune
+from riskloom.llm.style_tree import SiteNode, branch_importance, prune
 from tests.llm.corpora import by_id, prose, with_clashing_columns
 
 PAGE = "page_id long, url string, html string"
@@ -68,6 +69,27 @@ def test_an_unmarked_template_is_learned_from_its_own_host(spark):
     assert all(found[i].text.startswith(prose("motto", 9)) for i in (20, 21, 22, 30))
 
 
+def test_a_small_section_of_a_large_host_has_its_template_learned(spark):
+    side = f"<div class=extras><div><p>{prose('side', 60)}</div></div>"
+    section = [f"<div class=recipe><p>{prose(i, 40)}</div>{side}" for i in range(6)]
+    others = [f"<div><p>{prose(i, 40)}</div>" for i in range(6, 1_000)]
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(section + others)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGE)), "page_id")
+    assert [found[i].text for i in range(1_000)] == [prose(i, 40) for i in range(1_000)]
+
+
+def test_scoring_a_tree_in_parts_equals_scoring_it_whole():
+    chance, paths = random.Random(0), {None: []}
+    for key in range(300):
+        parent = chance.randrange(key) if key else None
+        styles, logs = chance.randint(1, 4), [chance.random() * math.log(4) for _ in range(2)]
+        node = SiteNode(key, parent, 4, styles, 4 * logs[0], 80, 80 * logs[1], 200, 120)
+        paths[key] = [*paths[parent], node]
+    parts = [branch_importance(path) for path in paths.values()]
+    whole = branch_importance([paths[key][-1] for key in range(300)])
+    assert whole == {key: max(part.get(key, 0) for part in parts) for key in range(300)}
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     rows = [(1, "", None), (1, "", None), (None, "x.example", "<p>𝔘"), (3, "x.example", long)]
