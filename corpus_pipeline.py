@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.decontamination import drop_contaminated
+from riskloom.llm.decontamination import PASSAGES_AND_QUOTES, drop_contaminated
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.quality import drop_low_quality
 from riskloom.llm.queries import pack_documents, read_table
@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark passage."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), PASSAGES_AND_QUOTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding and removing documents that contain benchmark passages, even slightly edited ones."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -8,23 +8,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.llm.qgram_search import Budget, QGramIndex
+from riskloom.llm.qgram_search import Budget, QGramIndex, search_all
 from riskloom.llm.staging import stored
 from riskloom.llm.texts import in_chunks
 
 # A benchmark is broadcast in blocks of about this many characters, one pass over the corpus each.
 BLOCK_CHARS = 1 << 22
 
+# Neither covers the other: seven edits close together spoil every short window around them.
+PASSAGES_AND_QUOTES = (Budget(), Budget(window=50, edits=4))
+
 _LEAK = "doc_id long, item_id long, edits long, start long, end long"
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, budget: Budget = Budget(), block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    budgets: Sequence[Budget] = (Budget(),),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """A row for each document and benchmark item (``item_id``, ``text``) that share a passage.
 
-    Case, punctuation and spacing don't count. ``edits`` is that of the closest passage, and
-    ``start`` and ``end`` enclose all of them, in characters and to within the edit budget.
+    A passage counts if it meets any of the ``budgets``, whatever its case, punctuation and spacing.
+    ``edits`` is that of the closest passage, and ``start`` and ``end`` enclose all of them, in
+    characters and to within the edit budget.
 
     Null and empty texts match nothing, so an empty table on either side gives no rows. Every row
     is searched whole and on its own, also a repeated one or one with a null id. Other columns are
@@ -33,18 +40,21 @@ def find_leaks(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").isNotNull())
     passes = [
-        texts.mapInArrow(partial(_leaks, block, budget), _LEAK)
+        texts.mapInArrow(partial(_leaks, block, budgets), _LEAK)
         for block in _broadcast_blocks(benchmark, block_chars)
     ]
     return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], _LEAK)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, budget: Budget = Budget(), block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    budgets: Sequence[Budget] = (Budget(),),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
     for block in _broadcast_blocks(benchmark, block_chars):
-        docs = docs.where(_is_clean(block, budget)(F.coalesce("text", F.lit(""))))
+        docs = docs.where(_is_clean(block, budgets)(F.coalesce("text", F.lit(""))))
     return docs
 
 
@@ -63,21 +73,22 @@ def _broadcast_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadc
 
 
 def _leaks(
-    block: Broadcast, budget: Budget, batches: Iterable[pa.RecordBatch]
+    block: Broadcast, budgets: Sequence[Budget], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     item_ids, patterns = zip(*block.value)
-    index, item_ids = QGramIndex(patterns, budget), pa.array(item_ids, pa.int64())
+    indexes = [QGramIndex(patterns, budget) for budget in budgets]
+    item_ids = pa.array(item_ids, pa.int64())
     for batch in in_chunks(batches):
-        text, pattern, *details = index.search(batch["text"].to_pylist())
+        text, pattern, *details = search_all(indexes, batch["text"].to_pylist())
         columns = [batch["doc_id"].take(text), item_ids.take(pattern), *details]
         yield pa.record_batch(columns, ["doc_id", "item_id", "edits", "start", "end"])
 
 
-def _is_clean(block: Broadcast, budget: Budget):
+def _is_clean(block: Broadcast, budgets: Sequence[Budget]):
     def is_clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = QGramIndex([item.text for item in block.value], budget)
+        indexes = [QGramIndex([item.text for item in block.value], budget) for budget in budgets]
         for batch in in_chunks(pa.record_batch({"text": texts}) for texts in columns):
-            leaking = set(index.search(batch["text"].to_pylist()).text.tolist())
+            leaking = set(search_all(indexes, batch["text"].to_pylist()).text.tolist())
             yield pa.array([row not in leaking for row in range(len(batch))])
 
     return F.arrow_udf(is_clean, "boolean")

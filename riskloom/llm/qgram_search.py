@@ -90,7 +90,10 @@ class QGramIndex:
 
     def search(self, texts: Sequence[str]) -> Matches:
         """All pairs with a match. Spans are positions in the original texts."""
-        folded = fold(texts)
+        return search_all([self], texts)
+
+    def alignments(self, folded: Folded) -> np.ndarray:
+        """A column for each matching window: text, pattern, edits, first and last position."""
         slots = self._slots(folded.codes)
         firsts = self._table.take(slots)
         counts = self._table[1:].take(slots) - firsts
@@ -103,17 +106,7 @@ class QGramIndex:
             regions = self._filter(np.repeat(own, counts[own]), places, folded)
             for some in chunks(regions[-1], _ALIGNMENTS_AT_ONCE):
                 found.append(self._verify(*regions[:, some], folded))
-
-        found = np.concatenate(found, axis=1)
-        text, pattern, edits, start, last = found[:, np.lexsort(found[1::-1])]
-        pairs = run_offsets(text, pattern)[:-1]
-        return Matches(
-            text[pairs],
-            pattern[pairs],
-            np.minimum.reduceat(edits, pairs),
-            folded.original_positions[np.minimum.reduceat(start, pairs)],
-            folded.original_positions[np.maximum.reduceat(last, pairs)] + 1,
-        )
+        return np.concatenate(found, axis=1)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         count = max(len(codes) - self.budget.q + 1, 0)
@@ -177,6 +170,21 @@ class QGramIndex:
         return np.stack([text, pattern, edits, *span])[:, edits <= self.edits[pattern]]
 
 
+def search_all(indexes: Sequence[QGramIndex], texts: Sequence[str]) -> Matches:
+    """Each pair once that matches in any of some indexes of the same patterns."""
+    folded = fold(texts)
+    found = np.concatenate([index.alignments(folded) for index in indexes], axis=1)
+    text, pattern, edits, start, last = found[:, np.lexsort(found[1::-1])]
+    pairs = run_offsets(text, pattern)[:-1]
+    return Matches(
+        text[pairs],
+        pattern[pairs],
+        np.minimum.reduceat(edits, pairs),
+        folded.original_positions[np.minimum.reduceat(start, pairs)],
+        folded.original_positions[np.maximum.reduceat(last, pairs)] + 1,
+    )
+
+
 def _banded_distance(
     wanted: np.ndarray, present: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -26,9 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document and benchmark item that share 80 characters, give or take seven edits."""
-    docs = read_table(spark, data_dir, "documents")
-    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    """Every document and benchmark item that share 80 characters within 7 edits, or 50 within 4."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, items, decontamination.PASSAGES_AND_QUOTES)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

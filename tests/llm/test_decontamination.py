@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import decontaminate
 from riskloom.llm import qgram_search
 from riskloom.llm.decontamination import drop_contaminated, find_leaks
 from riskloom.llm.qgram_search import Budget, QGramIndex
@@ -85,6 +86,18 @@ def test_edited_and_reformatted_passages_are_found_and_odd_rows_pass(spark, bloc
     assert sorted(row.doc_id for row in clean.collect()) == [4, 5, 6, 6, 7]
 
 
+def test_short_quotes_are_found_as_well_as_heavily_edited_passages(spark, tmp_path):
+    item = prose("item", 40)
+    # Made up for the test: a passage with seven characters in its middle overwritten.
+    spoiled = f"{item[:36]}{'0' * 7}{item[43:80]}9"
+    docs = documents(spark, [f"1234 {item[60:110]} 5678", item[:46], spoiled, item, item[:40]])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], ITEM).write.parquet(str(tmp_path / "benchmark.parquet"))
+    leaks = benchmark_leaks(spark, str(tmp_path)).collect()
+    assert sorted((leak.doc_id, leak.edits) for leak in leaks) == [(0, 0), (1, 4), (2, 7), (3, 0)]
+    assert [row.doc_id for row in decontaminate(spark, docs, str(tmp_path)).collect()] == [4]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [prose(1, 30)]), spark.createDataFrame([(1, "?")], ITEM)
     assert find_leaks(docs.limit(0), benchmark).collect() == []
