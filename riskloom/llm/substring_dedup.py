@@ -71,7 +71,8 @@ def repeated_spans(
     texts = texts.where(F.length("data") >= min_length)
     copies = stored(_later_copies(texts), "copies")
     strings = _slices(texts, min_length)
-    searched = _slices(texts.join(copies, "doc_id", "left_anti"), min_length)
+    copied = copies.select("doc_id", F.col("start").alias("origin"))
+    searched = _slices(texts.join(copied, ["doc_id", "origin"], "left_anti"), min_length)
 
     found = [copies]
     slack, place = min(min_length // 2, min_length - 8), _block()

@@ -114,5 +114,13 @@ def test_different_texts_under_one_id_are_different_documents(spark):
     assert {row.kept.decode() for row in rows} == {texts[0], texts[1].replace(passage, "")}
 
 
+def test_a_text_that_shares_its_id_with_a_copy_is_still_searched(spark):
+    copied, passage = prose("copied", 30), prose("passage", 30)
+    texts = [(1, copied), (2, copied), (2, f"<{passage}|{passage}>"), (3, f"[{passage}]")]
+    rows = remove_repeats(documents(spark, texts)).collect()
+    kept = sorted((row.doc_id, row.kept.decode()) for row in rows)
+    assert kept == [(1, copied), (2, ""), (2, f"<{passage}|>"), (3, "[]")]
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
