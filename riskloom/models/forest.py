@@ -14,6 +14,12 @@ from riskloom.models.split import class_weights
 # Declaring both classes lets a training set that only has one of them be fitted too.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# From here on, a fit is mostly the walk of each row through every tree, once for each level.
+_LARGE_SET = 500_000
+_ROWS_PER_TASK = 200_000
+# Multiples of this fill whole waves on 2, 3, 4, 6, 8, 12 or 24 cores.
+_TASK_MULTIPLE = 24
+
 
 class NoTrainingData(ValueError):
     """There is nothing to fit a model to."""
@@ -35,17 +41,15 @@ def fit(
         raise NoTrainingData("the training set is empty")
     label = F.col("label")
     weight = F.coalesce(*(F.when(label == row.label, row.class_weight) for row in classes))
+    size = sum(row.train_count for row in classes)
     # Bootstrap samples are drawn by position. A fixed layout makes them, and so the forest, the
     # same on every run and after the loss of an executor.
-    examples = (
-        split.where(~F.col("is_test"))
-        .repartition(_task_count(sum(row.train_count for row in classes)), key)
-        .sortWithinPartitions(key)
-        .select(
-            _input_vector().alias("_inputs"),
-            label.cast("double").alias("label", metadata=_BINARY_LABEL),
-            weight.alias("weight"),
-        )
+    dealt = split.where(~F.col("is_test")).repartition(_task_count(size), key)
+    ordered = alike_together(dealt, key) if size > _LARGE_SET else dealt.sortWithinPartitions(key)
+    examples = ordered.select(
+        _input_vector().alias("_inputs"),
+        label.cast("double").alias("label", metadata=_BINARY_LABEL),
+        weight.alias("weight"),
     )
     forest = RandomForestClassifier(
         featuresCol="_inputs",
@@ -68,9 +72,28 @@ def with_probability(features: DataFrame, model: RandomForestClassificationModel
     return predicted.select(*features.columns, probability.alias("fraud_probability"))
 
 
+def alike_together(features: DataFrame, key: str) -> DataFrame:
+    """Sort each partition by the magnitudes of the inputs, first coarse and then fine.
+
+    Neighbouring rows then take the same paths through the trees, which stay in the processor's
+    cache. Ties are settled by ``key``.
+    """
+    inputs = [
+        value * 30 if "ratio" in name else value for name, value in reversed(model_inputs().items())
+    ]
+    magnitudes = {
+        f"_magnitude_{steps}_{place}": F.floor(F.log1p(value) * steps)
+        for steps in (1, 4)
+        for place, value in enumerate(inputs)
+    }
+    return features.withColumns(magnitudes).sortWithinPartitions(*magnitudes, key).drop(*magnitudes)
+
+
 def _task_count(users: int) -> int:
     """Every task adds a histogram per tree node, so tasks are few until they would be too large."""
-    return max(min(math.ceil(users / 500), 16), math.ceil(users / 200_000))
+    if users > _LARGE_SET:
+        return _TASK_MULTIPLE * math.ceil(users / (_TASK_MULTIPLE * _ROWS_PER_TASK))
+    return min(math.ceil(users / 500), 16)
 
 
 def _input_vector() -> Column:

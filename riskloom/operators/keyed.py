@@ -1,5 +1,6 @@
 """Keyed building blocks that stay parallel when one key holds much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # No task is slowed down by a key with fewer rows than this.
 _NEVER_BUSY_BELOW = 20_000
+# Windows sort this many rows in a few hundred megabytes.
+_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,18 @@ class BusyKeys:
         return to_ordinary(ordinary).unionByName(to_busy(busy))
 
 
+def spread_by(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, so that more rows make more tasks.
+
+    Left to itself, Spark makes no more tasks than there are shuffle partitions, and merges those
+    by their compressed size, which is a small part of what a window holds in memory.
+    """
+    if row_count <= _ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(row_count / (cores * _ROWS_PER_TASK)), *keys)
+
+
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Each key's first row. Spark also applies the limit before the shuffle, so hot keys shrink."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order_by))

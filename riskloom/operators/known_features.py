@@ -1,9 +1,11 @@
 """All eight features of a user as they were known at a past moment, to train without hindsight.
 
-A payment is known during one interval: from its landing until it leaves the lookback. Each feature
-is turned into steps of a running total, so a user's moments are never paired with their payments.
+A payment is known during one interval: from its landing until it leaves the lookback. A user with
+few rows has each moment joined to the intervals that hold it. That would be quadratic for a heavy
+user, whose features are turned into steps of running totals, at a far higher cost for each row.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +15,14 @@ from riskloom.functions.money import TOTAL_TYPE, mean_amount
 from riskloom.functions.tiers import HIGH_AMOUNT
 from riskloom.functions.times import DAY, MICROSECOND, MINUTE
 from riskloom.operators.feature_store import FALLBACK_FEATURES
-from riskloom.operators.keyed import BusyKeys
+from riskloom.operators.keyed import BusyKeys, spread_by
 from riskloom.operators.velocity import LOOKBACK
 from riskloom.operators.windows import running_totals
 from riskloom.session import materialize
 
+# A user with so many payments and moments together has at most 500 pairs for each of them.
+MAX_PAIRED_ROWS = 2_000
+
 _DISTINCT = {"unique_devices_30d": "device_id", "unique_countries_30d": "country"}
 
 # Time is cut into blocks of 64^level microseconds, the longest of about 19 hours.
@@ -38,8 +43,13 @@ _SUMS = {
 }
 
 
-def with_known_features(moments: DataFrame, staged: DataFrame, time: str) -> DataFrame:
-    """Add the features of each row's ``user_id`` at its ``time``, or the fallback ones."""
+def with_known_features(
+    moments: DataFrame, staged: DataFrame, time: str, max_paired_rows: int = MAX_PAIRED_ROWS
+) -> DataFrame:
+    """Add the features of each row's ``user_id`` at its ``time``, or the fallback ones.
+
+    Users with over ``max_paired_rows`` payments and moments are heavy. Results never depend on it.
+    """
     first, last = moments.agg(*(f(F.unix_micros(time)) for f in (F.min, F.max))).first()
     gone = F.unix_micros("event_at") + (LOOKBACK // MICROSECOND + 1)
     margin = DAY // MICROSECOND
@@ -52,12 +62,67 @@ def with_known_features(moments: DataFrame, staged: DataFrame, time: str) -> Dat
         *_DISTINCT.values(),
     )
     known = materialize(known.where("start < end"), "known-payments")
+    users = known.select("user_id").union(moments.select("user_id"))
+    # Null ids form one user, whose rows a plain join would not pair.
+    user = F.col("user_id")
+    heavy = users.groupBy(user).count().where((F.col("count") > max_paired_rows) | user.isNull())
+    heavy = materialize(heavy.select(user.alias("_heavy")), "heavy-users")
+    is_heavy = user.eqNullSafe(F.col("_heavy"))
+
+    of_light = (rows.join(heavy, is_heavy, "left_anti") for rows in (moments, known))
+    featured = _by_pairs(*of_light, time, users.count())
+    if not heavy.isEmpty():
+        of_heavy = (
+            materialize(rows.join(heavy, is_heavy, "left_semi"), "heavy-rows")
+            for rows in (moments, known)
+        )
+        featured = featured.unionByName(_by_steps(*of_heavy, time, last))
+    return featured.select(*moments.columns, *FALLBACK_FEATURES).fillna(FALLBACK_FEATURES)
+
+
+def _by_pairs(moments: DataFrame, known: DataFrame, time: str, row_count: int) -> DataFrame:
+    """Each user's payments take one shuffle, and their pairs are summed up as they are made."""
+    at = F.unix_micros(time)
+    # A payment stands for its value from the time at which all earlier ones with it are gone.
+    counts_from = {
+        name: F.when(F.col(column).isNotNull(), _uncovered_start("user_id", column))
+        for name, column in _DISTINCT.items()
+    }
+    payments = _with_parts(spread_by(known, row_count, "user_id").withColumns(counts_from))
+    instants = spread_by(moments.select("user_id", time), row_count, "user_id").distinct()
+    totals = (
+        instants.join(payments, "user_id")
+        .where((F.col("start") <= at) & (at < F.col("end")))
+        .groupBy("user_id", time)
+        .agg(
+            *(_exact_sum(term).alias(name) for name, term in _SUMS.items()),
+            *(F.count_if(F.col(name) <= at).alias(name) for name in _DISTINCT),
+            F.max("cents").alias("_largest"),
+        )
+    )
+    return moments.join(_features(totals, instants.columns), instants.columns, "left")
+
+
+def _exact_sum(term: str) -> Column:
+    """Two sums of longs are much faster than one of decimals, and as safe from overflow."""
+    upper, lower = f"sum(({term}) div {_SPLIT})", f"sum(({term}) % {_SPLIT})"
+    return F.expr(f"coalesce(CAST({upper} AS decimal(20,0)) * {_SPLIT} + {lower}, 0)")
+
+
+def _by_steps(moments: DataFrame, known: DataFrame, time: str, last: int | None) -> DataFrame:
+    """Steps after the ``last`` moment are in no total."""
     steps = _sum_steps(known).unionByName(_distinct_steps(known), allowMissingColumns=True)
     steps = steps.unionByName(_maximum_steps(known), allowMissingColumns=True)
+    steps = steps.where(F.col("at") <= F.lit(last))
     steps = materialize(steps.withColumn(time, F.timestamp_micros("at")), "feature-steps")
 
     busy = BusyKeys.count(known.select("user_id").union(moments.select("user_id")), "user_id")
     totals = running_totals(moments, steps, busy, time, [*_SUMS, *_DISTINCT, *_MAXIMA], MINUTE)
+    return _features(totals.withColumn("_largest", F.greatest(*_MAXIMA)), moments.columns)
+
+
+def _features(totals: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the features, which are null where no payment is known."""
     totals = totals.selectExpr(
         "*",
         f"CAST(_high * {_SPLIT} + _low AS decimal(34,0)) AS _cents",
@@ -67,11 +132,22 @@ def with_known_features(moments: DataFrame, staged: DataFrame, time: str) -> Dat
     derived = {
         "avg_amount_30d": mean_amount(total, count),
         "stddev_amount_30d": F.when(count > 1, F.sqrt(_squared_deviations() / (count - 1)) / 100),
-        "max_amount_30d": F.greatest(*_MAXIMA).cast("decimal(20,0)") / 100,
+        "max_amount_30d": F.col("_largest").cast("decimal(20,0)") / 100,
     }
     values = {name: F.when(count > 0, derived.get(name, F.col(name))) for name in FALLBACK_FEATURES}
     features = (value.cast("double").alias(name) for name, value in values.items())
-    return totals.select(*moments.columns, *features).fillna(FALLBACK_FEATURES)
+    return totals.select(*kept, *features)
+
+
+def _with_parts(known: DataFrame) -> DataFrame:
+    return known.selectExpr("*", f"cents div {_SPLIT} AS high", f"cents % {_SPLIT} AS low")
+
+
+def _uncovered_start(*keys: str) -> Column:
+    """An interval's start, moved past all that the earlier intervals of its ``keys`` cover."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.greatest("start", covered_until)
 
 
 def _entering_and_leaving(intervals: DataFrame) -> DataFrame:
@@ -79,9 +155,8 @@ def _entering_and_leaving(intervals: DataFrame) -> DataFrame:
 
 
 def _sum_steps(known: DataFrame) -> DataFrame:
-    parts = known.selectExpr("*", f"cents div {_SPLIT} AS high", f"cents % {_SPLIT} AS low")
     steps = (f"CAST(sign * {term} AS decimal(22,0)) AS {name}" for name, term in _SUMS.items())
-    return _entering_and_leaving(parts).selectExpr("user_id", "at", *steps)
+    return _entering_and_leaving(_with_parts(known)).selectExpr("user_id", "at", *steps)
 
 
 def _squared_deviations() -> Column:
@@ -111,9 +186,8 @@ def _distinct_steps(known: DataFrame) -> DataFrame:
         .groupBy("user_id", "counter", "value", shared_instant)
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    in_order = Window.partitionBy("user_id", "counter", "value").orderBy("start", "end")
-    covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    disjoint = merged.withColumn("start", F.greatest("start", covered_until)).where("start < end")
+    start = _uncovered_start("user_id", "counter", "value")
+    disjoint = merged.withColumn("start", start).where("start < end")
     steps = (f"if(counter = '{name}', sign, NULL) AS {name}" for name in _DISTINCT)
     return _entering_and_leaving(disjoint).selectExpr("user_id", "at", *steps)
 

@@ -115,10 +115,11 @@ class Training:
             _save_scores(unscored, kept, files)
         else:
             model = forest.fit(split, self.params, kept[0])
+            scored = forest.with_probability(forest.alike_together(split, kept[0]), model)
             _, scores = in_parallel(
                 split.sparkSession,
                 lambda: model.save(files.model),
-                lambda: _save_scores(forest.with_probability(split, model), kept, files),
+                lambda: _save_scores(scored, kept, files),
             )
             metrics |= evaluation.summary(scores.where("is_test"))
         self.registry.register(run_id, self.model_name, files, self.params, metrics, self.as_of)

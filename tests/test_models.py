@@ -94,6 +94,23 @@ def test_the_forest_ignores_test_rows_and_row_order(spark):
     assert_same_rows(first, second)
 
 
+def test_a_large_set_is_fitted_on_alike_rows_in_a_fixed_order(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_LARGE_SET", 10)
+    users = labels.with_weak_label(features(spark, *[{}, RISKY] * 60))
+    ordered = forest.alike_together(users.coalesce(1), "user_id")
+    assert ordered.columns == users.columns
+    assert_same_rows(ordered, users)
+    devices = [row.unique_devices_30d for row in ordered.collect()]
+    assert sum(one != other for one, other in zip(devices, devices[1:])) == 1
+
+    examples = users.withColumn("is_test", F.lit(False))
+    first, second = (
+        forest.with_probability(users, forest.fit(rows, SMALL))
+        for rows in (examples, examples.repartition(3))
+    )
+    assert_same_rows(first, second)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_gives_its_label_as_the_probability(spark, label):
     examples = split.stratified_split(features(spark, {}, RISKY).withColumn("label", F.lit(label)))
