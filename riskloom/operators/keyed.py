@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 _NEVER_BUSY_BELOW = 20_000
 # Windows sort this many rows in a few hundred megabytes.
 _ROWS_PER_TASK = 200_000
+# A key with more rows than this is too much for one task, however small its share of all rows.
+_ALWAYS_BUSY_ABOVE = 500_000
 
 
 @dataclass(frozen=True)
@@ -20,18 +22,28 @@ class BusyKeys:
 
     key: str
     values: tuple = ()
+    ordinary_rows: int = 0
+    busy_rows: int = 0
 
     @classmethod
     def count(cls, rows: DataFrame, key: str) -> "BusyKeys":
-        """Find the keys that would fill over half a shuffle partition.
+        """Count the rows, and find the keys that would overfill a task or half a shuffle partition.
 
-        There cannot be more of them than twice the number of partitions.
+        There are at most two of them for each partition, or one for each 500,000 rows.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = rows.groupBy(key).count()
         half_partition = counts.agg(F.sum("count") / (2 * partitions)).scalar()
-        busy = counts.where(F.col("count") > F.greatest(half_partition, F.lit(_NEVER_BUSY_BELOW)))
-        return cls(key, tuple(row[key] for row in busy.collect()))
+        limit = F.least(half_partition, F.lit(_ALWAYS_BUSY_ABOVE))
+        groups = (
+            counts.withColumn("_busy", F.col("count") > F.greatest(limit, F.lit(_NEVER_BUSY_BELOW)))
+            .groupBy("_busy", F.when(F.col("_busy"), F.col(key)))
+            .agg(F.sum("count"))
+            .collect()
+        )
+        busy = {value: size for is_busy, value, size in groups if is_busy}
+        ordinary_rows = sum(size for is_busy, _, size in groups if not is_busy)
+        return cls(key, tuple(busy), ordinary_rows, sum(busy.values()))
 
     def is_busy(self) -> Column:
         key = F.col(self.key)

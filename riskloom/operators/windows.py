@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.mergeable import Mergeable
 from riskloom.functions.numbers import floor_div
 from riskloom.functions.times import DAY, MICROSECOND, SECOND
-from riskloom.operators.keyed import BusyKeys
+from riskloom.operators.keyed import BusyKeys, spread_by
 from riskloom.session import materialize
 
 _DAY_SECONDS = DAY // SECOND
@@ -37,14 +37,14 @@ def rolling_window(
     """Add each measure over the rows of the same key from ``days`` days before up to now.
 
     Time counts in whole seconds and must not be null. Both ends of the frame are included, and
-    null keys form one group.
+    null keys form one group. The counts in ``busy`` decide how many tasks sort the rows.
     """
     if days < 1:
         raise ValueError("a rolling window spans at least one day")
     span = days * _DAY_SECONDS
 
     def of_ordinary(timed: DataFrame) -> DataFrame:
-        pieces = timed.repartition(key).withColumns(_row_states(measures))
+        pieces = spread_by(timed, busy.ordinary_rows, key).withColumns(_row_states(measures))
         if all(measure.is_exact_sum for measure in measures.values()):
             return _differences(pieces, key, span, list(measures)).drop("_at")
         return _frames(_with_echoes(pieces, span, block=span), key, measures).drop("_at")
@@ -55,6 +55,7 @@ def rolling_window(
         if days > 1:
             between = _whole_days_before(seconds, key, days - 1, measures)
             pieces = pieces.unionByName(between, allowMissingColumns=True)
+        pieces = spread_by(pieces, busy.busy_rows, key, "_block")
         return _join_on_instant(timed, _frames(pieces, key, measures), key)
 
     busy = busy or BusyKeys.count(rows, key)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import mergeable
 from riskloom.functions.times import MINUTE
+from riskloom.operators import keyed
 from riskloom.operators.keyed import BusyKeys
 from riskloom.operators.windows import rolling_distinct, rolling_window, running_totals
 from tests.builders import at, frame
@@ -127,3 +128,20 @@ def test_only_keys_that_would_swamp_a_task_are_busy(spark):
         BusyKeys.count(spark.range(90_000).withColumn("k", key), "k").values
     ) == {"pool", None}
     assert BusyKeys.count(spark.range(900).withColumn("k", key), "k").values == ()
+
+
+def test_a_key_too_large_for_a_task_is_busy_whatever_its_share(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_ALWAYS_BUSY_ABOVE", 25_000)
+    key = F.when(F.col("id") >= 30_000, F.col("id") % 100)
+    rows = spark.range(1_000_000).withColumn("k", key)
+    assert BusyKeys.count(rows, "k") == BusyKeys("k", (None,), 970_000, 30_000)
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_ROWS_PER_TASK", 500)
+    for size in 6_000, 24_000:
+        rows = spark.range(size).selectExpr("id", "id div 3 AS k", "timestamp(id) AS event_at")
+        framed = rolling_window(rows, "k", 30, {"least": mergeable.minimum(F.col("id"))})
+        tasks = framed.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("least = 3 * k")))
+        sizes = [right for _, right in tasks.collect()]
+        assert sum(sizes) == size and max(sizes) < 750
