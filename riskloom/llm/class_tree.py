@@ -12,12 +12,16 @@ import numpy as np
 
 from riskloom.llm.arrays import offsets_of
 
+# The runs of so many of the most frequent symbols and classes are listed, to spare a search.
+_LISTED = 1 << 16
+
 
 class ClassTree(NamedTuple):
     """Slot ``s`` is member ``s % width`` of class ``s // width``.
 
     A symbol or a class lies in the slot of its own number plus the shift of its run, and the root
     in slot -1. ``shares`` has, for each run of classes, the part of the count in each member.
+    ``symbol_runs`` lists runs from the first symbol on, and ``class_runs`` from the root back.
     """
 
     first_symbols: np.ndarray
@@ -25,6 +29,8 @@ class ClassTree(NamedTuple):
     first_classes: np.ndarray
     class_shifts: np.ndarray
     shares: np.ndarray
+    symbol_runs: np.ndarray
+    class_runs: np.ndarray
 
     @classmethod
     def from_runs(cls, counts: np.ndarray, sizes: np.ndarray, width: int) -> "ClassTree":
@@ -48,15 +54,27 @@ class ClassTree(NamedTuple):
             shares.append((members / class_counts[:, None]).astype(np.float32))
         first_classes = np.concatenate(first_classes)
         class_shifts = np.concatenate([*class_slots, [-1]]) - first_classes
-        return cls(first_symbols, symbol_shifts, first_classes, class_shifts, np.vstack(shares))
+        return cls(
+            first_symbols,
+            symbol_shifts,
+            first_classes,
+            class_shifts,
+            np.vstack(shares),
+            _searched_runs(first_symbols, np.arange(_LISTED)),
+            _searched_runs(first_classes, first_classes[-1] - np.arange(_LISTED)),
+        )
+
+    def runs_of(self, symbols: np.ndarray) -> np.ndarray:
+        return _runs(self.first_symbols, symbols, self.symbol_runs, symbols)
 
     def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each choice on the way to a symbol: its index in ``symbols``, row of shares and slot."""
-        runs = self.first_symbols.searchsorted(symbols, "right") - 1
+        runs = self.runs_of(symbols)
         owners, slots, choices = np.arange(len(symbols)), symbols + self.symbol_shifts[runs], []
         while len(slots):
             classes = slots // self.shares.shape[1]
-            runs = self.first_classes.searchsorted(classes, "right") - 1
+            below_root = self.first_classes[-1] - classes
+            runs = _runs(self.first_classes, classes, self.class_runs, below_root)
             choices.append((owners, runs, slots))
             above = classes + self.class_shifts[runs]
             inner = np.flatnonzero(above >= 0)
@@ -64,6 +82,19 @@ class ClassTree(NamedTuple):
         return tuple(map(np.concatenate, zip(*choices)))
 
 
+def _runs(
+    firsts: np.ndarray, numbers: np.ndarray, listed: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The run of each number: from its place in the list, or by a search if that lies beyond."""
+    runs, beyond = listed.take(places, mode="clip"), np.flatnonzero(places >= len(listed))
+    runs[beyond] = _searched_runs(firsts, numbers[beyond])
+    return runs
+
+
+def _searched_runs(firsts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return firsts.searchsorted(numbers, "right") - 1
+
+
 def _depths(counts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     """Shannon's code lengths, of which as many are rounded down as the tree has room for."""
     ideal = np.log(counts @ sizes / counts) / np.log(width)

@@ -8,6 +8,7 @@ The vocabulary stays in a table, keyed by 64-bit hashes. Tasks get a bounded lis
 tokens, and the symbols of all others are looked up by a join.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_lists, mix, offsets_of
+from riskloom.llm.arrays import as_lists, mix
 from riskloom.llm.class_tree import ClassTree
 from riskloom.llm.maxent import Design, MaxEnt
 from riskloom.llm.prefix_sums import prefix_sums
@@ -32,6 +33,8 @@ MIXING_ROUNDS = 2
 _END = 0
 _TOKENS_PER_TALLY = 1 << 21
 _ROWS_PER_BLOCK = 1 << 10
+# Each task unpacks all weights, and sends them back if it learns. So many tokens are worth that.
+_TOKENS_PER_TASK = 1 << 24
 
 
 class LanguageModel:
@@ -75,11 +78,10 @@ class LanguageModel:
         sizes = (rows.stop - rows.start for rows in _blocks(design))
         blocks = [_packed(np.zeros(size), np.zeros((size, design.width))) for size in sizes]
         splits = _splits(texts)
-        tasks = min(splits, max(context.defaultParallelism, splits // mixing_rounds))
         for number in range(mixing_rounds):
             part = texts.where(F.pmod(F.xxhash64("text"), mixing_rounds) == number)
             with stored_briefly(self._with_listed_symbols(part), "symbols") as partly:
-                self._mix_updates(tree, blocks, self._with_rare_symbols(partly, tasks))
+                self._mix_updates(tree, blocks, self._with_rare_symbols(partly, splits))
         self._weights = context.broadcast((tree, blocks))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -102,20 +104,31 @@ class LanguageModel:
         others = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
         schema = ", ".join([*others, "symbols binary", "rare array<long>"])
         partly = texts.mapInArrow(partial(_listed_symbols, self._listed), schema)
-        return partly.withColumn("row", F.monotonically_increasing_id())
+        return partly.withColumns(
+            {"row": F.monotonically_increasing_id(), "tokens": F.expr("length(symbols) div 4")}
+        )
+
+    def _with_rare_symbols(self, partly: DataFrame, splits: int) -> DataFrame:
+        """Replace the ``rare`` tokens of stored rows by their symbols.
 
-    def _with_rare_symbols(self, partly: DataFrame, tasks: int) -> DataFrame:
-        """Replace the ``rare`` tokens of stored rows by their symbols."""
-        symbol = F.coalesce("symbol", F.lit(self.distinct_tokens)).alias("symbol")
+        The join sorts parts of about the size of the input's ``splits``. A task reads several in
+        turn, so that the number of copies of the model follows the tokens and not the files.
+        """
+        tasks = min(splits, _task_count(partly))
+        parts = splits // tasks * tasks
+        # One number for place and symbol is cheaper to collect and sort than a pair.
+        symbol, base = F.coalesce("symbol", F.lit(self.distinct_tokens)), self.distinct_tokens + 1
+        in_order = F.sort_array(F.collect_list("found"))
         rare = (
             partly.select("row", F.posexplode("rare").alias("at", "token"))
             .join(self._vocabulary, "token", "left")
-            .select("row", F.struct("at", symbol).alias("found"))
-            .repartition(tasks, "row")
+            .select("row", (F.col("at").cast("long") * base + symbol).alias("found"))
+            .repartition(parts, "row")
             .groupBy("row")
-            .agg(F.sort_array(F.collect_list("found"))["symbol"].alias("rare"))
+            .agg(F.transform(in_order, lambda found: found % base).alias("rare"))
         )
-        return partly.drop("rare").repartition(tasks, "row").join(rare, "row", "left")
+        listed = partly.drop("rare", "tokens").repartition(parts, "row")
+        return listed.join(rare, "row", "left").coalesce(tasks)
 
     def _mix_updates(self, tree: tuple, blocks: list[bytes], texts: DataFrame) -> None:
         start = texts.sparkSession.sparkContext.broadcast((tree, blocks))
@@ -134,6 +147,13 @@ def _splits(texts: DataFrame) -> int:
     return max(texts.rdd.getNumPartitions(), 1)
 
 
+def _task_count(partly: DataFrame) -> int:
+    """Enough tasks for the ``tokens`` of all rows, in whole waves of the cluster's cores."""
+    cores = partly.sparkSession.sparkContext.defaultParallelism
+    tokens = partly.agg(F.sum("tokens")).first()[0] or 1
+    return cores * math.ceil(tokens / (cores * _TOKENS_PER_TASK))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the tokens, hashes of their endings, and the offsets of the texts."""
     hashes, endings, offsets = words_of(texts)
@@ -143,20 +163,21 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(parts).group_by(["token", "ending"], use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": "count"}).to_batches()
+    def tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        tokens, endings = map(np.concatenate, zip(*parts))
+        places, distinct = pd.factorize(tokens, size_hint=len(tokens) // 8)
+        ending = np.empty(len(distinct), endings.dtype)
+        ending[places] = endings
+        return pa.record_batch({"token": distinct, "ending": ending, "count": np.bincount(places)})
 
     waiting = []
     for batch in in_chunks(batches):
-        tokens, endings, _ = _tokens(batch["text"])
-        waiting.append(pa.record_batch({"token": tokens, "ending": endings}))
-        if sum(map(len, waiting)) >= _TOKENS_PER_TALLY:
-            yield from tally(waiting)
+        waiting.append(_tokens(batch["text"])[:2])
+        if sum(len(tokens) for tokens, _ in waiting) >= _TOKENS_PER_TALLY:
+            yield tally(waiting)
             waiting = []
     if waiting:
-        yield from tally(waiting)
+        yield tally(waiting)
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
@@ -223,7 +244,7 @@ def _blocks(design: Design) -> list[slice]:
 
 
 def _received(design: Design, tree: tuple, blocks: list[bytes]) -> MaxEnt:
-    weights, uses = np.empty((design.rows, design.width), np.float32), np.empty(design.rows)
+    weights, uses = design.new_table(), np.empty(design.rows)
     for rows, block in zip(_blocks(design), blocks):
         uses[rows], weights[rows] = _unpacked(block)
     return MaxEnt(design, ClassTree(*tree), weights, uses)
@@ -249,16 +270,16 @@ def _scores(
     runs: Broadcast, design: Design, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     counts, sizes = runs.value
-    first_symbols, log_shares = offsets_of(sizes)[:-1], np.log10(counts / (counts @ sizes))
+    tree, log_shares = ClassTree(*weights.value[0]), np.log10(counts / (counts @ sizes))
     log_probabilities = _received(design, *weights.value).scorer()
     for batch in in_chunks(batches, "symbols"):
         symbols, offsets = _symbols(batch)
-        starts, run = offsets[:-1], first_symbols.searchsorted(symbols, "right") - 1
+        starts, run = offsets[:-1], tree.runs_of(symbols)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "n_known": np.add.reduceat(symbols < first_symbols[-1], starts),
+                "n_known": np.add.reduceat(symbols < tree.first_symbols[-1], starts),
                 "base_score": np.add.reduceat(log_shares[run], starts),
                 "score": np.add.reduceat(log_probabilities(symbols, offsets), starts) / np.log(10),
             }

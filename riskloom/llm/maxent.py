@@ -6,6 +6,7 @@ of ``width`` weights for its members (Mikolov et al., "Strategies for training l
 network language models", 2011).
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +16,9 @@ from riskloom.llm.arrays import GOLDEN, spread
 from riskloom.llm.class_tree import ClassTree
 
 _BATCH_TOKENS = 2_048
-_CACHED_ROWS = 1_024
+# So many choices are worked on at once, for their rows to stay in the processor's cache.
+_CACHED_ROWS = 512
+_ALIGNMENT = 128
 # These keep odds within the range of 32-bit floats. The second is shared by all features.
 _LOGIT_LIMIT = 40
 _SCORED_WEIGHT_LIMIT = 64
@@ -38,6 +41,10 @@ class Design(NamedTuple):
     def rows(self) -> int:
         return 2 * len(self.features) << self.row_bits
 
+    def new_table(self) -> np.ndarray:
+        """Room for all weights, not yet filled."""
+        return _empty_rows(self.rows, self.width)
+
 
 class MaxEnt(NamedTuple):
     """The ``weights`` tilt the shares that the members of each class have in the ``tree``."""
@@ -57,7 +64,8 @@ class MaxEnt(NamedTuple):
         """
         sizes = np.ones(len(counts), np.int64) if sizes is None else sizes
         tree = ClassTree.from_runs(counts, sizes, design.width)
-        weights = np.zeros((design.rows, design.width), np.float32)
+        weights = design.new_table()
+        weights.fill(0)
         return cls(design, tree, weights, np.zeros(design.rows))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -70,76 +78,138 @@ class MaxEnt(NamedTuple):
         The weights are exponentiated once, so that a symbol's odds are a product of table rows.
         """
         limit = _SCORED_WEIGHT_LIMIT / len(self.design.features)
-        shares, factors = self.tree.shares, self.weights.clip(-limit, limit)
-        np.exp(factors, out=factors)
-
-        def log_probabilities(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            logs, order = np.empty(len(symbols)), np.arange(len(symbols))
-            for batch, owners, given, rows, targets in self._batches(symbols, offsets, order):
-                odds = _folded(np.multiply, shares.take(given, axis=0), factors, rows)
-                chosen = odds.take(targets) / self._row_sums(odds).astype(np.float64)
-                logs[batch] = np.bincount(owners, np.log(chosen))
-            return logs
-
-        return log_probabilities
+        factors = self.weights.clip(-limit, limit, out=self.design.new_table())
+        return self._replace(weights=np.exp(factors, out=factors))._logs_from_factors
 
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """One pass of stochastic gradient ascent on the log likelihood, in shuffled batches."""
         order = np.random.default_rng(0).permutation(len(symbols))
         with np.errstate(divide="ignore"):
             bias = np.log(self.tree.shares)
-        for _, _, given, rows, targets in self._batches(symbols, offsets, order):
-            logits = _folded(np.add, bias.take(given, axis=0), self.weights, rows)
-            odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-            gradient = np.multiply(odds, -1 / self._row_sums(odds)[:, None], out=odds)
-            gradient.ravel()[targets] += 1
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            rates = 1 / (self.design.stiffness + self.design.stiffening * self.uses[rows])
-            for own, rate in zip(rows, rates.astype(np.float32)):
-                _add_rows(self.weights, own, gradient * rate[:, None])
+        for _, _, given, rows, members in self._batches(symbols, offsets, order):
+            self._step(bias, given, rows, members)
+
+    def _step(
+        self, bias: np.ndarray, given: np.ndarray, rows: np.ndarray, members: np.ndarray
+    ) -> None:
+        """One gradient step on a batch, in which every choice sees the weights from before it.
+
+        Most rows serve a single choice, and are written back while they are still in the cache.
+        Only those that several choices share wait for the end, and for the slow way of adding.
+        """
+        rates, alone = self._count_uses(rows)
+        (features, choices), width = rows.shape, self.design.width
+        rates_now, whole_rows = rates * alone, _as_items(self.weights)
+        gradients, ones = _empty_rows(choices, width), np.ones(width, np.float32)
+        lowest, highest = np.float32([-_LOGIT_LIMIT, _LOGIT_LIMIT])
+        targets, cells = members + width * np.arange(choices), gradients.ravel()
+        for part, (weights, steps) in _parts(choices, _CACHED_ROWS, (2, features), width):
+            own = rows[:, part].copy()
+            logits = _taken(bias, given[part], gradients[part])
+            for of_feature in _taken(self.weights, own, weights):
+                logits += of_feature
+            gradient = np.exp(logits.clip(lowest, highest, out=logits), out=logits)
+            gradient *= (-1 / gradient.dot(ones))[:, None]
+            cells[targets[part]] += 1
+            weights += np.einsum("cw,fc->fcw", gradient, rates_now[:, part], out=steps)
+            whole_rows.put(own, _as_items(weights))
+        for own, rate, shared in zip(rows, rates, map(np.flatnonzero, ~alone)):
+            steps = np.einsum("cw,c->cw", gradients.take(shared, axis=0), rate[shared])
+            _add_rows(self.weights, own[shared], steps)
+
+    def _count_uses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count each use of a row. Give its step size, and whether it is that row's only one."""
+        rates, alone = np.empty(rows.shape, np.float32), np.empty(rows.shape, bool)
+        for feature, own in enumerate(rows):
+            before = self.uses.take(own)
+            np.add.at(self.uses, own, 1.0)
+            uses = self.uses.take(own)
+            rates[feature] = 1 / (self.design.stiffness + self.design.stiffening * uses)
+            alone[feature] = uses - before == 1
+        return rates, alone
+
+    def _logs_from_factors(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        width = self.design.width
+        logs, ones = np.empty(len(symbols)), np.ones(width, np.float32)
+        starts = width * np.arange(_CACHED_ROWS)
+        for batch, owners, given, rows, members in self._batches(symbols, offsets):
+            chosen, sums = np.empty((2, len(given)))
+            for part, (odds, factors) in _parts(len(given), _CACHED_ROWS, (2,), width):
+                _taken(self.tree.shares, given[part], odds)
+                for own in rows[:, part]:
+                    odds *= _taken(self.weights, own, factors)
+                chosen[part] = odds.take(starts[: len(odds)] + members[part])
+                sums[part] = odds.dot(ones)
+            logs[batch] = np.bincount(owners, np.log(chosen / sums))
+        return logs
 
     def _batches(
-        self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray
+        self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of tokens, each token with one choice to predict in every class above it.
 
         A choice has its token's place in the batch, a row of the shares, a row of weights per
-        feature, and the place of its outcome among the flattened odds of the batch.
+        feature, and the member of the class that is its outcome.
         """
         design, contexts = self.design, self._contexts(symbols, offsets)
+        if order is not None:
+            symbols, contexts = symbols[order], contexts.take(order, axis=1)
         bits = design.row_bits + 1
-        regions = np.arange(len(contexts))[:, None] << bits
-        for start in range(0, len(order), _BATCH_TOKENS):
-            batch = order[start : start + _BATCH_TOKENS]
+        regions = np.arange(len(contexts), dtype=np.uint64)[:, None] << bits
+        for start in range(0, len(symbols), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
             owners, given, slots = self.tree.paths(symbols[batch])
-            classes, members = np.divmod(slots, design.width)
-            hashes = (contexts.take(batch[owners], axis=1) + classes.view(np.uint64)) * GOLDEN
-            rows = (hashes >> (64 - bits)).view(np.int64) + regions
-            yield batch, owners, given, rows, members + design.width * np.arange(len(slots))
+            classes = slots // design.width
+            hashes = contexts[:, batch].take(owners, axis=1)
+            hashes += classes.view(np.uint64)
+            hashes *= GOLDEN
+            hashes >>= 64 - bits
+            hashes += regions
+            yield batch, owners, given, hashes.view(np.int64), slots - classes * design.width
 
     def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A hash of each feature at each position. Before a sequence lies a symbol of its own."""
-        positions = spread(0, np.diff(offsets))
+        starts, lengths, numbers = offsets[:-1], np.diff(offsets), symbols.astype(np.uint64) + 1
         contexts = np.zeros((len(self.design.features), len(symbols)), np.uint64)
         for context, distances in zip(contexts, self.design.features):
             for distance in distances:
-                earlier = np.where(positions >= distance, np.roll(symbols, distance) + 1, 0)
-                context += earlier.astype(np.uint64)
+                earlier = np.roll(numbers, distance)
+                earlier[spread(starts, np.minimum(lengths, distance))] = 0
+                context += earlier
                 context *= GOLDEN
                 context ^= context >> 32
         return contexts
 
-    def _row_sums(self, odds: np.ndarray) -> np.ndarray:
-        return odds @ np.ones(self.design.width, odds.dtype)
+
+def _empty_rows(count: int, width: int) -> np.ndarray:
+    """Rows of 32-bit floats, placed so that each spans as few cache lines as possible."""
+    size = 4 * count * width
+    memory = np.empty(size + _ALIGNMENT, np.uint8)
+    start = -memory.ctypes.data % _ALIGNMENT
+    return memory[start : start + size].view(np.float32).reshape(count, width)
+
+
+def _parts(
+    choices: int, size: int, shape: tuple[int, ...], width: int
+) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """Runs of ``size`` choices, each with the same scratch memory of ``shape`` rows per choice."""
+    rows = math.prod(shape)
+    memory = _empty_rows(rows * size, width)
+    scratch = list(memory.reshape(*shape, size, width))
+    for start in range(0, choices, size):
+        if (left := choices - start) < size:
+            scratch = list(memory[: rows * left].reshape(*shape, left, width))
+        yield slice(start, start + size), scratch
+
+
+def _taken(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``table[rows]`` in ``out``. NumPy's default mode would copy them through a buffer."""
+    return table.take(rows, 0, out, "clip")
 
 
-def _folded(combine: np.ufunc, out: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``out`` combined with each feature's ``rows`` of the table, in parts that fit the cache."""
-    for start in range(0, len(out), _CACHED_ROWS):
-        part = out[start : start + _CACHED_ROWS]
-        for own in rows[:, start : start + _CACHED_ROWS]:
-            combine(part, table.take(own, axis=0), out=part)
-    return out
+def _as_items(rows: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, which NumPy copies in one piece."""
+    return rows.view(f"V{rows.shape[-1] * rows.itemsize}")
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -93,6 +93,45 @@ def test_a_large_vocabulary_starts_from_its_counts_and_stays_normalized():
     assert np.exp(model.log_probabilities(symbols, offsets)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_copies_of_the_model_follow_the_tokens_and_not_the_splits(spark, monkeypatch):
+    cores, learners, mix = spark.sparkContext.defaultParallelism, [], LanguageModel._mix_updates
+
+    def counted(model, tree, blocks, texts):
+        learners.append(texts.rdd.getNumPartitions())
+        mix(model, tree, blocks, texts)
+
+    monkeypatch.setattr(LanguageModel, "_mix_updates", counted)
+    docs = documents(spark, [f"the cat sat on mat {i}" for i in range(200)]).repartition(3 * cores)
+    scores = LanguageModel(docs, SMALL, mixing_rounds=1).score(docs)
+    assert learners == [cores] and scores.rdd.getNumPartitions() == cores
+    assert sorted(row[:3] for row in scores.collect()) == [(i, 7, 7) for i in range(200)]
+
+
+@pytest.mark.parametrize("width", [5, 6])
+def test_a_step_counts_every_choice_whether_or_not_it_shares_rows(width):
+    chance, design = np.random.default_rng(0), Design(width=width, row_bits=10)
+    model = MaxEnt.from_counts(design, np.ones(width**2))
+    model.weights[:] = chance.normal(0, 1, model.weights.shape)
+    symbols, offsets = chance.integers(0, width**2, 900), np.array([0, 900])
+    [(_, _, given, rows, members)] = model._batches(symbols, offsets)
+
+    odds = model.tree.shares[given] * np.exp(model.weights[rows].sum(axis=0))
+    gradient = np.eye(width)[members] - odds / odds.sum(axis=1, keepdims=True)
+    uses, expected = np.bincount(rows.ravel(), minlength=design.rows), model.weights.astype(float)
+    np.add.at(expected, rows, gradient / (design.stiffness + design.stiffening * uses[rows, None]))
+    model.learn(symbols, offsets)
+    assert {1, 2} < set(uses) and (model.uses == uses).all()
+    assert np.allclose(model.weights, expected, atol=1e-5)
+
+
+def test_the_rarest_of_many_symbols_start_from_their_counts():
+    counts, sizes = np.array([1e6, 40.5, 2.5, 1.5, 0.5]), np.array([1, 300, 90_000, 600_001, 1])
+    model, symbols = MaxEnt.from_counts(SMALL, counts, sizes), np.arange(sizes.sum())[::-97]
+    shares = np.repeat(counts, sizes)[symbols] / (counts @ sizes)
+    logs = model.log_probabilities(symbols, np.arange(len(symbols) + 1))
+    assert np.allclose(logs, np.log(shares), atol=1e-5)
+
+
 def test_no_training_text_and_no_documents(spark):
     model = LanguageModel(documents(spark, []), SMALL)
     assert model.score(documents(spark, [])).collect() == []
